@@ -1,0 +1,19 @@
+"""Protection of costly columns from being computed repeatedly."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, costly: Collection[str]) -> DataFrame:
+    """The same rows, with the costly columns moved to the end and computed once per row.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, so a
+    filter on a value parsed from JSON would parse again for every mention. Columns that come
+    out of a generator aren't copied. Filters on the other columns still reach the scan.
+    """
+    if not costly:
+        return rows
+    others = [name for name in rows.columns if name not in costly]
+    return rows.select(*others, F.inline(F.array(F.struct(*costly))))
