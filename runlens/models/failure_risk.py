@@ -1,24 +1,21 @@
 """How likely a run is to fail, from what is known when it starts."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.statuses import is_failure, is_success
 from runlens.functions.text import fold
+from runlens.operators.joins import join_lookup
 from runlens.session import pin
 
 RUN_INPUTS = ("pipeline_name", "resource_id", "source", "start_utc")
 
-# The weight of the prior that a single value makes no difference, in units of log-odds^-2.
-_PRIOR_PRECISION = 2.0
-# Hash slots per distinct name and resource, and the bounds that keep the model's size in check.
-_SLOTS_PER_VALUE, _MIN_SLOTS, _MAX_SLOTS = 16, 1 << 12, 1 << 21
+# The factors in the order in which they are fitted, each with the number of runs at which the
+# record of one of its values counts half. Names differ most, so they are believed soonest.
+_PRIOR_RUNS = {"by_name": 20, "by_origin": 200, "by_shift": 200}
 
 
 def decided_runs(runs: DataFrame) -> DataFrame:
@@ -29,50 +26,51 @@ def decided_runs(runs: DataFrame) -> DataFrame:
 
 def _factors() -> dict[str, Column]:
     return {
-        "name_factor": fold("pipeline_name"),
-        "resource_factor": fold("resource_id"),
-        "source_factor": fold("source"),
-        "shift_factor": F.floor(F.hour("start_utc") / 6).cast("string"),
-        "weekend_factor": F.weekday("start_utc") >= 5,
+        "by_name": fold("pipeline_name"),
+        "by_origin": F.array(fold("resource_id"), fold("source")),
+        "by_shift": F.array(F.floor(F.hour("start_utc") / 6), (F.weekday("start_utc") >= 5).cast("bigint")),
     }
 
 
+def _logit(share: Column) -> Column:
+    return F.log(share) - F.log1p(-share)
+
+
 @dataclass(frozen=True)
 class FailureRiskModel:
-    """A logistic regression with one weight per name, resource, source, shift and kind of day.
+    """An additive model of the log-odds of failure, with an effect per name, origin and time of week.
 
-    Regularization pulls the weights of rarely seen values towards 0, so null and unseen values
-    get about the overall risk. Values are hashed, which needs no dictionary of them.
+    Each factor explains what the earlier ones left over, shrunk towards no effect where a value has
+    few runs, so an unseen value adds nothing. The effects are tables and never leave the cluster,
+    however many names there are.
     """
 
-    pipeline: PipelineModel | None
     overall_risk: float
+    effects: Mapping[str, DataFrame]
 
     @classmethod
     def fit(cls, runs: DataFrame) -> "FailureRiskModel":
-        """Learn from decided runs. Runs that look alike are counted first, and train as one weighted row."""
-        factors = _factors()
-        label = F.col("failed").cast("double").alias("label")
-        cells = pin(runs.withColumns(factors).groupBy(*factors, label).agg(F.count(F.lit(1)).alias("runs")))
-        total, failed, values = cells.agg(
-            F.zeroifnull(F.sum("runs")),
-            F.zeroifnull(F.sum(F.col("runs") * F.col("label"))),
-            F.approx_count_distinct("name_factor", 0.2) + F.approx_count_distinct("resource_factor", 0.2),
-        ).first()
-        overall_risk = (failed + 1) / (total + 2)
-        if failed in (0, total):
-            return cls(None, overall_risk)
-
-        slots = min(max(1 << (values * _SLOTS_PER_VALUE).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-        stages = [
-            FeatureHasher(inputCols=list(factors), outputCol="features", numFeatures=slots),
-            LogisticRegression(weightCol="runs", regParam=_PRIOR_PRECISION / total, standardization=False, tol=1e-4),
-        ]
-        return cls(Pipeline(stages=stages).fit(cells), overall_risk)
+        """Learn from decided runs. Runs that look alike are counted once, and only the counts are read again."""
+        counts = (F.count(F.lit(1)).alias("runs"), F.count_if("failed").alias("failures"))
+        cells = pin(runs.withColumns(_factors()).groupBy(*_PRIOR_RUNS).agg(*counts))
+        total, failures = cells.agg(F.zeroifnull(F.sum("runs")), F.zeroifnull(F.sum("failures"))).first()
+
+        model = cls((failures + 1) / (total + 2), {})
+        for factor, prior_runs in _PRIOR_RUNS.items():
+            expected = F.sum(F.col("runs") * F.col("risk")) / F.sum("runs")
+            believed = (F.sum("failures") + prior_runs * expected) / (F.sum("runs") + prior_runs)
+            effect = (_logit(believed) - _logit(expected)).alias(f"effect_{factor}")
+            effects = pin(model._with_risk(cells).groupBy(factor).agg(effect))
+            model = cls(model.overall_risk, {**model.effects, factor: effects})
+        return model
 
     def score(self, runs: DataFrame) -> DataFrame:
-        """Add each run's ``risk``, from 0 to 1."""
-        if self.pipeline is None:
-            return runs.withColumn("risk", F.lit(self.overall_risk))
-        scored = self.pipeline.transform(runs.withColumns(_factors()))
-        return scored.select(*runs.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+        """Add each run's ``risk``, from 0 to 1. It is one half if there was nothing to learn from."""
+        return self._with_risk(runs.withColumns(_factors())).select(*runs.columns, "risk")
+
+    def _with_risk(self, rows: DataFrame) -> DataFrame:
+        log_odds = _logit(F.lit(self.overall_risk))
+        for factor, effects in self.effects.items():
+            rows = join_lookup(rows, effects, [factor])
+            log_odds += F.zeroifnull(f"effect_{factor}")
+        return rows.withColumn("risk", 1 / (1 + F.exp(-log_odds)))
