@@ -16,8 +16,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.evaluation import once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The JSON types by Spark's names for them. All of Spark's other types are numbers.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+
 
 def parse_strictly(text: Column, value_type: str | None = None) -> Column:
     """Parse text into ``struct<value, valid>``.
@@ -63,7 +68,7 @@ def object_entries(document: Column) -> Column:
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, object or array."""
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null', 'OBJECT', 'object', 'ARRAY', 'array')")
+    names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     return F.when(value.isNull(), "null").otherwise(F.coalesce(F.try_element_at(names, spark_type), F.lit("number")))
 
 
@@ -103,10 +108,7 @@ class JsonObject:
         self._document = F.col(column)
         self._parsed = f"_parsed_{column}"
         self._keys: dict[str, dict] = {}
-
-    def exists(self) -> Column:
-        """Whether the column holds a valid JSON object."""
-        return F.col(self._parsed).isNotNull()
+        self._scalars: dict[str, Column] = {}
 
     def text(self, path: str) -> Column:
         """The value as text, whatever its type."""
@@ -119,7 +121,10 @@ class JsonObject:
 
     def scalar(self, *paths: str) -> Column:
         """The first of the values that is a scalar."""
-        return F.coalesce(*(_if_scalar(self.text(path), self._document, path) for path in paths))
+        for path in paths:
+            if path not in self._scalars:
+                self._scalars[path] = _if_scalar(self.text(path), self._document, path)
+        return F.coalesce(*(self._scalars[path] for path in paths))
 
     def container(self, path: str) -> Column:
         """The value if it is an object or array."""
@@ -135,12 +140,14 @@ class JsonObject:
 
     def extract(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
         """Add or replace columns with expressions that were built from the accessors."""
+        if not columns:
+            return rows
         # Fields are renamed by position, because Spark can't tell `status` from `Status`.
         framed = parse_strictly(self._document, _struct_of(self._keys, by_position=False))
         value = F.col(f"{self._parsed}.value").cast(_struct_of(self._keys, by_position=True))
         return (
             rows.withColumn(self._parsed, framed)
-            .withColumn(self._parsed, F.when(F.col(f"{self._parsed}.valid"), value))
+            .withColumn(self._parsed, once(F.when(F.col(f"{self._parsed}.valid"), value)))
             .withColumns(dict(columns))
             .drop(self._parsed)
         )

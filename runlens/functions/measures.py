@@ -27,7 +27,7 @@ TOTALS: Schema = {
 
 def event_count() -> Column:
     """Log events, not runs: a run logs several, and a repeated event counts again."""
-    return F.count(F.lit(1))
+    return F.count("*")
 
 
 def failures() -> Column:

@@ -1,4 +1,4 @@
-"""Ingest: messages in, stamped rows appended to the raw table.
+"""Ingest: the rows of ``screen_messages`` are stamped and appended to the raw table.
 
 A load with a ``label`` happens once: repeating it, after a failure or not, completes what is
 missing and adds nothing twice.
@@ -17,11 +17,10 @@ from runlens.operators.ingest import (
     arrives_before,
     arrives_with,
     rejected,
-    screen_messages,
+    screen_again,
     with_replay_clock,
 )
 from runlens.operators.ordering import number_pinned, sort_pinned
-from runlens.schemas import RAW_WIDTHS
 from runlens.session import concurrently, pin
 from runlens.sources.raw_table import RawTable
 from runlens.sources.table import new_label
@@ -31,76 +30,66 @@ class InvalidRecordError(Exception):
     """Ingest met a record that the raw table can't hold, under the policy of stopping for it."""
 
 
-def ingest_messages(
-    messages: DataFrame,
-    raw: RawTable,
-    label: str | None = None,
-    now: datetime | None = None,
-    widths: Mapping[str, int] = RAW_WIDTHS,
-) -> None:
+def append_records(screened: DataFrame, raw: RawTable, label: str | None = None, now: datetime | None = None) -> None:
     """Append the valid records with the next ids and the insert time, and set the rest aside."""
     label = label or new_label()
     if not raw.has(label):
-        screened, last_id = _screen(messages, raw, label, widths)
-        numbered, _ = number_pinned(accepted(screened), "id", last_id)
+        records, last_id = _set_rejects_aside(screened, raw, label)
+        numbered, _ = number_pinned(records, "id", last_id)
         raw.append(_with_insert_time(numbered, now), label)
 
 
-def ingest_reproducibly(
-    messages: DataFrame, raw: RawTable, label: str | None = None, widths: Mapping[str, int] = RAW_WIDTHS
-) -> None:
-    """``ingest_messages`` with ids in order of arrival and the arrival as the insert time.
+def append_reproducibly(screened: DataFrame, raw: RawTable, label: str | None = None) -> None:
+    """``append_records`` with ids in order of arrival and the arrival as the insert time.
 
     That costs a sort, and makes the rows depend on the messages alone.
     """
     label = label or new_label()
     if not raw.has(label):
-        screened, last_id = _screen(messages, raw, label, widths)
-        numbered, _ = number_pinned(sort_pinned(accepted(screened), *ARRIVAL_ORDER, "record_index"), "id", last_id)
+        records, last_id = _set_rejects_aside(screened, raw, label)
+        numbered, _ = number_pinned(sort_pinned(records, *ARRIVAL_ORDER, "record_index"), "id", last_id)
         raw.append(with_replay_clock(numbered), label)
 
 
-def ingest_until_invalid(
-    messages: DataFrame, raw: RawTable, label: str, widths: Mapping[str, int] = RAW_WIDTHS
-) -> None:
+def append_until_invalid(screened: DataFrame, raw: RawTable, label: str) -> None:
     """Append messages in order of arrival, and raise at the first that holds an invalid record.
 
     Trying the same messages again under the same label goes on from there, so it halts at the same
-    place until the widths are raised. ``raw`` must store the position of each record.
+    place until they are screened with wider limits. ``raw`` must store the position of each record.
     """
     message = ["partition_id", "sequence_no"]
-    waiting = messages.join(raw.appended(f"{label}.*").select(*message), message, "left_anti")
-    screened = pin(screen_messages(waiting, widths).where(F.col("record_index").isNotNull()))
-    halt = rejected(screened).select(*ARRIVAL_ORDER, "record_index", "rejection").agg(F.min(F.struct("*"))).first()[0]
+    written = raw.appended(f"{label}.*").select(*message)
+    waiting = pin(screened.dropna(subset=["record_index"]).join(written, message, "left_anti"))
+    halt = rejected(waiting).agg(F.min(F.struct(*ARRIVAL_ORDER, "record_index", "rejection"))).first()[0]
 
-    ready = screened if halt is None else screened.where(arrives_before(halt))
+    ready = waiting if halt is None else waiting.where(arrives_before(halt))
     numbered, count = number_pinned(ready, "id", raw.last_id())
     if count:
         raw.append(_with_insert_time(numbered, None), f"{label}.{new_label()}")
     if halt is not None:
-        culprits = rejected(screened).where(arrives_with(halt))
-        raw.reject(culprits, f"{label}.{halt.partition_id}.{halt.sequence_no}")
-        raise InvalidRecordError(
-            f"{halt.rejection}: record {halt.record_index} of message {halt.sequence_no}"
-            f" in partition {halt.partition_id}"
-        )
+        raw.reject(rejected(waiting).where(arrives_with(halt)), f"{label}.{halt.partition_id}.{halt.sequence_no}")
+        place = f"record {halt.record_index} of message {halt.sequence_no} in partition {halt.partition_id}"
+        raise InvalidRecordError(f"{halt.rejection}: {place}")
 
 
-def last_halt(raw: RawTable) -> Row | None:
-    """The arrival of the message at which ``ingest_until_invalid`` last stopped."""
-    return raw.rejected().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
+def retry_rejects(raw: RawTable, widths: Mapping[str, int], label: str, now: datetime | None = None) -> None:
+    """Append the records that were set aside and fit wider limits. Only the others stay set aside."""
+    screened = pin(screen_again(raw.rejects.read(), widths))
+    numbered, _ = number_pinned(accepted(screened), "id", raw.last_id())
+    raw.append(_with_insert_time(numbered, now), label)
+    raw.rejects.replace(rejected(screened), label)
 
 
-def _screen(messages: DataFrame, raw: RawTable, label: str, widths: Mapping[str, int]) -> tuple[DataFrame, int]:
-    """Parse the messages once and set the rejects aside, while the table's last id is looked up."""
+def last_halt(raw: RawTable) -> Row | None:
+    """The arrival of the message at which ``ingest_until_invalid`` last stopped."""
+    return raw.rejects.read().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
 
-    def parse() -> DataFrame:
-        screened = pin(screen_messages(messages, widths))
-        raw.reject(rejected(screened), label)
-        return screened
 
-    screened, last_id = concurrently(messages.sparkSession, [parse, raw.last_id])
-    return screened, last_id
+def _set_rejects_aside(screened: DataFrame, raw: RawTable, label: str) -> tuple[DataFrame, int]:
+    """Returns the valid records, pinned so that they are parsed once, and the id to go on from."""
+    screened = pin(screened)
+    _, last_id = concurrently(screened.sparkSession, [lambda: raw.reject(rejected(screened), label), raw.last_id])
+    return accepted(screened), last_id
 
 
 def _with_insert_time(records: DataFrame, now: datetime | None) -> DataFrame:

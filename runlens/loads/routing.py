@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.json_text import is_object
-from runlens.operators.ingest import flatten_envelopes
 from runlens.operators.routing import EXPORTED_TABLES, envelope_of, route_tables
 from runlens.schemas import RECORD
 from runlens.session import concurrently, pin
@@ -15,16 +14,16 @@ from runlens.sources.archive import Archive
 from runlens.sources.table import Table
 
 
-def fan_out(messages: DataFrame, archive: Archive, hot_path: Table, label: str | None = None) -> None:
+def fan_out(records: DataFrame, archive: Archive, hot_path: Table, label: str | None = None) -> None:
     """Send every record, whatever its category or size, to both the archive and the hot path.
 
     Each destination knows the labels it has, so a retry fills only the one that was missed.
     """
-    records = pin(flatten_envelopes(messages).where(F.col("payload_json").isNotNull()).select(*RECORD))
+    records = pin(records.where(F.col("payload_json").isNotNull()).select(*RECORD))
     record = F.col("payload_json")
     envelopes = records.select(envelope_of(record, is_object(record)).alias("body"))
     writes = [partial(archive.append, records, label), partial(hot_path.append, envelopes, label)]
-    concurrently(messages.sparkSession, writes)
+    concurrently(records.sparkSession, writes)
 
 
 def export_tables(

@@ -1,10 +1,10 @@
 """Loading the star schema from normalized events.
 
-A dimension load is one write of the members that are still missing, so running it again adds
-nothing, and a run that stopped between two loads is completed by the next.
+A dimension is loaded by one write of the members that it still lacks. So a second load adds
+nothing, and a load that stopped between two dimensions is completed by the next.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runlens.operators.calendar import build_calendar
-from runlens.operators.dimensions import Dimensions, assign_keys, unseen_members
+from runlens.operators.dimensions import assign_keys, unseen_members, used_spellings
+from runlens.operators.events import normalize_events
 from runlens.operators.fact import key_events
 from runlens.schemas import DIMENSIONS, NATURAL_KEY_COLUMNS, Dimension
 from runlens.session import concurrently, pin
@@ -23,46 +24,42 @@ DIMENSION_INPUTS = (*NATURAL_KEY_COLUMNS, "date_key")
 """The event columns that ``load_all_dimensions`` reads."""
 
 
-def load_dimension(events: DataFrame, store: StarStore, dimension: Dimension) -> DataFrame:
-    """Add the members that the events use and the store lacks. Returns all members, with ``is_new``."""
-    table, label = store.members[dimension], new_label()
-    stored = table.read()
-    last_key = stored.agg(F.max(dimension.key)).first()[0] or 0
-    members, count = assign_keys(unseen_members(events, dimension, stored), dimension, last_key)
-    if count:
-        table.append(members, label)
-    return stored.withColumn("is_new", F.lit(False)).union(table.read(label).withColumn("is_new", F.lit(True)))
+def load_members(events: DataFrame, store: StarStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> str:
+    """Add the members that the events use and the store lacks. Returns the label they were written under."""
+    return _add_unseen(used_spellings(events, dimensions), store, dimensions)
 
 
-def load_calendar(events: DataFrame, store: StarStore, today: date) -> DataFrame:
-    """Replace the calendar by one that spans the events, and return it."""
+def load_calendar(events: DataFrame, store: StarStore, today: date) -> None:
+    """Replace the calendar by one that spans the events."""
     store.calendar.replace(build_calendar(events, today))
-    return store.calendar.read()
 
 
-def load_members(events: DataFrame, store: StarStore) -> Dimensions:
-    """``load_dimension`` for all seven dimensions, from one pass over the events."""
-    combinations = _combinations(events, NATURAL_KEY_COLUMNS)
-    return dict(zip(DIMENSIONS, concurrently(store.spark, _member_loads(combinations, store))))
-
-
-def load_all_dimensions(events: DataFrame, store: StarStore, today: date) -> tuple[DataFrame, Dimensions]:
-    """Rebuild the calendar and load the seven other dimensions, from one pass over the events."""
-    combinations = _combinations(events, DIMENSION_INPUTS)
-    loads = [partial(load_calendar, combinations, store, today), *_member_loads(combinations, store)]
-    calendar, *members = concurrently(store.spark, loads)
-    return calendar, dict(zip(DIMENSIONS, members))
+def load_all_dimensions(events: DataFrame, store: StarStore, today: date) -> str:
+    """``load_calendar`` and ``load_members`` from one pass, so that all eight see the same events."""
+    span = F.array(F.min("date_key"), F.max("date_key")).alias("span")
+    spellings = pin(used_spellings(events, DIMENSIONS, span))
+    days = spellings.select(F.explode("span").alias("date_key"))
+    loads = [partial(_add_unseen, spellings, store, DIMENSIONS), partial(load_calendar, days, store, today)]
+    return concurrently(store.spark, loads)[0]
 
 
 def append_fact(events: DataFrame, store: StarStore, label: str | None = None) -> None:
     """Key events against the stored dimensions and append them to the stored fact."""
-    store.fact.append(key_events(events, store.dimensions(), keep=store.fact_extra), label)
+    fact = key_events(events, store.dimensions(), keep=store.fact_extra)
+    store.fact.append(fact.hint("rebalance", "date_key"), label)
 
 
-def _combinations(events: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Pinned, so that all loads see the same events, however the raw table grows meanwhile."""
-    return pin(events.select(*columns).distinct())
+def refresh_star(raw: DataFrame, store: StarStore, today: date) -> None:
+    """Bring the whole star up to date, parsing only the raw rows beyond the stored fact's greatest id."""
+    last_id = store.fact.greatest_rising("raw_id")
+    new_rows = raw if last_id is None else raw.where(F.col("id") > last_id)
+    load_members(normalize_events(new_rows, NATURAL_KEY_COLUMNS), store)
+    append_fact(normalize_events(new_rows), store)
+    load_calendar(store.fact.read(), store, today)
 
 
-def _member_loads(combinations: DataFrame, store: StarStore) -> list[partial]:
-    return [partial(load_dimension, combinations, store, dimension) for dimension in DIMENSIONS]
+def _add_unseen(spellings: DataFrame, store: StarStore, dimensions: Sequence[Dimension]) -> str:
+    stored, label = store.dimensions(dimensions), new_label()
+    new_rows = assign_keys(unseen_members(spellings, stored), stored)
+    concurrently(store.spark, [partial(store.members[each].append, rows, label) for each, rows in new_rows.items()])
+    return label

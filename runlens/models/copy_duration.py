@@ -71,14 +71,15 @@ class CopyDurationModel:
             LinearRegression(solver="normal", regParam=_RIDGE / count),
         ]
         pipeline = Pipeline(stages=stages).fit(examples)
-        offset = F.sum(F.col("label") - F.col("prediction")) / (F.count(F.lit(1)) + _ACTIVITY_PRIOR_COPIES)
+        offset = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + _ACTIVITY_PRIOR_COPIES)
         return cls(pipeline, pin(pipeline.transform(examples).groupBy("activity_name").agg(offset.alias("offset"))))
 
     def predict(self, copies: DataFrame) -> DataFrame:
         """Add each copy's ``predicted_sec``, which is 0 if there was nothing to learn from."""
         if self.pipeline is None:
             return copies.withColumn("predicted_sec", F.lit(0.0))
-        scored = join_lookup(self.pipeline.transform(copies.withColumns(_quantities())), self.offsets, ["activity_name"])
+        regressed = self.pipeline.transform(copies.withColumns(_quantities()))
+        scored = join_lookup(regressed, self.offsets, ["activity_name"])
         log_seconds = F.col("prediction") + F.zeroifnull("offset")
         bounded = F.least(F.greatest(log_seconds, F.lit(0.0)), F.lit(_LONGEST_LOG_SECONDS))
         return scored.select(*copies.columns, F.expm1(bounded).alias("predicted_sec"))

@@ -38,12 +38,13 @@ def label_families(failures: DataFrame, min_similarity: float = 0.5) -> DataFram
     any words form a family with an empty label. ``min_similarity`` is a Jaccard index of word sets.
     """
     worded = pin(failures.withColumn("wording", wording(F.col("error_message"))))
-    wordings = pin(worded.groupBy("wording").agg(F.count(F.lit(1)).alias("uses")))
+    wordings = pin(worded.groupBy("wording").agg(F.count("*").alias("uses")))
     heads = find_roots(_followings(wordings, min_similarity)).select(F.col("node").alias("wording"), "root")
     members = wordings.join(heads, "wording", "left").select("*", F.coalesce("root", "wording").alias("family_label"))
     sizes = members.groupBy("family_label").agg(F.sum("uses").alias("family_size"))
     labelled = join_lookup(worded, join_lookup(members, sizes, ["family_label"]), ["wording"])
-    return labelled.select(*failures.columns, F.xxhash64("family_label").alias("family_id"), "family_label", "family_size")
+    family_id = F.xxhash64("family_label").alias("family_id")
+    return labelled.select(*failures.columns, family_id, "family_label", "family_size")
 
 
 def _followings(wordings: DataFrame, min_similarity: float) -> DataFrame:

@@ -51,7 +51,7 @@ class FailureRiskModel:
     @classmethod
     def fit(cls, runs: DataFrame) -> "FailureRiskModel":
         """Learn from decided runs. Runs that look alike are counted once, and only the counts are read again."""
-        counts = (F.count(F.lit(1)).alias("runs"), F.count_if("failed").alias("failures"))
+        counts = (F.count("*").alias("runs"), F.count_if("failed").alias("failures"))
         cells = pin(runs.withColumns(_factors()).groupBy(*_PRIOR_RUNS).agg(*counts))
         total, failures = cells.agg(F.zeroifnull(F.sum("runs")), F.zeroifnull(F.sum("failures"))).first()
 

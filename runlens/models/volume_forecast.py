@@ -17,7 +17,7 @@ _OUTAGE_SHARE = 0.25
 def hourly_volume(raw: DataFrame) -> DataFrame:
     """The raw ``rows`` per folded category and hour of ingest."""
     hour = start_of_hour(F.col("ingest_utc")).alias("hour_utc")
-    return raw.groupBy(folded("category"), hour).agg(F.count(F.lit(1)).alias("rows"))
+    return raw.groupBy(folded("category"), hour).agg(F.count("*").alias("rows"))
 
 
 def forecast_volume(
@@ -41,7 +41,8 @@ def forecast_volume(
     relative = F.when(F.col("teaches"), F.col("rows") / F.col("level"))
     usual = F.median(relative).over(Window.partitionBy("category", F.hour("hour_utc")))
     forecast = hours.join(days, "day").withColumn("forecast_rows", F.coalesce(usual * F.col("level"), F.lit(0.0)))
-    return forecast.where(~is_history).select("category", "hour_utc", F.col("rows").alias("actual_rows"), "forecast_rows")
+    ahead = forecast.where(~is_history)
+    return ahead.select("category", "hour_utc", F.col("rows").alias("actual_rows"), "forecast_rows")
 
 
 def _every_hour(volume: DataFrame, is_history: Column, first: datetime, end: datetime) -> DataFrame:
@@ -59,7 +60,8 @@ def _day_levels(hours: DataFrame) -> DataFrame:
     days = hours.groupBy("day").agg(F.sum(rows).alias("rows"), F.weekday(F.min("hour_utc")).alias("weekday"))
     same_kind = Window.partitionBy(F.col("weekday") >= 5)
     was_live = (F.col("day") < 0) & (rows > 0)
-    days = days.withColumn("teaches", was_live & (rows >= _OUTAGE_SHARE * F.median(F.when(was_live, rows)).over(same_kind)))
+    outage_below = _OUTAGE_SHARE * F.median(F.when(was_live, rows)).over(same_kind)
+    days = days.withColumn("teaches", was_live & (rows >= outage_below))
 
     # A few weeks say little about a single weekday, so it is averaged with all days of its kind.
     typical = F.median(F.when(F.col("teaches"), rows))

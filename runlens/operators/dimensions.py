@@ -1,6 +1,11 @@
-"""Finding and keying the members of the insert-only dimensions."""
+"""Finding and keying the members of the insert-only dimensions.
+
+Any number of dimensions is handled as one table, in which each row names its ``dimension`` and
+has the parts of its natural key as a ``spelling``. Seven then cost no more passes than one.
+"""
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,29 +20,55 @@ Dimensions = Mapping[Dimension, DataFrame]
 """The rows of some dimensions of a star."""
 
 
-def member_identity(natural_key: Iterable[str]) -> Column:
+def member_identity() -> Column:
     """What all spellings of a member share: the parts of the natural key, folded."""
-    return F.array(*map(fold, natural_key))
+    return F.transform("spelling", fold).alias("identity")
 
 
-def distinct_members(events: DataFrame, dimension: Dimension) -> DataFrame:
-    """The natural keys that the events use, each in its smallest spelling. Null is no member."""
-    spellings = events.select(*(F.col(source).alias(name) for name, source in dimension.natural_key.items()))
-    # The minimum of texts is found by sorting, so a hash aggregate removes the repeats first.
-    members = spellings.dropna().distinct().groupBy(member_identity(dimension.natural_key))
-    return members.agg(F.min(F.struct(*dimension.natural_key)).alias("member")).select("member.*")
+def used_spellings(events: DataFrame, dimensions: Iterable[Dimension], *more: Column) -> DataFrame:
+    """The spellings in the events, null parts included, with their number of ``events`` and ``more`` aggregates."""
+    uses = (
+        F.struct(F.lit(each.name).alias("dimension"), F.array(*each.event_columns).alias("spelling"))
+        for each in dimensions
+    )
+    stacked = events.select("*", F.inline(F.array(*uses)))
+    return stacked.groupBy("dimension", "spelling").agg(F.count("*").alias("events"), *more)
 
 
-def unseen_members(events: DataFrame, dimension: Dimension, stored: DataFrame) -> DataFrame:
-    """The members that the events use and the stored dimension lacks, complete but for their key."""
-    known = stored.select(member_identity(dimension.natural_key).alias("_known"))
-    unseen = distinct_members(events, dimension).join(
-        known, member_identity(dimension.natural_key) == F.col("_known"), "left_anti"
+def stored_members(stored: Dimensions) -> DataFrame:
+    """The members of stored dimensions, each with its ``key``."""
+    parts = (
+        rows.select(F.lit(each.name), each.key, F.array(*each.natural_key)).toDF("dimension", "key", "spelling")
+        for each, rows in stored.items()
     )
-    return unseen.withColumns(resource_parts(F.col("resource_id"))) if dimension is RESOURCE else unseen
+    return reduce(lambda left, right: left.union(right), parts)
+
+
+def distinct_members(spellings: DataFrame) -> DataFrame:
+    """One row per member that the spellings stand for, with the smallest of them. Null is no member."""
+    complete = spellings.where(F.forall("spelling", F.isnotnull))
+    return complete.groupBy("dimension", member_identity()).agg(F.min("spelling").alias("spelling"))
+
 
+def unseen_members(spellings: DataFrame, stored: Dimensions) -> DataFrame:
+    """The members that are used and that the stored dimensions lack."""
+    known = stored_members(stored).select("dimension", member_identity())
+    return distinct_members(spellings).join(known, ["dimension", "identity"], "left_anti")
 
-def assign_keys(members: DataFrame, dimension: Dimension, last_key: int) -> tuple[DataFrame, int]:
-    """Key members without gaps from ``last_key + 1``, in folded order, and tell how many there are."""
-    keyed, count = number_pinned(pin(members.orderBy(*map(fold, dimension.natural_key))), dimension.key, last_key)
-    return keyed.select(*dimension.schema), count
+
+def assign_keys(unseen: DataFrame, stored: Dimensions) -> Dimensions:
+    """The new rows of each dimension that gets any. Keys go on from the stored ones, in folded order."""
+    numbered, count = number_pinned(pin(unseen.orderBy("dimension", "identity")), "number")
+    if not count:
+        return {}
+    both = numbered.unionByName(stored_members(stored), allowMissingColumns=True)
+    shifts = dict(both.groupBy("dimension").agg(F.zeroifnull(F.max("key")) + 1 - F.min("number")).collect())
+    return {each: _rows_of(each, numbered, shifts[each.name]) for each in stored if shifts.get(each.name) is not None}
+
+
+def _rows_of(dimension: Dimension, numbered: DataFrame, key_shift: int) -> DataFrame:
+    rows = numbered.where(F.col("dimension") == dimension.name).select(
+        (F.col("number") + key_shift).alias(dimension.key),
+        *(F.get("spelling", index).alias(name) for index, name in enumerate(dimension.natural_key)),
+    )
+    return rows.withColumns(resource_parts(F.col("resource_id"))) if dimension is RESOURCE else rows

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from runlens.functions import times
 from runlens.functions.json_text import JsonObject, if_container, scalar_at, text_at, unquote
 from runlens.functions.text import is_one_of
-from runlens.operators.projection import compute_once
 from runlens.schemas import RAW
 
 RUN, ACTIVITY = "pipeline_run", "activity_run"
-RUN_CATEGORY, ACTIVITY_CATEGORY = "PipelineRuns", "ActivityRuns"
+RUN_CATEGORY, ACTIVITY_CATEGORY, TRIGGER_CATEGORY = "PipelineRuns", "ActivityRuns", "TriggerRuns"
 EVENT_CATEGORIES = (RUN_CATEGORY, ACTIVITY_CATEGORY)
 
 # The source of an event whose raw row names none.
@@ -62,6 +61,7 @@ _ATTEMPT_ID_KEYS = ("activityRunId", "ActivityRunId")
 _RUN_NAME_KEYS = ("pipelineName", "PipelineName")
 _OWNING_RUN_ID_KEYS = ("pipelineRunId", "PipelineRunId", "correlationId", "CorrelationId")
 _RUN_ID_KEYS = ("runId", "RunId", *_OWNING_RUN_ID_KEYS)
+_TRIGGER_NAME_KEYS = ("triggerName", "TriggerName")
 _TAGS_KEYS = ("tags", "Tags")
 _ERROR_MESSAGE_KEYS = ("message", "Message", "details")
 _QUEUE_TIME_PATH = "executionDetails[0].profile.queue.duration"
@@ -150,8 +150,7 @@ def normalize_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) ->
     events = payload.extract(events, extracted).withColumns(
         {name: compute(*map(F.col, inputs)) for name, (inputs, compute) in derived.items()}
     )
-    parsed = [name for name in columns if name in extracted or name in derived]
-    return compute_once(events.select(*columns), parsed).select(*columns)
+    return events.select(*columns)
 
 
 def activity_events(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -> DataFrame:
@@ -162,3 +161,25 @@ def activity_events(raw: DataFrame, columns: Sequence[str] = ACTIVITY_COLUMNS) -
 def run_events(raw: DataFrame, columns: Sequence[str] = RUN_COLUMNS) -> DataFrame:
     """The events of whole runs. Payloads of other rows aren't parsed."""
     return normalize_events(raw, ["entity_type", *columns]).where(is_run()).select(*columns)
+
+
+def error_events(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The events that carry an error message that isn't empty.
+
+    Few do, so a text search first drops the payloads that can't spell the key, even with escapes.
+    """
+    may_have_error = F.col("payload_json").contains("Error") | F.col("payload_json").contains("\\u00")
+    events = activity_events(raw.where(may_have_error), list(dict.fromkeys(["error_message", *columns])))
+    return events.where(F.col("error_message") != "").select(*columns)
+
+
+def trigger_firings(raw: DataFrame) -> DataFrame:
+    """What schedules have logged: each ``trigger_name`` with the run it started and when. These aren't events."""
+    payload = JsonObject("payload_obj_json")
+    columns = {
+        "trigger_name": payload.scalar(*_TRIGGER_NAME_KEYS),
+        "pipeline_run_id": payload.scalar(*_RUN_ID_KEYS),
+        "fired_utc": _first_time(payload, _RUN_TIME_KEYS),
+    }
+    logged = unwrap_payloads(raw).where(is_one_of("category", [TRIGGER_CATEGORY]))
+    return payload.extract(logged, columns).select(*columns)

@@ -5,21 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.text import fold
 from runlens.functions.times import date_key
-from runlens.operators.dimensions import Dimensions, member_identity
+from runlens.operators.dimensions import Dimensions
 from runlens.operators.joins import join_lookup
 from runlens.schemas import FACT, Dimension
 
 
 def _with_member(rows: DataFrame, dimension: Dimension, members: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Replace a natural key by its member's key and attributes. Of equal members the smallest key wins."""
-    lookup = (
-        members.dropna(subset=list(dimension.natural_key))
-        .groupBy(member_identity(dimension.natural_key).alias("_identity"))
-        .agg(F.min(dimension.key).alias(dimension.key), *(F.min_by(a, dimension.key).alias(a) for a in attributes))
+    """Replace a natural key by its member's key and attributes. Of equal members the smallest key wins.
+
+    Because the lookup is unique by its join key, Spark drops the join where nothing uses its result.
+    """
+    identity = [f"_folded_{name}" for name in dimension.natural_key]
+    lookup = members.groupBy(*(fold(name).alias(part) for name, part in zip(dimension.natural_key, identity))).agg(
+        F.min(dimension.key).alias(dimension.key), *(F.min_by(name, dimension.key).alias(name) for name in attributes)
     )
-    identified = rows.withColumn("_identity", member_identity(dimension.event_columns)).drop(*dimension.event_columns)
-    return join_lookup(identified, lookup, ["_identity"]).drop("_identity")
+    identified = rows.withColumns(dict(zip(identity, map(fold, dimension.event_columns))))
+    return join_lookup(identified.drop(*dimension.event_columns), lookup, identity).drop(*identity)
 
 
 def with_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:

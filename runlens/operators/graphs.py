@@ -23,7 +23,7 @@ class _Steps:
     def write(self, rows: DataFrame, counting: Column | None = None) -> tuple[int, int]:
         """Store a step. Returns its number of rows, and how many of them meet a condition."""
         observation = Observation()
-        counts = (F.count(F.lit(1)).alias("rows"), F.count_if(F.lit(True) if counting is None else counting).alias("met"))
+        counts = (F.count("*").alias("rows"), F.count_if(F.lit(True) if counting is None else counting).alias("met"))
         self._paths.append(f"{self._prefix}-{len(self._paths)}")
         self._reader = rows.sparkSession.read.schema(rows.schema)
         rows.observe(observation, *counts).write.parquet(self._paths[-1])

@@ -24,7 +24,7 @@ def deduplicate(events: DataFrame) -> DataFrame:
     stand_in = F.when(~is_identifiable(), F.col("raw_id"))
     groups = events.groupBy("entity_type", "event_time_utc", fold("run_id"), fold("status"), stand_in).agg(
         F.min(F.struct("ingest_utc", "raw_id", "run_id", "status")).alias("first"),
-        F.count(F.lit(1)).alias("copies"),
+        F.count("*").alias("copies"),
         F.max("ingest_utc").alias("last_ingest_utc"),
     )
     return groups.select(
@@ -46,5 +46,5 @@ def undelivered(archived: DataFrame, delivered: DataFrame) -> DataFrame:
         return events.where(is_identifiable()).select(*identity_columns(), F.lit(is_delivery).alias("is_delivery"))
 
     both = sightings(archived, False).union(sightings(delivered, True))
-    groups = both.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("archived_rows"), F.max("is_delivery").alias("arrived"))
+    groups = both.groupBy(*IDENTITY).agg(F.count("*").alias("archived_rows"), F.max("is_delivery").alias("arrived"))
     return groups.where("NOT arrived").drop("arrived")

@@ -9,12 +9,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from runlens.functions.evaluation import once
 from runlens.functions.json_text import JsonObject, parse_strictly
 from runlens.functions.resource_ids import provider_segment
 from runlens.functions.times import nearest_millisecond, parse_utc_time, time_literal
 from runlens.operators.constraints import rejection_reason
 from runlens.operators.events import normalize_events
-from runlens.operators.projection import compute_once
 from runlens.schemas import RAW_WIDTHS, RECORD
 
 ENVELOPE_TYPE = "struct<records: array<string>>"
@@ -31,8 +31,8 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     """
     envelope = F.when(F.col("_parsed.valid"), F.col("_parsed.value"))
     opened = {"malformed": envelope.isNull(), "records": envelope["records"]}
-    parsed = messages.withColumn("_parsed", parse_strictly(F.col("body"), ENVELOPE_TYPE))
-    return compute_once(parsed.withColumns(opened).drop("_parsed"), opened)
+    parsed = messages.withColumn("_parsed", once(parse_strictly(F.col("body"), ENVELOPE_TYPE)))
+    return parsed.withColumns(opened).drop("_parsed")
 
 
 def derive_source(provider: Column, operation_name: Column, resource_id: Column) -> Column:
@@ -66,7 +66,7 @@ def project_records(records: DataFrame) -> DataFrame:
         .withColumn("event_time_utc", nearest_millisecond(F.col("event_time_utc")))
     )
     others = [name for name in records.columns if name not in RECORD]
-    return compute_once(typed, fields).select(*others, *RECORD)
+    return typed.select(*others, *RECORD)
 
 
 def flatten_envelopes(messages: DataFrame) -> DataFrame:
@@ -91,11 +91,24 @@ def screen_messages(messages: DataFrame, widths: Mapping[str, int] = RAW_WIDTHS)
     )
     return (
         project_records(records.where(malformed | F.col("record_index").isNotNull()))
-        .withColumn("rejection", F.when(malformed, MALFORMED).otherwise(rejection_reason(widths)))
+        .withColumn("rejection", _rejection(malformed, widths))
         .drop("malformed")
     )
 
 
+def screen_again(rejects: DataFrame, widths: Mapping[str, int]) -> DataFrame:
+    """Screen rows of ``rejected`` under other limits. A malformed message stays malformed."""
+    malformed, content = F.col("rejection") == MALFORMED, F.col("content")
+    records = rejects.withColumns(
+        {"payload_json": F.when(~malformed, content), "malformed_body": F.when(malformed, content)}
+    )
+    return project_records(records.drop("content")).withColumn("rejection", _rejection(malformed, widths))
+
+
+def _rejection(malformed: Column, widths: Mapping[str, int]) -> Column:
+    return F.when(malformed, MALFORMED).otherwise(rejection_reason(widths))
+
+
 def accepted(screened: DataFrame) -> DataFrame:
     """The screened records that the raw table can hold."""
     return screened.where(F.col("rejection").isNull()).drop("rejection", "malformed_body")

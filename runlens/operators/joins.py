@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table that has at most one row per key. Null keys match each other.
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+) -> DataFrame:
+    """Join rows to a table that has at most one row per key.
 
     Spark broadcasts the lookup while its size is under ``spark.sql.autoBroadcastJoinThreshold``.
     Beyond that it shuffles both sides, and adaptive execution splits the partitions of hot keys.
-    It can only do so when both sides come straight from a shuffle, which a lookup that was just
-    grouped by the key would not. Joining on the key packed into a struct gives it that shuffle.
+    It can only do so when both sides come straight from the join's own shuffle, which a lookup
+    that was just grouped by the key would skip. Rebalancing the lookup prevents that.
     """
-    packed = lookup.select(F.struct(*on).alias("_lookup_key"), *(name for name in lookup.columns if name not in on))
-    return rows.join(packed, F.struct(*on) == F.col("_lookup_key"), how).drop("_lookup_key")
+    theirs = {name: f"_lookup_{name}" for name in on}
+    matches = [
+        F.equal_null(name, other) if nulls_match else F.col(name) == F.col(other) for name, other in theirs.items()
+    ]
+    return rows.join(lookup.withColumnsRenamed(theirs).hint("rebalance"), matches, how).drop(*theirs.values())

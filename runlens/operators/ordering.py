@@ -1,9 +1,4 @@
-"""Numbering and running aggregates that never gather a table or a group in one task.
-
-A plain window sorts each group in a single task, and one run, resource or broker partition can
-hold a third of all rows. Here rows are sorted across tasks into *slices* of even size, whatever
-the groups. Each slice is worked on alone, and one summary row per slice links it to the next.
-"""
+"""Numbering and running aggregates that never gather a table or a large group in one task."""
 
 import json
 from collections.abc import Callable, Sequence
@@ -13,9 +8,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.operators.joins import join_lookup
 from runlens.session import pin
 
+MIN_HOT_ROWS = 10_000
+"""A group up to this size is never worth splitting."""
+
 _SLICE = "_slice"
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
@@ -30,8 +27,9 @@ def sort_pinned(pinned: DataFrame, *order: Column | str) -> DataFrame:
 def number_pinned(pinned: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
     """Number rows as they lie, without gaps from ``after + 1``, and tell how many there are.
 
-    The rows must come from ``pin``, at most filtered or projected since. That fixes their places,
-    so a task that is run again hands out the same numbers.
+    Each task counts on from the sizes of the partitions before it. The rows must come from ``pin``,
+    at most filtered or projected since: that fixes their places, so a task that is run again hands
+    out the same numbers.
     """
     sizes = dict(pinned.groupBy(F.spark_partition_id()).count().collect())
     firsts = list(accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1))
@@ -42,22 +40,40 @@ def number_pinned(pinned: DataFrame, name: str, after: int = 0) -> tuple[DataFra
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows in order within groups, to which aggregates over the earlier rows can be added."""
+    """Rows in order within groups, to which aggregates over the earlier rows can be added.
+
+    A window sorts each group in a single task, and one run, resource or broker partition can hold
+    a third of all rows. So only ordinary groups get a plain window. A *hot* group, one with more
+    rows than a task's fair share, is sorted across tasks into slices. Each slice has a window of
+    its own, and one summary row per slice carries the aggregate on to the next.
+    """
 
-    sliced: DataFrame
+    ordinary: DataFrame
+    hot: DataFrame | None
     by: Sequence[str]
     order: Sequence[Column | str]
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
-        """Sort the rows. They are pinned first, because choosing even slices takes a pass of its own."""
-        return cls(sort_pinned(pin(rows), *by, *order).withColumn(_SLICE, F.spark_partition_id()), by, order)
+        """Pin the rows and find their hot groups. The ``by`` columns must not be null."""
+        rows, by = pin(rows), list(by)
+        sizes = rows.groupBy(*by).count()
+        total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        limit = max(total // tasks, MIN_HOT_ROWS)
+        if largest <= limit:
+            return cls(rows, None, by, order)
+        # Fewer groups than there are tasks can exceed a task's share.
+        hot_keys = F.broadcast(pin(sizes.where(F.col("count") > limit).select(*by)))
+        hot = sort_pinned(rows.join(hot_keys, by, "left_semi"), *by, *order)
+        return cls(rows.join(hot_keys, by, "left_anti"), hot.withColumn(_SLICE, F.spark_partition_id()), by, order)
 
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
 
     def where(self, condition: Column) -> "OrderedGroups":
-        return replace(self, sliced=self.sliced.where(condition))
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
     def with_earlier_max(self, name: str, value: Column | str) -> "OrderedGroups":
         """Add the greatest value among the group's earlier rows, null without any.
@@ -81,16 +97,14 @@ class OrderedGroups:
         aggregate: Callable[[Column | str], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "OrderedGroups":
-        earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-        earlier_slices = earlier.partitionBy(*self.by).orderBy(_SLICE)
-        earlier_in_slice = earlier.partitionBy(*self.by, _SLICE).orderBy(*self.order)
-        carried = (
-            self.sliced.groupBy(*self.by, _SLICE)
-            .agg(aggregate(value).alias("_carried"))
-            .withColumn("_carried", aggregate("_carried").over(earlier_slices))
-            .where(F.col("_carried").isNotNull())
-        )
-        # Only the first group of a slice can have begun earlier: at most one row per slice is broadcast.
-        linked = join_lookup(self.sliced, F.broadcast(carried), [*self.by, _SLICE])
-        result = combine(aggregate(value).over(earlier_in_slice), F.col("_carried"))
-        return replace(self, sliced=linked.withColumn(name, result).drop("_carried"))
+        earlier = Window.partitionBy(*self.by).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
+        ordinary = self.ordinary.withColumn(name, combine(aggregate(value).over(earlier), F.lit(None)))
+        if self.hot is None:
+            return replace(self, ordinary=ordinary)
+
+        # The hot groups lie one after another, so there are fewer summaries than slices plus hot groups.
+        summaries = self.hot.groupBy(*self.by, _SLICE).agg(aggregate(value).alias("_carried"))
+        carried = F.broadcast(summaries.withColumn("_carried", aggregate("_carried").over(earlier.orderBy(_SLICE))))
+        within_slice = aggregate(value).over(earlier.partitionBy(*self.by, _SLICE))
+        hot = self.hot.join(carried, [*self.by, _SLICE]).withColumn(name, combine(within_slice, F.col("_carried")))
+        return replace(self, ordinary=ordinary, hot=hot.drop("_carried"))

@@ -14,7 +14,7 @@ from runlens.operators.joins import join_lookup
 
 def histogram(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """The ``frequency`` of each value, null included, within each group."""
-    return rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("frequency"))
+    return rows.groupBy(*by, value).agg(F.count("*").alias("frequency"))
 
 
 def with_cumulative_counts(counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -46,4 +46,5 @@ def with_rank_by_count(rows: DataFrame, by: Sequence[str], count: str, name: str
     """
     greater = Window.partitionBy(*by).orderBy(F.desc(count)).rowsBetween(Window.unboundedPreceding, -1)
     rank = (F.zeroifnull(F.sum("frequency").over(greater)) + 1).cast("int")
-    return join_lookup(rows, histogram(rows, by, count).select(*by, count, rank.alias(name)), [*by, count])
+    ranks = histogram(rows, by, count).select(*by, count, rank.alias(name))
+    return join_lookup(rows, ranks, [*by, count], nulls_match=True)

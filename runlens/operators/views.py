@@ -3,20 +3,28 @@
 from pyspark.sql import DataFrame
 
 from runlens.operators.dimensions import Dimensions
-from runlens.operators.events import activity_events, normalize_events, run_events, unwrap_payloads
+from runlens.operators.events import (
+    ACTIVITY_COLUMNS,
+    EVENT_COLUMNS,
+    RUN_COLUMNS,
+    is_activity,
+    is_run,
+    normalize_events,
+    unwrap_payloads,
+)
 from runlens.operators.fact import key_events
 from runlens.operators.latest import LATEST_VIEW_INPUTS, activity_latest_per_run, runs_latest
 
 
 def register_views(raw: DataFrame, dimensions: Dimensions) -> list[str]:
     """Register the seven views in the session of ``raw`` and return their names."""
-    events = normalize_events(raw)
+    events = normalize_events(raw, [*EVENT_COLUMNS, *ACTIVITY_COLUMNS])
     states = normalize_events(raw, LATEST_VIEW_INPUTS)
     views = {
         "raw_unwrapped": unwrap_payloads(raw),
-        "activity_runs_normalized": activity_events(raw),
-        "runs_normalized": run_events(raw),
-        "events_normalized": events,
+        "activity_runs_normalized": events.where(is_activity()).select(*ACTIVITY_COLUMNS),
+        "runs_normalized": events.where(is_run()).select(*RUN_COLUMNS),
+        "events_normalized": events.select(*EVENT_COLUMNS),
         "runs_latest": runs_latest(states),
         "activity_latest_per_run": activity_latest_per_run(states),
         "fact_events_keyed": key_events(events, dimensions),

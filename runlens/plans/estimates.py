@@ -11,6 +11,7 @@ from runlens.models.copy_duration import CopyDurationModel, measured_copies
 from runlens.models.error_families import label_families
 from runlens.models.failure_risk import RUN_INPUTS, FailureRiskModel, decided_runs
 from runlens.models.volume_forecast import forecast_volume, hourly_volume
+from runlens.operators.events import error_events
 from runlens.reports import sketches
 from runlens.session import pin
 from runlens.sources.dataset import Dataset
@@ -32,14 +33,15 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_frequent_errors(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
     """The few error messages that dominate among very many distinct ones."""
-    return sketches.frequent_errors(Dataset(spark, data_dir).events("error_message"), min_share)
+    return sketches.frequent_errors(error_events(Dataset(spark, data_dir).raw(), ["error_message"]), min_share)
 
 
 def run_failure_risk(spark: SparkSession, data_dir: str, training_end: datetime = _TRAINING_END) -> DataFrame:
     """Learn from the earlier runs how likely a run is to fail, and score every later run."""
     runs = pin(decided_runs(Dataset(spark, data_dir).runs("status", *RUN_INPUTS)))
     trains = F.col("start_utc") < time_literal(training_end)
-    return FailureRiskModel.fit(runs.where(trains)).score(runs.where(~trains)).select("pipeline_run_id", "failed", "risk")
+    scored = FailureRiskModel.fit(runs.where(trains)).score(runs.where(~trains))
+    return scored.select("pipeline_run_id", "failed", "risk")
 
 
 def copy_duration_model(spark: SparkSession, data_dir: str, training_end: datetime = _TRAINING_END) -> DataFrame:

@@ -1,14 +1,21 @@
 """Jobs that store a summary of the raw table and then merge the waiting messages into it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.loads.raw import ingest_reproducibly
+from runlens.loads.raw import append_reproducibly
+from runlens.loads.star import refresh_star
 from runlens.loads.summaries import DailySummary, RunStates
-from runlens.operators.events import run_events
-from runlens.operators.ingest import message_events
+from runlens.operators.events import EVENT_CATEGORIES, run_events
+from runlens.operators.ingest import message_events, screen_messages
+from runlens.operators.measures import fact_totals, slice_measures
+from runlens.plans.star import TODAY
+from runlens.schemas import STATUS
 from runlens.session import concurrently, new_workspace
 from runlens.sources.dataset import Dataset
 from runlens.sources.raw_table import RawTable
+from runlens.sources.star_store import StarStore
 
 _STORED, _WAITING = "stored", "waiting"
 
@@ -21,7 +28,7 @@ def runs_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
         spark,
         [
             lambda: states.merge(run_events(data.raw(), states.INPUTS), _STORED),
-            lambda: ingest_reproducibly(data.messages(), raw, _WAITING),
+            lambda: append_reproducibly(screen_messages(data.messages()), raw, _WAITING),
         ],
     )
     states.merge(run_events(raw.appended(_WAITING), states.INPUTS), _WAITING)
@@ -34,3 +41,17 @@ def daily_measures_incremental(spark: SparkSession, data_dir: str, work_dir: str
     summary.add(data.events(*summary.INPUTS), _STORED)
     summary.add(message_events(data.messages(), summary.INPUTS), _WAITING)
     return summary.read(_WAITING)
+
+
+def star_incremental_refresh(
+    spark: SparkSession, data_dir: str, today: date = TODAY, work_dir: str | None = None
+) -> DataFrame:
+    """Store the star, ingest the waiting messages, refresh it from those alone, and report on it by month."""
+    data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "star-refresh")
+    raw, store = RawTable(spark, f"{work_dir}/raw", base=data.raw()), StarStore(spark, f"{work_dir}/star")
+    waiting = screen_messages(data.messages())
+    concurrently(
+        spark, [lambda: refresh_star(data.raw(), store, today), lambda: append_reproducibly(waiting, raw, _WAITING)]
+    )
+    refresh_star(raw.read(EVENT_CATEGORIES), store, today)
+    return slice_measures(fact_totals(store.fact.read(), store.dimensions([STATUS])), ["year", "month_number"])

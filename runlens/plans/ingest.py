@@ -7,15 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.loads.raw import ingest_messages, ingest_reproducibly
+from runlens.loads.raw import append_records, append_reproducibly, retry_rejects
 from runlens.loads.routing import export_tables
 from runlens.operators import ingest, out_of_order
 from runlens.operators.constraints import raw_violations
 from runlens.operators.events import normalize_events
 from runlens.operators.identity import IDENTITY, undelivered
-from runlens.operators.routing import ARCHIVE_RETENTION, EXPORTED_TABLES, HOT_PATH_RETENTION, exportable
+from runlens.operators.routing import ARCHIVE_RETENTION, EXPORTED_TABLES, HOT_PATH_RETENTION, route_tables
 from runlens.reports import ingestion
-from runlens.schemas import MESSAGES, RECORD, RECORD_POSITION, WORKSPACE_LOGS
+from runlens.schemas import MESSAGES, RAW_WIDTHS, RECORD, RECORD_POSITION, WORKSPACE_LOGS
 from runlens.session import concurrently, new_workspace, pin
 from runlens.sources.dataset import Dataset
 from runlens.sources.envelope_files import envelope_table, read_envelope_files
@@ -52,14 +52,28 @@ def raw_append_with_ids(spark: SparkSession, data_dir: str, work_dir: str | None
     """Append the waiting messages to a working copy of the raw table, reproducibly, and return the new rows."""
     data = Dataset(spark, data_dir)
     raw = RawTable(spark, work_dir or new_workspace(spark, "raw"), base=data.raw(), extra=RECORD_POSITION)
-    ingest_reproducibly(data.messages(), raw, "waiting")
+    append_reproducibly(ingest.screen_messages(data.messages()), raw, "waiting")
     return raw.appended()
 
 
-def backfill_from_files(spark: SparkSession, files_dir: str, now: datetime | None = None, work_dir: str | None = None) -> DataFrame:
+def recover_rejected_records(
+    spark: SparkSession, data_dir: str, source_width: int = 256, work_dir: str | None = None
+) -> DataFrame:
+    """Ingest the waiting messages, widen the source column, and return the rejects that it lets in after all."""
+    data = Dataset(spark, data_dir)
+    raw = RawTable(spark, work_dir or new_workspace(spark, "raw"), base=data.raw(), extra=RECORD_POSITION)
+    append_records(ingest.screen_messages(data.messages()), raw, "waiting")
+    label = f"widened-to-{source_width}"
+    retry_rejects(raw, {**RAW_WIDTHS, "source": source_width}, label)
+    return raw.appended(label).select(*RECORD_POSITION, *RECORD)
+
+
+def backfill_from_files(
+    spark: SparkSession, files_dir: str, now: datetime | None = None, work_dir: str | None = None
+) -> DataFrame:
     """Load a folder of line-separated envelope files into a new raw table, and return that table."""
     raw = RawTable(spark, work_dir or new_workspace(spark, "raw"))
-    ingest_messages(read_envelope_files(spark, files_dir), raw, "backfill", now)
+    append_records(ingest.screen_messages(read_envelope_files(spark, files_dir)), raw, "backfill", now)
     return raw.read()
 
 
@@ -98,7 +112,8 @@ def apply_retention(
         store.append(rows, "imported")
         before = store.read()
         store.expire(keep, now)
-        return ingestion.retention_balance(before, store.read(), segment, time_column).select(F.lit(name).alias("store"), "*")
+        balance = ingestion.retention_balance(before, store.read(), segment, time_column)
+        return balance.select(F.lit(name).alias("store"), "*")
 
     archive, hot_path = concurrently(
         spark,
@@ -113,6 +128,8 @@ def apply_retention(
 def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived events that reached neither the raw table nor the broker, and should be replayed."""
     data, identity = Dataset(spark, data_dir), list(IDENTITY)
-    records = ingest.project_records(exportable(data.workspace_logs()).select(F.col("record_json").alias("payload_json")))
+    # A record that the export would refuse has no category, and so is no event either.
+    listed = route_tables(data.workspace_logs())
+    records = ingest.project_records(listed.select(F.col("record_json").alias("payload_json")))
     delivered = data.events(*identity).union(ingest.message_events(data.messages(), identity))
     return undelivered(normalize_events(records, identity), delivered)

@@ -4,8 +4,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.operators.events import error_events, run_events, trigger_firings
 from runlens.operators.latest import RECENCY
-from runlens.reports import activities, errors, lineage, runs
+from runlens.reports import activities, errors, ingestion, lineage, runs
 from runlens.sources.dataset import Dataset
 
 
@@ -50,7 +51,7 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error messages that differ only in ids and numbers, with how often they recur and how far they reach."""
     columns = ("raw_id", "error_message", "pipeline_run_id", "resource_id", "event_time_utc")
-    return errors.signatures(Dataset(spark, data_dir).events(*columns))
+    return errors.signatures(error_events(Dataset(spark, data_dir).raw(), columns))
 
 
 def copy_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +78,29 @@ def slow_activity_outliers(spark: SparkSession, data_dir: str, threshold: float
     return activities.slow_outliers(attempts, threshold)
 
 
+def run_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each run's duration passed with no activity at work, which is the cost of orchestration."""
+    data = Dataset(spark, data_dir)
+    attempts = data.attempts("pipeline_run_id", "start_utc", "end_utc", "duration_sec_derived")
+    return activities.idle_time(data.runs("pipeline_name", "duration_sec_derived"), attempts)
+
+
+def trigger_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per schedule, the runs it fired, how many never logged or failed, and how long they took to begin."""
+    raw = Dataset(spark, data_dir).raw()
+    return runs.trigger_outcomes(trigger_firings(raw), run_events(raw, ["pipeline_run_id", "status", *RECENCY]))
+
+
+def resource_logging_gaps(
+    spark: SparkSession,
+    data_dir: str,
+    now: datetime = datetime(2025, 1, 3),
+    allowed_silence: timedelta = timedelta(hours=24),
+) -> DataFrame:
+    """When each resource went silent and for how long, so that an outage of logging isn't read as calm."""
+    return ingestion.logging_gaps(Dataset(spark, data_dir).raw(), now, allowed_silence)
+
+
 def run_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run traced through the calls that started it, up to its top-level run."""
     return lineage.call_tree(Dataset(spark, data_dir).events("pipeline_run_id", "output_json"))

@@ -10,7 +10,8 @@ WITH RECURSIVE copies AS (
     SELECT written_to AS dataset
     FROM copies
     WHERE failed OR folded_status = 'succeeded'
-    QUALIFY failed AND row_number() OVER (PARTITION BY written_to ORDER BY event_time_utc DESC NULLS LAST, raw_id DESC) = 1
+    QUALIFY failed
+        AND row_number() OVER (PARTITION BY written_to ORDER BY event_time_utc DESC NULLS LAST, raw_id DESC) = 1
 ), reached(dataset, hops, broken_dataset) USING KEY (dataset, broken_dataset) AS (
     SELECT dataset, 0, dataset FROM broken
     UNION ALL

@@ -1,34 +1,5 @@
 -- Every run and activity event with all that can be read from its payload.
--- uses: unwrapped_rows
-WITH documents AS (
-    SELECT *, lower(rtrim(category, ' ')) = 'activityruns' AS is_activity, try_cast(payload_obj_json AS JSON) AS document,
-           map_entries(json_transform(document, '"MAP(VARCHAR, JSON)"')) AS entries
-    FROM unwrapped_rows
-    WHERE lower(rtrim(category, ' ')) IN ('activityruns', 'pipelineruns')
-), by_kind AS (
-    SELECT *,
-           map_from_entries([
-               (e.key, e.value ->> '$') FOR e IN entries IF json_type(e.value) NOT IN ('OBJECT', 'ARRAY', 'NULL')
-           ]) AS scalar,
-           map_from_entries([
-               (e.key, try_cast(regexp_extract(
-                   e.value, '^(\d{4}-\d\d-\d\d(?:$|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))([Zz]|[+-]\d\d(?::?\d\d)?)?$', 1
-               ) AS TIMESTAMP))
-               FOR e IN map_entries(scalar)
-           ]) AS moment,
-           map_from_entries([
-               e FOR e IN map_entries(scalar) IF json_type(try_cast(e.value AS JSON)) IN ('OBJECT', 'ARRAY')
-           ]) AS quoted,
-           map_from_entries([
-               (e.key, e.value::VARCHAR) FOR e IN entries IF json_type(e.value) IN ('OBJECT', 'ARRAY')
-           ]) AS container,
-           map_from_entries([
-               (e.key, e.value::VARCHAR)
-               FOR e IN map_entries(json_transform(json_extract(document, '$.properties'), '"MAP(VARCHAR, JSON)"'))
-               IF json_type(e.value) IN ('OBJECT', 'ARRAY')
-           ]) AS property
-    FROM documents
-)
+-- uses: payload_values
 SELECT origin, partition_id, sequence_no, record_index, raw_id, ingest_utc,
        if(is_activity,
           coalesce(moment['time'], moment['env_time'], moment['TimeGenerated']),
@@ -68,4 +39,5 @@ SELECT origin, partition_id, sequence_no, record_index, raw_id, ingest_utc,
            IF json_type(text) NOT IN ('OBJECT', 'ARRAY', 'NULL')
        ][1] AS error_message,
        payload_obj_json AS payload_json
-FROM by_kind
+FROM (SELECT *, folded_category = 'activityruns' AS is_activity FROM payload_values)
+WHERE folded_category IN ('activityruns', 'pipelineruns')

@@ -32,10 +32,9 @@ WITH texts AS (
                ['wall', 'zone']
            ) AS stamp,
            replace(stamp['zone'], ':', '') AS zone_digits,
-           if(zone_digits LIKE '-%', -1, 1)
-               * (coalesce(try_cast(zone_digits[2:3] AS INTEGER), 0) * 60 + coalesce(try_cast(zone_digits[4:5] AS INTEGER), 0))
-               AS minutes_ahead,
-           date_trunc('millisecond', try_cast(stamp['wall'] AS TIMESTAMP) - to_minutes(minutes_ahead) + to_microseconds(500))
+           try_cast(zone_digits[2:3] AS INTEGER) * 60 + coalesce(try_cast(zone_digits[4:5] AS INTEGER), 0) AS minutes,
+           to_minutes(coalesce(if(zone_digits LIKE '-%', -minutes, minutes), 0)) AS ahead,
+           date_trunc('millisecond', try_cast(stamp['wall'] AS TIMESTAMP) - ahead + to_microseconds(500))
                AS event_time_utc
     FROM scalars
 )

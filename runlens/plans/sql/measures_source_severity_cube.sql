@@ -1,5 +1,6 @@
 -- uses: keyed_events
-SELECT grouping(s.source) = 0 AS by_source, grouping(severity) = 0 AS by_severity, grouping(c.category) = 0 AS by_category,
+SELECT grouping(s.source) = 0 AS by_source, grouping(severity) = 0 AS by_severity,
+       grouping(c.category) = 0 AS by_category,
        s.source, severity, c.category,
        count(*) AS events,
        count(*) FILTER (failed) AS failures,

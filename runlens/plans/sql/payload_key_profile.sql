@@ -5,7 +5,8 @@ WITH objects AS (
     FROM raw_unwrapped
     WHERE json_type(document) = 'OBJECT'
 ), entries AS (
-    SELECT * EXCLUDE (document), unnest(map_entries(json_transform(document, '"MAP(VARCHAR, JSON)"'))) AS entry FROM objects
+    SELECT * EXCLUDE (document), unnest(map_entries(json_transform(document, '"MAP(VARCHAR, JSON)"'))) AS entry
+    FROM objects
 )
 SELECT folded_category AS category, entry.key AS payload_key,
        CASE coalesce(json_type(entry.value), 'NULL')

@@ -7,8 +7,8 @@ WITH stays AS (
         lag(folded_status) OVER (PARTITION BY entity_type, folded_id ORDER BY event_time_utc, ingest_utc, raw_id)
 ), moves AS (
     SELECT entity_type, folded_status AS from_status, lead(folded_status) OVER in_order AS to_status,
-           date_diff('second', date_trunc('second', event_time_utc), date_trunc('second', lead(event_time_utc) OVER in_order))
-               AS stayed
+           lead(event_time_utc) OVER in_order AS left_utc,
+           date_diff('second', date_trunc('second', event_time_utc), date_trunc('second', left_utc)) AS stayed
     FROM stays
     WINDOW in_order AS (PARTITION BY entity_type, folded_id ORDER BY event_time_utc, ingest_utc, raw_id)
 )

@@ -4,7 +4,8 @@ WITH halt AS (
     FROM feed_records
     WHERE feed = 'hub' AND NOT is_valid
 ), messages AS (
-    SELECT *, arrival IS NULL OR {'at': enqueued_utc, 'partition': partition_id, 'number': sequence_no} < arrival AS done
+    SELECT *,
+           arrival IS NULL OR {'at': enqueued_utc, 'partition': partition_id, 'number': sequence_no} < arrival AS done
     FROM opened_messages, halt
 )
 SELECT partition_id,

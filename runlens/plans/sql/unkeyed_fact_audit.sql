@@ -10,6 +10,7 @@ SELECT d.dimension,
        count(kind) - count(spelling) AS null_value_events,
        count(spelling) - count(key) AS unloaded_events,
        count(DISTINCT (kind, folded)) FILTER (spelling IS NOT NULL AND key IS NULL) AS unloaded_members,
-       (SELECT count(*) FROM stored_members AS s WHERE s.dimension = d.dimension) - count(DISTINCT key) AS unused_members
+       (SELECT count(*) FROM stored_members AS s WHERE s.dimension = d.dimension) - count(DISTINCT key)
+           AS unused_members
 FROM dimension_widths AS d LEFT JOIN keyed USING (dimension)
 GROUP BY d.dimension

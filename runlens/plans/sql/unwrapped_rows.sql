@@ -8,6 +8,7 @@ WITH raw AS (
     SELECT 'archived' AS origin, source, category, status, payload_json FROM feed_records WHERE feed = 'export'
 )
 SELECT origin, partition_id, sequence_no, record_index,
-       id AS raw_id, ingest_utc, source, category, resource_id, operation_name, level, status, duration_ms, payload_json,
+       id AS raw_id, ingest_utc, source, category, resource_id, operation_name, level, status, duration_ms,
+       payload_json,
        if(ltrim(payload_json, ' ') LIKE '"%', try_cast(payload_json AS JSON) ->> '$', payload_json) AS payload_obj_json
 FROM raw

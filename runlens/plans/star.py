@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens.functions.measures import MEASURED_COLUMNS
 from runlens.functions.text import fold
 from runlens.loads import star
-from runlens.loads.raw import ingest_reproducibly
+from runlens.loads.raw import append_reproducibly
 from runlens.operators.events import EVENT_CATEGORIES, normalize_events
 from runlens.operators.fact import key_events, resolve_keys
+from runlens.operators.ingest import screen_messages
 from runlens.operators.measures import describe_totals, slice_measures, totals_by
 from runlens.reports import star_audit
 from runlens.schemas import (
     CATEGORY,
+    DIMENSIONS,
     ENTITY,
     MEMBER_COLUMNS,
     NATURAL_KEY_COLUMNS,
@@ -40,9 +42,8 @@ def telemetry_end_to_end(
     data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "telemetry")
     raw = RawTable(spark, f"{work_dir}/raw", base=data.raw())
     store = StarStore(spark, f"{work_dir}/star")
-    concurrently(
-        spark, [lambda: ingest_reproducibly(data.messages(), raw, "waiting"), lambda: store.adopt(data.dimensions())]
-    )
+    waiting = screen_messages(data.messages())
+    concurrently(spark, [lambda: append_reproducibly(waiting, raw, "waiting"), lambda: store.adopt(data.dimensions())])
 
     # Totals per combination of natural keys serve both the load and the report: payloads are parsed once.
     events = normalize_events(raw.read(EVENT_CATEGORIES), [*star.DIMENSION_INPUTS, *MEASURED_COLUMNS])
@@ -63,14 +64,16 @@ def load_all_dimensions(
 ) -> DataFrame:
     """Rebuild the calendar, add new members to the seven other dimensions, and count the changes."""
     data = Dataset(spark, data_dir)
-    loaded = star.load_all_dimensions(data.events(*star.DIMENSION_INPUTS), _working_copy(data, work_dir), today)
-    return star_audit.load_summary(*loaded)
+    store = _working_copy(data, work_dir)
+    label = star.load_all_dimensions(data.events(*star.DIMENSION_INPUTS), store, today)
+    return star_audit.load_summary(store.calendar.read(), {each: store.after_load(each, label) for each in DIMENSIONS})
 
 
 def load_dim_date(spark: SparkSession, data_dir: str, today: date = TODAY, work_dir: str | None = None) -> DataFrame:
     """Rebuild the calendar, without gaps, over the days that the events span."""
     store = StarStore(spark, work_dir or new_workspace(spark, "star"))
-    return star.load_calendar(Dataset(spark, data_dir).events("date_key"), store, today)
+    star.load_calendar(Dataset(spark, data_dir).events("date_key"), store, today)
+    return store.calendar.read()
 
 
 def load_dim_source(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -113,9 +116,9 @@ def star_initial_build(
 ) -> DataFrame:
     """Build and store the whole star from the raw table alone, and resolve each stored fact row through it."""
     data, store = Dataset(spark, data_dir), StarStore(spark, work_dir or new_workspace(spark, "star"))
-    calendar, _ = star.load_all_dimensions(data.events(*star.DIMENSION_INPUTS), store, today)
+    star.load_all_dimensions(data.events(*star.DIMENSION_INPUTS), store, today)
     star.append_fact(data.events(), store, "initial")
-    resolved = resolve_keys(store.fact.read().join(calendar, "date_key", "left"), store.dimensions())
+    resolved = resolve_keys(store.fact.read().join(store.calendar.read(), "date_key", "left"), store.dimensions())
     return resolved.select("raw_id", "calendar_date", *MEMBER_COLUMNS)
 
 
@@ -141,4 +144,5 @@ def _working_copy(data: Dataset, work_dir: str | None, *dimensions: Dimension) -
 
 def _load(data: Dataset, dimension: Dimension, work_dir: str | None) -> DataFrame:
     store = _working_copy(data, work_dir, dimension)
-    return star.load_dimension(data.events(*dimension.event_columns), store, dimension)
+    label = star.load_members(data.events(*dimension.event_columns), store, [dimension])
+    return store.after_load(dimension, label)

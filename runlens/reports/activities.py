@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from runlens.functions.measures import sum_or_zero
 from runlens.functions.statuses import is_failure, is_success
-from runlens.functions.text import folded
-from runlens.functions.times import exact_seconds
+from runlens.functions.text import fold, folded
+from runlens.operators.intervals import occupancy
 from runlens.operators.joins import join_lookup
-from runlens.operators.ordering import OrderedGroups
 from runlens.operators.quantiles import histogram, with_median
 from runlens.session import pin
 
@@ -21,7 +20,7 @@ def copy_throughput(attempts: DataFrame) -> DataFrame:
         attempts.where(rows.isNotNull())
         .groupBy(F.col("event_time_utc").cast("date").alias("copy_date"), folded("activity_name"))
         .agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.count("*").alias("copies"),
             F.try_sum(rows).alias("rows_copied"),
             F.try_sum(seconds).alias("copy_sec"),
             F.avg("queuing_duration_sec").alias("avg_queue_sec"),
@@ -38,7 +37,7 @@ def retries(attempts: DataFrame) -> DataFrame:
         attempts.dropna(subset=["pipeline_run_id", "activity_name", "event_time_utc"])
         .groupBy(folded("activity_name"), folded("pipeline_run_id"))
         .agg(
-            F.count(F.lit(1)).alias("attempts"),
+            F.count("*").alias("attempts"),
             F.count_if(is_failure()).alias("failed"),
             (F.max(F.when(is_success(), time)) > F.max(F.when(is_failure(), time))).alias("recovered"),
             F.sum(F.when(is_failure() & (duration > 0), duration)).alias("lost_sec"),
@@ -47,39 +46,32 @@ def retries(attempts: DataFrame) -> DataFrame:
     return within_runs.groupBy("activity_name").agg(
         F.sum("attempts").alias("attempts"),
         F.sum("failed").alias("failed_attempts"),
-        F.count(F.lit(1)).alias("runs"),
+        F.count("*").alias("runs"),
         F.count_if(F.col("failed") > 0).alias("runs_with_failure"),
         F.count_if("recovered").alias("recovered_runs"),
         sum_or_zero("lost_sec").alias("lost_sec"),
     )
 
 
+def _occupancy_per(attempts: DataFrame, column: str) -> DataFrame:
+    """The occupancy of each folded value of a column by the attempts that took any time."""
+    lasting = attempts.dropna(subset=[column, "duration_sec_derived"]).where(F.col("end_utc") > F.col("start_utc"))
+    return occupancy(lasting.withColumn(column, fold(column)), column).withColumnRenamed("intervals", "attempts")
+
+
 def peak_concurrency(attempts: DataFrame) -> DataFrame:
-    """Per resource, the most attempts that ran at once, when that first happened, and its busy time.
+    """Per resource, the most attempts that ran at once, when that first happened, and its busy time."""
+    return _occupancy_per(attempts, "resource_id")
 
-    A sweep over starts (+1) and ends (-1), so attempts are never paired with each other.
-    """
-    bounds = F.array(
-        F.struct(F.col("start_utc").alias("instant"), F.lit(1).alias("step")),
-        F.struct(F.col("end_utc").alias("instant"), F.lit(-1).alias("step")),
-    )
-    instants = (
-        attempts.dropna(subset=["resource_id", "duration_sec_derived"])
-        .where(F.col("end_utc") > F.col("start_utc"))
-        .select(folded("resource_id"), F.inline(bounds))
-        .groupBy("resource_id", "instant")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
-    )
-    swept = OrderedGroups.of(instants, ["resource_id"], ["instant"]).with_earlier_sum("before", "change").rows()
-    running = F.col("before") + F.col("change")
-    # Busy time is the sum of the instants at which work stops, less those at which it resumes.
-    sign = (running == 0).cast("int") - (F.col("before") == 0).cast("int")
-    return swept.groupBy("resource_id").agg(
-        F.sum("starts").alias("attempts"),
-        F.max(running).alias("peak_running"),
-        F.min_by("instant", F.struct(-running, "instant")).alias("peak_utc"),
-        F.sum(sign.cast("tinyint") * exact_seconds(F.col("instant"))).cast("double").alias("busy_sec"),
+
+def idle_time(runs: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per run that has a duration and attempts, how much of it passed with no attempt at work."""
+    durations = runs.dropna(subset=["duration_sec_derived"]).select(
+        folded("pipeline_run_id"), "pipeline_name", F.col("duration_sec_derived").alias("run_sec")
     )
+    idle = F.greatest(F.col("run_sec") - F.col("busy_sec"), F.lit(0.0))
+    work = _occupancy_per(attempts, "pipeline_run_id").drop("peak_utc")
+    return durations.join(work, "pipeline_run_id").withColumn("idle_sec", idle)
 
 
 def slow_outliers(attempts: DataFrame, threshold: float = 5.0, min_attempts: int = 5) -> DataFrame:

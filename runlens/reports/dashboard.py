@@ -84,4 +84,5 @@ def by_tag(events: DataFrame) -> DataFrame:
     )
     # Many events carry the same text of tags, so each text is taken apart only once.
     tagged = events.groupBy("tags_json").agg(*totals_of_events()).select(*TOTALS, F.inline(F.array_distinct(tags)))
-    return tagged.groupBy("tag_key", "tag_value").agg(*summed_totals()).select("tag_key", "tag_value", *measures_of_totals())
+    totals = tagged.groupBy("tag_key", "tag_value").agg(*summed_totals())
+    return totals.select("tag_key", "tag_value", *measures_of_totals())

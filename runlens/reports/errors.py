@@ -14,18 +14,13 @@ def signature(message: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(headline, GUID_PATTERN, "<id>"), "[0-9]+", "#")
 
 
-def signatures(events: DataFrame) -> DataFrame:
-    """One row per signature among the events that carry an error message, whatever their status."""
-    message = F.col("error_message")
-    return (
-        events.where(message != "")
-        .groupBy(signature(message).alias("signature"))
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct(fold("pipeline_run_id")).alias("runs"),
-            F.count_distinct(fold("resource_id")).alias("resources"),
-            F.min("event_time_utc").alias("first_seen_utc"),
-            F.max("event_time_utc").alias("last_seen_utc"),
-            F.min("raw_id").alias("example_raw_id"),
-        )
+def signatures(errors: DataFrame) -> DataFrame:
+    """One row per signature among ``error_events``, whatever their status."""
+    return errors.groupBy(signature(F.col("error_message")).alias("signature")).agg(
+        F.count("*").alias("events"),
+        F.count_distinct(fold("pipeline_run_id")).alias("runs"),
+        F.count_distinct(fold("resource_id")).alias("resources"),
+        F.min("event_time_utc").alias("first_seen_utc"),
+        F.max("event_time_utc").alias("last_seen_utc"),
+        F.min("raw_id").alias("example_raw_id"),
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.functions.evaluation import once
 from runlens.functions.json_text import string_at
 from runlens.functions.statuses import is_failure, is_success
 from runlens.functions.text import fold
 from runlens.operators.graphs import find_roots, nearest_origins
 from runlens.operators.joins import join_lookup
-from runlens.operators.projection import compute_once
 from runlens.session import pin
 
 _COPY_ENDS = {"tail": "source.dataset", "head": "sink.dataset"}
@@ -28,13 +28,17 @@ def call_tree(events: DataFrame) -> DataFrame:
         F.struct(run.alias("node"), F.lit(None).cast("string").alias("parent")),
         F.struct(child.alias("node"), F.nullif(run, child).alias("parent")),
     )
-    nodes = pin(calls.select(F.inline(mentions)).dropna(subset=["node"]).groupBy("node").agg(F.min("parent").alias("parent")))
+    mentioned = calls.select(F.inline(mentions)).dropna(subset=["node"])
+    nodes = pin(mentioned.groupBy("node").agg(F.min("parent").alias("parent")))
 
     called = find_roots(nodes.dropna(subset=["parent"]))
-    sizes = called.groupBy("root").agg(F.count(F.lit(1)).alias("descendants"))
+    sizes = called.groupBy("root").agg(F.count("*").alias("descendants"))
     is_root = F.col("parent").isNull()
     placed = nodes.join(called, "node", "left").withColumns(
-        {"root": F.when(is_root, F.col("node")).otherwise(F.col("root")), "depth": F.when(is_root, 0).otherwise(F.col("depth"))}
+        {
+            "root": F.when(is_root, F.col("node")).otherwise(F.col("root")),
+            "depth": F.when(is_root, 0).otherwise(F.col("depth")),
+        }
     )
     return join_lookup(placed, sizes, ["root"]).select(
         F.col("node").alias("pipeline_run_id"),
@@ -47,8 +51,8 @@ def call_tree(events: DataFrame) -> DataFrame:
 
 def stale_datasets(attempts: DataFrame) -> DataFrame:
     """The datasets whose last decided copy failed, and all that are fed from those, at any distance."""
-    ends = {name: fold(string_at(F.col("input_json"), path)) for name, path in _COPY_ENDS.items()}
-    copies = compute_once(attempts.withColumns(ends), ends).dropna(subset=list(ends))
+    ends = F.struct(*(fold(string_at(F.col("input_json"), path)).alias(name) for name, path in _COPY_ENDS.items()))
+    copies = attempts.withColumn("ends", once(ends)).select("*", "ends.*").dropna(subset=list(_COPY_ENDS))
     outcome = F.when(is_success() | is_failure(), F.struct("event_time_utc", "raw_id", is_failure().alias("failed")))
     links = pin(copies.groupBy("tail", "head").agg(F.max(outcome).alias("outcome")))
     sinks = links.groupBy(F.col("head").alias("node")).agg(F.max("outcome").alias("outcome"))

@@ -15,6 +15,7 @@ from runlens.functions.statuses import is_failure, is_success, is_unfinished
 from runlens.functions.text import fold, folded
 from runlens.functions.times import seconds_between, time_literal
 from runlens.operators.events import is_activity, is_run
+from runlens.operators.joins import join_lookup
 from runlens.operators.latest import RECENCY
 from runlens.operators.ordering import OrderedGroups
 
@@ -24,9 +25,9 @@ def daily_outcomes(runs: DataFrame) -> DataFrame:
     outcomes = {"succeeded": is_success(), "failed": is_failure(), "unfinished": is_unfinished()}
     known = F.count_if(is_success() | is_failure() | is_unfinished())
     return runs.groupBy(F.col("event_time_utc").cast("date").alias("run_date"), folded("pipeline_name")).agg(
-        F.count(F.lit(1)).alias("runs"),
+        F.count("*").alias("runs"),
         *(F.count_if(applies).alias(name) for name, applies in outcomes.items()),
-        (F.count(F.lit(1)) - known).alias("other"),
+        (F.count("*") - known).alias("other"),
         success_rate().alias("success_rate"),
         avg_duration().alias("avg_duration_sec"),
     )
@@ -123,7 +124,7 @@ def status_transitions(events: DataFrame) -> DataFrame:
     return (
         stays.where(F.col("previous_stay").isNotNull())
         .groupBy("entity_type", F.col("previous_stay.status").alias("from_status"), F.col("status").alias("to_status"))
-        .agg(F.count(F.lit(1)).alias("transitions"), F.avg(length).alias("avg_sec"), F.max(length).alias("max_sec"))
+        .agg(F.count("*").alias("transitions"), F.avg(length).alias("avg_sec"), F.max(length).alias("max_sec"))
     )
 
 
@@ -143,7 +144,7 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
     failures = backwards.with_earlier_min("recovery", F.when(~F.col("failed"), run)).rows().where("failed")
     recovered = F.col("recovery.event_time_utc")
     incidents = failures.groupBy("resource_id", "pipeline_name", "recovery").agg(
-        F.min(run).alias("first"), F.count(F.lit(1)).alias("failed_runs"), F.max(time).alias("last_failure_utc")
+        F.min(run).alias("first"), F.count("*").alias("failed_runs"), F.max(time).alias("last_failure_utc")
     )
     return incidents.select(
         F.col("first.pipeline_run_id").alias("first_run_id"),
@@ -155,3 +156,28 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
         recovered.alias("recovered_utc"),
         seconds_between(F.col("first.event_time_utc"), recovered).alias("recovery_sec"),
     )
+
+
+def trigger_outcomes(firings: DataFrame, run_events: DataFrame) -> DataFrame:
+    """Per schedule, how many of the runs it fired never logged or failed, and how long they took to begin."""
+    fired = (
+        firings.dropna(subset=["trigger_name", "pipeline_run_id"])
+        .groupBy(folded("trigger_name"), folded("pipeline_run_id"))
+        .agg(F.min("fired_utc").alias("fired_utc"))
+    )
+    logged = run_events.groupBy(folded("pipeline_run_id")).agg(
+        F.min("event_time_utc").alias("began_utc"), F.max(F.struct(*RECENCY, "status")).alias("latest")
+    )
+    delay = seconds_between(F.col("fired_utc"), F.col("began_utc"))
+    return (
+        join_lookup(fired, logged, ["pipeline_run_id"])
+        .groupBy("trigger_name")
+        .agg(
+            F.count("*").alias("fired_runs"),
+            F.count_if(F.isnull("latest")).alias("silent_runs"),
+            F.count_if(is_failure("latest.status")).alias("failed_runs"),
+            F.avg(delay).alias("avg_delay_sec"),
+            F.max(delay).alias("max_delay_sec"),
+            F.max("fired_utc").alias("last_fired_utc"),
+        )
+    )

@@ -25,7 +25,7 @@ def distinct_runs_and_resources(events: DataFrame, trailing_days: int = 7) -> Da
         events.dropna(subset=["event_time_utc"])
         .groupBy(F.col("event_time_utc").cast("date").alias("event_date"))
         .agg(
-            F.count(F.lit(1)).alias("events"),
+            F.count("*").alias("events"),
             *(F.hll_sketch_agg(value, _HLL_PRECISION).alias(name) for name, value in hashes.items()),
         )
     )
@@ -50,7 +50,7 @@ def duration_percentiles(events: DataFrame) -> DataFrame:
         events.dropna(subset=[duration])
         .groupBy("entity_type", folded("entity_name"))
         .agg(
-            F.count(F.lit(1)).alias("measured"),
+            F.count("*").alias("measured"),
             F.min(duration).alias("min_sec"),
             F.max(duration).alias("max_sec"),
             *(quantiles[index].alias(f"p{percent}_sec") for index, percent in enumerate(percents)),
@@ -58,22 +58,22 @@ def duration_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
-def frequent_errors(events: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """The folded error messages that make up at least a share of all, from one pass.
+def frequent_errors(errors: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """The folded messages that make up at least a share of all ``error_events``, from one pass.
 
     The sketch never underestimates, so it misses none of them and may add some just below the share.
     """
     tracked = max(_TRACKED_MESSAGES, int(30 / min_share))
     partial = (
-        events.where(F.col("error_message") != "")
-        .select(folded("error_message"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        errors.select(folded("error_message"), (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(
             F.call_function("approx_top_k_accumulate", F.col("error_message"), F.lit(tracked)).alias("sketch"),
-            F.count(F.lit(1)).alias("events"),
+            F.count("*").alias("events"),
         )
     )
-    merged = partial.agg(
+    # Spark fails to combine no sketches at all; with a group it is never asked to.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("events").alias("total_events"),
     )

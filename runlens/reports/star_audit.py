@@ -7,25 +7,19 @@ dimensions there are.
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.functions.measures import sum_or_zero
-from runlens.operators.dimensions import Dimensions, member_identity
-
-
-def _stack(parts: Iterable[DataFrame], names: Iterable[str]) -> DataFrame:
-    """The union of the parts, and a row of nulls per name so that an empty dimension is still reported."""
-    parts = list(parts)
-    blanks = parts[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("dimension"))
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*parts, blanks])
+from runlens.operators.dimensions import Dimensions, member_identity, stored_members, used_spellings
+from runlens.schemas import Dimension
 
 
 def load_summary(calendar: DataFrame, loaded: Dimensions) -> DataFrame:
-    """Per dimension, its size before and after a load, from what ``load_all_dimensions`` returns."""
+    """Per dimension, its size before and after a load, from members that tell whether each ``is_new``."""
     keys = {"date": calendar.select(F.col("date_key").alias("key"), F.lit(True).alias("is_new"))}
     keys |= {each.name: rows.select(F.col(each.key).alias("key"), "is_new") for each, rows in loaded.items()}
-    members = _stack((rows.withColumn("dimension", F.lit(name)) for name, rows in keys.items()), keys)
+    members = _stack([rows.withColumn("dimension", F.lit(name)) for name, rows in keys.items()], keys)
     return members.groupBy("dimension").agg(
         F.count_if(~F.col("is_new")).alias("members_before"),
         F.count_if("is_new").alias("members_added"),
@@ -36,62 +30,64 @@ def load_summary(calendar: DataFrame, loaded: Dimensions) -> DataFrame:
 
 def constraint_check(dimensions: Dimensions) -> DataFrame:
     """Per dimension, the rows that break its key, uniqueness, not-null or width rules."""
-    members = _stack(
-        (
-            rows.select(
-                F.lit(each.name).alias("dimension"),
-                F.array(F.col(each.key).cast("string")).alias("key"),
-                member_identity(each.natural_key).alias("member"),
-                F.array_contains(F.array(*map(F.isnull, (each.key, *each.natural_key))), True).alias("has_null"),
-                F.array_max(F.array(*(F.length(name) > width for name, width in each.widths.items()))).alias("too_long"),
-            )
-            for each, rows in dimensions.items()
-        ),
-        (each.name for each in dimensions),
-    )
+    members = _stack([_checked(each, rows) for each, rows in dimensions.items()], (each.name for each in dimensions))
+    # Each member is counted under its surrogate key and under its natural key.
+    unique_values = F.create_map(F.lit(True), F.array(F.col("key").cast("string")), F.lit(False), member_identity())
     shared = (
-        members.select("*", F.explode(F.create_map(F.lit(True), "key", F.lit(False), "member")).alias("by_key", "value"))
+        members.select("*", F.explode(unique_values).alias("by_key", "value"))
         .groupBy("dimension", "by_key", "value")
-        .agg(F.count("has_null").alias("rows"), F.count_if("has_null").alias("nulls"), F.count_if("too_long").alias("long"))
+        .agg(
+            F.count("spelling").alias("rows"),
+            F.count_if("has_null").alias("null_rows"),
+            F.count_if("too_long").alias("too_long_rows"),
+        )
     )
     by_key, is_shared = F.col("by_key"), F.col("rows") > 1
     return shared.groupBy("dimension").agg(
-        sum_or_zero(F.when(by_key, F.col("rows"))).alias("members"),
-        sum_or_zero(F.when(by_key & is_shared, F.col("rows"))).alias("duplicate_key_rows"),
-        sum_or_zero(F.when(~by_key & is_shared, F.col("rows"))).alias("duplicate_member_rows"),
-        sum_or_zero(F.when(by_key, F.col("nulls"))).alias("null_rows"),
-        sum_or_zero(F.when(by_key, F.col("long"))).alias("too_long_rows"),
+        _sum_where(by_key, "rows").alias("members"),
+        _sum_where(by_key & is_shared, "rows").alias("duplicate_key_rows"),
+        _sum_where(~by_key & is_shared, "rows").alias("duplicate_member_rows"),
+        _sum_where(by_key, "null_rows").alias("null_rows"),
+        _sum_where(by_key, "too_long_rows").alias("too_long_rows"),
     )
 
 
 def staleness(events: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per dimension, the events that it leaves without a key, the members it lacks and those unused."""
-    natural_keys = [name for each in dimensions for name in each.event_columns]
-    uses = F.array(
-        *(
-            F.struct(F.lit(each.name).alias("dimension"), member_identity(each.event_columns).alias("member"))
-            for each in dimensions
-        )
-    )
-    used = events.groupBy(*natural_keys).agg(F.count(F.lit(1)).alias("events")).select(F.inline(uses), "events")
-    stored = (
-        rows.select(
-            F.lit(each.name).alias("dimension"), member_identity(each.natural_key).alias("member"), F.lit(1).alias("rows")
-        )
-        for each, rows in dimensions.items()
-    )
     members = (
-        _stack([used, *stored], (each.name for each in dimensions))
-        .groupBy("dimension", "member")
-        .agg(sum_or_zero("events").alias("events"), sum_or_zero("rows").alias("rows"))
+        _stack([used_spellings(events, dimensions), stored_members(dimensions)], (each.name for each in dimensions))
+        .groupBy("dimension", member_identity())
+        .agg(sum_or_zero("events").alias("events"), F.count("key").alias("rows"))
     )
-    has_null, is_used, is_stored = F.exists("member", lambda part: part.isNull()), F.col("events") > 0, F.col("rows") > 0
+    has_null, is_used, is_stored = F.exists("identity", F.isnull), F.col("events") > 0, F.col("rows") > 0
     is_keyed, is_unloaded = ~has_null & is_used & is_stored, ~has_null & is_used & ~is_stored
     return members.groupBy("dimension").agg(
-        sum_or_zero(F.when(is_keyed, F.col("events"))).alias("keyed_events"),
-        sum_or_zero(F.when(has_null, F.col("events"))).alias("null_value_events"),
-        sum_or_zero(F.when(is_unloaded, F.col("events"))).alias("unloaded_events"),
+        _sum_where(is_keyed, "events").alias("keyed_events"),
+        _sum_where(has_null, "events").alias("null_value_events"),
+        _sum_where(is_unloaded, "events").alias("unloaded_events"),
         F.count_if(is_unloaded).alias("unloaded_members"),
         # Of equal members, events use only the one with the smallest key.
         (F.sum("rows") - F.count_if(is_keyed)).alias("unused_members"),
     )
+
+
+def _checked(dimension: Dimension, rows: DataFrame) -> DataFrame:
+    is_null = F.array(*map(F.isnull, (dimension.key, *dimension.natural_key)))
+    is_too_long = F.array(*(F.length(name) > width for name, width in dimension.widths.items()))
+    return rows.select(
+        F.lit(dimension.name).alias("dimension"),
+        F.col(dimension.key).alias("key"),
+        F.array(*dimension.natural_key).alias("spelling"),
+        F.array_contains(is_null, True).alias("has_null"),
+        F.array_contains(is_too_long, True).alias("too_long"),
+    )
+
+
+def _stack(parts: list[DataFrame], names: Iterable[str]) -> DataFrame:
+    """The union of the parts, and a row of nulls per name so that an empty dimension is still reported."""
+    blanks = parts[0].sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("dimension"))
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*parts, blanks])
+
+
+def _sum_where(condition: Column, count: str) -> Column:
+    return sum_or_zero(F.when(condition, F.col(count)))

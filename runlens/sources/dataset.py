@@ -18,13 +18,13 @@ class Dataset:
     path: str
 
     def messages(self) -> DataFrame:
-        return self._read("hub_messages", MESSAGES)
+        return self._spread(self._read("hub_messages", MESSAGES), "sequence_no")
 
     def raw(self) -> DataFrame:
-        return self._read("raw_diagnostics", RAW)
+        return self._spread(self._read("raw_diagnostics", RAW), "id")
 
     def workspace_logs(self) -> DataFrame:
-        return self._read("workspace_logs", WORKSPACE_LOGS)
+        return self._spread(self._read("workspace_logs", WORKSPACE_LOGS), "time_generated")
 
     def dimensions(self, *which: Dimension) -> Dimensions:
         """Some stored dimensions, or all seven."""
@@ -50,6 +50,11 @@ class Dataset:
     def _read(self, table: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.path}/{table}.parquet")
 
+    def _spread(self, rows: DataFrame, column: str) -> DataFrame:
+        """Share out a table whose files give too few tasks to keep the cores busy. A large one is left alone."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(cores, column) if rows.rdd.getNumPartitions() * 2 < cores else rows
+
 
 def _distinct(*columns: str) -> list[str]:
     return list(dict.fromkeys(columns))

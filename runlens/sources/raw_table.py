@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from runlens.functions.text import fold, is_one_of
 from runlens.functions.times import time_literal
-from runlens.operators.events import EVENT_CATEGORIES
+from runlens.operators.events import EVENT_CATEGORIES, TRIGGER_CATEGORY
 from runlens.schemas import RAW, RECORD_POSITION, Schema
 from runlens.sources.table import Table
 
 # Senders can make up any category, so only these have folders of their own.
-_OWN_FOLDER_CATEGORIES = (*EVENT_CATEGORIES, "TriggerRuns")
+_OWN_FOLDER_CATEGORIES = (*EVENT_CATEGORIES, TRIGGER_CATEGORY)
 _LAYOUT: Schema = {"category_group": "string", "event_date": "date"}
 
 _ORIGIN: Schema = {"feed": "string", "file_path": "string", "enqueued_utc": "timestamp_ntz", **RECORD_POSITION}
@@ -35,7 +35,7 @@ class RawTable:
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, extra: Schema | None = None):
         self._base = base
         self._rows = Table(spark, f"{path}/rows", {**RAW, **(extra or {}), **_LAYOUT}, partition_by=list(_LAYOUT))
-        self._rejects = Table(spark, f"{path}/rejected", REJECTS)
+        self.rejects = Table(spark, f"{path}/rejected", REJECTS)
 
     def has(self, label: str) -> bool:
         return self._rows.has(label)
@@ -45,27 +45,24 @@ class RawTable:
             "category_group": _category_group(F.col("category")),
             "event_date": F.col("event_time_utc").cast("date"),
         }
-        self._rows.append(rows.withColumns(layout), label)
+        # Late events would leave many small files. Rebalancing merges those and spreads a hot day over tasks.
+        self._rows.append(rows.withColumns(layout).hint("rebalance", *layout), label)
 
     def reject(self, rows: DataFrame, label: str | None = None) -> None:
         """Set rows aside, with as much of their origin as they tell."""
         unknown = {name: F.lit(None) for name in _ORIGIN if name not in rows.columns}
-        self._rejects.append(rows.withColumns(unknown), label)
-
-    def rejected(self) -> DataFrame:
-        return self._rejects.read()
+        self.rejects.append(rows.withColumns(unknown), label)
 
     def appended(self, label: str | None = None) -> DataFrame:
         """The rows beyond the base, with their extra columns: all, or those of matching labels."""
         return self._rows.read(label).drop(*_LAYOUT)
 
     def last_id(self) -> int:
-        """The greatest id, 0 in an empty table. Ids only rise, so the newest write with rows has it."""
-        for commit in self._rows.commits():
-            greatest = _greatest_id(self._rows.read_folders([commit]))
-            if greatest is not None:
-                return greatest
-        return 0 if self._base is None else _greatest_id(self._base) or 0
+        """The greatest id, 0 in an empty table."""
+        greatest = self._rows.greatest_rising("id")
+        if greatest is None and self._base is not None:
+            greatest = self._base.agg(F.max("id")).first()[0]
+        return greatest or 0
 
     def read(
         self, categories: Iterable[str] | None = None, start: datetime | None = None, end: datetime | None = None
@@ -89,7 +86,3 @@ class RawTable:
         if self._base is not None:
             rows = self._base.select(*RAW).union(rows)
         return rows.where(row_matches)
-
-
-def _greatest_id(raw: DataFrame) -> int | None:
-    return raw.agg(F.max("id")).first()[0]

@@ -3,7 +3,8 @@
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators.dimensions import Dimensions
 from runlens.schemas import CALENDAR, DIMENSIONS, FACT, Dimension, Schema
@@ -28,3 +29,9 @@ class StarStore:
 
     def dimensions(self, which: Iterable[Dimension] = DIMENSIONS) -> Dimensions:
         return {each: self.members[each].read() for each in which}
+
+    def after_load(self, dimension: Dimension, label: str) -> DataFrame:
+        """A dimension's members, with ``is_new`` for those that the load of that label added."""
+        table = self.members[dimension]
+        members = table.read_folders(table.current_commits())
+        return members.withColumn("is_new", F.col("commit").endswith(f"-{label}")).drop("commit")

@@ -74,6 +74,11 @@ class Table:
         reader = self.spark.read.format(self._file_format).schema(ddl(schema)).option("basePath", self.folder.path)
         return reader.load([f"{self.folder.path}/{name}" for name in names]).select(*schema)
 
+    def greatest_rising(self, column: str) -> int | None:
+        """The greatest value of a column that rises from write to write, so only the newest is read."""
+        values = (self.read_folders([commit]).agg(F.max(column)).first()[0] for commit in self.commits())
+        return next((value for value in values if value is not None), None)
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._commit(rows, _ADDS, label or new_label())
 
@@ -86,9 +91,6 @@ class Table:
         if self.has(label):
             return
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.schema.items()))
-        if self._partition_by:
-            # Gives each partition few files of a good size, and spreads a hot one over many tasks.
-            typed = typed.hint("rebalance", *self._partition_by)
         hidden = f"_writing-{new_label()}"
         typed.write.format(self._file_format).partitionBy(*self._partition_by).save(f"{self.folder.path}/{hidden}")
         newest = next(self.commits(), "commit=0")

@@ -9,10 +9,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from runlens.session import pin
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, output_mode: str = "append"
-) -> DataStreamWriter:
+
+def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
     """Call ``handle(rows, label)`` for each micro-batch.
 
     After a stop, Spark hands over the unfinished batch again. It then has the same label, so the
@@ -23,7 +23,15 @@ def for_each_batch(
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(rows, f"{query_id}-{batch_id}")
 
-    return stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle_batch)
+
+
+def for_each_update(groups: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str) -> DataStreamWriter:
+    """``for_each_batch`` over the changed groups of a streaming aggregation.
+
+    The state advances only when a batch is computed, so each is pinned even if no table still needs it.
+    """
+    return for_each_batch(groups, lambda rows, label: handle(pin(rows), label), checkpoint).outputMode("update")
 
 
 def run_until_caught_up(job: DataStreamWriter) -> None:

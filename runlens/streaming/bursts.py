@@ -60,7 +60,7 @@ class FailureBursts:
     def _tally(self, failures: DataFrame) -> DataFrame:
         time = "event_time_utc"
         groups = failures.groupBy(folded("resource_id"), self._period(time).alias("period"), folded("pipeline_run_id"))
-        return groups.agg(F.min(time).alias(_FIRST), F.max(time).alias(_LAST), F.count(F.lit(1)).alias("failures"))
+        return groups.agg(F.min(time).alias(_FIRST), F.max(time).alias(_LAST), F.count("*").alias("failures"))
 
     def _merge_spans(self, tallies: DataFrame) -> DataFrame:
         """The new periods and the stored bursts that they reach, each with the ``burst`` it ends up in."""
@@ -70,7 +70,8 @@ class FailureBursts:
 
         in_order = Window.partitionBy("resource_id").orderBy(_FIRST)
         reach = F.max(_LAST).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self._gap)
-        numbered = spans.withColumn("opens", F.col(_FIRST) > reach).withColumn("number", F.count_if("opens").over(in_order))
+        opened = spans.withColumn("opens", F.col(_FIRST) > reach)
+        numbered = opened.withColumn("number", F.count_if("opens").over(in_order))
         burst = Window.partitionBy("resource_id", "number")
         merged = {
             "burst": F.struct(F.min(_FIRST).over(burst).alias(_FIRST), F.max(_LAST).over(burst).alias(_LAST)),

@@ -11,9 +11,8 @@ from runlens.functions.text import folded
 from runlens.functions.times import time_literal
 from runlens.operators.events import run_events
 from runlens.schemas import Schema
-from runlens.session import pin
 from runlens.sources.table import KeyedTable, Table
-from runlens.streaming.batches import for_each_batch
+from runlens.streaming.batches import for_each_update
 
 _RUN = "pipeline_run_id"
 _WATCH: Schema = {
@@ -53,13 +52,12 @@ class DeadlineAlerts:
             .agg(*(F.min(name).alias(name) for name in ("opened_utc", "closed_utc")), F.max("clock").alias("clock"))
             .withColumn("deadline_utc", F.col("opened_utc") + F.lit(self._allowed))
         )
-        return for_each_batch(runs, self._apply, self._checkpoint, "update")
+        return for_each_update(runs, self._apply, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._alerts.read()
 
     def _apply(self, updates: DataFrame, label: str) -> None:
-        updates = pin(updates)
         clock = updates.agg(F.max("clock")).first()[0]
         if clock is None:
             return

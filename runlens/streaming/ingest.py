@@ -6,8 +6,9 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from runlens.loads.raw import InvalidRecordError, ingest_messages, ingest_until_invalid
+from runlens.loads.raw import InvalidRecordError, append_records, append_until_invalid
 from runlens.loads.routing import fan_out
+from runlens.operators.ingest import flatten_envelopes, screen_messages
 from runlens.schemas import RAW_WIDTHS
 from runlens.sources.archive import Archive
 from runlens.sources.raw_table import RawTable
@@ -19,7 +20,8 @@ def ingest_stream(
     messages: DataFrame, raw: RawTable, checkpoint: str, widths: Mapping[str, int] = RAW_WIDTHS
 ) -> DataStreamWriter:
     """Append every valid record to the raw table exactly once, and set the others aside."""
-    return for_each_batch(messages, lambda batch, label: ingest_messages(batch, raw, label, widths=widths), checkpoint)
+    screened = screen_messages(messages, widths)
+    return for_each_batch(screened, lambda batch, label: append_records(batch, raw, label), checkpoint)
 
 
 def ingest_stream_strictly(
@@ -29,7 +31,8 @@ def ingest_stream_strictly(
 
     Everything before that message is written. A restart halts there again, until the widths allow it.
     """
-    return for_each_batch(messages, lambda batch, label: ingest_until_invalid(batch, raw, label, widths), checkpoint)
+    screened = screen_messages(messages, widths)
+    return for_each_batch(screened, lambda batch, label: append_until_invalid(batch, raw, label), checkpoint)
 
 
 def is_halt(error: StreamingQueryException) -> bool:
@@ -39,4 +42,5 @@ def is_halt(error: StreamingQueryException) -> bool:
 
 def fan_out_stream(messages: DataFrame, archive: Archive, hot_path: Table, checkpoint: str) -> DataStreamWriter:
     """Send every record to the archive and to the hot path, exactly once to each."""
-    return for_each_batch(messages, lambda batch, label: fan_out(batch, archive, hot_path, label), checkpoint)
+    records = flatten_envelopes(messages)
+    return for_each_batch(records, lambda batch, label: fan_out(batch, archive, hot_path, label), checkpoint)

@@ -16,7 +16,7 @@ from runlens.loads.summaries import RUN_STATE
 from runlens.operators.identity import IDENTITY, identity_columns, is_identifiable
 from runlens.operators.latest import RECENCY
 from runlens.sources.table import KeyedTable, Table
-from runlens.streaming.batches import for_each_batch
+from runlens.streaming.batches import for_each_update
 
 
 class LiveRunStates:
@@ -25,7 +25,8 @@ class LiveRunStates:
     INPUTS = ("raw_id", *RUN_STATE)
 
     def __init__(self, spark: SparkSession, path: str):
-        self._states = KeyedTable(spark, f"{path}/states", {"run": "string", **RUN_STATE, "events_seen": "bigint"}, ["run"])
+        schema = {"run": "string", **RUN_STATE, "events_seen": "bigint"}
+        self._states = KeyedTable(spark, f"{path}/states", schema, key=["run"])
         self._checkpoint = f"{path}/checkpoint"
 
     def follow(self, run_events: DataFrame) -> DataStreamWriter:
@@ -33,10 +34,10 @@ class LiveRunStates:
         states = (
             run_events.where(F.col("pipeline_run_id").isNotNull())
             .groupBy(fold("pipeline_run_id").alias("run"))
-            .agg(F.max(event).alias("latest"), F.count(F.lit(1)).alias("events_seen"))
+            .agg(F.max(event).alias("latest"), F.count("*").alias("events_seen"))
             .select("run", "latest.*", "events_seen")
         )
-        return for_each_batch(states, self._states.upsert, self._checkpoint, "update")
+        return for_each_update(states, self._states.upsert, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._states.read().drop("run")
@@ -59,7 +60,7 @@ class LiveHourlyMeasures:
             .groupBy(start_of_hour(F.col("event_time_utc")).alias("hour_utc"), "entity_type")
             .agg(*measures_of_events())
         )
-        return for_each_batch(hours, self._hours.upsert, self._checkpoint, "update")
+        return for_each_update(hours, self._hours.upsert, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._hours.read()
@@ -89,7 +90,7 @@ class FirstSightings:
         known = sightings.groupBy(*IDENTITY, "stand_in").agg(
             F.min("ingest_utc").alias("ingest_utc"), (F.min("seen") == F.max("seen")).alias("is_new")
         )
-        return for_each_batch(known.where("is_new"), self._events.append, self._checkpoint, "update")
+        return for_each_update(known.where("is_new"), self._events.append, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._events.read()

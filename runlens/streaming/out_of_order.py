@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.operators.ingest import flatten_envelopes
 from runlens.operators.out_of_order import ADJUSTED, PROGRESS, TOLERANCE, adjust_out_of_order, advance_progress
+from runlens.schemas import RECORD_POSITION
 from runlens.sources.table import Table
 from runlens.streaming.batches import for_each_batch
 
@@ -26,14 +27,15 @@ class AdjustedRecords:
 
     def follow(self, messages: DataFrame) -> DataStreamWriter:
         """Follow a stream that delivers each partition in order of ``sequence_no``."""
-        return for_each_batch(messages, self._apply, self._checkpoint)
+        records = flatten_envelopes(messages).select(*RECORD_POSITION, "event_time_utc")
+        return for_each_batch(records, self._apply, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._records.read()
 
-    def _apply(self, messages: DataFrame, label: str) -> None:
+    def _apply(self, records: DataFrame, label: str) -> None:
         # Progress is written last, so a batch that has to be redone still finds the earlier one.
         progress = self._progress.read()
         if not self._records.has(label):
-            self._records.append(adjust_out_of_order(flatten_envelopes(messages), self._tolerance, progress), label)
+            self._records.append(adjust_out_of_order(records, self._tolerance, progress), label)
         self._progress.replace(advance_progress(progress, self._records.read(label)), label)

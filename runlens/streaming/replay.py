@@ -11,6 +11,9 @@ from runlens.session import concurrently
 from runlens.sources.folders import Folder
 from runlens.streaming.batches import run_until_caught_up
 
+# Small row groups let the stream split a delivered file among several tasks.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 class Replay:
     """Delivers the rows of a table, unchanged, to a stream in instalments of about equal size.
@@ -19,31 +22,36 @@ class Replay:
     arrive together.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, inbox: str, instalments: int = 2):
-        self.spark = rows.sparkSession
-        self.instalments = instalments
-        self._rows = rows
-        self._position = position
-        self._inbox = Folder(self.spark, inbox)
-        shares = [(index + 1) / instalments for index in range(instalments)]
-        self._ends = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * instalments
+    def __init__(self, rows: DataFrame, position: Column, path: str, instalments: int = 2):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._folder = Folder(self._spark, path)
+        self._waiting = [f"instalment-{index}" for index in range(instalments)]
+
+        shares = [index / instalments for index in range(1, instalments + 1)]
+        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
+        number = sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+        writers = (rows.where(number == index).write for index in range(instalments))
+        writes = [
+            partial(writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet, f"{path}/{name}")
+            for writer, name in zip(writers, self._waiting)
+        ]
+        concurrently(self._spark, writes)
 
     def stream(self) -> DataFrame:
-        self._inbox.create()
-        return self.spark.readStream.schema(self._rows.schema).parquet(self._inbox.path)
+        inbox = Folder(self._spark, f"{self._folder.path}/inbox")
+        inbox.create()
+        return self._spark.readStream.schema(self._schema).option("recursiveFileLookup", "true").parquet(inbox.path)
 
-    def deliver(self, instalment: int) -> None:
-        rows = self._rows
-        if instalment > 0:
-            rows = rows.where(self._position > self._ends[instalment - 1])
-        if instalment < self.instalments - 1:
-            rows = rows.where(self._position <= self._ends[instalment])
-        rows.write.mode("append").parquet(self._inbox.path)
+    def deliver(self) -> bool:
+        """Hand the next instalment to the stream, and tell whether there was one."""
+        if not self._waiting:
+            return False
+        name = self._waiting.pop(0)
+        self._folder.rename(name, f"inbox/{name}")
+        return True
 
 
 def run_replay(job: DataStreamWriter, replays: Sequence[Replay]) -> None:
     """Run a job that reads the replays' streams. It stops after each instalment and resumes for the next."""
-    for instalment in range(max(replay.instalments for replay in replays)):
-        due = [partial(replay.deliver, instalment) for replay in replays if instalment < replay.instalments]
-        concurrently(replays[0].spark, due)
+    while sum(replay.deliver() for replay in replays):
         run_until_caught_up(job)

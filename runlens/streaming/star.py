@@ -26,7 +26,7 @@ def keep_star_current(messages: DataFrame, store: StarStore, set_aside: Table, c
     def apply(batch: DataFrame, label: str) -> None:
         if store.fact.has(label):
             return
-        screened = pin(screen_messages(batch))
+        screened = pin(batch)
         raw = with_replay_clock(accepted(screened)).withColumn("id", F.lit(None).cast("bigint"))
         steps = [
             lambda: set_aside.append(rejected(screened), label),
@@ -35,4 +35,4 @@ def keep_star_current(messages: DataFrame, store: StarStore, set_aside: Table, c
         concurrently(store.spark, steps)
         append_fact(normalize_events(raw, [*EVENT_COLUMNS, *store.fact_extra]), store, label)
 
-    return for_each_batch(messages, apply, checkpoint)
+    return for_each_batch(screen_messages(messages), apply, checkpoint)
