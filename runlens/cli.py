@@ -69,7 +69,9 @@ def _report(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a Spark SQL query on the seven views over a raw table and a stored star."""
     spark = build_session()
-    register_views(RawTable(spark, arguments.raw).read(), StarStore(spark, arguments.star).dimensions())
+    store = StarStore(spark, arguments.star)
+    register_views(RawTable(spark, arguments.raw).read(), store.dimensions())
+    store.calendar.read().createOrReplaceTempView("dim_date")
     _emit(spark.sql(arguments.query), arguments)
 
 

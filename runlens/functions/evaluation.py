@@ -1,14 +1,16 @@
 """Protection of costly expressions from being computed repeatedly."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def once(value: Column) -> Column:
-    """The value, computed once per row however it is used later. Select it as a column of its own.
+def compute_once(rows: DataFrame, costly: Collection[str]) -> DataFrame:
+    """The same rows, with the costly columns moved to the end and computed once per row.
 
     Spark pushes a filter below a projection by copying the projected expression into it, so a
     filter on values parsed from JSON would parse again for every mention. What comes out of a
-    generator isn't copied, while filters on other columns still reach the scan.
+    generator isn't copied, while filters on the other columns still reach the scan.
     """
-    return F.explode(F.array(value))
+    return rows.select(*(name for name in rows.columns if name not in costly), F.inline(F.array(F.struct(*costly))))

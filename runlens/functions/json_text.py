@@ -16,13 +16,16 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.evaluation import once
+from runlens.functions.evaluation import compute_once
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # The JSON types by Spark's names for them. All of Spark's other types are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
+_PARSED = "_parsed"
+_CONTAINER_KEYS = "_container_keys"
+
 
 def parse_strictly(text: Column, value_type: str | None = None) -> Column:
     """Parse text into ``struct<value, valid>``.
@@ -72,15 +75,16 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNull(), "null").otherwise(F.coalesce(F.try_element_at(names, spark_type), F.lit("number")))
 
 
+def is_scalar(value: Column) -> Column:
+    """Whether a variant is a string, number or boolean."""
+    return ~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY|VOID)")
+
+
 def _holds_string(document: Column, path: str) -> Column:
     value = F.try_variant_get(F.try_parse_json(document), f"$.{path}", "variant")
     return F.schema_of_variant(value) == "STRING"
 
 
-def _if_scalar(text: Column, document: Column, path: str) -> Column:
-    return F.when(text.substr(1, 1).isin("{", "["), F.when(_holds_string(document, path), text)).otherwise(text)
-
-
 def text_at(document: Column, path: str) -> Column:
     """The value at a path of a valid document as text, whatever its type."""
     return F.get_json_object(document, f"$.{path}")
@@ -88,7 +92,10 @@ def text_at(document: Column, path: str) -> Column:
 
 def scalar_at(document: Column, *paths: str) -> Column:
     """The first scalar among some paths of a valid document."""
-    return F.coalesce(*(_if_scalar(text_at(document, path), document, path) for path in paths))
+    texts = {path: text_at(document, path) for path in paths}
+    return F.coalesce(
+        *(F.when(~_opens_container(text) | _holds_string(document, path), text) for path, text in texts.items())
+    )
 
 
 def string_at(document: Column, path: str) -> Column:
@@ -100,57 +107,72 @@ def string_at(document: Column, path: str) -> Column:
 class JsonObject:
     """Reads any number of values from the JSON object in a column with a single parse.
 
-    Build expressions with the accessors, which take dotted paths, and hand them to
-    ``extract``. Only the paths that were asked for are decoded; the rest is skipped.
+    Build expressions with the accessors and hand them to ``extract``. Only the values that were
+    asked for are decoded; the rest is skipped.
     """
 
     def __init__(self, column: str):
         self._document = F.col(column)
-        self._parsed = f"_parsed_{column}"
         self._keys: dict[str, dict] = {}
-        self._scalars: dict[str, Column] = {}
+        self._scalar_fields: set[str] = set()
 
     def text(self, path: str) -> Column:
-        """The value as text, whatever its type."""
-        keys, field = self._keys, self._parsed
-        for key in path.split("."):
-            nested = keys.setdefault(key, {})
-            field += f"._{list(keys).index(key)}"
-            keys = nested
-        return F.col(field)
+        """The value at a dotted path as text, whatever its type."""
+        return F.expr(self._field(path))
 
-    def scalar(self, *paths: str) -> Column:
-        """The first of the values that is a scalar."""
-        for path in paths:
-            if path not in self._scalars:
-                self._scalars[path] = _if_scalar(self.text(path), self._document, path)
-        return F.coalesce(*(self._scalars[path] for path in paths))
+    def scalar(self, *keys: str) -> Column:
+        """The first scalar under some top-level keys."""
+        fields = {key: self._field(key) for key in keys}
+        self._scalar_fields.update(fields.values())
+        choices = (f"if(array_contains({_CONTAINER_KEYS}, '{key}'), NULL, {field})" for key, field in fields.items())
+        return F.expr(f"coalesce({', '.join(choices)})")
 
     def container(self, path: str) -> Column:
-        """The value if it is an object or array."""
+        """The value at a dotted path if it is an object or array."""
         text = self.text(path)
         is_string = self._may_open_with(path, '"') & _holds_string(self._document, path)
-        return F.when(text.isNotNull() & _opens_container(text) & ~is_string, text)
+        return F.when(F.isnotnull(text) & _opens_container(text) & ~is_string, text)
 
     def quoted_container(self, path: str) -> Column:
-        """The content of the value if it is a string that holds a valid object or array."""
+        """The content of the value at a dotted path if it is a string that holds a valid object or array."""
         text = self.text(path)
         is_string = ~self._may_open_with(path, r"[\[{]") | _holds_string(self._document, path)
-        return F.when(text.isNotNull() & is_string, if_container(text))
+        return F.when(F.isnotnull(text) & is_string, if_container(text))
+
+    def extract(
+        self, rows: DataFrame, columns: Mapping[str, Column], on_demand: Mapping[str, Column] | None = None
+    ) -> DataFrame:
+        """Add or replace columns with expressions that were built from the accessors.
 
-    def extract(self, rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-        """Add or replace columns with expressions that were built from the accessors."""
-        if not columns:
+        ``columns`` are computed exactly once per row, which suits values that are filtered on.
+        Those ``on_demand`` are left to Spark, which skips them if nothing uses them.
+        """
+        if not columns and not on_demand:
             return rows
         # Fields are renamed by position, because Spark can't tell `status` from `Status`.
-        framed = parse_strictly(self._document, _struct_of(self._keys, by_position=False))
-        value = F.col(f"{self._parsed}.value").cast(_struct_of(self._keys, by_position=True))
-        return (
-            rows.withColumn(self._parsed, framed)
-            .withColumn(self._parsed, once(F.when(F.col(f"{self._parsed}.valid"), value)))
-            .withColumns(dict(columns))
-            .drop(self._parsed)
-        )
+        renamed = f"struct<value: {_struct_of(self._keys, by_position=True)}, valid: boolean>"
+        framed = parse_strictly(self._document, _struct_of(self._keys, by_position=False)).cast(renamed)
+        checked = {
+            _PARSED: F.expr(f"if({_PARSED}.valid, {_PARSED}, NULL)"),
+            _CONTAINER_KEYS: self._container_keys(),
+        }
+        parsed = rows.withColumn(_PARSED, framed).withColumns(checked).withColumns(dict(columns))
+        computed = compute_once(parsed, [*columns, _PARSED])
+        return computed.withColumns(dict(on_demand or {})).drop(_PARSED, _CONTAINER_KEYS)
+
+    def _field(self, path: str) -> str:
+        keys, field = self._keys, f"{_PARSED}.value"
+        for key in path.split("."):
+            nested = keys.setdefault(key, {})
+            field += f"._{list(keys).index(key)}"
+            keys = nested
+        return field
+
+    def _container_keys(self) -> Column:
+        """The top-level keys that hold containers, looked up only where a wanted scalar starts like one."""
+        doubts = [f"startswith({field}, '{bracket}')" for field in sorted(self._scalar_fields) for bracket in "{["]
+        containers = F.filter(object_entries(self._document), lambda entry: ~is_scalar(entry["value"]))
+        return F.when(F.expr(" OR ".join(doubts) or "false"), containers["key"])
 
     def _may_open_with(self, path: str, opening: str) -> Column:
         """A text search that spares nearly every row the second parse."""

@@ -73,7 +73,10 @@ def append_until_invalid(screened: DataFrame, raw: RawTable, label: str) -> None
 
 
 def retry_rejects(raw: RawTable, widths: Mapping[str, int], label: str, now: datetime | None = None) -> None:
-    """Append the records that were set aside and fit wider limits. Only the others stay set aside."""
+    """Append the records that were set aside and fit wider limits. Only the others stay set aside.
+
+    If this fails, repeat it before any other load sets more records aside.
+    """
     screened = pin(screen_again(raw.rejects.read(), widths))
     numbered, _ = number_pinned(accepted(screened), "id", raw.last_id())
     raw.append(_with_insert_time(numbered, now), label)

@@ -31,8 +31,8 @@ class RunStates:
 
     def merge(self, run_events: DataFrame, label: str) -> None:
         """Store the events that are later than their run's state. Events seen before change nothing."""
-        candidates = latest_per(run_events, "pipeline_run_id").withColumn("run", fold("pipeline_run_id"))
-        stored = self._states.read().select("run", F.struct(*RECENCY).alias("stored"))
+        candidates = pin(latest_per(run_events, "pipeline_run_id").withColumn("run", fold("pipeline_run_id")))
+        stored = self._states.read(among=candidates.select("run")).select("run", F.struct(*RECENCY).alias("stored"))
         is_first = F.col("stored").isNull()
         winners = candidates.join(stored, "run", "left").where(is_first | (F.struct(*RECENCY) > F.col("stored")))
         change = {"change": F.when(is_first, "inserted").otherwise("updated"), "changed_by": F.lit(label)}

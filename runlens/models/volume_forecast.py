@@ -39,7 +39,10 @@ def forecast_volume(
     # One row per day of the lookback and the horizon.
     days = F.broadcast(_day_levels(hours))
     relative = F.when(F.col("teaches"), F.col("rows") / F.col("level"))
-    usual = F.median(relative).over(Window.partitionBy("category", F.hour("hour_utc")))
+    same_hour = ["category", F.hour("hour_utc")]
+    on_any_day = F.median(relative).over(Window.partitionBy(*same_hour))
+    on_such_days = F.median(relative).over(Window.partitionBy(*same_hour, F.weekday("hour_utc") >= 5))
+    usual = (on_any_day + on_such_days) / 2
     forecast = hours.join(days, "day").withColumn("forecast_rows", F.coalesce(usual * F.col("level"), F.lit(0.0)))
     ahead = forecast.where(~is_history)
     return ahead.select("category", "hour_utc", F.col("rows").alias("actual_rows"), "forecast_rows")

@@ -59,8 +59,8 @@ _ACTIVITY_NAME_KEYS = ("activityName", "ActivityName")
 _ACTIVITY_TYPE_KEYS = ("activityType", "ActivityType")
 _ATTEMPT_ID_KEYS = ("activityRunId", "ActivityRunId")
 _RUN_NAME_KEYS = ("pipelineName", "PipelineName")
-_OWNING_RUN_ID_KEYS = ("pipelineRunId", "PipelineRunId", "correlationId", "CorrelationId")
-_RUN_ID_KEYS = ("runId", "RunId", *_OWNING_RUN_ID_KEYS)
+_OWN_RUN_ID_KEYS = ("runId", "RunId")
+_RUN_ID_KEYS = ("pipelineRunId", "PipelineRunId", "correlationId", "CorrelationId")
 _TRIGGER_NAME_KEYS = ("triggerName", "TriggerName")
 _TAGS_KEYS = ("tags", "Tags")
 _ERROR_MESSAGE_KEYS = ("message", "Message", "details")
@@ -85,22 +85,29 @@ def _first_time(payload: JsonObject, keys: Sequence[str]) -> Column:
     return F.coalesce(*(times.parse_wall_time(payload.text(key)) for key in keys))
 
 
+def _event_time(payload: JsonObject) -> Column:
+    texts = (_by_type(*map(payload.text, keys)) for keys in zip(_ACTIVITY_TIME_KEYS, _RUN_TIME_KEYS))
+    return F.coalesce(*map(times.parse_wall_time, texts))
+
+
 def _embedded(payload: JsonObject, name: str) -> Column:
     return _by_type(F.coalesce(payload.container(f"properties.{name}"), payload.quoted_container(name)))
 
 
-_FROM_PAYLOAD: dict[str, Callable[[JsonObject], Column]] = {
-    "event_time_utc": lambda p: _by_type(_first_time(p, _ACTIVITY_TIME_KEYS), _first_time(p, _RUN_TIME_KEYS)),
+_VALUES: dict[str, Callable[[JsonObject], Column]] = {
+    "event_time_utc": _event_time,
     "start_utc": lambda p: _first_time(p, _START_KEYS),
     "end_utc": lambda p: _first_time(p, _END_KEYS),
     "status": lambda p: F.coalesce(p.scalar(*_STATUS_KEYS), F.col("status")),
-    "entity_name": lambda p: _by_type(p.scalar(*_ACTIVITY_NAME_KEYS), p.scalar(*_RUN_NAME_KEYS)),
-    "run_id": lambda p: _by_type(p.scalar(*_ATTEMPT_ID_KEYS), p.scalar(*_RUN_ID_KEYS)),
     "pipeline_name": lambda p: p.scalar(*_RUN_NAME_KEYS),
-    "pipeline_run_id": lambda p: _by_type(p.scalar(*_OWNING_RUN_ID_KEYS), p.scalar(*_RUN_ID_KEYS)),
+    "pipeline_run_id": lambda p: F.coalesce(F.when(is_run(), p.scalar(*_OWN_RUN_ID_KEYS)), p.scalar(*_RUN_ID_KEYS)),
     "activity_name": lambda p: _by_type(p.scalar(*_ACTIVITY_NAME_KEYS)),
     "activity_type": lambda p: _by_type(p.scalar(*_ACTIVITY_TYPE_KEYS)),
     "activity_run_id": lambda p: _by_type(p.scalar(*_ATTEMPT_ID_KEYS)),
+}
+
+# The documents within a payload are long and seldom needed, so they are computed on demand.
+_DOCUMENTS: dict[str, Callable[[JsonObject], Column]] = {
     "input_json": lambda p: _embedded(p, "Input"),
     "output_json": lambda p: _embedded(p, "Output"),
     "error_json": lambda p: _embedded(p, "Error"),
@@ -109,6 +116,8 @@ _FROM_PAYLOAD: dict[str, Callable[[JsonObject], Column]] = {
 
 # Columns that are computed from others: their inputs, and the function of those.
 _DERIVED: dict[str, tuple[Sequence[str], Callable[..., Column]]] = {
+    "entity_name": (["activity_name", "pipeline_name"], _by_type),
+    "run_id": (["activity_run_id", "pipeline_run_id"], _by_type),
     "date_key": (["event_time_utc"], times.date_key),
     "ingestion_latency_sec": (["event_time_utc", "ingest_utc"], times.ingestion_latency),
     "duration_sec_derived": (["start_utc", "end_utc"], times.run_duration),
@@ -137,7 +146,8 @@ def normalize_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) ->
     derived = {name: _DERIVED[name] for name in columns if name in _DERIVED}
     needed = {*columns, *(name for inputs, _ in derived.values() for name in inputs)}
     payload = JsonObject("payload_json")
-    extracted = {name: read(payload) for name, read in _FROM_PAYLOAD.items() if name in needed}
+    values = {name: read(payload) for name, read in _VALUES.items() if name in needed}
+    documents = {name: read(payload) for name, read in _DOCUMENTS.items() if name in needed}
 
     events = raw.where(is_one_of("category", EVENT_CATEGORIES)).withColumnRenamed("id", "raw_id")
     events = events.withColumns(
@@ -147,7 +157,7 @@ def normalize_events(raw: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) ->
             "payload_json": unquote(F.col("payload_json")),
         }
     )
-    events = payload.extract(events, extracted).withColumns(
+    events = payload.extract(events, values, documents).withColumns(
         {name: compute(*map(F.col, inputs)) for name, (inputs, compute) in derived.items()}
     )
     return events.select(*columns)
@@ -178,7 +188,7 @@ def trigger_firings(raw: DataFrame) -> DataFrame:
     payload = JsonObject("payload_obj_json")
     columns = {
         "trigger_name": payload.scalar(*_TRIGGER_NAME_KEYS),
-        "pipeline_run_id": payload.scalar(*_RUN_ID_KEYS),
+        "pipeline_run_id": payload.scalar(*_OWN_RUN_ID_KEYS, *_RUN_ID_KEYS),
         "fired_utc": _first_time(payload, _RUN_TIME_KEYS),
     }
     logged = unwrap_payloads(raw).where(is_one_of("category", [TRIGGER_CATEGORY]))

@@ -4,8 +4,6 @@ Each step is written as a table under the shared folder and read back. That keep
 their size estimates true, and the loss of an executor costs one step at most.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -14,26 +12,26 @@ from runlens.sources.folders import Folder
 
 
 class _Steps:
-    """The tables that the steps of one walk have written."""
+    """The tables that the steps of one walk have written, starting with ``first``."""
 
-    def __init__(self, folder: Folder, name: str):
-        self._prefix = f"{folder.path}/{name}"
-        self._paths: list[str] = []
+    def __init__(self, path: str, first: DataFrame):
+        self._path = path
+        self._reader = first.sparkSession.read.schema(first.schema)
+        self._written: list[str] = []
+        self.write(first)
 
-    def write(self, rows: DataFrame, counting: Column | None = None) -> tuple[int, int]:
-        """Store a step. Returns its number of rows, and how many of them meet a condition."""
+    def write(self, rows: DataFrame, *figures: Column) -> None:
+        """Store a step, noting its number of ``rows`` and any other aggregates in ``self.figures``."""
         observation = Observation()
-        counts = (F.count("*").alias("rows"), F.count_if(F.lit(True) if counting is None else counting).alias("met"))
-        self._paths.append(f"{self._prefix}-{len(self._paths)}")
-        self._reader = rows.sparkSession.read.schema(rows.schema)
-        rows.observe(observation, *counts).write.parquet(self._paths[-1])
-        return observation.get["rows"], observation.get["met"]
+        self._written.append(f"{self._path}/{len(self._written)}")
+        rows.observe(observation, F.count("*").alias("rows"), *figures).write.parquet(self._written[-1])
+        self.figures = observation.get
 
     def last(self) -> DataFrame:
-        return self._reader.parquet(self._paths[-1])
+        return self._reader.parquet(self._written[-1])
 
     def all(self) -> DataFrame:
-        return self._reader.parquet(*self._paths)
+        return self._reader.parquet(*self._written)
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
@@ -43,26 +41,28 @@ def find_roots(parents: DataFrame) -> DataFrame:
     A step settles all depths up to twice those before it; if it settles none, only cycles are left.
     """
     with Folder.temporary(parents.sparkSession, "roots") as folder:
-        steps = _Steps(folder, "ancestors")
-        start = parents.select("node", F.col("parent").alias("root"), F.lit(1).cast("bigint").alias("depth"))
-        open_nodes, _ = steps.write(start.withColumn("settled", F.lit(False)))
-        while open_nodes:
+        start = parents.selectExpr("node", "parent AS root", "bigint(1) AS depth", "false AS settled")
+        steps = _Steps(folder.path, start)
+        goes_on = steps.figures["rows"] > 0
+        while goes_on:
             climbing = steps.last().where("NOT settled")
             known = steps.all().where("settled").union(climbing)
-            jumped = climbing.alias("own").join(known.alias("next"), F.col("own.root") == F.col("next.node"), "left")
-            climbed, settled = steps.write(
-                jumped.select(
-                    "own.node",
-                    F.coalesce("next.root", "own.root").alias("root"),
-                    (F.col("own.depth") + F.zeroifnull("next.depth")).alias("depth"),
-                    F.coalesce("next.settled", F.lit(True)).alias("settled"),
-                ),
-                counting=F.col("settled"),
-            )
-            open_nodes = climbed - settled if settled else 0
+            steps.write(_jump(climbing, known), F.count_if("settled").alias("settled"))
+            goes_on = 0 < steps.figures["settled"] < steps.figures["rows"]
         return pin(steps.all().where("settled").drop("settled"))
 
 
+def _jump(climbing: DataFrame, known: DataFrame) -> DataFrame:
+    """Move each node on by as much as its ancestor has come. An ancestor without a row is the root."""
+    joined = climbing.alias("own").join(known.alias("next"), F.col("own.root") == F.col("next.node"), "left")
+    return joined.select(
+        "own.node",
+        F.coalesce("next.root", "own.root").alias("root"),
+        (F.col("own.depth") + F.zeroifnull("next.depth")).alias("depth"),
+        F.coalesce("next.settled", F.lit(True)).alias("settled"),
+    )
+
+
 def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that ``origins`` reach along edges from ``tail`` to ``head``, themselves included.
 
@@ -70,13 +70,12 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     The search is breadth-first from all origins at once, so every edge is followed once.
     """
     with Folder.temporary(edges.sparkSession, "reach") as folder:
-        links, steps = _Steps(folder, "edges"), _Steps(folder, "reached")
-        links.write(edges.select("tail", "head").distinct())
-        found, _ = steps.write(origins.select("node", F.col("node").alias("origin"), F.lit(0).alias("hops")))
-        for hops in count(1):
-            if not found:
-                break
-            offers = links.last().join(steps.last(), F.col("tail") == F.col("node"))
-            nearest = offers.groupBy(F.col("head").alias("node")).agg(F.min("origin").alias("origin"))
-            found, _ = steps.write(nearest.join(steps.all(), "node", "left_anti").withColumn("hops", F.lit(hops)))
+        links = _Steps(f"{folder.path}/edges", edges.select("tail", "head")).last()
+        steps = _Steps(f"{folder.path}/reached", origins.selectExpr("node", "node AS origin", "0 AS hops"))
+        while steps.figures["rows"]:
+            offers = links.join(steps.last(), F.col("tail") == F.col("node"))
+            nearest = offers.groupBy(F.col("head").alias("node")).agg(
+                F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops")
+            )
+            steps.write(nearest.join(steps.all(), "node", "left_anti"))
         return pin(steps.all())

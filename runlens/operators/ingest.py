@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from runlens.functions.evaluation import once
+from runlens.functions.evaluation import compute_once
 from runlens.functions.json_text import JsonObject, parse_strictly
 from runlens.functions.resource_ids import provider_segment
 from runlens.functions.times import nearest_millisecond, parse_utc_time, time_literal
@@ -31,8 +31,8 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     """
     envelope = F.when(F.col("_parsed.valid"), F.col("_parsed.value"))
     opened = {"malformed": envelope.isNull(), "records": envelope["records"]}
-    parsed = messages.withColumn("_parsed", once(parse_strictly(F.col("body"), ENVELOPE_TYPE)))
-    return parsed.withColumns(opened).drop("_parsed")
+    parsed = messages.withColumn("_parsed", parse_strictly(F.col("body"), ENVELOPE_TYPE))
+    return compute_once(parsed, ["_parsed"]).withColumns(opened).drop("_parsed")
 
 
 def derive_source(provider: Column, operation_name: Column, resource_id: Column) -> Column:

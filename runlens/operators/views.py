@@ -17,7 +17,9 @@ from runlens.operators.latest import LATEST_VIEW_INPUTS, activity_latest_per_run
 
 
 def register_views(raw: DataFrame, dimensions: Dimensions) -> list[str]:
-    """Register the seven views in the session of ``raw`` and return their names."""
+    """Register the seven views and return their names. The dimensions can be joined as ``dim_<name>``."""
+    for dimension, members in dimensions.items():
+        members.createOrReplaceTempView(dimension.table_name)
     events = normalize_events(raw, [*EVENT_COLUMNS, *ACTIVITY_COLUMNS])
     states = normalize_events(raw, LATEST_VIEW_INPUTS)
     views = {

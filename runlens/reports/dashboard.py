@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from runlens.functions.json_text import json_type, object_entries
+from runlens.functions.json_text import is_scalar, object_entries
 from runlens.functions.measures import (
     MEASURE_NAMES,
     TOTALS,
@@ -73,9 +73,7 @@ def top_failing_operations(totals: DataFrame, limit: int = 20) -> DataFrame:
 
 def by_tag(events: DataFrame) -> DataFrame:
     """The measures per folded tag. A tag is a top-level entry of ``tags_json`` with a scalar value."""
-    scalars = F.filter(
-        object_entries(F.col("tags_json")), lambda entry: json_type(entry["value"]).isin("string", "number", "boolean")
-    )
+    scalars = F.filter(object_entries(F.col("tags_json")), lambda entry: is_scalar(entry["value"]))
     tags = F.transform(
         scalars,
         lambda entry: F.struct(

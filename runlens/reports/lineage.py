@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runlens.functions.evaluation import once
+from runlens.functions.evaluation import compute_once
 from runlens.functions.json_text import string_at
 from runlens.functions.statuses import is_failure, is_success
 from runlens.functions.text import fold
@@ -51,8 +51,8 @@ def call_tree(events: DataFrame) -> DataFrame:
 
 def stale_datasets(attempts: DataFrame) -> DataFrame:
     """The datasets whose last decided copy failed, and all that are fed from those, at any distance."""
-    ends = F.struct(*(fold(string_at(F.col("input_json"), path)).alias(name) for name, path in _COPY_ENDS.items()))
-    copies = attempts.withColumn("ends", once(ends)).select("*", "ends.*").dropna(subset=list(_COPY_ENDS))
+    ends = {name: fold(string_at(F.col("input_json"), path)) for name, path in _COPY_ENDS.items()}
+    copies = compute_once(attempts.withColumns(ends), ends).dropna(subset=list(ends))
     outcome = F.when(is_success() | is_failure(), F.struct("event_time_utc", "raw_id", is_failure().alias("failed")))
     links = pin(copies.groupBy("tail", "head").agg(F.max(outcome).alias("outcome")))
     sinks = links.groupBy(F.col("head").alias("node")).agg(F.max("outcome").alias("outcome"))

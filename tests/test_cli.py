@@ -17,8 +17,9 @@ def test_files_flow_through_ingest_and_refresh_into_reports(spark, tmp_path, cap
     report = spark.read.parquet(f"{tmp_path}/report")
     assert values(report, "entity_name", "day_name", "events", "success_rate") == [("nightly", "Sunday", 2, 0.5)]
 
-    main(["sql", *raw, *star, "SELECT status FROM runs_latest"])
-    assert "|Failed|" in capsys.readouterr().out
+    joined = "fact_events_keyed JOIN dim_status USING (status_key) JOIN dim_date USING (date_key)"
+    main(["sql", *raw, *star, f"SELECT status, year FROM {joined} WHERE raw_id = 2"])
+    assert "|Failed|2024|" in capsys.readouterr().out
 
 
 def test_a_job_takes_its_parameters_as_options(spark, sample_dir, tmp_path):

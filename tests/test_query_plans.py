@@ -19,9 +19,9 @@ def plan_of(capsys, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
     set_conf("spark.sql.debug.maxToStringFields", "200")
 
-    def explain(rows: DataFrame) -> str:
+    def explain(rows: DataFrame, mode: str = "simple") -> str:
         capsys.readouterr()
-        rows.explain()
+        rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -35,6 +35,13 @@ def test_filters_on_parsed_values_do_not_parse_again(spark, sample_dir, plan_of)
     assert "GreaterThan(id,5)" in plan
 
 
+@pytest.mark.parametrize("job", ["raw_constraint_violations", "fact_events_keyed", "measures_with_slicers"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, sample_dir, set_conf, plan_of, job):
+    set_conf("spark.sql.adaptive.enabled", "false")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(JOBS[job](spark, sample_dir), "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_payloads_are_not_read_unless_a_column_needs_them(spark, sample_dir, plan_of):
     raw = spark.read.parquet(f"{sample_dir}/raw_diagnostics.parquet")
     plan = plan_of(normalize_events(raw, ["source", "entity_type"]))
