@@ -13,11 +13,16 @@ T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets Spark clear pinned rows away once nothing uses them, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The JVM doesn't compile longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load or micro-batch consists of many small queries; these two make them cheaper to plan.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

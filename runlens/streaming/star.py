@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from runlens.loads.star import append_fact, load_members
 from runlens.operators.events import EVENT_COLUMNS, normalize_events
 from runlens.operators.ingest import accepted, rejected, screen_messages, with_replay_clock
-from runlens.schemas import NATURAL_KEY_COLUMNS, RECORD_POSITION, Schema
-from runlens.session import concurrently, pin
+from runlens.schemas import RECORD_POSITION, Schema
+from runlens.session import pin
 from runlens.sources.star_store import StarStore
 from runlens.sources.table import Table
 from runlens.streaming.batches import for_each_batch
@@ -28,11 +28,9 @@ def keep_star_current(messages: DataFrame, store: StarStore, set_aside: Table, c
             return
         screened = pin(batch)
         raw = with_replay_clock(accepted(screened)).withColumn("id", F.lit(None).cast("bigint"))
-        steps = [
-            lambda: set_aside.append(rejected(screened), label),
-            lambda: load_members(normalize_events(raw, NATURAL_KEY_COLUMNS), store),
-        ]
-        concurrently(store.spark, steps)
-        append_fact(normalize_events(raw, [*EVENT_COLUMNS, *store.fact_extra]), store, label)
+        events = pin(normalize_events(raw, [*EVENT_COLUMNS, *store.fact_extra]))
+        set_aside.append(rejected(screened), label)
+        load_members(events, store)
+        append_fact(events, store, label)
 
     return for_each_batch(screen_messages(messages), apply, checkpoint)

@@ -8,6 +8,8 @@ from runlens.session import build_session
 from tests import odd_tables
 from tests.builders import write_tables
 
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +17,7 @@ def spark():
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.enabled": "false",
@@ -42,8 +45,8 @@ def set_conf(spark):
 @pytest.fixture
 def as_if_large(set_conf, monkeypatch):
     """Make small tables take the paths of large ones: several tasks, split groups and no chosen broadcasts."""
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for key, value in AS_IF_LARGE.items():
+        set_conf(key, value)
     monkeypatch.setattr(ordering, "MIN_HOT_ROWS", 0)
 
 
