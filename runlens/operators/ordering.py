@@ -1,6 +1,7 @@
 """Numbering and running aggregates that never gather a table or a large group in one task."""
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
@@ -19,9 +20,15 @@ _SLICE = "_slice"
 _ROW_IN_PARTITION_MASK = (1 << 33) - 1
 
 
-def sort_pinned(pinned: DataFrame, *order: Column | str) -> DataFrame:
-    """Sort pinned rows across tasks and pin them again. Even rows that tie are spread over tasks."""
-    return pin(pinned.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie"))
+def sort_pinned(pinned: DataFrame, *order: Column | str, tasks: int | None = None) -> DataFrame:
+    """Sort pinned rows across tasks and pin them again. Even rows that tie are spread over tasks.
+
+    Without ``tasks``, Spark chooses their number by the size of the rows.
+    """
+    keys = [*order, "_tie"]
+    distinct = pinned.withColumn("_tie", F.monotonically_increasing_id())
+    ranged = distinct.repartitionByRange(*keys) if tasks is None else distinct.repartitionByRange(tasks, *keys)
+    return pin(ranged.sortWithinPartitions(*keys).drop("_tie"))
 
 
 def number_pinned(pinned: DataFrame, name: str, after: int = 0) -> tuple[DataFrame, int]:
@@ -52,6 +59,7 @@ class OrderedGroups:
     hot: DataFrame | None
     by: Sequence[str]
     order: Sequence[Column | str]
+    slices: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> "OrderedGroups":
@@ -60,13 +68,15 @@ class OrderedGroups:
         sizes = rows.groupBy(*by).count()
         total, largest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        limit = max(total // tasks, MIN_HOT_ROWS)
+        limit = max(math.ceil(total / tasks), MIN_HOT_ROWS)
         if largest <= limit:
             return cls(rows, None, by, order)
         # Fewer groups than there are tasks can exceed a task's share.
         hot_keys = F.broadcast(pin(sizes.where(F.col("count") > limit).select(*by)))
-        hot = sort_pinned(rows.join(hot_keys, by, "left_semi"), *by, *order)
-        return cls(rows.join(hot_keys, by, "left_anti"), hot.withColumn(_SLICE, F.spark_partition_id()), by, order)
+        slices = math.ceil(total / limit)
+        hot = sort_pinned(rows.join(hot_keys, by, "left_semi"), *by, *order, tasks=slices)
+        ordinary = rows.join(hot_keys, by, "left_anti")
+        return cls(ordinary, hot.withColumn(_SLICE, F.spark_partition_id()), by, order, slices)
 
     def rows(self) -> DataFrame:
         return self.ordinary if self.hot is None else self.ordinary.unionByName(self.hot.drop(_SLICE))
@@ -106,5 +116,6 @@ class OrderedGroups:
         summaries = self.hot.groupBy(*self.by, _SLICE).agg(aggregate(value).alias("_carried"))
         carried = F.broadcast(summaries.withColumn("_carried", aggregate("_carried").over(earlier.orderBy(_SLICE))))
         within_slice = aggregate(value).over(earlier.partitionBy(*self.by, _SLICE))
-        hot = self.hot.join(carried, [*self.by, _SLICE]).withColumn(name, combine(within_slice, F.col("_carried")))
+        linked = self.hot.join(carried, [*self.by, _SLICE]).repartitionById(self.slices, _SLICE)
+        hot = linked.withColumn(name, combine(within_slice, F.col("_carried")))
         return replace(self, ordinary=ordinary, hot=hot.drop("_carried"))
