@@ -4,10 +4,14 @@ A *scalar* is a JSON string, number or boolean, read as text. A *container* is a
 an array. Text that isn't exactly one valid JSON value has no content at all.
 
 ``from_json`` with string fields is Spark's fastest way through a payload, about three times
-as fast as building a variant, but it leaves two gaps that this module closes. It accepts
-trailing junk and recovers from some syntax errors, so the text is parsed inside a frame whose
-last field is only reached after one whole value. And it returns a container and a string that
-holds one alike, so the few values in doubt are looked up again in a variant.
+as fast as building a variant, but it leaves three gaps that this module closes:
+
+- It accepts trailing junk. So the text is parsed inside a frame, whose last field is reached only
+  after one whole value.
+- It goes on after a syntax error as it does after a value of the wrong type. So where it reports
+  either, the syntax is checked on its own.
+- It returns a container and a string that holds one alike. So the few values in doubt are looked
+  up again in a variant.
 """
 
 import re
@@ -27,20 +31,22 @@ _PARSED = "_parsed"
 _CONTAINER_KEYS = "_container_keys"
 
 
-def parse_strictly(text: Column, value_type: str | None = None) -> Column:
-    """Parse text into ``struct<value, valid>``.
-
-    ``valid`` is true for exactly one JSON value and null otherwise. ``value`` means something
-    only then, and is null where the JSON doesn't have the type. Without a type, the text is
-    merely checked.
-    """
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"valid":true}'))
-    schema = f"value {value_type}, valid boolean" if value_type else "valid boolean"
-    return F.from_json(framed, schema, _STRICT)
+def _parse_framed(text: Column, value_type: str | None = None) -> Column:
+    """Parse into ``struct<value, complete, error>``; without a type, every token is merely skipped."""
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
+    schema = f"value {value_type}, complete boolean, error string" if value_type else "complete boolean"
+    return F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
 
 
 def _is_valid(text: Column) -> Column:
-    return parse_strictly(text)["valid"].isNotNull()
+    return F.isnotnull(_parse_framed(text)["complete"])
+
+
+def with_parsed(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
+    """Add the value of JSON text. It is null if the text is invalid, and so is any part of another type."""
+    framed = F.col(name)
+    is_valid = framed["complete"] & (F.isnull(framed["error"]) | _is_valid(text))
+    return rows.withColumn(name, _parse_framed(text, value_type)).withColumn(name, F.when(is_valid, framed["value"]))
 
 
 def _opens_container(text: Column) -> Column:
@@ -59,8 +65,8 @@ def if_container(text: Column) -> Column:
 
 def unquote(text: Column) -> Column:
     """Decode one layer of text that starts like a JSON string; leave any other text as it is."""
-    parsed = parse_strictly(text, "string")
-    return F.when(F.ltrim(text).startswith('"'), F.when(parsed["valid"], parsed["value"])).otherwise(text)
+    parsed = _parse_framed(text, "string")
+    return F.when(F.ltrim(text).startswith('"'), F.when(parsed["complete"], parsed["value"])).otherwise(text)
 
 
 def object_entries(document: Column) -> Column:
@@ -149,19 +155,18 @@ class JsonObject:
         """
         if not columns and not on_demand:
             return rows
-        # Fields are renamed by position, because Spark can't tell `status` from `Status`.
-        renamed = f"struct<value: {_struct_of(self._keys, by_position=True)}, valid: boolean>"
-        framed = parse_strictly(self._document, _struct_of(self._keys, by_position=False)).cast(renamed)
-        checked = {
-            _PARSED: F.expr(f"if({_PARSED}.valid, {_PARSED}, NULL)"),
-            _CONTAINER_KEYS: self._container_keys(),
-        }
-        parsed = rows.withColumn(_PARSED, framed).withColumns(checked).withColumns(dict(columns))
+        parsed = (
+            with_parsed(rows, _PARSED, self._document, _struct_of(self._keys, by_position=False))
+            # Fields are renamed by position, because Spark can't tell `status` from `Status`.
+            .withColumn(_PARSED, F.col(_PARSED).cast(_struct_of(self._keys, by_position=True)))
+            .withColumn(_CONTAINER_KEYS, self._container_keys())
+            .withColumns(dict(columns))
+        )
         computed = compute_once(parsed, [*columns, _PARSED])
         return computed.withColumns(dict(on_demand or {})).drop(_PARSED, _CONTAINER_KEYS)
 
     def _field(self, path: str) -> str:
-        keys, field = self._keys, f"{_PARSED}.value"
+        keys, field = self._keys, _PARSED
         for key in path.split("."):
             nested = keys.setdefault(key, {})
             field += f"._{list(keys).index(key)}"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from runlens.functions.evaluation import compute_once
-from runlens.functions.json_text import JsonObject, parse_strictly
+from runlens.functions.json_text import JsonObject, with_parsed
 from runlens.functions.resource_ids import provider_segment
 from runlens.functions.times import nearest_millisecond, parse_utc_time, time_literal
 from runlens.operators.constraints import rejection_reason
@@ -29,10 +29,9 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     A record that was sent as a JSON string stands for its content. A body that is cut off has no
     records, even if its first ones are whole.
     """
-    envelope = F.when(F.col("_parsed.valid"), F.col("_parsed.value"))
-    opened = {"malformed": envelope.isNull(), "records": envelope["records"]}
-    parsed = messages.withColumn("_parsed", parse_strictly(F.col("body"), ENVELOPE_TYPE))
-    return compute_once(parsed, ["_parsed"]).withColumns(opened).drop("_parsed")
+    parsed = compute_once(with_parsed(messages, "envelope", F.col("body"), ENVELOPE_TYPE), ["envelope"])
+    opened = {"malformed": F.isnull("envelope"), "records": F.col("envelope.records")}
+    return parsed.withColumns(opened).drop("envelope")
 
 
 def derive_source(provider: Column, operation_name: Column, resource_id: Column) -> Column:
