@@ -12,7 +12,7 @@ from runlens.operators.events import EVENT_CATEGORIES
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.operators.views import register_views
 from runlens.plans.catalog import JOBS
-from runlens.schemas import CALENDAR, DIMENSIONS, STATUS
+from runlens.schemas import CALENDAR, DIMENSIONS, RAW_WIDTHS, STATUS
 from runlens.session import build_session
 from runlens.sources.envelope_files import read_envelope_files
 from runlens.sources.raw_table import RawTable
@@ -41,7 +41,8 @@ def _ingest(arguments: argparse.Namespace) -> None:
     """Append the envelope files that are new since the last call to a raw table."""
     spark = build_session()
     messages = read_envelope_files(spark, arguments.files, streaming=True)
-    job = ingest_stream(messages, RawTable(spark, arguments.raw), arguments.checkpoint)
+    raw, widths = RawTable(spark, arguments.raw), {**RAW_WIDTHS, **dict(arguments.width)}
+    job = ingest_stream(messages, raw, arguments.checkpoint, widths, arguments.stop_on_invalid)
     if arguments.every:
         job.trigger(processingTime=arguments.every).start().awaitTermination()
     else:
@@ -69,9 +70,8 @@ def _report(arguments: argparse.Namespace) -> None:
 def _sql(arguments: argparse.Namespace) -> None:
     """Run a Spark SQL query on the seven views over a raw table and a stored star."""
     spark = build_session()
-    store = StarStore(spark, arguments.star)
-    register_views(RawTable(spark, arguments.raw).read(), store.dimensions())
-    store.calendar.read().createOrReplaceTempView("dim_date")
+    raw, store = RawTable(spark, arguments.raw), StarStore(spark, arguments.star)
+    register_views(raw.read(), store.dimensions(), store.calendar.read(), arguments.pascal_case)
     _emit(spark.sql(arguments.query), arguments)
 
 
@@ -89,6 +89,13 @@ def _emit(result: DataFrame, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=60)
 
 
+def _width(text: str) -> tuple[str, int]:
+    column, _, limit = text.partition("=")
+    if column not in RAW_WIDTHS or not limit.isdigit():
+        raise argparse.ArgumentTypeError(f"expected COLUMN=N with one of {', '.join(RAW_WIDTHS)}")
+    return column, int(limit)
+
+
 def _optional_parameters(job: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(job).parameters.values() if each.default is not each.empty]
 
@@ -111,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = add_command("ingest", _ingest, "files", "raw", "checkpoint")
     ingest.add_argument("--every", metavar="INTERVAL", help="stay up and look for new files, e.g. '1 minute'")
+    ingest.add_argument("--stop-on-invalid", action="store_true", help="fail rather than set an invalid record aside")
+    ingest.add_argument("--width", nargs="+", type=_width, default=[], metavar="COLUMN=N", help="change width limits")
 
     add_command("refresh", _refresh, "raw", "star")
 
@@ -123,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = add_command("sql", _sql, "raw", "star")
     sql.add_argument("query")
+    sql.add_argument("--pascal-case", action="store_true", help="name columns like PipelineRunId")
     _add_output_options(sql)
 
     jobs = add_command("run", _run).add_subparsers(dest="job", required=True, metavar="JOB")

@@ -21,6 +21,7 @@ from runlens.operators.ingest import (
     with_replay_clock,
 )
 from runlens.operators.ordering import number_pinned, sort_pinned
+from runlens.schemas import RECORD
 from runlens.session import concurrently, pin
 from runlens.sources.raw_table import RawTable
 from runlens.sources.table import new_label
@@ -30,13 +31,26 @@ class InvalidRecordError(Exception):
     """Ingest met a record that the raw table can't hold, under the policy of stopping for it."""
 
 
-def append_records(screened: DataFrame, raw: RawTable, label: str | None = None, now: datetime | None = None) -> None:
-    """Append the valid records with the next ids and the insert time, and set the rest aside."""
+def append_records(
+    screened: DataFrame,
+    raw: RawTable,
+    label: str | None = None,
+    now: datetime | None = None,
+    stop_on_invalid: bool = False,
+) -> None:
+    """Append the valid records with the next ids and the insert time, and set the rest aside.
+
+    With ``stop_on_invalid``, an invalid record raises instead, before anything is written.
+    """
     label = label or new_label()
-    if not raw.has(label):
-        records, last_id = _set_rejects_aside(screened, raw, label)
-        numbered, _ = number_pinned(records, "id", last_id)
-        raw.append(_with_insert_time(numbered, now), label)
+    if raw.has(label):
+        return
+    screened = pin(screened)
+    if stop_on_invalid:
+        _raise_for_invalid(screened)
+    last_id = _set_rejects_aside(screened, raw, label)
+    numbered, _ = number_pinned(accepted(screened), "id", last_id)
+    raw.append(_with_insert_time(numbered, now), label)
 
 
 def append_reproducibly(screened: DataFrame, raw: RawTable, label: str | None = None) -> None:
@@ -45,10 +59,12 @@ def append_reproducibly(screened: DataFrame, raw: RawTable, label: str | None =
     That costs a sort, and makes the rows depend on the messages alone.
     """
     label = label or new_label()
-    if not raw.has(label):
-        records, last_id = _set_rejects_aside(screened, raw, label)
-        numbered, _ = number_pinned(sort_pinned(records, *ARRIVAL_ORDER, "record_index"), "id", last_id)
-        raw.append(with_replay_clock(numbered), label)
+    if raw.has(label):
+        return
+    screened = pin(screened)
+    last_id = _set_rejects_aside(screened, raw, label)
+    numbered, _ = number_pinned(sort_pinned(accepted(screened), *ARRIVAL_ORDER, "record_index"), "id", last_id)
+    raw.append(with_replay_clock(numbered), label)
 
 
 def append_until_invalid(screened: DataFrame, raw: RawTable, label: str) -> None:
@@ -88,11 +104,15 @@ def last_halt(raw: RawTable) -> Row | None:
     return raw.rejects.read().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
 
 
-def _set_rejects_aside(screened: DataFrame, raw: RawTable, label: str) -> tuple[DataFrame, int]:
-    """Returns the valid records, pinned so that they are parsed once, and the id to go on from."""
-    screened = pin(screened)
-    _, last_id = concurrently(screened.sparkSession, [lambda: raw.reject(rejected(screened), label), raw.last_id])
-    return accepted(screened), last_id
+def _raise_for_invalid(screened: DataFrame) -> None:
+    invalid = rejected(screened).dropna(subset=["record_index"]).drop(*RECORD, "malformed_body", "content").first()
+    if invalid is not None:
+        raise InvalidRecordError(", ".join(f"{name}: {value}" for name, value in invalid.asDict().items()))
+
+
+def _set_rejects_aside(screened: DataFrame, raw: RawTable, label: str) -> int:
+    """Store the rejects and meanwhile look up the id to go on from, which is returned."""
+    return concurrently(screened.sparkSession, [raw.last_id, lambda: raw.reject(rejected(screened), label)])[0]
 
 
 def _with_insert_time(records: DataFrame, now: datetime | None) -> DataFrame:

@@ -16,10 +16,13 @@ from runlens.operators.fact import key_events
 from runlens.operators.latest import LATEST_VIEW_INPUTS, activity_latest_per_run, runs_latest
 
 
-def register_views(raw: DataFrame, dimensions: Dimensions) -> list[str]:
-    """Register the seven views and return their names. The dimensions can be joined as ``dim_<name>``."""
-    for dimension, members in dimensions.items():
-        members.createOrReplaceTempView(dimension.table_name)
+def register_views(
+    raw: DataFrame, dimensions: Dimensions, calendar: DataFrame | None = None, pascal_case: bool = False
+) -> list[str]:
+    """Register the seven views and return their names. Dimensions and calendar can be joined as ``dim_<name>``.
+
+    With ``pascal_case``, columns are named like ``PipelineRunId``, as report tools often expect.
+    """
     events = normalize_events(raw, [*EVENT_COLUMNS, *ACTIVITY_COLUMNS])
     states = normalize_events(raw, LATEST_VIEW_INPUTS)
     views = {
@@ -31,6 +34,10 @@ def register_views(raw: DataFrame, dimensions: Dimensions) -> list[str]:
         "activity_latest_per_run": activity_latest_per_run(states),
         "fact_events_keyed": key_events(events, dimensions),
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    tables = {dimension.table_name: members for dimension, members in dimensions.items()}
+    if calendar is not None:
+        tables["dim_date"] = calendar
+    for name, rows in (views | tables).items():
+        named = rows.toDF(*(column.title().replace("_", "") for column in rows.columns)) if pascal_case else rows
+        named.createOrReplaceTempView(name)
     return list(views)

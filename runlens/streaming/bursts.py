@@ -9,10 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from runlens.functions.statuses import is_failure
 from runlens.functions.text import folded
 from runlens.functions.times import period_number
-from runlens.operators.joins import join_lookup
 from runlens.schemas import Schema
 from runlens.session import pin
-from runlens.sources.table import KeyedTable, Table
+from runlens.sources.period_table import PeriodTable
+from runlens.sources.table import KeyedTable
 from runlens.streaming.batches import for_each_batch
 
 _FIRST, _LAST = "first_failure_utc", "last_failure_utc"
@@ -31,9 +31,9 @@ class FailureBursts:
     INPUTS = ("resource_id", "pipeline_run_id", "status", "event_time_utc")
 
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
-        tally = {**_SPAN, "period": "bigint", "pipeline_run_id": "string", "failures": "bigint"}
+        tally = {**_SPAN, "pipeline_run_id": "string", "failures": "bigint"}
         burst = {**_SPAN, "failures": "bigint", "runs": "bigint"}
-        self._tallies = Table(spark, f"{path}/tallies", tally)
+        self._tallies = PeriodTable(spark, f"{path}/tallies", tally)
         self._bursts = KeyedTable(spark, f"{path}/bursts", burst, key=["resource_id", _FIRST])
         self._checkpoint = f"{path}/checkpoint"
         self._gap = gap
@@ -48,9 +48,8 @@ class FailureBursts:
     def _apply(self, failures: DataFrame, label: str) -> None:
         if self._bursts.has(label):
             return
-        self._tallies.append(self._tally(failures), label)
-        spans = pin(self._merge_spans(self._tallies.read(label)))
-        touched = spans.select("resource_id", "burst.*").distinct()
+        spans = pin(self._merge_spans(self._tallies.append(self._tally(failures), label)))
+        touched = spans.select("resource_id", "burst").distinct()
         absorbed = spans.where(~F.col("is_new") & (F.col(_FIRST) != F.col(f"burst.{_FIRST}")))
         self._bursts.upsert(self._with_counts(touched), label, remove=absorbed)
 
@@ -80,8 +79,8 @@ class FailureBursts:
         return numbered.withColumns(merged).where("is_touched")
 
     def _with_counts(self, bursts: DataFrame) -> DataFrame:
-        periods = bursts.withColumn("period", F.explode(F.sequence(self._period(_FIRST), self._period(_LAST))))
-        tallies = join_lookup(self._tallies.read().drop(_FIRST, _LAST), periods, ["resource_id", "period"], "inner")
-        return tallies.groupBy(*_SPAN).agg(
+        covered = F.sequence(self._period(f"burst.{_FIRST}"), self._period(f"burst.{_LAST}"))
+        tallies = self._tallies.matching(bursts.withColumn("period", F.explode(covered)), ["resource_id"])
+        return tallies.groupBy("resource_id", f"burst.{_FIRST}", f"burst.{_LAST}").agg(
             F.sum("failures").alias("failures"), F.count_distinct("pipeline_run_id").alias("runs")
         )

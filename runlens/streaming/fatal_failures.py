@@ -10,10 +10,10 @@ from runlens.functions.statuses import is_failure
 from runlens.functions.text import fold
 from runlens.functions.times import period_number
 from runlens.operators.events import is_activity, is_run
-from runlens.operators.joins import join_lookup
 from runlens.operators.ordering import OrderedGroups
 from runlens.schemas import Schema
-from runlens.sources.table import KeyedTable, Table
+from runlens.sources.period_table import PeriodTable
+from runlens.sources.table import KeyedTable
 from runlens.streaming.batches import for_each_batch
 
 _FAILURE: Schema = {
@@ -43,7 +43,7 @@ class FatalFailures:
     INPUTS = (*_FAILURE, "status")
 
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=1)):
-        self._failures = Table(spark, f"{path}/failures", {**_FAILURE, "run": "string", "period": "bigint"})
+        self._failures = PeriodTable(spark, f"{path}/failures", {**_FAILURE, "run": "string"})
         self._matches = KeyedTable(spark, f"{path}/matches", _MATCH, key=["raw_id"])
         self._checkpoint = f"{path}/checkpoint"
         self._within = within
@@ -58,8 +58,8 @@ class FatalFailures:
 
     def _apply(self, failures: DataFrame, label: str) -> None:
         if not self._matches.has(label):
-            self._failures.append(failures, label)
-            self._matches.upsert(self._match(self._around(self._failures.read(label))).where("affected"), label)
+            new = self._failures.append(failures, label)
+            self._matches.upsert(self._match(self._around(new)).where("affected"), label)
 
     def _around(self, new: DataFrame) -> DataFrame:
         """A new failure affects its own period and the one before, whose matches may lie in the next."""
@@ -68,7 +68,7 @@ class FatalFailures:
             .groupBy("run", (F.col("period") + F.col("step")).alias("period"))
             .agg((F.min("step") <= 0).alias("affected"))
         )
-        return join_lookup(self._failures.read(), periods, ["run", "period"], "inner")
+        return self._failures.matching(periods, ["run"])
 
     def _match(self, failures: DataFrame) -> DataFrame:
         """Walk each run backwards in time, remembering its nearest failure."""

@@ -17,11 +17,21 @@ from runlens.streaming.batches import for_each_batch
 
 
 def ingest_stream(
-    messages: DataFrame, raw: RawTable, checkpoint: str, widths: Mapping[str, int] = RAW_WIDTHS
+    messages: DataFrame,
+    raw: RawTable,
+    checkpoint: str,
+    widths: Mapping[str, int] = RAW_WIDTHS,
+    stop_on_invalid: bool = False,
 ) -> DataStreamWriter:
-    """Append every valid record to the raw table exactly once, and set the others aside."""
-    screened = screen_messages(messages, widths)
-    return for_each_batch(screened, lambda batch, label: append_records(batch, raw, label), checkpoint)
+    """Append every valid record to the raw table exactly once.
+
+    An invalid record is set aside or, with ``stop_on_invalid``, fails the job before any of its batch is written.
+    """
+
+    def append(batch: DataFrame, label: str) -> None:
+        append_records(batch, raw, label, stop_on_invalid=stop_on_invalid)
+
+    return for_each_batch(screen_messages(messages, widths), append, checkpoint)
 
 
 def ingest_stream_strictly(

@@ -1,7 +1,9 @@
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from runlens.cli import main
 from runlens.plans.catalog import JOBS
+from runlens.sources.raw_table import RawTable
 from tests.builders import message, run, values
 
 
@@ -20,6 +22,20 @@ def test_files_flow_through_ingest_and_refresh_into_reports(spark, tmp_path, cap
     joined = "fact_events_keyed JOIN dim_status USING (status_key) JOIN dim_date USING (date_key)"
     main(["sql", *raw, *star, f"SELECT status, year FROM {joined} WHERE raw_id = 2"])
     assert "|Failed|2024|" in capsys.readouterr().out
+    main(["sql", *raw, *star, "--pascal-case", "SELECT PipelineName FROM runs_latest WHERE PipelineRunId = 'r'"])
+    assert "nightly|" in capsys.readouterr().out
+
+
+def test_ingest_can_stop_for_an_invalid_record_until_its_limit_is_raised(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files/a.json").write_text(message(1, {}, {"level": "l" * 33})["body"])
+    folders = [f"--{name}={tmp_path}/{name}" for name in ("files", "raw", "checkpoint")]
+    raw = RawTable(spark, f"{tmp_path}/raw")
+    with pytest.raises(StreamingQueryException, match="a.json, record_index: 1, rejection: level too_long"):
+        main(["ingest", *folders, "--stop-on-invalid"])
+    assert raw.read().isEmpty()
+    main(["ingest", *folders, "--stop-on-invalid", "--width", "level=33"])
+    assert values(raw.read(), "id") == [1, 2]
 
 
 def test_a_job_takes_its_parameters_as_options(spark, sample_dir, tmp_path):
