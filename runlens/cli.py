@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.loads.star import refresh_star
 from runlens.operators.events import EVENT_CATEGORIES
@@ -18,7 +19,20 @@ from runlens.sources.envelope_files import read_envelope_files
 from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
 from runlens.streaming.batches import run_until_caught_up
+from runlens.streaming.bursts import FailureBursts
+from runlens.streaming.deadlines import DeadlineAlerts
+from runlens.streaming.fatal_failures import FatalFailures
 from runlens.streaming.ingest import ingest_stream
+from runlens.streaming.live_tables import FirstSightings, LiveHourlyMeasures, LiveRunStates
+
+_LIVE_TABLES = {
+    "run-states": LiveRunStates,
+    "hourly-measures": LiveHourlyMeasures,
+    "first-sightings": FirstSightings,
+    "failure-bursts": FailureBursts,
+    "fatal-failures": FatalFailures,
+    "deadline-alerts": DeadlineAlerts,
+}
 
 # How a job's parameter is read from text, and shown in the help, by the type of its default.
 _PARAMETER_TYPES: dict[type, tuple[Callable[[str], object], str]] = {
@@ -42,11 +56,15 @@ def _ingest(arguments: argparse.Namespace) -> None:
     spark = build_session()
     messages = read_envelope_files(spark, arguments.files, streaming=True)
     raw, widths = RawTable(spark, arguments.raw), {**RAW_WIDTHS, **dict(arguments.width)}
-    job = ingest_stream(messages, raw, arguments.checkpoint, widths, arguments.stop_on_invalid)
-    if arguments.every:
-        job.trigger(processingTime=arguments.every).start().awaitTermination()
-    else:
-        run_until_caught_up(job)
+    _start(ingest_stream(messages, raw, arguments.checkpoint, widths, arguments.stop_on_invalid), arguments)
+
+
+def _watch(arguments: argparse.Namespace) -> None:
+    """Bring a table of live states or alerts up to date with a raw table."""
+    spark = build_session()
+    table = _LIVE_TABLES[arguments.table](spark, arguments.into)
+    _start(table.follow(RawTable(spark, arguments.raw).stream()), arguments)
+    _emit(table.read(), arguments)
 
 
 def _refresh(arguments: argparse.Namespace) -> None:
@@ -82,6 +100,13 @@ def _run(arguments: argparse.Namespace) -> None:
     _emit(job(build_session(), arguments.data, **parameters), arguments)
 
 
+def _start(job: DataStreamWriter, arguments: argparse.Namespace) -> None:
+    if arguments.every:
+        job.trigger(processingTime=arguments.every).start().awaitTermination()
+    else:
+        run_until_caught_up(job)
+
+
 def _emit(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -117,10 +142,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     ingest = add_command("ingest", _ingest, "files", "raw", "checkpoint")
-    ingest.add_argument("--every", metavar="INTERVAL", help="stay up and look for new files, e.g. '1 minute'")
     ingest.add_argument("--stop-on-invalid", action="store_true", help="fail rather than set an invalid record aside")
     ingest.add_argument("--width", nargs="+", type=_width, default=[], metavar="COLUMN=N", help="change width limits")
 
+    watch = add_command("watch", _watch, "raw", "into")
+    watch.add_argument("table", choices=_LIVE_TABLES)
+    _add_output_options(watch)
+    for streaming in (ingest, watch):
+        streaming.add_argument("--every", metavar="INTERVAL", help="stay up and look for new input, e.g. '1 minute'")
+
     add_command("refresh", _refresh, "raw", "star")
 
     report = add_command("report", _report, "star")

@@ -1,10 +1,11 @@
-"""Stored summaries that are kept current from new events alone, without reading the old ones again."""
+"""Stored summaries that are kept current from new raw rows alone, without reading the old ones again."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.functions.measures import MEASURED_COLUMNS, TOTALS, measures_of_totals, summed_totals, totals_of_events
 from runlens.functions.text import fold
+from runlens.operators.events import normalize_events, run_events
 from runlens.operators.latest import RECENCY, latest_per
 from runlens.schemas import Schema
 from runlens.session import pin
@@ -23,15 +24,14 @@ RUN_STATE: Schema = {
 class RunStates:
     """The latest event of every run."""
 
-    INPUTS = ("raw_id", *RUN_STATE)
-
     def __init__(self, spark: SparkSession, path: str):
         schema = {"run": "string", "raw_id": "bigint", **RUN_STATE, "change": "string", "changed_by": "string"}
         self._states = KeyedTable(spark, path, schema, key=["run"])
 
-    def merge(self, run_events: DataFrame, label: str) -> None:
-        """Store the events that are later than their run's state. Events seen before change nothing."""
-        candidates = pin(latest_per(run_events, "pipeline_run_id").withColumn("run", fold("pipeline_run_id")))
+    def merge(self, raw: DataFrame, label: str) -> None:
+        """Store the run events that are later than their run's state. Events seen before change nothing."""
+        events = run_events(raw, ["raw_id", *RUN_STATE])
+        candidates = pin(latest_per(events, "pipeline_run_id").withColumn("run", fold("pipeline_run_id")))
         stored = self._states.read(among=candidates.select("run")).select("run", F.struct(*RECENCY).alias("stored"))
         is_first = F.col("stored").isNull()
         winners = candidates.join(stored, "run", "left").where(is_first | (F.struct(*RECENCY) > F.col("stored")))
@@ -47,17 +47,17 @@ class RunStates:
 class DailySummary:
     """The five measures per event date and entity type, stored as totals so that they can be added to."""
 
-    INPUTS = ("event_time_utc", "entity_type", *MEASURED_COLUMNS)
     _KEY: Schema = {"event_date": "date", "entity_type": "string"}
 
     def __init__(self, spark: SparkSession, path: str):
         schema = {**self._KEY, **TOTALS, "new_events": "bigint", "changed_by": "string"}
         self._days = KeyedTable(spark, path, schema, key=list(self._KEY))
 
-    def add(self, events: DataFrame, label: str) -> None:
-        """Restate the days that the events belong to, however old. A label is added only once."""
+    def add(self, raw: DataFrame, label: str) -> None:
+        """Restate the days that the rows' events belong to, however old. A label is added only once."""
         if self._days.has(label):
             return
+        events = normalize_events(raw, ["event_time_utc", "entity_type", *MEASURED_COLUMNS])
         event_date = F.col("event_time_utc").cast("date").alias("event_date")
         added = pin(events.groupBy(event_date, "entity_type").agg(*totals_of_events()))
         touched = self._days.read(among=added.select(*self._KEY)).select(*self._KEY, *TOTALS)

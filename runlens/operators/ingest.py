@@ -4,7 +4,7 @@ A message has a ``body`` that holds an envelope, ``{"records": [...]}``. Its oth
 with each of its records. Everything here works alike on a table and on a stream, with no shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from runlens.functions.json_text import JsonObject, with_parsed
 from runlens.functions.resource_ids import provider_segment
 from runlens.functions.times import nearest_millisecond, parse_utc_time, time_literal
 from runlens.operators.constraints import rejection_reason
-from runlens.operators.events import normalize_events
 from runlens.schemas import RAW_WIDTHS, RECORD
 
 ENVELOPE_TYPE = "struct<records: array<string>>"
@@ -125,9 +124,9 @@ def with_replay_clock(records: DataFrame) -> DataFrame:
     return records.withColumn("ingest_utc", F.col("enqueued_utc"))
 
 
-def message_events(messages: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The events that ingesting the messages would give, straight from the broker and so without ids."""
-    return normalize_events(with_replay_clock(accepted(screen_messages(messages))), columns)
+def as_raw_rows(messages: DataFrame) -> DataFrame:
+    """The rows that ingesting the messages would store, straight from the broker and so without ids."""
+    return with_replay_clock(accepted(screen_messages(messages)))
 
 
 def arrives_before(message: Row) -> Column:

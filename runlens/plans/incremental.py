@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from runlens.loads.raw import append_reproducibly
 from runlens.loads.star import refresh_star
 from runlens.loads.summaries import DailySummary, RunStates
-from runlens.operators.events import EVENT_CATEGORIES, run_events
-from runlens.operators.ingest import message_events, screen_messages
+from runlens.operators.events import EVENT_CATEGORIES
+from runlens.operators.ingest import as_raw_rows, screen_messages
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.plans.star import TODAY
 from runlens.schemas import STATUS
@@ -24,22 +24,19 @@ def runs_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None
     """The stored state of every run after merging in the newly ingested events, and what that changed."""
     data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "run-states")
     raw, states = RawTable(spark, f"{work_dir}/raw", base=data.raw()), RunStates(spark, f"{work_dir}/states")
+    waiting = screen_messages(data.messages())
     concurrently(
-        spark,
-        [
-            lambda: states.merge(run_events(data.raw(), states.INPUTS), _STORED),
-            lambda: append_reproducibly(screen_messages(data.messages()), raw, _WAITING),
-        ],
+        spark, [lambda: states.merge(data.raw(), _STORED), lambda: append_reproducibly(waiting, raw, _WAITING)]
     )
-    states.merge(run_events(raw.appended(_WAITING), states.INPUTS), _WAITING)
+    states.merge(raw.appended(_WAITING), _WAITING)
     return states.read(_WAITING)
 
 
 def daily_measures_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stored daily summary after adding the waiting events, restating old days that late events belong to."""
     data, summary = Dataset(spark, data_dir), DailySummary(spark, work_dir or new_workspace(spark, "daily"))
-    summary.add(data.events(*summary.INPUTS), _STORED)
-    summary.add(message_events(data.messages(), summary.INPUTS), _WAITING)
+    summary.add(data.raw(), _STORED)
+    summary.add(as_raw_rows(data.messages()), _WAITING)
     return summary.read(_WAITING)
 
 

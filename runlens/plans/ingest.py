@@ -131,5 +131,5 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     # A record that the export would refuse has no category, and so is no event either.
     listed = route_tables(data.workspace_logs())
     records = ingest.project_records(listed.select(F.col("record_json").alias("payload_json")))
-    delivered = data.events(*identity).union(ingest.message_events(data.messages(), identity))
+    delivered = data.events(*identity).union(normalize_events(ingest.as_raw_rows(data.messages()), identity))
     return undelivered(normalize_events(records, identity), delivered)

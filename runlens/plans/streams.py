@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from runlens.functions.text import folded
 from runlens.functions.times import whole_seconds
 from runlens.loads.raw import last_halt
-from runlens.operators.events import normalize_events, run_events
 from runlens.operators.fact import resolve_keys
-from runlens.operators.ingest import flatten_envelopes, message_events
+from runlens.operators.ingest import as_raw_rows, flatten_envelopes
 from runlens.operators.routing import export_messages, merge_feeds
 from runlens.reports import ingestion
 from runlens.schemas import MEMBER_COLUMNS, RECORD, RECORD_POSITION
@@ -105,7 +104,7 @@ def stream_hourly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the five measures per hour current, straight from the broker stream."""
     work_dir = new_workspace(spark, "hourly")
     messages, hours = _replay_messages(Dataset(spark, data_dir), work_dir), LiveHourlyMeasures(spark, work_dir)
-    run_replay(hours.follow(message_events(messages.stream(), hours.INPUTS)), [messages])
+    run_replay(hours.follow(as_raw_rows(messages.stream())), [messages])
     return hours.read()
 
 
@@ -113,7 +112,7 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each event on once, although two feeds and resends deliver it several times."""
     work_dir = new_workspace(spark, "sightings")
     messages, events = _replay_messages(Dataset(spark, data_dir), work_dir), FirstSightings(spark, work_dir)
-    run_replay(events.follow(message_events(messages.stream(), events.INPUTS)), [messages])
+    run_replay(events.follow(as_raw_rows(messages.stream())), [messages])
     return events.read()
 
 
@@ -121,7 +120,7 @@ def stream_runs_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of every run's current state while raw rows arrive in any order."""
     work_dir = new_workspace(spark, "run-states")
     raw, states = _replay_raw(Dataset(spark, data_dir), work_dir), LiveRunStates(spark, work_dir)
-    run_replay(states.follow(run_events(raw.stream(), states.INPUTS)), [raw])
+    run_replay(states.follow(raw.stream()), [raw])
     return states.read()
 
 
@@ -131,7 +130,7 @@ def stream_failure_bursts(
     """Alert on bursts of failures within one resource while raw rows arrive."""
     work_dir = new_workspace(spark, "bursts")
     raw, bursts = _replay_raw(Dataset(spark, data_dir), work_dir), FailureBursts(spark, work_dir, gap)
-    run_replay(bursts.follow(normalize_events(raw.stream(), bursts.INPUTS)), [raw])
+    run_replay(bursts.follow(raw.stream()), [raw])
     return bursts.read(min_failures)
 
 
@@ -139,7 +138,7 @@ def stream_failure_to_run_end(spark: SparkSession, data_dir: str, within: timede
     """Match each activity failure with the failure of its run, to tell fatal errors from absorbed ones."""
     work_dir = new_workspace(spark, "fatal-failures")
     raw, matches = _replay_raw(Dataset(spark, data_dir), work_dir), FatalFailures(spark, work_dir, within)
-    run_replay(matches.follow(normalize_events(raw.stream(), matches.INPUTS)), [raw])
+    run_replay(matches.follow(raw.stream()), [raw])
     return matches.read()
 
 

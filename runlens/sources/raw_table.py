@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from runlens.functions.text import fold, is_one_of
 from runlens.functions.times import time_literal
 from runlens.operators.events import EVENT_CATEGORIES, TRIGGER_CATEGORY
-from runlens.schemas import RAW, RECORD_POSITION, Schema
+from runlens.schemas import RAW, RECORD_POSITION, Schema, ddl
 from runlens.sources.table import Table
 
 # Senders can make up any category, so only these have folders of their own.
@@ -57,6 +57,12 @@ class RawTable:
         """The rows beyond the base, with their extra columns: all, or those of matching labels."""
         return self._rows.read(label).drop(*_LAYOUT)
 
+    def stream(self) -> DataFrame:
+        """The appended rows as a stream, each write as soon as it is complete."""
+        self._rows.folder.create()
+        reader = self._rows.spark.readStream.schema(ddl(RAW)).option("recursiveFileLookup", "true")
+        return reader.parquet(self._rows.folder.path)
+
     def last_id(self) -> int:
         """The greatest id, 0 in an empty table."""
         greatest = self._rows.greatest_rising("id")

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from runlens.functions.statuses import is_failure
 from runlens.functions.text import folded
 from runlens.functions.times import period_number
+from runlens.operators.events import normalize_events
 from runlens.schemas import Schema
 from runlens.session import pin
 from runlens.sources.period_table import PeriodTable
@@ -28,8 +29,6 @@ class FailureBursts:
     time span and not on the traffic. A batch rewrites only the bursts that it touches.
     """
 
-    INPUTS = ("resource_id", "pipeline_run_id", "status", "event_time_utc")
-
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(minutes=10)):
         tally = {**_SPAN, "pipeline_run_id": "string", "failures": "bigint"}
         burst = {**_SPAN, "failures": "bigint", "runs": "bigint"}
@@ -38,7 +37,8 @@ class FailureBursts:
         self._checkpoint = f"{path}/checkpoint"
         self._gap = gap
 
-    def follow(self, events: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        events = normalize_events(raw, ["resource_id", "pipeline_run_id", "status", "event_time_utc"])
         failures = events.where(is_failure()).dropna(subset=["resource_id", "event_time_utc"])
         return for_each_batch(failures, self._apply, self._checkpoint)
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from runlens.functions.statuses import is_failure
 from runlens.functions.text import fold
 from runlens.functions.times import period_number
-from runlens.operators.events import is_activity, is_run
+from runlens.operators.events import is_activity, is_run, normalize_events
 from runlens.operators.ordering import OrderedGroups
 from runlens.schemas import Schema
 from runlens.sources.period_table import PeriodTable
@@ -40,15 +40,14 @@ class FatalFailures:
     other. Instead failures are stored, and a batch matches anew those near its own in time.
     """
 
-    INPUTS = (*_FAILURE, "status")
-
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=1)):
         self._failures = PeriodTable(spark, f"{path}/failures", {**_FAILURE, "run": "string"})
         self._matches = KeyedTable(spark, f"{path}/matches", _MATCH, key=["raw_id"])
         self._checkpoint = f"{path}/checkpoint"
         self._within = within
 
-    def follow(self, events: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
+        events = normalize_events(raw, [*_FAILURE, "status"])
         failures = events.where(is_failure()).dropna(subset=["pipeline_run_id", "event_time_utc"])
         placed = {"run": fold("pipeline_run_id"), "period": period_number(F.col("event_time_utc"), self._within)}
         return for_each_batch(failures.withColumns(placed), self._apply, self._checkpoint)

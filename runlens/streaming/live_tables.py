@@ -1,4 +1,4 @@
-"""Tables that follow a stream of events through a streaming aggregation.
+"""Tables that follow a stream of raw rows through a streaming aggregation.
 
 No event is ever too late, so there is no watermark and the state grows with the keys; use the
 RocksDB state store on a cluster. Spark aggregates within each task before it shuffles, so a hot
@@ -13,6 +13,7 @@ from runlens.functions.measures import MEASURE_NAMES, MEASURED_COLUMNS, measures
 from runlens.functions.text import fold
 from runlens.functions.times import start_of_hour
 from runlens.loads.summaries import RUN_STATE
+from runlens.operators.events import normalize_events, run_events
 from runlens.operators.identity import IDENTITY, identity_columns, is_identifiable
 from runlens.operators.latest import RECENCY
 from runlens.sources.table import KeyedTable, Table
@@ -22,17 +23,16 @@ from runlens.streaming.batches import for_each_update
 class LiveRunStates:
     """The latest event of every run, and how many events it has logged."""
 
-    INPUTS = ("raw_id", *RUN_STATE)
-
     def __init__(self, spark: SparkSession, path: str):
         schema = {"run": "string", **RUN_STATE, "events_seen": "bigint"}
         self._states = KeyedTable(spark, f"{path}/states", schema, key=["run"])
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, run_events: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
         event = F.struct(*RECENCY, *(name for name in RUN_STATE if name not in RECENCY))
         states = (
-            run_events.where(F.col("pipeline_run_id").isNotNull())
+            run_events(raw, ["raw_id", *RUN_STATE])
+            .where(F.col("pipeline_run_id").isNotNull())
             .groupBy(fold("pipeline_run_id").alias("run"))
             .agg(F.max(event).alias("latest"), F.count("*").alias("events_seen"))
             .select("run", "latest.*", "events_seen")
@@ -46,17 +46,16 @@ class LiveRunStates:
 class LiveHourlyMeasures:
     """The five measures per hour of event time and entity type."""
 
-    INPUTS = ("event_time_utc", "entity_type", *MEASURED_COLUMNS)
-
     def __init__(self, spark: SparkSession, path: str):
         key = {"hour_utc": "timestamp_ntz", "entity_type": "string"}
         measures = dict(zip(MEASURE_NAMES, ("bigint", "bigint", "double", "double", "double")))
         self._hours = KeyedTable(spark, f"{path}/hours", {**key, **measures}, list(key))
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, events: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
         hours = (
-            events.where(F.col("event_time_utc").isNotNull())
+            normalize_events(raw, ["event_time_utc", "entity_type", *MEASURED_COLUMNS])
+            .where(F.col("event_time_utc").isNotNull())
             .groupBy(start_of_hour(F.col("event_time_utc")).alias("hour_utc"), "entity_type")
             .agg(*measures_of_events())
         )
@@ -69,19 +68,17 @@ class LiveHourlyMeasures:
 class FirstSightings:
     """Each event once, however far apart its copies arrive. Events without an identity all pass."""
 
-    INPUTS = (*IDENTITY, "ingest_utc")
-
     def __init__(self, spark: SparkSession, path: str):
         self._events = Table(spark, f"{path}/events", {**IDENTITY, "ingest_utc": "timestamp_ntz"})
         self._checkpoint = f"{path}/checkpoint"
 
-    def follow(self, events: DataFrame) -> DataStreamWriter:
+    def follow(self, raw: DataFrame) -> DataStreamWriter:
         """Aggregates where ``dropDuplicates`` would send all copies of an event to one task.
 
         The current time is the same throughout a batch and in its replay. So an identity is new
         exactly if the times at which it was seen are all equal.
         """
-        sightings = events.select(
+        sightings = normalize_events(raw, [*IDENTITY, "ingest_utc"]).select(
             *identity_columns(),
             F.when(~is_identifiable(), F.expr("uuid()")).alias("stand_in"),
             F.current_timestamp().alias("seen"),

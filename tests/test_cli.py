@@ -14,6 +14,8 @@ def test_files_flow_through_ingest_and_refresh_into_reports(spark, tmp_path, cap
         (files / f"{number}.json").write_text(message(number, run("r", status, number, pipelineName="nightly"))["body"])
         main(["ingest", "--files", str(files), *raw, "--checkpoint", f"{tmp_path}/checkpoint"])
         main(["refresh", *raw, *star])
+        main(["watch", "run-states", *raw, "--into", f"{tmp_path}/states"])
+        assert f"nightly|{status}|" in capsys.readouterr().out
 
     main(["report", *star, "--by", "entity_name", "day_name", "--output", f"{tmp_path}/report"])
     report = spark.read.parquet(f"{tmp_path}/report")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from runlens.loads.star import DIMENSION_INPUTS, load_all_dimensions, load_calendar, load_members, refresh_star
 from runlens.loads.summaries import DailySummary, RunStates
-from runlens.operators.events import normalize_events, run_events
+from runlens.operators.events import normalize_events
 from runlens.operators.measures import event_totals, fact_totals, slice_measures
 from runlens.operators.views import register_views
 from runlens.reports.star_audit import constraint_check
@@ -102,10 +102,10 @@ def test_each_view_gives_the_rows_of_its_statement(spark, odd_dir):
 def test_run_states_ignore_late_and_repeated_events(spark, tmp_path):
     stored = run("a", "old", 5), run("b", "old", 5)
     raw = raw_of(spark, *stored, run("A", "new", 6), run("b", "late", 4), run("c", "new", None))
-    events, states = run_events(raw, RunStates.INPUTS), RunStates(spark, str(tmp_path))
-    states.merge(events.where("raw_id <= 2"), "first")
-    states.merge(events.where("raw_id > 2"), "second")
-    states.merge(events, "again")
+    states = RunStates(spark, str(tmp_path))
+    states.merge(raw.where("id <= 2"), "first")
+    states.merge(raw.where("id > 2"), "second")
+    states.merge(raw, "again")
     wanted = [("A", "new", "updated"), ("b", "old", "unchanged"), ("c", "new", "inserted")]
     assert values(states.read("second"), "pipeline_run_id", "status", "change") == wanted
     assert values(states.read("again"), "change") == ["unchanged"] * 3
@@ -113,10 +113,10 @@ def test_run_states_ignore_late_and_repeated_events(spark, tmp_path):
 
 def test_the_daily_summary_rewrites_only_touched_days_and_only_once(spark, tmp_path):
     raw = raw_of(spark, run("r", "Failed", 0), run("r", "Queued", 86400), run("r", None, None), run("r", None, None))
-    events, summary = normalize_events(raw), DailySummary(spark, str(tmp_path))
-    summary.add(events.where("raw_id < 4"), "first")
+    summary = DailySummary(spark, str(tmp_path))
+    summary.add(raw.where("id < 4"), "first")
     for _ in range(2):
-        summary.add(events.where("raw_id = 4"), "late")
+        summary.add(raw.where("id = 4"), "late")
     wanted = [(None, 2, 1, True), (date(2024, 1, 7), 1, 0, False), (date(2024, 1, 8), 1, 0, False)]
     assert values(summary.read("late"), "event_date", "events", "new_events", "restated") == wanted
     assert spark.read.parquet(str(tmp_path / "*-late")).count() == 1

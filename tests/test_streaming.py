@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from runlens.functions.text import folded
 from runlens.functions.times import whole_seconds
-from runlens.operators.events import normalize_events, run_events
 from runlens.operators.fact import resolve_keys
-from runlens.operators.ingest import flatten_envelopes, message_events
+from runlens.operators.ingest import as_raw_rows, flatten_envelopes
 from runlens.reports.ingestion import fan_out_balance
 from runlens.schemas import MEMBER_COLUMNS, MESSAGES, RAW, RAW_WIDTHS, RECORD, RECORD_POSITION
 from runlens.sources.archive import Archive
@@ -26,7 +25,7 @@ from runlens.streaming.live_tables import FirstSightings, LiveHourlyMeasures, Li
 from runlens.streaming.out_of_order import AdjustedRecords
 from runlens.streaming.replay import Replay, run_replay
 from runlens.streaming.star import SET_ASIDE, keep_star_current
-from tests.builders import at, frame, iso, message, raw_row, run, values
+from tests.builders import at, frame, iso, message, raw_of, raw_row, run, values
 from tests.comparison import assert_matches_statement, assert_same_rows, expected
 from tests.crashes import run_through_crashes
 
@@ -95,22 +94,22 @@ def test_out_of_order_policy(spark, odd_dir, tmp_path, run_roughly):
 )
 def test_tables_that_follow_messages(spark, odd_dir, tmp_path, messages, run_roughly, table_type, statement):
     table = table_type(spark, str(tmp_path))
-    run_roughly(table.follow(message_events(messages.stream(), table.INPUTS)), messages)
+    run_roughly(table.follow(as_raw_rows(messages.stream())), messages)
     assert_matches_statement(table.read(), statement, odd_dir)
 
 
 @pytest.mark.parametrize(
-    ("table_type", "prepare", "statement"),
+    ("table_type", "statement"),
     [
-        (LiveRunStates, lambda raw: run_events(raw, LiveRunStates.INPUTS), "stream_runs_latest"),
-        (FailureBursts, lambda raw: normalize_events(raw, FailureBursts.INPUTS), "stream_failure_bursts"),
-        (FatalFailures, lambda raw: normalize_events(raw, FatalFailures.INPUTS), "stream_failure_to_run_end"),
-        (DeadlineAlerts, lambda raw: raw, "stream_run_deadline_alerts"),
+        (LiveRunStates, "stream_runs_latest"),
+        (FailureBursts, "stream_failure_bursts"),
+        (FatalFailures, "stream_failure_to_run_end"),
+        (DeadlineAlerts, "stream_run_deadline_alerts"),
     ],
 )
-def test_tables_that_follow_raw_rows(spark, odd_dir, tmp_path, raw_rows, run_roughly, table_type, prepare, statement):
+def test_tables_that_follow_raw_rows(spark, odd_dir, tmp_path, raw_rows, run_roughly, table_type, statement):
     table = table_type(spark, str(tmp_path))
-    run_roughly(table.follow(prepare(raw_rows.stream())), raw_rows)
+    run_roughly(table.follow(raw_rows.stream()), raw_rows)
     assert_matches_statement(table.read(), statement, odd_dir)
 
 
@@ -123,6 +122,15 @@ def test_two_checkpoints_can_feed_one_table(spark, tmp_path):
     assert values(raw.read(), "id") == [1, 2]
 
 
+def test_a_stream_of_the_raw_table_skips_unfinished_writes(spark, tmp_path):
+    raw, states = RawTable(spark, f"{tmp_path}/raw"), LiveRunStates(spark, f"{tmp_path}/states")
+    job = states.follow(raw.stream())
+    raw.append(raw_of(spark, run("complete", "Queued", 0), run("complete", "Failed", None)))
+    raw_of(spark, run("unfinished", "Queued", 0)).write.parquet(f"{tmp_path}/raw/rows/_writing-0/event_date=2024-01-07")
+    run_until_caught_up(job)
+    assert values(states.read(), "pipeline_run_id", "events_seen") == [("complete", 2)]
+
+
 def test_strict_ingest_halts_at_the_same_message_until_the_limit_is_raised(spark, tmp_path):
     too_wide = message(4, {}, {"level": "l" * 33})
     steps = [message(0, {}), message(1, body="ping"), message(2, {})], [message(3, {}), too_wide, message(5, {})]
@@ -153,7 +161,7 @@ def test_a_late_failure_joins_two_bursts(spark, tmp_path):
     seconds = [0, 1200, 600]
     steps = [[raw_row(second, run(f"r{second % 1200}", "Failed", second, resourceId="f"))] for second in seconds]
     replay, bursts = _in_steps(spark, tmp_path, RAW, *steps), FailureBursts(spark, str(tmp_path))
-    job, seen = bursts.follow(normalize_events(replay.stream(), bursts.INPUTS)), []
+    job, seen = bursts.follow(replay.stream()), []
     while replay.deliver():
         run_until_caught_up(job)
         seen.append(values(bursts.read(min_failures=1), "first_failure_utc", "failures", "runs"))
