@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runlens.functions import times
 from runlens.functions.json_text import JsonObject, if_container, scalar_at, text_at, unquote
 from runlens.functions.text import is_one_of
-from runlens.schemas import RAW
+from runlens.schemas import ACTIVITY_COLUMNS, EVENT_COLUMNS, RAW, RUN_COLUMNS
 
 RUN, ACTIVITY = "pipeline_run", "activity_run"
 RUN_CATEGORY, ACTIVITY_CATEGORY, TRIGGER_CATEGORY = "PipelineRuns", "ActivityRuns", "TriggerRuns"
@@ -22,34 +22,8 @@ EVENT_CATEGORIES = (RUN_CATEGORY, ACTIVITY_CATEGORY)
 # The source of an event whose raw row names none.
 DEFAULT_SOURCE = "adf"
 
-_HEAD = ("raw_id", "ingest_utc", "event_time_utc", "start_utc", "end_utc", "source")
-_STATE = (
-    "status",
-    "level",
-    "category",
-    "resource_id",
-    "operation_name",
-    "ingestion_latency_sec",
-    "duration_sec_derived",
-)
-_ACTIVITY_DETAILS = (
-    "rows_copied",
-    "copy_duration_sec",
-    "queuing_duration_sec",
-    "error_message",
-    "input_json",
-    "output_json",
-    "error_json",
-)
-_TAIL = ("tags_json", "payload_json")
-_EVENT_IDENTITY = ("entity_type", "entity_name", "run_id", "pipeline_run_id", "activity_run_id", "activity_type")
-_ACTIVITY_IDENTITY = ("activity_name", "activity_type", "activity_run_id", "pipeline_name", "pipeline_run_id")
-
-EVENT_COLUMNS = (*_HEAD, *_EVENT_IDENTITY, *_STATE, *_ACTIVITY_DETAILS, *_TAIL)
-ACTIVITY_COLUMNS = (*_HEAD, *_ACTIVITY_IDENTITY, *_STATE, *_ACTIVITY_DETAILS, *_TAIL)
-RUN_COLUMNS = (*_HEAD, "run_id", "pipeline_name", *_STATE, *_TAIL)
-
-# The payload keys that can hold each value, in order of precedence.
+# The payload keys that can hold each value, in order of precedence. A run's own id keys come
+# before the run id keys that it shares with its activities.
 _ACTIVITY_TIME_KEYS = ("time", "env_time", "TimeGenerated")
 _RUN_TIME_KEYS = ("time", "TimeGenerated", "env_time")
 _START_KEYS = ("start", "Start")

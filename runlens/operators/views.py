@@ -3,17 +3,10 @@
 from pyspark.sql import DataFrame
 
 from runlens.operators.dimensions import Dimensions
-from runlens.operators.events import (
-    ACTIVITY_COLUMNS,
-    EVENT_COLUMNS,
-    RUN_COLUMNS,
-    is_activity,
-    is_run,
-    normalize_events,
-    unwrap_payloads,
-)
+from runlens.operators.events import is_activity, is_run, normalize_events, unwrap_payloads
 from runlens.operators.fact import key_events
 from runlens.operators.latest import LATEST_VIEW_INPUTS, activity_latest_per_run, runs_latest
+from runlens.schemas import ACTIVITY_COLUMNS, EVENT_COLUMNS, RUN_COLUMNS
 
 
 def register_views(

@@ -53,6 +53,86 @@ RAW_WIDTHS: Mapping[str, int] = {
 }
 RAW_REQUIRED = ("source", "payload_json")
 
+# The columns of the run events, of the activity events, and of both together.
+RUN_COLUMNS = (
+    "raw_id",
+    "ingest_utc",
+    "event_time_utc",
+    "start_utc",
+    "end_utc",
+    "source",
+    "run_id",
+    "pipeline_name",
+    "status",
+    "level",
+    "category",
+    "resource_id",
+    "operation_name",
+    "ingestion_latency_sec",
+    "duration_sec_derived",
+    "tags_json",
+    "payload_json",
+)
+ACTIVITY_COLUMNS = (
+    "raw_id",
+    "ingest_utc",
+    "event_time_utc",
+    "start_utc",
+    "end_utc",
+    "source",
+    "activity_name",
+    "activity_type",
+    "activity_run_id",
+    "pipeline_name",
+    "pipeline_run_id",
+    "status",
+    "level",
+    "category",
+    "resource_id",
+    "operation_name",
+    "ingestion_latency_sec",
+    "duration_sec_derived",
+    "rows_copied",
+    "copy_duration_sec",
+    "queuing_duration_sec",
+    "error_message",
+    "input_json",
+    "output_json",
+    "error_json",
+    "tags_json",
+    "payload_json",
+)
+EVENT_COLUMNS = (
+    "raw_id",
+    "ingest_utc",
+    "event_time_utc",
+    "start_utc",
+    "end_utc",
+    "source",
+    "entity_type",
+    "entity_name",
+    "run_id",
+    "pipeline_run_id",
+    "activity_run_id",
+    "activity_type",
+    "status",
+    "level",
+    "category",
+    "resource_id",
+    "operation_name",
+    "ingestion_latency_sec",
+    "duration_sec_derived",
+    "rows_copied",
+    "copy_duration_sec",
+    "queuing_duration_sec",
+    "error_message",
+    "input_json",
+    "output_json",
+    "error_json",
+    "tags_json",
+    "payload_json",
+)
+
 
 @dataclass(frozen=True, eq=False)
 class Dimension:

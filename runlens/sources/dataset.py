@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from runlens.operators.dimensions import Dimensions
-from runlens.operators.events import EVENT_COLUMNS, activity_events, normalize_events, run_events
+from runlens.operators.events import activity_events, normalize_events, run_events
 from runlens.operators.latest import RECENCY, latest_per, latest_states
-from runlens.schemas import DIMENSIONS, MESSAGES, RAW, WORKSPACE_LOGS, Dimension, Schema, ddl
+from runlens.schemas import DIMENSIONS, EVENT_COLUMNS, MESSAGES, RAW, WORKSPACE_LOGS, Dimension, Schema, ddl
 
 
 @dataclass(frozen=True)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.loads.star import append_fact, load_members
-from runlens.operators.events import EVENT_COLUMNS, normalize_events
+from runlens.operators.events import normalize_events
 from runlens.operators.ingest import accepted, rejected, screen_messages, with_replay_clock
-from runlens.schemas import RECORD_POSITION, Schema
+from runlens.schemas import EVENT_COLUMNS, RECORD_POSITION, Schema
 from runlens.session import pin
 from runlens.sources.star_store import StarStore
 from runlens.sources.table import Table

@@ -8,17 +8,20 @@ import pytest
 from runlens.functions.measures import measures_of_events
 from runlens.loads.raw import append_records
 from runlens.operators.calendar import build_calendar
-from runlens.operators.events import EVENT_COLUMNS, error_events, normalize_events
+from runlens.operators.events import error_events, normalize_events
 from runlens.operators.ingest import screen_messages
 from runlens.operators.latest import activity_latest_per_run, runs_latest
-from runlens.schemas import MESSAGES, RAW
+from runlens.schemas import EVENT_COLUMNS, MESSAGES, RAW
 from runlens.sources.raw_table import RawTable
 from tests.builders import activity, at, frame, iso, message, raw_of, raw_row, run, values
 
 _COPY_OUTPUT = {"rowsCopied": 120, "copyDuration": 4, "executionDetails": [{"profile": {"queue": {"duration": 1}}}]}
 _RECORDS = [
     activity(
-        *("r1", "a1", "Failed", 5.9),
+        "r1",
+        "a1",
+        "Failed",
+        5.9,
         operationName="Ex.Jobs/run",
         activityName="copy_orders",
         start=iso(0.9),
