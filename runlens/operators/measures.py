@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.measures import TOTALS, measures_of_totals, summed_totals, totals_of_events
 from runlens.functions.statuses import is_failure
-from runlens.functions.text import is_one_of
+from runlens.functions.text import fold, is_one_of
 from runlens.functions.times import date_of_key
 from runlens.operators.calendar import calendar_attributes
 from runlens.operators.dimensions import Dimensions
@@ -59,6 +59,7 @@ def slice_measures(
     """The five measures per group that has events, or one overall row without ``by``.
 
     ``statuses`` is the slicer on the status, and ``where`` a condition on any other attribute.
+    Texts that are equal folded form one group, shown in its smallest spelling.
 
     The failure measure sets the status itself, and so overrides any slicer or grouping on it:
     sliced by status, every row shows the same failures, and the success rate can be negative.
@@ -70,7 +71,10 @@ def slice_measures(
         chosen = is_one_of("status", statuses)
         sliced = [name for name in TOTALS if keep_status_filter or name != "failures"]
         totals = totals.withColumns({name: F.when(chosen, F.col(name)) for name in sliced})
-    groups = totals.groupBy(*by).agg(*summed_totals())
+    texts = [name for name, data_type in totals.dtypes if name in by and data_type == "string"]
+    groups = totals.groupBy(*(fold(name) if name in texts else name for name in by)).agg(
+        *(F.min(name).alias(name) for name in texts), *summed_totals()
+    )
 
     besides_status = [name for name in by if name not in STATUS.schema]
     if len(besides_status) < len(by) and not keep_status_filter:

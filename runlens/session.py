@@ -12,13 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 T = TypeVar("T")
 
 RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Lets Spark clear pinned rows away once nothing uses them, which a long-running stream needs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming aggregations never forget a key, so their state belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM doesn't compile longer methods.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A load or micro-batch consists of many small queries; these two make them cheaper to plan.

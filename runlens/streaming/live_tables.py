@@ -1,8 +1,8 @@
 """Tables that follow a stream of raw rows through a streaming aggregation.
 
-No event is ever too late, so there is no watermark and the state grows with the keys; use the
-RocksDB state store on a cluster. Spark aggregates within each task before it shuffles, so a hot
-key sends one row per task, and only the keys that a batch touched are written.
+No event is ever too late, so there is no watermark and the state grows with the keys; the
+recommended settings keep it in RocksDB. Spark aggregates within each task before it shuffles, so a
+hot key sends one row per task, and only the keys that a batch touched are written.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.schemas import DIMENSIONS, MESSAGES, RAW, WORKSPACE_LOGS, Schema
+from runlens.schemas import DIMENSIONS, MESSAGES, RAW, WORKSPACE_LOGS, Schema, ddl
 
 START = datetime(2024, 1, 7, 10)
 
@@ -57,7 +57,7 @@ def _arrow(schema: Schema, rows: list[dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: Schema, rows: list[dict | tuple]) -> DataFrame:
     named = [row if isinstance(row, dict) else dict(zip(schema, row)) for row in rows]
-    return spark.createDataFrame(_arrow(schema, named))
+    return spark.createDataFrame(_arrow(schema, named), ddl(schema))
 
 
 def raw_of(spark: SparkSession, *records: dict) -> DataFrame:

@@ -9,7 +9,7 @@ from runlens.operators.events import normalize_events
 from runlens.operators.measures import event_totals, fact_totals, slice_measures
 from runlens.operators.views import register_views
 from runlens.reports.star_audit import constraint_check
-from runlens.schemas import DIMENSIONS, ENTITY, OPERATION, SOURCE, STATUS
+from runlens.schemas import DIMENSIONS, ENTITY, OPERATION, RESOURCE, SOURCE, STATUS
 from runlens.sources.dataset import Dataset
 from runlens.sources.star_store import StarStore
 from tests.builders import frame, raw_of, run, values
@@ -56,6 +56,14 @@ def test_the_calendar_is_replaced_and_falls_back_on_today(spark, tmp_path):
     assert values(store.calendar.read(), "year", "week_of_year", "day_of_week", "day_name") == [(2021, 53, 6, "Friday")]
 
 
+def test_the_calendar_spans_centuries(spark, tmp_path):
+    store, first, last = StarStore(spark, str(tmp_path)), date(1500, 3, 1), date(2024, 1, 7)
+    load_calendar(frame(spark, {"date_key": "int"}, [(15000301,), (20240107,)]), store, _TODAY)
+    calendar = store.calendar.read()
+    assert calendar.count() == (last - first).days + 1
+    assert values(calendar.where("date_key = 15000301"), "calendar_date", "day_name") == [(first, f"{first:%A}")]
+
+
 def test_a_refresh_takes_each_raw_row_once(spark, tmp_path, monkeypatch):
     raw = raw_of(spark, run("r", "Queued", 0), run("r", "Failed", 2 * 86400), run("s", "Queued", -86400))
     store = StarStore(spark, str(tmp_path))
@@ -85,6 +93,15 @@ def test_the_failure_measure_overrides_the_status_unless_told_to_keep_it(spark):
     assert sliced(where=F.lit(False)) == [(0, 0, 0.0)]
 
 
+def test_spellings_of_an_attribute_form_one_slice(spark):
+    groups = list(enumerate(["core ", "CORE", " core"]))
+    resources = [{"resource_key": key, "resource_id": str(key), "resource_group_name": name} for key, name in groups]
+    dimensions = {STATUS: frame(spark, STATUS.schema, []), RESOURCE: frame(spark, RESOURCE.schema, resources)}
+    events = normalize_events(raw_of(spark, *(run("r", None, 0, resourceId=str(key)) for key, _ in groups)))
+    sliced = slice_measures(event_totals(events, dimensions), ["resource_group_name"])
+    assert values(sliced, "resource_group_name", "events") == [(" core", 1), ("CORE", 2)]
+
+
 def test_the_constraint_check_counts_every_broken_rule(spark):
     rows = [(1, "t", "a"), (1, "t", "b"), (2, "T", "A "), (None, "t", "c"), (3, None, "d"), (4, "t" * 65, "n" * 513)]
     dimensions = {ENTITY: frame(spark, ENTITY.schema, rows), STATUS: frame(spark, STATUS.schema, [])}
