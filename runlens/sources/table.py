@@ -8,7 +8,7 @@ Nothing is ever overwritten or deleted. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,12 +38,14 @@ class Table:
         schema: Schema,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = schema
         self._partition_by = partition_by
         self._file_format = file_format
+        self._options = options or {}
 
     def commits(self, label: str = "*") -> Iterator[str]:
         """The folder names of the writes whose label matches a glob pattern, newest first."""
@@ -92,7 +94,8 @@ class Table:
             return
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.schema.items()))
         hidden = f"_writing-{new_label()}"
-        typed.write.format(self._file_format).partitionBy(*self._partition_by).save(f"{self.folder.path}/{hidden}")
+        writer = typed.write.format(self._file_format).options(**self._options).partitionBy(*self._partition_by)
+        writer.save(f"{self.folder.path}/{hidden}")
         newest = next(self.commits(), "commit=0")
         number = int(newest.removeprefix("commit=").split("-")[0]) + 1
         self.folder.rename(hidden, f"commit={number:010d}-{kind}-{label}")
