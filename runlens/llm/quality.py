@@ -6,14 +6,15 @@ they are, if any. Menus, shouting, symbol soup and keyword lists lie far from ev
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from runlens.functions.evaluation import compute_once
-from runlens.llm.support.columns import SPACE, WORD, Carrier, pick, text_or_empty
+from runlens.llm.support.columns import WORD, Carrier, pick, text_or_empty
 
 MAX_LANGUAGES = 1000
 """Bounds the references, which become part of the plan."""
@@ -22,11 +23,15 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 VERDICT = ("base_failed", "kept", "character_distance", "word_distance")
 
 _SYMBOLS = "#*$%&|<>"
-# The classes of characters, beside white space and a last class for all others.
+# The classes of characters, beside white space and a last class for all others: ordinary letters; capitals;
+# digits and the punctuation of prose; marks of questions and exclamations.
 _ORDINARY_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
-_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", ".,;:'\"()\\-–—‘’“”«»、。，", "!?¡¿！？")
+_RARER_CLASSES = (r"\p{Lu}\p{Lt}", "\\p{N}.,;:'\"()\\-–—‘’“”«»、。，", "!?¡¿！？")
+_CLASSES = len(_RARER_CLASSES) + 3
 
 _REFERENCES = "array<struct<class_shares: array<double>, common_words: array<string>, word_shares: array<double>>>"
+_OTHER_SPACES = "\t\n\x0b\x0c\r"
+_COMMON_WORD_LENGTH = 5
 _WINDOW = 3
 _POSITION_BITS = 31
 
@@ -43,14 +48,13 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. A histogram of fewer than ``min_characters`` or ``min_letter_words`` isn't judged."""
+    """The limits. A histogram of fewer than ``min_characters`` or ``min_words`` isn't compared."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.20
-    max_word_distance: float = 0.38
+    max_character_distance: float = 0.17
+    max_word_distance: float = 0.32
     min_characters: int = 200
-    min_letter_words: int = 50
 
 
 def learn_references(
@@ -59,19 +63,22 @@ def learn_references(
     """A reference for each language with at least ``min_documents`` texts, from all of them.
 
     A class's share is the median over the documents, to three decimals, so a minority of junk doesn't move it.
-    Common words that tie go by spelling. Null is a language like any other. Null and empty texts don't count,
-    repeated rows count each time, no rows give no references, and other columns are ignored.
+    The common words are the most frequent of up to five characters, as written; ties go by spelling.
+
+    Null is a language like any other. Null and empty texts don't count, repeated rows count each time, no rows
+    give no references, and other columns are ignored.
     """
     texts = pick(docs, lang=lang, text=text).select(F.col("lang").cast("string"), text_or_empty("text").alias("text"))
-    squeezed = texts.where(F.col("text") != "").withColumn("squeezed", F.regexp_replace("text", SPACE, ""))
-    shares = compute_once(_with_class_shares(squeezed).select("lang", "class_shares"), ["class_shares"])
-    medians = (F.median(F.round(F.col("class_shares")[index], 3)) for index in range(len(_RARER_CLASSES) + 3))
-    usual = shares.groupBy("lang").agg(F.array(*medians).alias("medians"), F.count("*").alias("documents"))
-    languages = usual.where(F.col("documents") >= min_documents).limit(MAX_LANGUAGES + 1).collect()
+    worded = _with_words(compute_once(texts, ["text"]).where(F.col("text") != ""))
+    shares = _with_class_shares(worded).select("lang", "n_words", "class_shares")
+    medians = (F.median(F.round(F.col("class_shares")[index], 3)) for index in range(_CLASSES))
+    usual = shares.groupBy("lang").agg(F.array(*medians), F.count("*"), F.sum("n_words"))
+    usual = usual.toDF("lang", "medians", "documents", "words").where(F.col("documents") >= min_documents)
+    languages = usual.limit(MAX_LANGUAGES + 1).collect()
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"{lang!r} holds more than {MAX_LANGUAGES} languages.")
 
-    words = _common_word_shares(texts, [language.lang for language in languages], common_words)
+    words = _common_word_shares(worded, {language.lang: language.words for language in languages}, common_words)
     return [
         LanguageReference(
             language.lang,
@@ -106,40 +113,51 @@ def judge_quality(
     is judged on its own. Other columns are kept, but for those named like the new ones.
     """
     carrier = Carrier(docs, lang=lang, text=text)
-    rows = _with_counts(carrier.rows.withColumn("text", text_or_empty("text")))
-    rows = _with_common_word_counts(_with_class_shares(rows), references)
+    rows = _with_class_shares(_with_words(carrier.rows.withColumn("text", text_or_empty("text"))))
+    rows = _with_common_word_counts(_with_counts(rows), references)
+    measured = [*COUNTS, "characters", "class_shares", "word_counts"]
+    rows = compute_once(rows.select(*carrier.carried, "lang", *measured), measured)
 
     known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
     by_class = F.transform(known, lambda each: _distance(F.col("class_shares"), each.class_shares))
     by_word = F.transform(known, lambda each: _distance(_word_shares(each.common_words), each.word_shares))
-    covered = F.coalesce(F.col("lang").isin([each.lang for each in references if each.lang is not None]), F.lit(True))
-    characters, letter_words = F.col("characters"), F.col("letter_words")
-    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    covered = _is_null_or_among(each.lang for each in references)
+    characters, words = F.col("characters"), F.col("n_words")
+    too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     rows = rows.withColumns(
         {
-            "base_failed": (F.col("n_words") < rules.min_words) | too_repetitive,
+            "base_failed": (words < rules.min_words) | too_repetitive,
             "character_distance": F.when(covered & (characters >= rules.min_characters), F.array_min(by_class)),
-            "word_distance": F.when(covered & (letter_words >= rules.min_letter_words), F.array_min(by_word)),
+            "word_distance": F.when(covered & (words >= rules.min_words), F.array_min(by_word)),
         }
     )
 
     word_bins = max((len(each.word_shares) for each in references), default=0)
-    odd_characters = _exceeds("character_distance", rules.max_character_distance, len(_RARER_CLASSES) + 3, characters)
-    odd_words = _exceeds("word_distance", rules.max_word_distance, word_bins, letter_words)
+    odd_characters = _exceeds("character_distance", rules.max_character_distance, _CLASSES, characters)
+    odd_words = _exceeds("word_distance", rules.max_word_distance, word_bins, words)
     rows = rows.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
     added = [*COUNTS, *VERDICT]
     return carrier.restore(compute_once(rows.select(*carrier.carried, *added), added), *added)
 
 
+def _is_null_or_among(languages: Iterable[str | None]) -> Column:
+    return F.isnull("lang") | F.col("lang").isin([language for language in languages if language is not None])
+
+
+def _with_words(rows: DataFrame) -> DataFrame:
+    """Add ``words``, ``n_words``, and the text without white space, ``squeezed``. Plain replacing beats patterns."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), _OTHER_SPACES, F.col("text"))
+    split = {"words": F.array_remove(F.split("spaced", " "), ""), "squeezed": F.replace("spaced", F.lit(" "))}
+    return rows.withColumn("spaced", spaced).withColumns(split).withColumn("n_words", F.size("words").cast("bigint"))
+
+
 def _with_counts(rows: DataFrame) -> DataFrame:
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    rows = rows.withColumns({"words": F.regexp_extract_all("text", F.lit(WORD), 0), "lines": lines})
-    rows = _with_repeated_windows(rows.withColumn("squeezed", F.array_join("words", "")))
+    rows = _with_repeated_windows(rows).withColumn("lines", lines)
     covered = F.transform("repeats", lambda start, i: F.least(F.get("repeats", i + 1) - start, F.lit(_WINDOW)))
     counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length("squeezed"),
-        "n_symbols": F.length(F.regexp_replace("squeezed", f"[^{_SYMBOLS}]+", "")),
+        "word_chars": F.col("visible"),
+        "n_symbols": F.length(F.regexp_replace("rest", f"[^{_SYMBOLS}]+", "")),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _total(covered),
     }
@@ -161,14 +179,14 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
         start = marked.bitwiseAND((1 << _POSITION_BITS) - 1).cast("int")
         return F.struct(F.array_join(F.slice("words", start + 1, _WINDOW), " ").alias("text"), start.alias("start"))
 
-    def like_a_neighbour(name: str, trait) -> Column:
-        return F.filter(name, lambda each, i: trait(each).isin(trait(F.get(name, i - 1)), trait(F.get(name, i + 1))))
+    def like_a_neighbour(name: str, alike: Callable[[Column, Column], Column]) -> Column:
+        return F.filter(name, lambda each, i: alike(each, F.get(name, i - 1)) | alike(each, F.get(name, i + 1)))
 
     starts = F.sequence(F.lit(0), F.greatest(F.size("words") - _WINDOW, F.lit(0)))
     rows = rows.withColumn("marks", F.sort_array(F.transform(starts, mark)))
-    suspects = like_a_neighbour("marks", lambda marked: F.shiftright(marked, _POSITION_BITS))
+    suspects = like_a_neighbour("marks", lambda a, b: F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0)
     rows = rows.withColumn("windows", F.sort_array(F.transform(suspects, spelled_out)))
-    return rows.withColumn("repeats", F.sort_array(like_a_neighbour("windows", lambda window: window.text)["start"]))
+    return rows.withColumn("repeats", F.sort_array(like_a_neighbour("windows", lambda a, b: a.text == b.text)["start"]))
 
 
 def _with_class_shares(rows: DataFrame) -> DataFrame:
@@ -180,46 +198,35 @@ def _with_class_shares(rows: DataFrame) -> DataFrame:
     return rows.withColumn("classes", counts).withColumn("class_shares", _shares(F.col("classes"), F.col("characters")))
 
 
-def _letter_words(text: str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}]+"), 0)
-
-
-def _common_word_shares(texts: DataFrame, languages: list[str | None], size: int) -> dict[str | None, dict[str, float]]:
-    """For each of the languages, its most frequent words and their shares of all its words."""
-    listed = F.coalesce(F.col("lang").isin([each for each in languages if each is not None]), F.lit(False))
-    wanted = texts.where(listed | (F.col("lang").isNull() & F.lit(None in languages)))
-    counts = wanted.select("lang", F.explode_outer(_letter_words("text")).alias("word")).groupBy("lang", "word").count()
-    counts = counts.where(F.col("word").isNotNull())
+def _common_word_shares(
+    worded: DataFrame, totals: Mapping[str | None, int], size: int
+) -> dict[str | None, dict[str, float]]:
+    """For each language whose number of words is given, its most frequent short words and their shares."""
+    words = worded.where(_is_null_or_among(totals)).select("lang", F.explode_outer("words").alias("word"))
+    counts = words.where(F.length("word") <= _COMMON_WORD_LENGTH).groupBy("lang", "word").count()
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    top = counts.withColumn("rank", rank).where(F.col("rank") <= size)
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("count"), F.lit(0).alias("rank"))
-    found = sorted(top.unionByName(totals, allowMissingColumns=True).collect(), key=lambda row: row["rank"])
-
-    total = {row.lang: row["count"] for row in found if row["rank"] == 0}
-    shares: dict[str | None, dict[str, float]] = {language: {} for language in languages}
-    for row in found[len(total) :]:
-        shares[row.lang][row.word] = row["count"] / total[row.lang]
+    shares: dict[str | None, dict[str, float]] = {language: {} for language in totals}
+    for language, word, count, _ in counts.withColumn("rank", rank).where(F.col("rank") <= size).collect():
+        if language in totals:
+            shares[language][word] = count / totals[language]
     return shares
 
 
 def _with_common_word_counts(rows: DataFrame, references: Sequence[LanguageReference]) -> DataFrame:
-    """Add ``letter_words``, their number, and ``word_counts``, a map of those that are common in some language."""
+    """Add ``word_counts``, a map of the ``words`` that are common in some language."""
     common = sorted({word for reference in references for word in reference.common_words})
-    rows = rows.withColumn("tokens", _letter_words("text"))
-    found = F.sort_array(F.filter("tokens", lambda token: token.isin(common)))
-    rows = rows.withColumns({"letter_words": F.size("tokens"), "found": found})
+    rows = rows.withColumn("found", F.sort_array(F.filter("words", lambda word: word.isin(common))))
     ends = F.transform("found", lambda word, i: F.when(~word.eqNullSafe(F.get("found", i + 1)), i + 1))
     rows = rows.withColumn("ends", F.array_compact(ends))
     runs = F.transform(
         "ends", lambda end, i: F.struct(F.get("found", end - 1), end - F.zeroifnull(F.get("ends", i - 1)))
     )
-    needed = rows.withColumn("word_counts", F.map_from_entries(runs)).drop("tokens", "found", "ends")
-    return compute_once(needed, ["word_counts", "class_shares"])
+    return rows.withColumn("word_counts", F.map_from_entries(runs))
 
 
 def _word_shares(common_words: Column) -> Column:
     counts = F.transform(common_words, lambda word: F.zeroifnull(F.try_element_at("word_counts", word)))
-    return _shares(counts, F.col("letter_words"))
+    return _shares(counts, F.col("n_words"))
 
 
 def _shares(counts: Column, whole: Column) -> Column:
