@@ -6,16 +6,18 @@ an array. Text that isn't exactly one valid JSON value has no content at all.
 ``from_json`` with string fields is Spark's fastest way through a payload, about three times
 as fast as building a variant, but it leaves three gaps that this module closes:
 
-- It accepts trailing junk. So the text is parsed inside a frame, whose last field is reached only
-  after one whole value.
+- It accepts trailing junk. So the text is parsed inside a frame, in which it must be followed at once
+  by a marker that no text can know.
 - It goes on after a syntax error as it does after a value of the wrong type. So where it reports
   either, the syntax is checked on its own.
 - It returns a container and a string that holds one alike. So the few values in doubt are looked
-  up again in a variant.
+  up again, and no others, under types that tell the two apart.
 """
 
 import re
+import secrets
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,26 +29,29 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # The JSON types by Spark's names for them. All of Spark's other types are numbers.
 _JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
 
+_OPENING, _MARKER = (f"m{secrets.token_hex(8)}" for _ in range(2))
+
 _PARSED = "_parsed"
 _CONTAINER_KEYS = "_container_keys"
 
 
-def _parse_framed(text: Column, value_type: str | None = None) -> Column:
-    """Parse into ``struct<value, complete, error>``; without a type, every token is merely skipped."""
-    framed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    schema = f"value {value_type}, complete boolean, error string" if value_type else "complete boolean"
-    return F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"})
+def _before_marker(text: Column) -> Column:
+    """The elements of the JSON array of the text and the marker, as texts; null after a syntax error."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')), "array<string>", _STRICT)
 
 
 def _is_valid(text: Column) -> Column:
-    return F.isnotnull(_parse_framed(text)["complete"])
+    return F.slice(_before_marker(text), 2, 2).eqNullSafe(F.lit([_MARKER]))
 
 
 def with_parsed(rows: DataFrame, name: str, text: Column, value_type: str) -> DataFrame:
     """Add the value of JSON text. It is null if the text is invalid, and so is any part of another type."""
-    framed = F.col(name)
-    is_valid = framed["complete"] & (F.isnull(framed["error"]) | _is_valid(text))
-    return rows.withColumn(name, _parse_framed(text, value_type)).withColumn(name, F.when(is_valid, framed["value"]))
+    framed = F.concat(F.lit(f'{{"value":{{"{_OPENING}":'), text, F.lit(f',"{_MARKER}":null}}}}'))
+    schema = f"value map<string, {value_type}>, error string"
+    parsed = rows.withColumn(name, F.from_json(framed, schema, {**_STRICT, "columnNameOfCorruptRecord": "error"}))
+    frame, error = F.col(name)["value"], F.col(name)["error"]
+    is_valid = (F.map_keys(frame) == F.lit([_OPENING, _MARKER])) & (F.isnull(error) | _is_valid(text))
+    return parsed.withColumn(name, F.when(is_valid, frame[_OPENING]))
 
 
 def _opens_container(text: Column) -> Column:
@@ -65,8 +70,8 @@ def if_container(text: Column) -> Column:
 
 def unquote(text: Column) -> Column:
     """Decode one layer of text that starts like a JSON string; leave any other text as it is."""
-    parsed = _parse_framed(text, "string")
-    return F.when(F.ltrim(text).startswith('"'), F.when(parsed["complete"], parsed["value"])).otherwise(text)
+    content = F.when(_is_valid(text), F.get(_before_marker(text), 0))
+    return F.when(F.ltrim(text).startswith('"'), content).otherwise(text)
 
 
 def object_entries(document: Column) -> Column:
@@ -87,8 +92,11 @@ def is_scalar(value: Column) -> Column:
 
 
 def _holds_string(document: Column, path: str) -> Column:
-    value = F.try_variant_get(F.try_parse_json(document), f"$.{path}", "variant")
-    return F.schema_of_variant(value) == "STRING"
+    """Only this value becomes a variant, since a key that any other object repeats would spoil it."""
+    keys = path.split(".")
+    schema = reduce(lambda inner, key: f"struct<`{key}`: {inner}>", reversed(keys), "variant")
+    value = reduce(lambda outer, key: outer[key], keys, F.from_json(document, schema, _STRICT))
+    return F.schema_of_variant(value).eqNullSafe("STRING")
 
 
 def text_at(document: Column, path: str) -> Column:
@@ -120,7 +128,7 @@ class JsonObject:
     def __init__(self, column: str):
         self._document = F.col(column)
         self._keys: dict[str, dict] = {}
-        self._scalar_fields: set[str] = set()
+        self._scalar_fields: dict[str, str] = {}
 
     def text(self, path: str) -> Column:
         """The value at a dotted path as text, whatever its type."""
@@ -129,7 +137,7 @@ class JsonObject:
     def scalar(self, *keys: str) -> Column:
         """The first scalar under some top-level keys."""
         fields = {key: self._field(key) for key in keys}
-        self._scalar_fields.update(fields.values())
+        self._scalar_fields.update(fields)
         choices = (f"if(array_contains({_CONTAINER_KEYS}, '{key}'), NULL, {field})" for key, field in fields.items())
         return F.expr(f"coalesce({', '.join(choices)})")
 
@@ -175,14 +183,21 @@ class JsonObject:
 
     def _container_keys(self) -> Column:
         """The top-level keys that hold containers, looked up only where a wanted scalar starts like one."""
-        doubts = [f"startswith({field}, '{bracket}')" for field in sorted(self._scalar_fields) for bracket in "{["]
-        containers = F.filter(object_entries(self._document), lambda entry: ~is_scalar(entry["value"]))
-        return F.when(F.expr(" OR ".join(doubts) or "false"), containers["key"])
+        doubts = [f"startswith({field}, '{bracket}')" for field in self._scalar_fields.values() for bracket in "{["]
+        if not doubts:
+            return F.lit(None)
+        containers = F.concat(self._keys_holding(f"struct<{_MARKER}: boolean>"), self._keys_holding("array<string>"))
+        return F.when(F.expr(" OR ".join(doubts)), containers)
+
+    def _keys_holding(self, data_type: str) -> Column:
+        """The keys of wanted scalars whose values parse as a type. The others are null, and aren't written out."""
+        schema = ", ".join(f"`{key}` {data_type}" for key in self._scalar_fields)
+        return F.json_object_keys(F.to_json(F.from_json(self._document, schema, _STRICT), {"ignoreNullFields": "true"}))
 
     def _may_open_with(self, path: str, opening: str) -> Column:
-        """A text search that spares nearly every row the second parse."""
+        """A text search that spares nearly every row the second parse. An escape could spell any key."""
         key = re.escape(path.rpartition(".")[2])
-        return self._document.rlike(rf'"{key}"\s*:\s*{opening}')
+        return self._document.rlike(rf'"{key}"\s*:\s*{opening}') | self._document.contains("\\u00")
 
 
 def _struct_of(keys: Mapping[str, Mapping], by_position: bool) -> str:

@@ -5,17 +5,21 @@ from random import Random
 
 from pyspark.sql import functions as F
 
+from runlens.functions.json_text import is_object, unquote
 from runlens.operators.events import normalize_events
 from runlens.operators.ingest import open_envelopes
 from runlens.schemas import MESSAGES, RAW
 from tests.builders import frame, message, raw_row, values
 
 _SPLINTERS = ["", "", "", *'{}[]",:\\x1 \n', "null", "tru", '{"k":', "}}", "]}"]
+_CONTINUATIONS = [',"x":1', ',"x":null', ',"complete":true} junk', '},"x":{"y":1', "}}", "]", ",1", "],[1", ',"a"] junk']
 
 
 def _damaged(document: dict) -> list[str]:
-    """Many versions of a document, each with one or two characters replaced, dropped or added."""
-    random, versions = Random(3), []
+    """Many versions of a document, cut off, continued, or with a character or two replaced, dropped or added."""
+    random, whole = Random(3), json.dumps(document)
+    versions = [whole[:place] + end for place in range(len(whole) + 1) for end in ("", "}", '},"x":{"y":1}', "]}")]
+    versions += [whole + end for end in _CONTINUATIONS] + [f'1,"value":{whole}', f"{whole},{whole}"]
     for _ in range(3000):
         text = json.dumps(document)
         for _ in range(random.choice([1, 2])):
@@ -48,3 +52,27 @@ def test_a_payload_has_values_exactly_if_it_is_a_json_object(spark):
     events = normalize_events(frame(spark, RAW, rows))
     wanted = [(_object_in(text) or {}).get("status") for text in payloads]
     assert values(events, "raw_id", "status") == list(enumerate(wanted))
+
+
+def test_members_after_a_whole_value_make_it_invalid(spark):
+    texts = frame(spark, {"text": "string"}, [('"abc"',), ('"abc","k":1',), ('{"a":1}',), ('{"a":1},"x":1',)])
+    read = texts.withColumns({"content": unquote(F.col("text")), "is_object": is_object(F.col("text"))})
+    assert [row[1:] for row in values(read, *read.columns)] == [
+        ("abc", False),
+        (None, False),
+        ('{"a":1}', True),
+        ('{"a":1},"x":1', False),
+    ]
+
+
+def test_escaped_and_repeated_keys_do_not_turn_containers_into_strings(spark):
+    payloads = [
+        r'{"\u004futput":{"a":1}}',
+        r'{"\u004futput":"[1]","z":{"k":1,"k":2}}',
+        '{"status":{"a":1},"Status":"Failed","z":{"k":1,"k":2}}',
+        '{"status":[{"k":1,"k":2}],"Status":"[held]"}',
+    ]
+    rows = [raw_row(number, {"category": "ActivityRuns"}, payload_json=text) for number, text in enumerate(payloads)]
+    events = normalize_events(frame(spark, RAW, rows))
+    wanted = [(0, None, None), (1, "[1]", None), (2, None, "Failed"), (3, None, "[held]")]
+    assert values(events, "raw_id", "output_json", "status") == wanted
