@@ -53,10 +53,10 @@ class WordMemo:
                 word, value = self._known.popitem()
                 self._used -= self._BYTES_PER_ENTRY + len(word) + len(value)
         words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), self._batch):
-            batch = new[start : start + self._batch]
-            values = self._compute(batch)
-            self._known.update(zip(batch, values))
-            self._used += self._BYTES_PER_ENTRY * len(batch) + sum(map(len, batch)) + sum(map(len, values))
-        return list(map(self._known.__getitem__, words))
+        values = list(map(self._known.get, words))
+        new = [place for place, value in enumerate(values) if value is None]
+        for places in (new[start : start + self._batch] for start in range(0, len(new), self._batch)):
+            for place, value in zip(places, self._compute([words[place] for place in places])):
+                self._known[words[place]] = values[place] = value
+                self._used += self._BYTES_PER_ENTRY + len(words[place]) + len(value)
+        return values

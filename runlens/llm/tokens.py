@@ -1,8 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -17,10 +18,12 @@ from runlens.llm.support.columns import pick, text_or_empty
 from runlens.llm.support.words import WordMemo, Words
 from runlens.llm.support.workers import chunks, ship_library
 
-TOKEN_ID = np.dtype("<u4")
-
+_BYTES_PER_ID = 4
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SPACING_PROBE = " It's  12 o'clock,\tsaid\r\nÉmile . -\x0b-\x0c'll "
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_CLOSING_MARKS}]?)")
 
 
 def tokenize_into_pieces(
@@ -51,28 +54,51 @@ def tokenize_into_pieces(
 
 
 class _Encoder:
-    """A tokenizer that is asked only once for each word, if white space means nothing to it but a word's end."""
+    """A tokenizer with two shortcuts, each taken only if it gives the tokenizer's own ids for a probe.
+
+    If white space means nothing but a word's end, each distinct word is tokenized once. And a word of Latin
+    letters goes straight to the tokenizer's model, since normalizing and splitting it would cost twice as much.
+    """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._memo = WordMemo(self._ids) if whole == b"".join(by_word) else None
+        self._memo = None
+        if self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split())):
+            self._model = self._tokenizer.model
+            self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+            self._endings = {mark: self._ids(mark) for mark in ("", *_CLOSING_MARKS)}
+            probes = [_LETTERS + mark for mark in self._endings]
+            word_ids = self._word_ids if all(self._word_ids(each) == self._ids(each) for each in probes) else self._ids
+            self._memo = WordMemo(lambda words: list(map(word_ids, words)))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text, as bytes."""
         if self._memo is None:
-            return pa.array(self._ids(texts.to_pylist()), pa.binary())
+            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
         words = Words.of(texts)
         by_word = pa.array(self._memo.look_up(words.vocabulary), pa.binary()).take(words.entries)
         return pc.binary_join(pa.ListArray.from_arrays(offsets(words.counts), by_word), b"")
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(ids), TOKEN_ID).tobytes()
-        bounds = offsets(np.fromiter(map(len, ids), np.int64)) * TOKEN_ID.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+    def _ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word_ids(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
+        if plain is None:
+            return self._ids(word)
+        tokens = self._model.tokenize(plain[1].translate(self._spelling))
+        return _packed([token.id for token in tokens]) + self._endings[plain[2]]
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normal = letter if normalizer is None else normalizer.normalize_str(letter)
+        return normal if splitter is None else "".join(part for part, _ in splitter.pre_tokenize_str(normal))
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)
@@ -82,12 +108,12 @@ def _encoder(definition: str) -> _Encoder:
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.Array, max_length: int, end_id: int) -> pa.RecordBatch:
-    end = np.array([end_id], TOKEN_ID).tobytes()
+    end = _packed([end_id])
     ended = [each + end for each in ids.to_pylist()]
-    sizes = np.fromiter(map(len, ended), np.int64) // TOKEN_ID.itemsize
+    sizes = np.fromiter(map(len, ended), np.int64) // _BYTES_PER_ID
     counts = -(-sizes // max_length)
     owners, numbers = np.repeat(np.arange(len(ended)), counts), ranges(0, counts)
-    step = max_length * TOKEN_ID.itemsize
+    step = max_length * _BYTES_PER_ID
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
