@@ -1,5 +1,7 @@
 """Next week's hourly volume of raw rows per category."""
 
+import json
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,7 +11,8 @@ from runlens.functions.text import folded
 from runlens.functions.times import start_of_hour, time_literal
 from runlens.session import pin
 
-_HOUR = timedelta(hours=1)
+_HOUR, _DAY = timedelta(hours=1), timedelta(days=1)
+_MEAN_SHARE = 0.125
 # A day with less than this share of the usual volume was an outage, and teaches nothing.
 _OUTAGE_SHARE = 0.25
 
@@ -24,31 +27,56 @@ def forecast_volume(
     volume: DataFrame,
     start: datetime,
     horizon: timedelta = timedelta(days=7),
-    lookback: timedelta = timedelta(days=28),
+    half_life: timedelta = timedelta(days=28),
 ) -> DataFrame:
     """For each category seen before ``start``, a full hour, the forecast and actual rows of the hours from then on.
 
-    A forecast is the category's usual volume at that hour of the day, times how busy that day of
-    the week usually is overall. Both are medians over the lookback without its outages: a median
-    ignores bursts and minimizes the absolute error. Nothing from ``start`` on affects a forecast.
+    A forecast is the category's usual volume at that hour of the day, times how busy that day of the week
+    usually is overall. It is learned from the whole history without its outages, and a day counts half as much
+    for every ``half_life`` of its age. Nothing from ``start`` on affects a forecast.
     """
-    is_history = F.col("hour_utc") < time_literal(start)
-    hours = _every_hour(pin(volume), is_history, start - lookback, start + horizon)
-    hours = pin(hours.withColumn("day", F.floor((F.col("hour_utc") - time_literal(start)).cast("bigint") / 86400)))
-
-    # One row per day of the lookback and the horizon.
-    days = F.broadcast(_day_levels(hours))
-    relative = F.when(F.col("teaches"), F.col("rows") / F.col("level"))
-    usual = F.median(relative).over(Window.partitionBy("category", F.hour("hour_utc")))
-    forecast = hours.join(days, "day").withColumn("forecast_rows", F.coalesce(usual * F.col("level"), F.lit(0.0)))
+    hour = F.col("hour_utc")
+    day = F.floor((hour - time_literal(start)).cast("bigint") / _DAY.total_seconds())
+    is_history = hour < time_literal(start)
+    volume = pin(volume)
+    # This list and the levels have one entry per day, so the calendar bounds them.
+    logged = volume.where(is_history).agg(F.collect_set(day)).first()[0]
+    hours = _every_hour(volume, is_history, start, [*logged, *range(math.ceil(horizon / _DAY))])
+    hours = pin(hours.where(hour < time_literal(start + horizon)).withColumn("day", day))
+
+    weight = F.pow(F.lit(2.0), (F.col("day") - max(logged, default=0)) / (half_life / _DAY))
+    lessons = {"relative": F.col("rows") / F.col("level"), "weight": weight}
+    taught = hours.join(F.broadcast(_day_levels(hours)), "day").withColumns(
+        {name: F.when(F.col("teaches"), value) for name, value in lessons.items()}
+    )
+    forecast = _with_usual(taught).withColumn("forecast_rows", F.coalesce(F.col("usual") * F.col("level"), F.lit(0.0)))
     ahead = forecast.where(~is_history)
     return ahead.select("category", "hour_utc", F.col("rows").alias("actual_rows"), "forecast_rows")
 
 
-def _every_hour(volume: DataFrame, is_history: Column, first: datetime, end: datetime) -> DataFrame:
-    """The volume of the categories with a history in each hour of a span, 0 where it has none."""
-    span = F.sequence(time_literal(first), time_literal(end - _HOUR), F.lit(_HOUR))
-    idle = volume.where(is_history).select("category").distinct().select("category", F.explode(span).alias("hour_utc"))
+def _with_usual(hours: DataFrame) -> DataFrame:
+    """Add the ``usual`` value of ``relative`` for the category at that hour of the day.
+
+    It is mostly the weighted median, which ignores bursts and minimizes the absolute error. A small share of
+    the weighted mean keeps rare categories from being forecast as nothing.
+    """
+    alike = Window.partitionBy("category", F.hour("hour_utc"))
+    relative, weight = F.col("relative"), F.col("weight")
+    weighed = hours.withColumns(
+        {"total": F.sum(weight).over(alike), "so_far": F.sum(weight).over(alike.orderBy(relative))}
+    )
+    median = F.min(F.when(2 * F.col("so_far") >= F.col("total"), relative)).over(alike)
+    mean = F.try_divide(F.sum(weight * relative).over(alike), F.sum(weight).over(alike))
+    return weighed.withColumn("usual", (1 - _MEAN_SHARE) * median + _MEAN_SHARE * mean)
+
+
+def _every_hour(volume: DataFrame, is_history: Column, start: datetime, days: list[int]) -> DataFrame:
+    """The volume of the categories with a history in each hour of some days from ``start``, 0 where it has none."""
+    categories = volume.where(is_history).select("category").distinct()
+    daily = categories.withColumn("day", F.explode(F.from_json(F.lit(json.dumps(days)), "array<int>")))
+    first = time_literal(start) + F.make_dt_interval(F.col("day"))
+    span = F.sequence(first, first + F.lit(_DAY - _HOUR), F.lit(_HOUR))
+    idle = daily.select("category", F.explode(span).alias("hour_utc"))
     hours = idle.unionByName(volume, allowMissingColumns=True).groupBy("category", "hour_utc")
     counted = hours.agg(F.zeroifnull(F.sum("rows")).alias("rows"), F.bool_or(F.isnull("rows")).alias("is_wanted"))
     return counted.where("is_wanted").drop("is_wanted")

@@ -1,6 +1,6 @@
 """Jobs that estimate or predict rather than count: sketches and learned models."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,9 +53,14 @@ def copy_duration_model(spark: SparkSession, data_dir: str, training_end: dateti
     return predicted.select("activity_run_id", "rows_copied", "copy_duration_sec", "predicted_sec")
 
 
-def ingest_volume_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2024, 12, 27)) -> DataFrame:
-    """A week's hourly volume of raw rows per category, forecast from the rows before it."""
-    return forecast_volume(hourly_volume(Dataset(spark, data_dir).raw()), start)
+def ingest_volume_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2024, 12, 27),
+    half_life: timedelta = timedelta(days=28),
+) -> DataFrame:
+    """A week's hourly volume of raw rows per category, forecast from all rows before it."""
+    return forecast_volume(hourly_volume(Dataset(spark, data_dir).raw()), start, half_life=half_life)
 
 
 def error_message_clusters(spark: SparkSession, data_dir: str, min_similarity: float = 0.5) -> DataFrame:

@@ -166,6 +166,15 @@ def test_the_forecast_skips_outages_and_ignores_the_future(spark):
     assert busy == [(start + timedelta(days=day, hours=9), 10.0 if day >= 5 else 40.0) for day in range(7)]
 
 
+def test_the_forecast_learns_from_the_whole_history_and_more_from_its_end(spark):
+    start, schema = datetime(2024, 1, 29), {"category": "string", "hour_utc": "timestamp_ntz", "rows": "bigint"}
+    steady = [("steady", start - timedelta(days=back), 100) for back in range(1, 400)]
+    once = [("old", start - timedelta(days=364), 5), ("recent", start - timedelta(days=7), 5)]
+    forecast = forecast_volume(frame(spark, schema, steady + once), start, horizon=timedelta(hours=1))
+    rows = dict(values(forecast, "category", "forecast_rows"))
+    assert 0 < rows["old"] < rows["recent"] < 1 and round(rows["steady"]) == 100
+
+
 def test_error_families_gather_wordings_of_one_cause(spark):
     # The messages are made up for the test.
     causes = [
