@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from runlens.session import pin
 from runlens.sources.folders import Folder
 
+_EDGE_BUCKETS = 1024
+_HOPS_PER_PRUNING = 8
+
 
 class _Steps:
     """The tables that the steps of one walk have written, starting with ``first``."""
 
-    def __init__(self, path: str, first: DataFrame):
+    def __init__(self, path: str, first: DataFrame, *figures: Column):
         self._path = path
         self._reader = first.sparkSession.read.schema(first.schema)
         self._written: list[str] = []
-        self.write(first)
+        self.write(first, *figures)
 
     def write(self, rows: DataFrame, *figures: Column) -> None:
         """Store a step, noting its number of ``rows`` and any other aggregates in ``self.figures``."""
@@ -27,8 +30,8 @@ class _Steps:
         rows.observe(observation, F.count("*").alias("rows"), *figures).write.parquet(self._written[-1])
         self.figures = observation.get
 
-    def last(self) -> DataFrame:
-        return self._reader.parquet(self._written[-1])
+    def last(self, count: int = 1) -> DataFrame:
+        return self._reader.parquet(*self._written[-count:])
 
     def all(self) -> DataFrame:
         return self._reader.parquet(*self._written)
@@ -67,15 +70,30 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """Every ``node`` that ``origins`` reach along edges from ``tail`` to ``head``, themselves included.
 
     Each has its fewest ``hops`` from any origin, and the smallest ``origin`` at that distance.
-    The search is breadth-first from all origins at once, so every edge is followed once.
+    The search is breadth-first from all origins at once, so every edge is followed once. Edges lie sorted by a
+    hash of their tail, so a hop from few nodes skips most of them. Those into settled nodes are dropped every
+    few hops, so a hop has to look back only that far.
     """
     with Folder.temporary(edges.sparkSession, "reach") as folder:
-        links = _Steps(f"{folder.path}/edges", edges.select("tail", "head")).last()
-        steps = _Steps(f"{folder.path}/reached", origins.selectExpr("node", "node AS origin", "0 AS hops"))
+        bucketed = edges.select(_bucket("tail").alias("bucket"), "tail", "head")
+        links = _Steps(f"{folder.path}/edges", bucketed.orderBy("bucket"))
+        buckets = F.array_join(F.collect_set(_bucket("node").cast("string")), ",").alias("buckets")
+        steps = _Steps(f"{folder.path}/reached", origins.selectExpr("node", "node AS origin", "0 AS hops"), buckets)
+        recent = 1
         while steps.figures["rows"]:
-            offers = links.join(steps.last(), F.col("tail") == F.col("node"))
+            if recent > _HOPS_PER_PRUNING:
+                open_links = links.last().join(steps.last(recent), F.col("head") == F.col("node"), "left_anti")
+                links.write(open_links.orderBy("bucket"))
+                recent = 1
+            leaving = links.last().where(f"bucket IN ({steps.figures['buckets']})")
+            offers = leaving.join(steps.last(), F.col("tail") == F.col("node"))
             nearest = offers.groupBy(F.col("head").alias("node")).agg(
                 F.min("origin").alias("origin"), (F.min("hops") + 1).alias("hops")
             )
-            steps.write(nearest.join(steps.all(), "node", "left_anti"))
+            steps.write(nearest.join(steps.last(recent), "node", "left_anti"), buckets)
+            recent += 1
         return pin(steps.all())
+
+
+def _bucket(node: str) -> Column:
+    return F.pmod(F.hash(F.col(node).cast("string")), F.lit(_EDGE_BUCKETS))
