@@ -1,6 +1,7 @@
 """The fact of the star: events with surrogate keys in place of natural ones."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +12,30 @@ from runlens.operators.dimensions import Dimensions
 from runlens.operators.joins import join_lookup
 from runlens.schemas import FACT, Dimension
 
+MAX_BROADCAST_BYTES = 128 << 20
+"""The most memory that the keys of one dimension may take for it to be sent to every executor."""
 
-def _with_member(rows: DataFrame, dimension: Dimension, members: DataFrame, attributes: Sequence[str]) -> DataFrame:
+_BYTES_PER_MEMBER = 96
+
+
+def _with_member(
+    rows: DataFrame, dimension: Dimension, members: DataFrame, attributes: Sequence[str], is_small: bool = False
+) -> DataFrame:
     """Replace a natural key by its member's key and attributes. Of equal members the smallest key wins.
 
     Because the lookup is unique by its join key, Spark drops the join where nothing uses its result.
     """
     identity = [f"_folded_{name}" for name in dimension.natural_key]
+    if is_small:
+        members = members.coalesce(1)  # One task groups what fits a broadcast, without a shuffle.
     lookup = members.groupBy(*(fold(name).alias(part) for name, part in zip(dimension.natural_key, identity))).agg(
         F.min(dimension.key).alias(dimension.key), *(F.min_by(name, dimension.key).alias(name) for name in attributes)
     )
     identified = rows.withColumns(dict(zip(identity, map(fold, dimension.event_columns))))
-    return join_lookup(identified.drop(*dimension.event_columns), lookup, identity).drop(*identity)
+    identified = identified.drop(*dimension.event_columns)
+    if is_small:
+        return identified.join(F.broadcast(lookup), identity, "left").drop(*identity)
+    return join_lookup(identified, lookup, identity).drop(*identity)
 
 
 def with_keys(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -40,9 +53,36 @@ def with_members(rows: DataFrame, dimensions: Dimensions) -> DataFrame:
 
 
 def key_events(events: DataFrame, dimensions: Dimensions, keep: Sequence[str] = ()) -> DataFrame:
-    """The fact rows of normalized events, against all seven dimensions, plus the columns to ``keep``."""
-    dated = events.withColumn("date_key", date_key(F.col("event_time_utc")))
-    return with_keys(dated, dimensions).select(*FACT, *keep)
+    """The fact rows of normalized events, against all seven dimensions, plus the columns to ``keep``.
+
+    Events are wide, so they are shuffled once at most. The dimensions are measured, and those within
+    ``MAX_BROADCAST_BYTES`` are broadcast. Several larger ones key the events' distinct combinations of values,
+    which are then joined back in one go.
+    """
+    sizes = _key_bytes(dimensions)
+    large = {each: members for each, members in dimensions.items() if sizes[each] > MAX_BROADCAST_BYTES}
+    rows = events.withColumn("date_key", date_key(F.col("event_time_utc")))
+    if len(large) > 1:
+        values = [name for each in large for name in each.event_columns]
+        combinations = events.select(*values).distinct().withColumn("_values", F.struct(*values))
+        combined = rows.withColumn("_values", F.struct(*values)).drop(*values)
+        rows = join_lookup(combined, with_keys(combinations, large), ["_values"])
+    else:
+        rows = with_keys(rows, large)
+    for each in (each for each in dimensions if each not in large):
+        rows = _with_member(rows, each, dimensions[each], [], is_small=True)
+    return rows.select(*FACT, *keep)
+
+
+def _key_bytes(dimensions: Dimensions) -> dict[Dimension, int]:
+    keys = (
+        members.selectExpr(f"'{each.name}' AS name", f"concat_ws('', {', '.join(each.natural_key)}) AS text")
+        for each, members in dimensions.items()
+    )
+    size = f"sum(octet_length(text) + {_BYTES_PER_MEMBER})"
+    totals = (F.expr(f"{size} FILTER (WHERE name = '{each.name}')") for each in dimensions)
+    measured = reduce(lambda left, right: left.union(right), keys).agg(*totals).first()
+    return {each: total or 0 for each, total in zip(dimensions, measured)}
 
 
 def resolve_keys(fact: DataFrame, dimensions: Dimensions) -> DataFrame:
