@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.loads.star import refresh_star
-from runlens.operators.events import EVENT_CATEGORIES
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.operators.views import register_views
 from runlens.plans.catalog import JOBS
-from runlens.schemas import CALENDAR, DIMENSIONS, RAW_WIDTHS, STATUS
+from runlens.schemas import CALENDAR, DIMENSIONS, RAW_WIDTHS, RECORD_POSITION, STATUS
 from runlens.session import build_session
+from runlens.sources.broker import follow_message_files
 from runlens.sources.envelope_files import read_envelope_files
 from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
@@ -52,10 +52,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _ingest(arguments: argparse.Namespace) -> None:
-    """Append the envelope files that are new since the last call to a raw table."""
+    """Append the files of envelopes or of broker messages that are new since the last call to a raw table."""
     spark = build_session()
-    messages = read_envelope_files(spark, arguments.files, streaming=True)
-    raw, widths = RawTable(spark, arguments.raw), {**RAW_WIDTHS, **dict(arguments.width)}
+    if arguments.messages:
+        messages, positions = follow_message_files(spark, arguments.messages), RECORD_POSITION
+    else:
+        messages, positions = read_envelope_files(spark, arguments.files, streaming=True), None
+    raw, widths = RawTable(spark, arguments.raw, extra=positions), {**RAW_WIDTHS, **dict(arguments.width)}
     _start(ingest_stream(messages, raw, arguments.checkpoint, widths, arguments.stop_on_invalid), arguments)
 
 
@@ -70,8 +73,12 @@ def _watch(arguments: argparse.Namespace) -> None:
 def _refresh(arguments: argparse.Namespace) -> None:
     """Bring a stored star up to date with a raw table."""
     spark = build_session()
-    raw = RawTable(spark, arguments.raw).read(EVENT_CATEGORIES)
-    refresh_star(raw, StarStore(spark, arguments.star), datetime.now(UTC).date())
+    refresh_star(RawTable(spark, arguments.raw), StarStore(spark, arguments.star), datetime.now(UTC).date())
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the many small writes of a raw table into one, while nothing is ingested."""
+    RawTable(build_session(), arguments.raw, extra=RECORD_POSITION).compact()
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -141,7 +148,10 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(f"--{folder}", metavar="FOLDER", required=True)
         return added
 
-    ingest = add_command("ingest", _ingest, "files", "raw", "checkpoint")
+    ingest = add_command("ingest", _ingest, "raw", "checkpoint")
+    source = ingest.add_mutually_exclusive_group(required=True)
+    source.add_argument("--files", metavar="FOLDER", help="text files with one envelope per line")
+    source.add_argument("--messages", metavar="FOLDER", help="Parquet files of broker messages")
     ingest.add_argument("--stop-on-invalid", action="store_true", help="fail rather than set an invalid record aside")
     ingest.add_argument("--width", nargs="+", type=_width, default=[], metavar="COLUMN=N", help="change width limits")
 
@@ -152,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--every", metavar="INTERVAL", help="stay up and look for new input, e.g. '1 minute'")
 
     add_command("refresh", _refresh, "raw", "star")
+    add_command("compact", _compact, "raw")
 
     report = add_command("report", _report, "star")
     attributes = [*CALENDAR, *(name for each in DIMENSIONS for name in each.schema)]

@@ -18,9 +18,10 @@ from runlens.operators.ingest import (
     arrives_with,
     rejected,
     screen_again,
+    screen_messages,
     with_replay_clock,
 )
-from runlens.operators.ordering import number_pinned, sort_pinned
+from runlens.operators.ordering import number_pinned
 from runlens.schemas import RECORD
 from runlens.session import concurrently, pin
 from runlens.sources.raw_table import RawTable
@@ -53,17 +54,17 @@ def append_records(
     raw.append(_with_insert_time(numbered, now), label)
 
 
-def append_reproducibly(screened: DataFrame, raw: RawTable, label: str | None = None) -> None:
-    """``append_records`` with ids in order of arrival and the arrival as the insert time.
+def append_reproducibly(messages: DataFrame, raw: RawTable, label: str | None = None) -> None:
+    """Screen and append messages, with ids in order of arrival and the arrival as the insert time.
 
-    That costs a sort, and makes the rows depend on the messages alone.
+    That makes the rows depend on the messages alone. It costs one shuffle of the messages, before they are opened.
     """
     label = label or new_label()
     if raw.has(label):
         return
-    screened = pin(screened)
-    last_id = _set_rejects_aside(screened, raw, label)
-    numbered, _ = number_pinned(sort_pinned(accepted(screened), *ARRIVAL_ORDER, "record_index"), "id", last_id)
+    in_ranges = screen_messages(messages.repartitionByRange(*ARRIVAL_ORDER))
+    screened = pin(in_ranges.sortWithinPartitions(*ARRIVAL_ORDER, "record_index"))
+    numbered, _ = number_pinned(accepted(screened), "id", _set_rejects_aside(screened, raw, label))
     raw.append(with_replay_clock(numbered), label)
 
 
@@ -83,7 +84,7 @@ def append_until_invalid(screened: DataFrame, raw: RawTable, label: str) -> None
     if count:
         raw.append(_with_insert_time(numbered, None), f"{label}.{new_label()}")
     if halt is not None:
-        raw.reject(rejected(waiting).where(arrives_with(halt)), f"{label}.{halt.partition_id}.{halt.sequence_no}")
+        raw.note_halt(rejected(waiting).where(arrives_with(halt)), f"{label}.{halt.partition_id}.{halt.sequence_no}")
         place = f"record {halt.record_index} of message {halt.sequence_no} in partition {halt.partition_id}"
         raise InvalidRecordError(f"{halt.rejection}: {place}")
 
@@ -100,8 +101,8 @@ def retry_rejects(raw: RawTable, widths: Mapping[str, int], label: str, now: dat
 
 
 def last_halt(raw: RawTable) -> Row | None:
-    """The arrival of the message at which ``ingest_until_invalid`` last stopped."""
-    return raw.rejects.read().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
+    """The arrival of the message at which ``append_until_invalid`` last stopped."""
+    return raw.halts.read().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
 
 
 def _raise_for_invalid(screened: DataFrame) -> None:

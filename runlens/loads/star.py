@@ -15,14 +15,17 @@ from runlens.operators.calendar import build_calendar
 from runlens.operators.dimensions import assign_keys, unseen_members, used_spellings
 from runlens.operators.events import normalize_events
 from runlens.operators.fact import key_events
-from runlens.schemas import DIMENSIONS, NATURAL_KEY_COLUMNS, Dimension
+from runlens.schemas import DIMENSIONS, EVENT_COLUMNS, NATURAL_KEY_COLUMNS, Dimension
 from runlens.session import concurrently, pin
+from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
-from runlens.sources.table import new_label
+from runlens.sources.table import label_of, new_label
 
 DIMENSION_INPUTS = (*NATURAL_KEY_COLUMNS, "date_key")
 """The event columns that ``load_all_dimensions`` reads."""
 
+_REFRESH = "through-raw-write-"
+
 
 def load_members(events: DataFrame, store: StarStore, dimensions: Sequence[Dimension] = DIMENSIONS) -> str:
     """Add the members that the events use and the store lacks. Returns the label they were written under."""
@@ -49,13 +52,25 @@ def append_fact(events: DataFrame, store: StarStore, label: str | None = None) -
     store.fact.append(fact.hint("rebalance", "date_key"), label)
 
 
-def refresh_star(raw: DataFrame, store: StarStore, today: date) -> None:
-    """Bring the whole star up to date, parsing only the raw rows beyond the stored fact's greatest id."""
-    last_id = store.fact.greatest_rising("raw_id")
-    new_rows = raw if last_id is None else raw.where(F.col("id") > last_id)
-    load_members(normalize_events(new_rows, NATURAL_KEY_COLUMNS), store)
-    append_fact(normalize_events(new_rows), store)
-    load_calendar(store.fact.read(), store, today)
+def refresh_star(raw: RawTable, store: StarStore, today: date) -> None:
+    """Bring the whole star up to date from the raw table's new writes, which are parsed once.
+
+    The fact is written last, under a label that tells how far the raw table has been read.
+    """
+    last = next(store.fact.commits(f"{_REFRESH}*"), None)
+    done = None if last is None else int(label_of(last).removeprefix(_REFRESH))
+    new_rows, newest = raw.written_after(done)
+    if newest == done:
+        return
+    if (last_id := store.fact.greatest_rising("raw_id")) is not None:
+        new_rows = new_rows.where(F.col("id") > last_id)
+    events = pin(normalize_events(new_rows, [*EVENT_COLUMNS, "date_key"]))
+
+    days = (store.fact if done is None else store.event_span).read().select("date_key").union(events.select("date_key"))
+    store.event_span.replace(days.agg(F.explode(F.array(F.min("date_key"), F.max("date_key"))).alias("date_key")))
+    loads = [partial(load_members, events, store), partial(load_calendar, store.event_span.read(), store, today)]
+    concurrently(store.spark, loads)
+    append_fact(events, store, f"{_REFRESH}{newest}")
 
 
 def _add_unseen(spellings: DataFrame, store: StarStore, dimensions: Sequence[Dimension]) -> str:

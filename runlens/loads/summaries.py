@@ -30,6 +30,8 @@ class RunStates:
 
     def merge(self, raw: DataFrame, label: str) -> None:
         """Store the run events that are later than their run's state. Events seen before change nothing."""
+        if self._states.has(label):
+            return
         events = run_events(raw, ["raw_id", *RUN_STATE])
         candidates = pin(latest_per(events, "pipeline_run_id").withColumn("run", fold("pipeline_run_id")))
         stored = self._states.read(among=candidates.select("run")).select("run", F.struct(*RECENCY).alias("stored"))

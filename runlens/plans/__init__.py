@@ -2,5 +2,6 @@
 
 Each job is a function of a session and that folder, and returns a DataFrame. Further parameters
 have defaults. A job never changes its input. One that stores tables puts them in its ``work_dir``,
-by default a new folder under ``spark.checkpoint.dir``.
+by default a new folder under ``spark.checkpoint.dir``. Given the same folder again, it takes the input that is
+new, or raises ``ChangedInputError`` for a change that it can't follow.
 """

@@ -1,54 +1,60 @@
-"""Jobs that store a summary of the raw table and then merge the waiting messages into it."""
+"""Jobs that store a summary of the raw table and then merge the waiting messages into it.
+
+Run again with the same ``work_dir``, each merges only the messages that have arrived since.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runlens.loads.inbox import Inbox
 from runlens.loads.raw import append_reproducibly
 from runlens.loads.star import refresh_star
 from runlens.loads.summaries import DailySummary, RunStates
 from runlens.operators.events import EVENT_CATEGORIES
-from runlens.operators.ingest import as_raw_rows, screen_messages
+from runlens.operators.ingest import as_raw_rows
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.plans.star import TODAY
 from runlens.schemas import STATUS
-from runlens.session import concurrently, new_workspace
-from runlens.sources.dataset import Dataset
+from runlens.sources.dataset import RAW_TABLE, Dataset
 from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
 
-_STORED, _WAITING = "stored", "waiting"
+_STORED = "stored"
 
 
 def runs_latest_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stored state of every run after merging in the newly ingested events, and what that changed."""
-    data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "run-states")
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "run-states", fixed=[RAW_TABLE])
     raw, states = RawTable(spark, f"{work_dir}/raw", base=data.raw()), RunStates(spark, f"{work_dir}/states")
-    waiting = screen_messages(data.messages())
-    concurrently(
-        spark, [lambda: states.merge(data.raw(), _STORED), lambda: append_reproducibly(waiting, raw, _WAITING)]
-    )
-    states.merge(raw.appended(_WAITING), _WAITING)
-    return states.read(_WAITING)
+    states.merge(data.raw(), _STORED)
+    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        append_reproducibly(messages, raw, label)
+        states.merge(raw.appended(label), label)
+    return states.read(label)
 
 
 def daily_measures_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stored daily summary after adding the waiting events, restating old days that late events belong to."""
-    data, summary = Dataset(spark, data_dir), DailySummary(spark, work_dir or new_workspace(spark, "daily"))
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "daily", fixed=[RAW_TABLE])
+    summary = DailySummary(spark, f"{work_dir}/days")
     summary.add(data.raw(), _STORED)
-    summary.add(as_raw_rows(data.messages()), _WAITING)
-    return summary.read(_WAITING)
+    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        summary.add(as_raw_rows(messages), label)
+    return summary.read(label)
 
 
 def star_incremental_refresh(
     spark: SparkSession, data_dir: str, today: date = TODAY, work_dir: str | None = None
 ) -> DataFrame:
     """Store the star, ingest the waiting messages, refresh it from those alone, and report on it by month."""
-    data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "star-refresh")
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "star-refresh", fixed=[RAW_TABLE])
     raw, store = RawTable(spark, f"{work_dir}/raw", base=data.raw()), StarStore(spark, f"{work_dir}/star")
-    waiting = screen_messages(data.messages())
-    concurrently(
-        spark, [lambda: refresh_star(data.raw(), store, today), lambda: append_reproducibly(waiting, raw, _WAITING)]
-    )
-    refresh_star(raw.read(EVENT_CATEGORIES), store, today)
+    refresh_star(raw, store, today)
+    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        append_reproducibly(messages, raw, label)
+    refresh_star(raw, store, today)
     return slice_measures(fact_totals(store.fact.read(), store.dimensions([STATUS])), ["year", "month_number"])

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.loads.inbox import Inbox
 from runlens.loads.raw import append_records, append_reproducibly, retry_rejects
 from runlens.loads.routing import export_tables
 from runlens.operators import ingest, out_of_order
@@ -17,11 +18,12 @@ from runlens.operators.routing import ARCHIVE_RETENTION, EXPORTED_TABLES, HOT_PA
 from runlens.reports import ingestion
 from runlens.schemas import MESSAGES, RAW_WIDTHS, RECORD, RECORD_POSITION, WORKSPACE_LOGS
 from runlens.session import concurrently, new_workspace, pin
-from runlens.sources.dataset import Dataset
+from runlens.sources.dataset import LOGS_TABLE, MESSAGES_TABLE, RAW_TABLE, Dataset
 from runlens.sources.envelope_files import envelope_table, read_envelope_files
 from runlens.sources.expiring_table import ExpiringTable
 from runlens.sources.raw_table import RawTable
 from runlens.sources.table import Table
+from runlens.streaming.batches import for_each_batch, run_until_caught_up
 
 
 def flatten_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +51,12 @@ def envelope_read_audit(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def raw_append_with_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Append the waiting messages to a working copy of the raw table, reproducibly, and return the new rows."""
+    """Append the waiting messages to a working copy of the raw table, reproducibly, and return all appended rows."""
     data = Dataset(spark, data_dir)
-    raw = RawTable(spark, work_dir or new_workspace(spark, "raw"), base=data.raw(), extra=RECORD_POSITION)
-    append_reproducibly(ingest.screen_messages(data.messages()), raw, "waiting")
+    work_dir = data.work_folder(work_dir, "raw", fixed=[RAW_TABLE])
+    raw = RawTable(spark, work_dir, base=data.raw(), extra=RECORD_POSITION)
+    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        append_reproducibly(messages, raw, label)
     return raw.appended()
 
 
@@ -61,19 +65,23 @@ def recover_rejected_records(
 ) -> DataFrame:
     """Ingest the waiting messages, widen the source column, and return the rejects that it lets in after all."""
     data = Dataset(spark, data_dir)
-    raw = RawTable(spark, work_dir or new_workspace(spark, "raw"), base=data.raw(), extra=RECORD_POSITION)
-    append_records(ingest.screen_messages(data.messages()), raw, "waiting")
-    label = f"widened-to-{source_width}"
-    retry_rejects(raw, {**RAW_WIDTHS, "source": source_width}, label)
-    return raw.appended(label).select(*RECORD_POSITION, *RECORD)
+    work_dir = data.work_folder(work_dir, "raw", fixed=[RAW_TABLE])
+    raw, widening = RawTable(spark, work_dir, base=data.raw(), extra=RECORD_POSITION), f"widened-to-{source_width}"
+    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        append_records(ingest.screen_messages(messages), raw, label)
+        retry_rejects(raw, {**RAW_WIDTHS, "source": source_width}, f"{widening}.{label}")
+    return raw.appended(f"{widening}.*").select(*RECORD_POSITION, *RECORD)
 
 
 def backfill_from_files(
     spark: SparkSession, files_dir: str, now: datetime | None = None, work_dir: str | None = None
 ) -> DataFrame:
-    """Load a folder of line-separated envelope files into a new raw table, and return that table."""
-    raw = RawTable(spark, work_dir or new_workspace(spark, "raw"))
-    append_records(ingest.screen_messages(read_envelope_files(spark, files_dir)), raw, "backfill", now)
+    """Load the line-separated envelope files of a folder into a raw table, each file once, and return that table."""
+    work_dir = work_dir or new_workspace(spark, "raw")
+    raw = RawTable(spark, work_dir)
+    screened = ingest.screen_messages(read_envelope_files(spark, files_dir, streaming=True))
+    job = for_each_batch(screened, lambda batch, label: append_records(batch, raw, label, now), f"{work_dir}/files")
+    run_until_caught_up(job)
     return raw.read()
 
 
@@ -86,8 +94,9 @@ def raw_scan_by_category_and_time(
     work_dir: str | None = None,
 ) -> DataFrame:
     """Store the raw rows by category and event date, and fetch some categories within a time range."""
-    raw = RawTable(spark, work_dir or new_workspace(spark, "raw"))
-    raw.append(Dataset(spark, data_dir).raw(), "imported")
+    data = Dataset(spark, data_dir)
+    raw = RawTable(spark, data.work_folder(work_dir, "raw", fixed=[RAW_TABLE]))
+    raw.append(data.raw(), "imported")
     return raw.read(categories, start, end)
 
 
@@ -95,22 +104,24 @@ def workspace_table_export(
     spark: SparkSession, data_dir: str, tables: Iterable[str] = EXPORTED_TABLES, work_dir: str | None = None
 ) -> DataFrame:
     """Export some log tables of the archive to the hot path as envelope files, and return the exported rows."""
-    work_dir = work_dir or new_workspace(spark, "export")
+    data, tables = Dataset(spark, data_dir), sorted(tables)
+    work_dir = data.work_folder(work_dir, "export", fixed=[LOGS_TABLE], settings=tables)
     hot_path = envelope_table(spark, f"{work_dir}/hot_path")
     unreadable = Table(spark, f"{work_dir}/unreadable", WORKSPACE_LOGS)
-    return export_tables(Dataset(spark, data_dir).workspace_logs(), hot_path, unreadable, tables, "export")
+    return export_tables(data.workspace_logs(), hot_path, unreadable, tables, "export")
 
 
 def apply_retention(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 1, 15), work_dir: str | None = None
 ) -> DataFrame:
     """Expire working copies of the archive and the hot path, and count what each segment kept and lost."""
-    data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "retention")
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "retention", fixed=[LOGS_TABLE, MESSAGES_TABLE])
 
     def expire(name: str, rows: DataFrame, segment: str, time_column: str, keep: timedelta) -> DataFrame:
         store = ExpiringTable(spark, f"{work_dir}/{name}", dict(rows.dtypes), time_column)
         store.append(rows, "imported")
-        before = store.read()
+        before = pin(store.read().groupBy(segment).count())
         store.expire(keep, now)
         balance = ingestion.retention_balance(before, store.read(), segment, time_column)
         return balance.select(F.lit(name).alias("store"), "*")

@@ -3,18 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from runlens.functions.measures import MEASURED_COLUMNS
+from runlens.functions.measures import MEASURED_COLUMNS, totals_of_events
 from runlens.functions.text import fold
 from runlens.loads import star
+from runlens.loads.inbox import Inbox
 from runlens.loads.raw import append_reproducibly
 from runlens.operators.events import EVENT_CATEGORIES, normalize_events
 from runlens.operators.fact import key_events, resolve_keys
-from runlens.operators.ingest import screen_messages
-from runlens.operators.measures import describe_totals, slice_measures, totals_by
+from runlens.operators.measures import describe_totals, slice_measures
 from runlens.reports import star_audit
 from runlens.schemas import (
     CATEGORY,
+    DIMENSION_TABLES,
     DIMENSIONS,
     ENTITY,
     MEMBER_COLUMNS,
@@ -27,7 +29,7 @@ from runlens.schemas import (
     Dimension,
 )
 from runlens.session import concurrently, new_workspace, pin
-from runlens.sources.dataset import Dataset
+from runlens.sources.dataset import RAW_TABLE, Dataset
 from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
 
@@ -39,17 +41,25 @@ def telemetry_end_to_end(
     spark: SparkSession, data_dir: str, today: date = TODAY, work_dir: str | None = None
 ) -> DataFrame:
     """From broker to report: ingest the waiting messages, refresh the star, and measure per entity type."""
-    data, work_dir = Dataset(spark, data_dir), work_dir or new_workspace(spark, "telemetry")
-    raw = RawTable(spark, f"{work_dir}/raw", base=data.raw())
-    store = StarStore(spark, f"{work_dir}/star")
-    waiting = screen_messages(data.messages())
-    concurrently(spark, [lambda: append_reproducibly(waiting, raw, "waiting"), lambda: store.adopt(data.dimensions())])
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "telemetry", fixed=[RAW_TABLE, *DIMENSION_TABLES])
+    raw, store = RawTable(spark, f"{work_dir}/raw", base=data.raw()), StarStore(spark, f"{work_dir}/star")
+
+    def ingest() -> None:
+        for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
+            append_reproducibly(messages, raw, label)
 
-    # Totals per combination of natural keys serve both the load and the report: payloads are parsed once.
+    concurrently(spark, [ingest, lambda: store.adopt(data.dimensions())])
+
+    # One pass over the payloads gives the report its totals, and the load the values of each dimension.
     events = normalize_events(raw.read(EVENT_CATEGORIES), [*star.DIMENSION_INPUTS, *MEASURED_COLUMNS])
-    totals = pin(totals_by(events, NATURAL_KEY_COLUMNS))
+    reported = [*ENTITY.event_columns, *STATUS.event_columns]
+    sets = [reported, *([name] for name in star.DIMENSION_INPUTS if name not in reported)]
+    is_reported = (F.grouping("status") == 0).alias("is_reported")
+    groups = events.groupingSets(sets, *star.DIMENSION_INPUTS)
+    totals = pin(groups.agg(is_reported, *totals_of_events(with_failures=False)))
     star.load_all_dimensions(totals, store, today)
-    keyed = describe_totals(totals, store.dimensions([ENTITY, STATUS]))
+    keyed = describe_totals(totals.where("is_reported").drop("date_key"), store.dimensions([ENTITY, STATUS]))
     return slice_measures(keyed.withColumn("entity_type", fold("entity_type")), ["entity_type"])
 
 
@@ -115,7 +125,8 @@ def star_initial_build(
     spark: SparkSession, data_dir: str, today: date = TODAY, work_dir: str | None = None
 ) -> DataFrame:
     """Build and store the whole star from the raw table alone, and resolve each stored fact row through it."""
-    data, store = Dataset(spark, data_dir), StarStore(spark, work_dir or new_workspace(spark, "star"))
+    data = Dataset(spark, data_dir)
+    store = StarStore(spark, data.work_folder(work_dir, "star", fixed=[RAW_TABLE]))
     star.load_all_dimensions(data.events(*star.DIMENSION_INPUTS), store, today)
     star.append_fact(data.events(), store, "initial")
     resolved = resolve_keys(store.fact.read().join(store.calendar.read(), "date_key", "left"), store.dimensions())
@@ -137,7 +148,7 @@ def unkeyed_fact_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _working_copy(data: Dataset, work_dir: str | None, *dimensions: Dimension) -> StarStore:
-    store = StarStore(data.spark, work_dir or new_workspace(data.spark, "star"))
+    store = StarStore(data.spark, data.work_folder(work_dir, "star", fixed=DIMENSION_TABLES))
     store.adopt(data.dimensions(*dimensions))
     return store
 

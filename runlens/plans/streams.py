@@ -1,7 +1,8 @@
 """The streaming jobs, run over the stored input tables.
 
-Each table is replayed in instalments, and the job is stopped after one and resumed from its
-checkpoint for the next. The result is the job's stored output once it has caught up.
+A job follows its tables in place, in batches of bounded size, and stops when it has caught up. The result is its
+stored output. Run again with the same ``work_dir``, after a failure or not, it resumes from its checkpoint there
+and takes only the files that are new. Two jobs need their messages in order, and replay a staged copy.
 """
 
 from datetime import timedelta
@@ -17,14 +18,15 @@ from runlens.operators.fact import resolve_keys
 from runlens.operators.ingest import as_raw_rows, flatten_envelopes
 from runlens.operators.routing import export_messages, merge_feeds
 from runlens.reports import ingestion
-from runlens.schemas import MEMBER_COLUMNS, RECORD, RECORD_POSITION
+from runlens.schemas import DIMENSION_TABLES, MEMBER_COLUMNS, RECORD, RECORD_POSITION
 from runlens.session import new_workspace
 from runlens.sources.archive import Archive
-from runlens.sources.dataset import Dataset
+from runlens.sources.dataset import LOGS_TABLE, MESSAGES_TABLE, RAW_TABLE, Dataset
 from runlens.sources.envelope_files import envelope_table
 from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
 from runlens.sources.table import Table
+from runlens.streaming.batches import run_until_caught_up
 from runlens.streaming.bursts import FailureBursts
 from runlens.streaming.deadlines import DeadlineAlerts
 from runlens.streaming.fatal_failures import FatalFailures
@@ -35,19 +37,19 @@ from runlens.streaming.replay import Replay, run_replay
 from runlens.streaming.star import SET_ASIDE, keep_star_current
 
 
-def stream_ingest_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_raw(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the broker stream into a working copy of the raw table, and return the appended rows."""
-    data, work_dir = Dataset(spark, data_dir), new_workspace(spark, "ingest")
-    messages = _replay_messages(data, work_dir)
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "ingest", fixed=[RAW_TABLE], followed=[MESSAGES_TABLE])
     raw = RawTable(spark, f"{work_dir}/raw", base=data.raw())
-    run_replay(ingest_stream(messages.stream(), raw, f"{work_dir}/checkpoint"), [messages])
+    run_until_caught_up(ingest_stream(data.stream(MESSAGES_TABLE), raw, f"{work_dir}/checkpoint"))
     return raw.appended()
 
 
 def stream_ingest_stop_on_bad_row(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest until the first record that the raw table can't hold, and tell per partition where to resume."""
     data, work_dir = Dataset(spark, data_dir), new_workspace(spark, "strict-ingest")
-    messages = _replay_messages(data, work_dir)
+    messages = Replay(data.messages(), whole_seconds(F.col("enqueued_utc")), f"{work_dir}/messages")
     raw = RawTable(spark, f"{work_dir}/raw", extra=RECORD_POSITION)
     halt = None
     try:
@@ -59,34 +61,33 @@ def stream_ingest_stop_on_bad_row(spark: SparkSession, data_dir: str) -> DataFra
     return ingestion.resume_points(data.messages(), raw.appended(), halt)
 
 
-def merged_feeds_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_feeds_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Ingest the broker and the archive export as one stream, keeping events that come through both."""
-    data, work_dir = Dataset(spark, data_dir), new_workspace(spark, "feeds")
-    messages = _replay_messages(data, work_dir)
-    logs = Replay(data.workspace_logs(), whole_seconds(F.col("time_generated")), f"{work_dir}/logs")
-    feeds = merge_feeds({"hub": messages.stream(), "export": export_messages(logs.stream())})
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "feeds", followed=[MESSAGES_TABLE, LOGS_TABLE])
+    feeds = merge_feeds({"hub": data.stream(MESSAGES_TABLE), "export": export_messages(data.stream(LOGS_TABLE))})
     raw = RawTable(spark, f"{work_dir}/raw", extra={"feed": "string"})
-    run_replay(ingest_stream(feeds, raw, f"{work_dir}/checkpoint"), [messages, logs])
+    run_until_caught_up(ingest_stream(feeds, raw, f"{work_dir}/checkpoint"))
     return raw.appended().select("feed", *RECORD)
 
 
-def diagnostics_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+def diagnostics_fan_out(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Send every record to the archive and to the hot path, and count per category what each holds."""
-    work_dir = new_workspace(spark, "fan-out")
-    messages = _replay_messages(Dataset(spark, data_dir), work_dir)
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "fan-out", followed=[MESSAGES_TABLE])
     archive, hot_path = Archive(spark, f"{work_dir}/archive"), envelope_table(spark, f"{work_dir}/hot_path")
-    run_replay(fan_out_stream(messages.stream(), archive, hot_path, f"{work_dir}/checkpoint"), [messages])
+    run_until_caught_up(fan_out_stream(data.stream(MESSAGES_TABLE), archive, hot_path, f"{work_dir}/checkpoint"))
     return ingestion.fan_out_balance(archive.read(), flatten_envelopes(hot_path.read()))
 
 
-def stream_star_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_star_upkeep(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a working copy of the star current from the broker, and resolve the appended fact rows through it."""
-    data, work_dir = Dataset(spark, data_dir), new_workspace(spark, "star-upkeep")
-    messages = _replay_messages(data, work_dir)
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "star-upkeep", fixed=DIMENSION_TABLES, followed=[MESSAGES_TABLE])
     store = StarStore(spark, f"{work_dir}/star", fact_extra=RECORD_POSITION)
     store.adopt(data.dimensions())
     set_aside = Table(spark, f"{work_dir}/set_aside", SET_ASIDE)
-    run_replay(keep_star_current(messages.stream(), store, set_aside, f"{work_dir}/checkpoint"), [messages])
+    run_until_caught_up(keep_star_current(data.stream(MESSAGES_TABLE), store, set_aside, f"{work_dir}/checkpoint"))
     resolved = resolve_keys(store.fact.read(), store.dimensions())
     return resolved.select(*RECORD_POSITION, "date_key", *map(folded, MEMBER_COLUMNS))
 
@@ -100,61 +101,62 @@ def stream_adjust_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return adjusted.read()
 
 
-def stream_hourly_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_measures(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep the five measures per hour current, straight from the broker stream."""
-    work_dir = new_workspace(spark, "hourly")
-    messages, hours = _replay_messages(Dataset(spark, data_dir), work_dir), LiveHourlyMeasures(spark, work_dir)
-    run_replay(hours.follow(as_raw_rows(messages.stream())), [messages])
+    data = Dataset(spark, data_dir)
+    hours = LiveHourlyMeasures(spark, data.work_folder(work_dir, "hourly", followed=[MESSAGES_TABLE]))
+    run_until_caught_up(hours.follow(as_raw_rows(data.stream(MESSAGES_TABLE))))
     return hours.read()
 
 
-def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_drop_repeats(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Pass each event on once, although two feeds and resends deliver it several times."""
-    work_dir = new_workspace(spark, "sightings")
-    messages, events = _replay_messages(Dataset(spark, data_dir), work_dir), FirstSightings(spark, work_dir)
-    run_replay(events.follow(as_raw_rows(messages.stream())), [messages])
+    data = Dataset(spark, data_dir)
+    events = FirstSightings(spark, data.work_folder(work_dir, "sightings", followed=[MESSAGES_TABLE]))
+    run_until_caught_up(events.follow(as_raw_rows(data.stream(MESSAGES_TABLE))))
     return events.read()
 
 
-def stream_runs_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_runs_latest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Keep a table of every run's current state while raw rows arrive in any order."""
-    work_dir = new_workspace(spark, "run-states")
-    raw, states = _replay_raw(Dataset(spark, data_dir), work_dir), LiveRunStates(spark, work_dir)
-    run_replay(states.follow(raw.stream()), [raw])
+    data = Dataset(spark, data_dir)
+    states = LiveRunStates(spark, data.work_folder(work_dir, "run-states", followed=[RAW_TABLE]))
+    run_until_caught_up(states.follow(data.stream(RAW_TABLE)))
     return states.read()
 
 
 def stream_failure_bursts(
-    spark: SparkSession, data_dir: str, gap: timedelta = timedelta(minutes=10), min_failures: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    gap: timedelta = timedelta(minutes=10),
+    min_failures: int = 3,
+    work_dir: str | None = None,
 ) -> DataFrame:
     """Alert on bursts of failures within one resource while raw rows arrive."""
-    work_dir = new_workspace(spark, "bursts")
-    raw, bursts = _replay_raw(Dataset(spark, data_dir), work_dir), FailureBursts(spark, work_dir, gap)
-    run_replay(bursts.follow(raw.stream()), [raw])
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "bursts", followed=[RAW_TABLE], settings=gap)
+    bursts = FailureBursts(spark, work_dir, gap)
+    run_until_caught_up(bursts.follow(data.stream(RAW_TABLE)))
     return bursts.read(min_failures)
 
 
-def stream_failure_to_run_end(spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=1)) -> DataFrame:
+def stream_failure_to_run_end(
+    spark: SparkSession, data_dir: str, within: timedelta = timedelta(hours=1), work_dir: str | None = None
+) -> DataFrame:
     """Match each activity failure with the failure of its run, to tell fatal errors from absorbed ones."""
-    work_dir = new_workspace(spark, "fatal-failures")
-    raw, matches = _replay_raw(Dataset(spark, data_dir), work_dir), FatalFailures(spark, work_dir, within)
-    run_replay(matches.follow(raw.stream()), [raw])
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "fatal-failures", followed=[RAW_TABLE], settings=within)
+    matches = FatalFailures(spark, work_dir, within)
+    run_until_caught_up(matches.follow(data.stream(RAW_TABLE)))
     return matches.read()
 
 
 def stream_run_deadline_alerts(
-    spark: SparkSession, data_dir: str, allowed: timedelta = timedelta(minutes=30)
+    spark: SparkSession, data_dir: str, allowed: timedelta = timedelta(minutes=30), work_dir: str | None = None
 ) -> DataFrame:
     """Alert on runs that report no outcome within their deadline while the stream moves on."""
-    work_dir = new_workspace(spark, "deadlines")
-    raw, alerts = _replay_raw(Dataset(spark, data_dir), work_dir), DeadlineAlerts(spark, work_dir, allowed)
-    run_replay(alerts.follow(raw.stream()), [raw])
+    data = Dataset(spark, data_dir)
+    work_dir = data.work_folder(work_dir, "deadlines", followed=[RAW_TABLE], settings=allowed)
+    alerts = DeadlineAlerts(spark, work_dir, allowed)
+    run_until_caught_up(alerts.follow(data.stream(RAW_TABLE)))
     return alerts.read()
-
-
-def _replay_messages(data: Dataset, work_dir: str) -> Replay:
-    return Replay(data.messages(), whole_seconds(F.col("enqueued_utc")), f"{work_dir}/messages")
-
-
-def _replay_raw(data: Dataset, work_dir: str) -> Replay:
-    return Replay(data.raw(), F.col("id"), f"{work_dir}/raw_rows")

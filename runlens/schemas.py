@@ -187,6 +187,7 @@ RESOURCE = Dimension(
 OPERATION = Dimension("operation", {"operation_name": "operation_name"}, {"operation_name": 256})
 
 DIMENSIONS = (SOURCE, ENTITY, STATUS, SEVERITY, CATEGORY, RESOURCE, OPERATION)
+DIMENSION_TABLES = tuple(dimension.table_name for dimension in DIMENSIONS)
 
 # The natural keys of all dimensions, as events name them and as the dimensions do.
 NATURAL_KEY_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.event_columns)

@@ -8,9 +8,17 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+INPUT_TASKS = "spark.runlens.inputTasks"
+"""A setting for small inputs in few files: the number of tasks to share each input table out to. Off by default."""
+
+BATCH_BYTES = "spark.runlens.maxBytesPerBatch"
+"""The setting for how many bytes of files a micro-batch takes, 4 GiB by default. It always takes one file."""
+
 RECOMMENDED_SETTINGS = {
     # Joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
@@ -36,6 +44,19 @@ def build_session(app_name: str = "runlens", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BATCH_BYTES, str(4 << 30)))
+
+
+def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
+    """A reader that follows files where they lie, subfolders included, in batches of bounded size.
+
+    By default Spark would skip a new file that is dated a week before the newest, as a restored one may be.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes(spark), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -19,7 +19,8 @@ class Archive:
         self._records = Table(spark, path, {**RECORD, "log_table": "string"}, partition_by=["log_table"])
 
     def append(self, records: DataFrame, label: str | None = None) -> None:
-        self._records.append(records.withColumn("log_table", _log_table(F.col("category"))), label)
+        filed = records.withColumn("log_table", _log_table(F.col("category")))
+        self._records.append(filed.hint("rebalance", "log_table"), label)
 
     def read(self) -> DataFrame:
         return self._records.read().drop("log_table")

@@ -1,8 +1,16 @@
-"""Messages from a broker that speaks the Kafka protocol."""
+"""Messages from a broker that speaks the Kafka protocol, or from the files that it is captured to."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.schemas import MESSAGES, ddl
+from runlens.session import file_stream
+
+
+def follow_message_files(spark: SparkSession, path: str) -> DataFrame:
+    """A growing folder of Parquet files with messages, as a stream."""
+    return file_stream(spark, ddl(MESSAGES)).parquet(path)
+
 
 def messages_from_kafka(records: DataFrame) -> DataFrame:
     """The rows of Spark's ``kafka`` source, batch or stream, in the layout that ingest takes."""

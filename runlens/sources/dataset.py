@@ -1,13 +1,27 @@
 """A folder of input tables, each a Parquet file or folder named ``<table>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runlens.operators.dimensions import Dimensions
 from runlens.operators.events import activity_events, normalize_events, run_events
 from runlens.operators.latest import RECENCY, latest_per, latest_states
 from runlens.schemas import DIMENSIONS, EVENT_COLUMNS, MESSAGES, RAW, WORKSPACE_LOGS, Dimension, Schema, ddl
+from runlens.session import INPUT_TASKS, file_stream, new_workspace
+from runlens.sources.table import Table
+
+MESSAGES_TABLE, RAW_TABLE, LOGS_TABLE = "hub_messages", "raw_diagnostics", "workspace_logs"
+_SCHEMAS = {MESSAGES_TABLE: MESSAGES, RAW_TABLE: RAW, LOGS_TABLE: WORKSPACE_LOGS}
+_SPREAD_BY = {MESSAGES_TABLE: "sequence_no", RAW_TABLE: "id", LOGS_TABLE: "time_generated"}
+_INPUT_FILE: Schema = {"path": "string", "version": "string", "is_fixed": "boolean"}
+
+
+class ChangedInputError(Exception):
+    """A job's work folder was made from input that has since changed in a way that the job can't follow."""
 
 
 @dataclass(frozen=True)
@@ -18,13 +32,13 @@ class Dataset:
     path: str
 
     def messages(self) -> DataFrame:
-        return self._spread(self._read("hub_messages", MESSAGES), "sequence_no")
+        return self._spread(self._read(MESSAGES_TABLE, MESSAGES), MESSAGES_TABLE)
 
     def raw(self) -> DataFrame:
-        return self._spread(self._read("raw_diagnostics", RAW), "id")
+        return self._spread(self._read(RAW_TABLE, RAW), RAW_TABLE)
 
     def workspace_logs(self) -> DataFrame:
-        return self._spread(self._read("workspace_logs", WORKSPACE_LOGS), "time_generated")
+        return self._spread(self._read(LOGS_TABLE, WORKSPACE_LOGS), LOGS_TABLE)
 
     def dimensions(self, *which: Dimension) -> Dimensions:
         """Some stored dimensions, or all seven."""
@@ -47,13 +61,51 @@ class Dataset:
         """The latest event of every run and of every activity attempt."""
         return latest_states(self.events("entity_type", "run_id", *RECENCY, *columns))
 
+    def stream(self, table: str) -> DataFrame:
+        """The messages, raw rows or logs as a stream that reads their files in place."""
+        # A pattern lets Spark follow a single file as it does a folder.
+        rows = file_stream(self.spark, ddl(_SCHEMAS[table])).parquet(f"{self.path}/{{{table}.parquet}}")
+        return self._spread(rows, table)
+
+    def work_folder(
+        self,
+        given: str | None,
+        purpose: str,
+        fixed: Sequence[str] = (),
+        followed: Sequence[str] = (),
+        settings: object = None,
+    ) -> str:
+        """The folder for a job's tables: the given one, or else a new one.
+
+        A job takes its ``fixed`` tables over once, and reads each file of the ``followed`` ones once. So a given
+        folder is refused, with ``ChangedInputError``, if since its last use a fixed table or the ``settings`` have
+        changed, or a followed file has been rewritten.
+        """
+        if given is None:
+            return new_workspace(self.spark, purpose)
+        known = Table(self.spark, f"{given}/inputs", _INPUT_FILE)
+        listings = (self._files(table, table in fixed) for table in (*fixed, *followed))
+        stated = self.spark.range(1).select(F.lit("settings"), F.lit(repr(settings)), F.lit(True)).toDF(*_INPUT_FILE)
+        files = reduce(lambda left, right: left.union(right), listings, stated)
+        differing = files.union(known.read()).groupBy(*_INPUT_FILE).count().where(F.col("count") == 1)
+        changes = differing.groupBy("path").agg((F.max("is_fixed") | (F.count("*") > 1)).alias("breaks"))
+        changed, broken = changes.agg(F.count("*"), F.min(F.when(F.col("breaks"), F.col("path")))).first()
+        if broken and any(known.commits()):
+            raise ChangedInputError(f"Changed since {given} was last used: {broken}. Use a new work folder.")
+        if changed:
+            known.replace(files)
+        return given
+
+    def _files(self, table: str, is_fixed: bool) -> DataFrame:
+        files = self.spark.read.load(f"{self.path}/{table}.parquet", "binaryFile", recursiveFileLookup=True)
+        return files.select("path", F.concat_ws(" ", "length", F.unix_millis("modificationTime")), F.lit(is_fixed))
+
     def _read(self, table: str, schema: Schema) -> DataFrame:
         return self.spark.read.schema(ddl(schema)).parquet(f"{self.path}/{table}.parquet")
 
-    def _spread(self, rows: DataFrame, column: str) -> DataFrame:
-        """Share out a table whose files give too few tasks to keep the cores busy. A large one is left alone."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, column) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    def _spread(self, rows: DataFrame, table: str) -> DataFrame:
+        tasks = int(self.spark.conf.get(INPUT_TASKS, "0"))
+        return rows.repartition(tasks, _SPREAD_BY[table]) if tasks else rows
 
 
 def _distinct(*columns: str) -> list[str]:

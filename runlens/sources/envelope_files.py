@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runlens.session import file_stream
 from runlens.sources.table import Table
 
 
@@ -12,8 +13,8 @@ def read_envelope_files(spark: SparkSession, path: str, streaming: bool = False)
     The lines are read as text and get their declared schema from the ingest transform. Spark's
     JSON reader would take in parts of lines that aren't one valid envelope.
     """
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.schema("body string").option("recursiveFileLookup", "true").text(path)
+    reader = file_stream(spark, "body string") if streaming else spark.read.schema("body string")
+    lines = reader.option("recursiveFileLookup", "true").text(path)
     return lines.select(F.col("_metadata.file_path"), "body")
 
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.times import in_utc
+from runlens.functions.times import in_utc, time_literal
 from runlens.operators.routing import apply_retention
 from runlens.schemas import Schema
 from runlens.sources.table import Table, label_of, new_label
@@ -17,8 +17,8 @@ class ExpiringTable:
     """Rows in folders by day.
 
     An expiry is one write that takes the place of all days up to its cutoff, and holds only the
-    rows of the cutoff's own day that stay. The folders it replaces are never read again;
-    ``expired_folders`` lists them for the storage's clean-up.
+    rows of the cutoff's own day that stay. The folders it replaces are never read again. Those that this
+    object wrote itself are removed, and ``expired_folders`` lists the others for the storage's clean-up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, time_column: str):
@@ -26,17 +26,22 @@ class ExpiringTable:
         self.time_column = time_column
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        self._days.append(rows.withColumn("day", F.col(self.time_column).cast("date")), label)
+        self._days.append(rows.withColumn("day", F.col(self.time_column).cast("date")).hint("rebalance", "day"), label)
 
     def read(self) -> DataFrame:
         return self._days.read_folders(self._day_folders(expired=False)).drop("day", "commit")
 
     def expire(self, keep: timedelta, now: datetime) -> None:
-        """Remove the rows that are older than ``keep``."""
+        """Remove the rows that are older than ``keep``. If there are none, nothing is written."""
         cutoff_day = in_utc(now - keep).date().isoformat()
-        of_that_day = [name for name in self._day_folders(expired=False) if name.endswith(cutoff_day)]
-        staying = apply_retention(self._days.read_folders(of_that_day), self.time_column, keep, now)
+        due = [name for name in self._day_folders(expired=False) if name.rpartition("day=")[2] <= cutoff_day]
+        if self._days.read_folders(due).where(F.col(self.time_column) < time_literal(now - keep)).isEmpty():
+            return
+        of_that_day = self._days.read_folders([name for name in due if name.endswith(cutoff_day)])
+        staying = apply_retention(of_that_day, self.time_column, keep, now)
         self._days.append(staying, f"{_EXPIRY}{cutoff_day}.{new_label()}")
+        for name in due:
+            self._days.folder.remove_if_own(name)
 
     def expired_folders(self) -> list[str]:
         return [f"{self._days.folder.path}/{name}" for name in self._day_folders(expired=True)]

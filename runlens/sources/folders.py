@@ -1,19 +1,29 @@
 """Folders on whichever file system Spark is set up for: HDFS, an object store or a local disk."""
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from runlens.session import new_workspace
 
 
+@dataclass
+class _Staged:
+    path: str
+    name: str = ""
+
+
 class Folder:
     """The few file system calls that Spark's readers and writers don't offer."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._made: set[str] = set()
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,14 +31,33 @@ class Folder:
         self._files.mkdirs(self._root)
 
     def names_descending(self, pattern: str) -> Iterator[str]:
-        """The names of the entries that match a glob pattern, greatest first, fetched on demand."""
-        entries = self._files.globStatus(self._hadoop_path(self._root, pattern)) or []
-        return (entries[index].getPath().getName() for index in reversed(range(len(entries))))
+        """The names of the entries that match a glob pattern, greatest first, fetched from the JVM as one text."""
+        entries = self._files.globStatus(self._hadoop_path(self._root, pattern))
+        if not entries:
+            return iter(())
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return (path.rpartition("/")[2] for path in reversed(listing.split("\0")))
 
     def rename(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._hadoop_path(self._root, name), self._hadoop_path(self._root, new_name)):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}")
 
+    @contextmanager
+    def staging(self) -> Iterator[_Staged]:
+        """A new hidden folder to write into. On leaving, it gets the name that was set meanwhile."""
+        hidden = f"_writing-{uuid.uuid4().hex}"
+        staged = _Staged(f"{self.path}/{hidden}")
+        yield staged
+        self.rename(hidden, staged.name)
+        self._made.add(staged.name)
+
+    def remove_if_own(self, name: str) -> None:
+        """Remove a subfolder of a folder that this very object has staged. Anything else is left alone."""
+        staged, _, inside = name.partition("/")
+        if staged in self._made and inside in self.names_descending(f"{staged}/*"):
+            self._files.delete(self._hadoop_path(self._root, name), True)
+
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, purpose: str) -> Iterator["Folder"]:

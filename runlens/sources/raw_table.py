@@ -10,7 +10,8 @@ from runlens.functions.text import fold, is_one_of
 from runlens.functions.times import time_literal
 from runlens.operators.events import EVENT_CATEGORIES, TRIGGER_CATEGORY
 from runlens.schemas import RAW, RECORD_POSITION, Schema, ddl
-from runlens.sources.table import Table
+from runlens.session import file_stream
+from runlens.sources.table import Table, number_of
 
 # Senders can make up any category, so only these have folders of their own.
 _OWN_FOLDER_CATEGORIES = (*EVENT_CATEGORIES, TRIGGER_CATEGORY)
@@ -24,9 +25,15 @@ def _category_group(category: Column) -> Column:
     return F.when(is_one_of(category, _OWN_FOLDER_CATEGORIES), fold(category)).otherwise("other")
 
 
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None) for name in _ORIGIN if name not in rows.columns})
+
+
 class RawTable:
     """Raw rows in folders by category and event date, next to a side output of rejected ones.
 
+    ``halts`` logs the records at which strict ingest stopped. They still wait at the broker, so they are no rejects.
+
     A table with a ``base`` is a working copy: it starts with those rows, which are read where they
     lie rather than copied, and stores what is appended. ``extra`` columns, such as a record's
     position at the broker, are stored with the appended rows.
@@ -36,6 +43,7 @@ class RawTable:
         self._base = base
         self._rows = Table(spark, f"{path}/rows", {**RAW, **(extra or {}), **_LAYOUT}, partition_by=list(_LAYOUT))
         self.rejects = Table(spark, f"{path}/rejected", REJECTS)
+        self.halts = Table(spark, f"{path}/halts", REJECTS)
 
     def has(self, label: str) -> bool:
         return self._rows.has(label)
@@ -50,8 +58,26 @@ class RawTable:
 
     def reject(self, rows: DataFrame, label: str | None = None) -> None:
         """Set rows aside, with as much of their origin as they tell."""
-        unknown = {name: F.lit(None) for name in _ORIGIN if name not in rows.columns}
-        self.rejects.append(rows.withColumns(unknown), label)
+        self.rejects.append(_with_origin(rows), label)
+
+    def note_halt(self, rows: DataFrame, label: str) -> None:
+        self.halts.append(_with_origin(rows), label)
+
+    def compact(self) -> None:
+        """Write the appended rows anew as one commit with few files. Readers then no longer list the earlier ones."""
+        if len(self._rows.current_commits()) > 1:
+            self._rows.replace(self._rows.read().hint("rebalance", *_LAYOUT))
+
+    def written_after(self, write: int | None) -> tuple[DataFrame, int]:
+        """The rows of the writes after a numbered one, and the number of the last. None is before the base.
+
+        No earlier file is opened. After ``compact`` the rows include older ones, which their ids give away.
+        """
+        commits = [commit for commit in self._rows.current_commits() if number_of(commit) > (write or 0)]
+        rows = self._rows.read_folders(commits).select(*RAW)
+        if write is None and self._base is not None:
+            rows = self._base.select(*RAW).union(rows)
+        return rows, number_of(commits[0]) if commits else write or 0
 
     def appended(self, label: str | None = None) -> DataFrame:
         """The rows beyond the base, with their extra columns: all, or those of matching labels."""
@@ -59,9 +85,7 @@ class RawTable:
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream, each write as soon as it is complete."""
-        self._rows.folder.create()
-        reader = self._rows.spark.readStream.schema(ddl(RAW)).option("recursiveFileLookup", "true")
-        return reader.parquet(self._rows.folder.path)
+        return file_stream(self._rows.spark, ddl(RAW)).parquet(self._rows.appends_pattern)
 
     def last_id(self) -> int:
         """The greatest id, 0 in an empty table."""

@@ -13,12 +13,16 @@ from runlens.sources.table import Table
 
 
 class StarStore:
-    """The tables of a star under one folder. They start empty, with their declared schemas."""
+    """The tables of a star under one folder. They start empty, with their declared schemas.
+
+    ``event_span`` holds the first and last day of the refreshed fact, so that a refresh needn't scan it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, fact_extra: Schema | None = None):
         self.spark = spark
         self.members = {each: Table(spark, f"{path}/{each.table_name}", each.schema) for each in DIMENSIONS}
         self.calendar = Table(spark, f"{path}/dim_date", CALENDAR)
+        self.event_span = Table(spark, f"{path}/event_span", {"date_key": "int"})
         self.fact_extra = list(fact_extra or {})
         self.fact = Table(spark, f"{path}/fact_events", {**FACT, **(fact_extra or {})}, partition_by=["date_key"])
 

@@ -28,6 +28,10 @@ def label_of(commit: str) -> str:
     return commit.split("-", 2)[2]
 
 
+def number_of(commit: str) -> int:
+    return int(commit.removeprefix("commit=").split("-")[0])
+
+
 class Table:
     """Rows that are appended to, or replaced as a whole."""
 
@@ -54,6 +58,11 @@ class Table:
     def has(self, label: str) -> bool:
         return any(self.commits(label))
 
+    @property
+    def appends_pattern(self) -> str:
+        """A glob pattern for the folders of all appends, which is what a stream should follow."""
+        return f"{self.folder.path}/commit={'?' * 10}-{_ADDS}-*"
+
     def current_commits(self) -> list[str]:
         """The writes that make up the table now. Older folders can be cleared away."""
         current = []
@@ -66,7 +75,9 @@ class Table:
     def read(self, label: str | None = None) -> DataFrame:
         """The table as it is now, or only the rows that were written under a label."""
         commits = self.current_commits() if label is None else list(self.commits(label))
-        return self.read_folders(commits).drop("commit")
+        # While every write counts, Spark gets the one folder rather than a path for each.
+        is_everything = label is None and len(commits) > 1 and number_of(commits[-1]) == 1
+        return self.read_folders([""] if is_everything else commits).drop("commit")
 
     def read_folders(self, names: Sequence[str]) -> DataFrame:
         """The rows under some subfolders, each with its ``commit``, which sorts in order of writing."""
@@ -90,38 +101,49 @@ class Table:
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"A label may only hold letters, digits, '_', '.' and '-': {label!r}")
-        if self.has(label):
+        commits = list(self.commits())
+        if label in map(label_of, commits):
             return
         typed = rows.selectExpr(*(f"CAST({name} AS {data_type}) AS {name}" for name, data_type in self.schema.items()))
-        hidden = f"_writing-{new_label()}"
         writer = typed.write.format(self._file_format).options(**self._options).partitionBy(*self._partition_by)
-        writer.save(f"{self.folder.path}/{hidden}")
-        newest = next(self.commits(), "commit=0")
-        number = int(newest.removeprefix("commit=").split("-")[0]) + 1
-        self.folder.rename(hidden, f"commit={number:010d}-{kind}-{label}")
+        with self.folder.staging() as staged:
+            writer.save(staged.path)
+            staged.name = f"commit={number_of(commits[0]) + 1 if commits else 1:010d}-{kind}-{label}"
 
 
 class KeyedTable:
     """One row per key, kept current by upserts.
 
-    An upsert writes only the rows that change, and a read takes the newest version of each key.
-    Every ``compact_every`` upserts the current rows are written out whole, to keep reads short.
+    An upsert writes only the rows that change, and a read takes the newest version of each key. Rows lie in
+    ``buckets`` folders by the first key column, and a lookup opens only those of its keys. That number must
+    stay the same for a table. Every ``compact_every`` upserts the current rows are written out whole.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: Sequence[str], compact_every: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        key: Sequence[str],
+        compact_every: int = 32,
+        buckets: int = 16,
+    ):
         self.schema = schema
         self.key = key
-        self._versions = Table(spark, path, {**schema, "removed": "boolean"})
+        self._versions = Table(spark, path, {**schema, "removed": "boolean", "bucket": "int"}, partition_by=["bucket"])
+        self._bucket = F.pmod(F.xxhash64(F.col(key[0]).cast(schema[key[0]])), F.lit(buckets)).cast("int")
         self._compact_every = compact_every
 
     def has(self, label: str) -> bool:
         return self._versions.has(label)
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``among``, which has key columns."""
+        """The current rows, or only those that agree with a row of ``among``, which has leading key columns."""
         commits = self._versions.current_commits()
         versions = self._versions.read_folders(commits)
         if among is not None:
+            touched = among.agg(F.collect_set(self._bucket)).first()[0]
+            versions = versions.where(F.col("bucket").isin(touched))
             wanted = among.select(F.struct(*among.columns).alias("_wanted"))
             versions = versions.join(wanted, F.struct(*among.columns) == F.col("_wanted"), "left_semi")
         if len(commits) > 1:
@@ -136,10 +158,13 @@ class KeyedTable:
             changes = changes.unionByName(removals, allowMissingColumns=True)
         commits = self._versions.current_commits()
         if len(commits) < self._compact_every:
-            self._versions.append(changes, label)
+            self._versions.append(self._in_buckets(changes), label)
         else:
             versions = self._versions.read_folders(commits).unionByName(changes, allowMissingColumns=True)
-            self._versions.replace(self._newest(versions).where(~F.col("removed")), label)
+            self._versions.replace(self._in_buckets(self._newest(versions).where(~F.col("removed"))), label)
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         """The last version of each key. One without a commit is about to be written."""

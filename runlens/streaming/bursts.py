@@ -64,8 +64,7 @@ class FailureBursts:
     def _merge_spans(self, tallies: DataFrame) -> DataFrame:
         """The new periods and the stored bursts that they reach, each with the ``burst`` it ends up in."""
         new = tallies.groupBy("resource_id", "period").agg(F.min(_FIRST).alias(_FIRST), F.max(_LAST).alias(_LAST))
-        stored = self._bursts.read(among=tallies.select("resource_id").distinct())
-        spans = new.select(*_SPAN, F.lit(True).alias("is_new")).union(stored.select(*_SPAN, F.lit(False)))
+        spans = new.select(*_SPAN, F.lit(True).alias("is_new")).union(self._near(tallies).select(*_SPAN, F.lit(False)))
 
         in_order = Window.partitionBy("resource_id").orderBy(_FIRST)
         reach = F.max(_LAST).over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(self._gap)
@@ -78,6 +77,14 @@ class FailureBursts:
         }
         return numbered.withColumns(merged).where("is_touched")
 
+    def _near(self, tallies: DataFrame) -> DataFrame:
+        """The stored bursts with a period at or next to a new one. Others are too far away to be joined."""
+        reached = tallies.select("resource_id", F.explode(F.sequence(F.col("period") - 1, F.col("period") + 1)))
+        covered = F.explode(F.sequence(self._period(_FIRST), self._period(_LAST))).alias("period")
+        stored = self._bursts.read(among=tallies.select("resource_id").distinct()).select(*_SPAN, covered)
+        place = ["resource_id", "period"]
+        return stored.join(reached.toDF(*place).distinct(), place, "left_semi").select(*_SPAN).distinct()
+
     def _with_counts(self, bursts: DataFrame) -> DataFrame:
         covered = F.sequence(self._period(f"burst.{_FIRST}"), self._period(f"burst.{_LAST}"))
         tallies = self._tallies.matching(bursts.withColumn("period", F.explode(covered)), ["resource_id"])

@@ -76,18 +76,16 @@ class FirstSightings:
         """Aggregates where ``dropDuplicates`` would send all copies of an event to one task.
 
         The current time is the same throughout a batch and in its replay. So an identity is new
-        exactly if the times at which it was seen are all equal.
+        exactly if the times at which it was seen are all equal. Events without an identity can never
+        match, and go around the state.
         """
-        sightings = normalize_events(raw, [*IDENTITY, "ingest_utc"]).select(
-            *identity_columns(),
-            F.when(~is_identifiable(), F.expr("uuid()")).alias("stand_in"),
-            F.current_timestamp().alias("seen"),
-            "ingest_utc",
-        )
-        known = sightings.groupBy(*IDENTITY, "stand_in").agg(
+        events = normalize_events(raw, [*IDENTITY, "ingest_utc"]).select(*identity_columns(), "ingest_utc")
+        sightings = events.where(is_identifiable()).withColumn("seen", F.current_timestamp())
+        known = sightings.groupBy(*IDENTITY).agg(
             F.min("ingest_utc").alias("ingest_utc"), (F.min("seen") == F.max("seen")).alias("is_new")
         )
-        return for_each_update(known.where("is_new"), self._events.append, self._checkpoint)
+        passing = known.where("is_new").drop("is_new").unionByName(events.where(~is_identifiable()))
+        return for_each_update(passing, self._events.append, self._checkpoint)
 
     def read(self) -> DataFrame:
         return self._events.read()

@@ -1,41 +1,40 @@
-"""Running a streaming job over a stored table, to backfill its output or to rehearse a restart."""
+"""Feeding a stored table to a streaming job that needs its rows in order.
 
+The files of a table are in no order, so they are staged once. Jobs that take rows in any order read them in place.
+"""
+
+import math
 from collections.abc import Sequence
-from functools import partial
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from runlens.session import concurrently
 from runlens.sources.folders import Folder
 from runlens.streaming.batches import run_until_caught_up
 
-# Small row groups let the stream split a delivered file among several tasks.
-_ROW_GROUP_BYTES = 4 << 20
-
 
 class Replay:
     """Delivers the rows of a table, unchanged, to a stream in instalments of about equal size.
 
-    Instalments follow ``position``, a number that is never null. Rows with the same position
-    arrive together.
+    Instalments follow ``position``, a whole number that is never null. Rows with the same position arrive
+    together. There are at least ``instalments``, and as many more as keep each to about ``max_rows``.
     """
 
-    def __init__(self, rows: DataFrame, position: Column, path: str, instalments: int = 2):
+    def __init__(self, rows: DataFrame, position: Column, path: str, instalments: int = 2, max_rows: int = 2_000_000):
         self._spark, self._schema = rows.sparkSession, rows.schema
         self._folder = Folder(self._spark, path)
-        self._waiting = [f"instalment-{index}" for index in range(instalments)]
 
+        instalments = max(instalments, math.ceil(rows.count() / max_rows))
         shares = [index / instalments for index in range(1, instalments + 1)]
-        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or []
-        number = sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
-        writers = (rows.where(number == index).write for index in range(instalments))
-        writes = [
-            partial(writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet, f"{path}/{name}")
-            for writer, name in zip(writers, self._waiting)
-        ]
-        concurrently(self._spark, writes)
+        lasts = rows.agg(F.percentile_approx(position, shares, 100 * instalments)).first()[0] or [0]
+        borders = [-math.inf, *sorted({last + 0.5 for last in lasts}), math.inf]
+        cutter = Bucketizer(splits=borders, inputCol="_position", outputCol="instalment")
+        numbered = cutter.transform(rows.withColumn("_position", position)).drop("_position")
+        named = numbered.withColumn("instalment", F.format_string("%010.0f", "instalment"))
+        named.write.partitionBy("instalment").parquet(path)
+        self._waiting = sorted(self._folder.names_descending("instalment=*"))
 
     def stream(self) -> DataFrame:
         inbox = Folder(self._spark, f"{self._folder.path}/inbox")

@@ -3,8 +3,9 @@ from pyspark.errors import StreamingQueryException
 
 from runlens.cli import main
 from runlens.plans.catalog import JOBS
+from runlens.schemas import MESSAGES, RECORD_POSITION
 from runlens.sources.raw_table import RawTable
-from tests.builders import message, run, values
+from tests.builders import message, run, values, write_rows
 
 
 def test_files_flow_through_ingest_and_refresh_into_reports(spark, tmp_path, capsys):
@@ -49,3 +50,16 @@ def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["run", "--help"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())
+
+
+def test_ingest_follows_a_folder_of_messages_and_compaction_repeats_nothing(spark, tmp_path):
+    (tmp_path / "messages").mkdir()
+    raw, watch = f"--raw={tmp_path}/raw", ["watch", "run-states", f"--into={tmp_path}/states"]
+    for number in (1, 2):
+        write_rows(tmp_path / f"messages/{number}.parquet", MESSAGES, [message(number, run("r", "Queued", number))])
+        main(["ingest", raw, f"--messages={tmp_path}/messages", f"--checkpoint={tmp_path}/checkpoint"])
+    main(["compact", raw])
+    main([*watch, raw, f"--output={tmp_path}/seen"])
+    stored = RawTable(spark, f"{tmp_path}/raw", extra=RECORD_POSITION).appended()
+    assert values(stored, "id", "sequence_no") == [(1, 1), (2, 2)]
+    assert values(spark.read.parquet(f"{tmp_path}/seen"), "events_seen") == [2]

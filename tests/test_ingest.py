@@ -11,6 +11,7 @@ from runlens.operators.ingest import MALFORMED, flatten_envelopes, screen_messag
 from runlens.plans.ingest import backfill_from_files, envelope_read_audit
 from runlens.plans.streams import stream_ingest_raw
 from runlens.schemas import MESSAGES, RAW, RAW_WIDTHS, RECORD, RECORD_POSITION, WORKSPACE_LOGS
+from runlens.session import pin
 from runlens.sources.archive import Archive
 from runlens.sources.broker import messages_from_kafka
 from runlens.sources.dataset import Dataset
@@ -56,12 +57,15 @@ def test_widths_count_code_points_and_trailing_spaces(spark):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_reproducible_ids_follow_arrival_and_a_repeated_load_adds_nothing(spark, tmp_path):
+def test_reproducible_ids_follow_arrival_and_a_repeated_load_adds_nothing(spark, tmp_path, monkeypatch):
     twice = message(9, {}, {}, enqueued_utc=at(1))
-    screened = screen_messages(frame(spark, MESSAGES, [message(2, {}, None, {}), twice, twice]))
+    sent = frame(spark, MESSAGES, [message(2, {}, None, {}), twice, twice])
+    pinned = []
+    monkeypatch.setattr("runlens.loads.raw.pin", lambda rows: pinned.append(rows) or pin(rows))
     raw = RawTable(spark, str(tmp_path), base=frame(spark, RAW, [raw_row(40, {})]), extra=RECORD_POSITION)
     for _ in range(2):
-        append_reproducibly(screened, raw, "load")
+        append_reproducibly(sent, raw, "load")
+    assert len(pinned) == 1
     positions = [(41, 9, 0), (42, 9, 0), (43, 9, 1), (44, 9, 1), (45, 2, 0), (46, 2, 2)]
     assert values(raw.appended(), "id", "sequence_no", "record_index") == positions
     assert raw.read().count() == 7

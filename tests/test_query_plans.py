@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runlens.operators import fact
 from runlens.operators.events import normalize_events
 from runlens.operators.fact import with_keys
 from runlens.operators.joins import join_lookup
 from runlens.plans.catalog import JOBS
 from runlens.schemas import RESOURCE
+from runlens.session import INPUT_TASKS
 from runlens.sources.dataset import Dataset
+from tests.comparison import assert_matches_statement
 
 
 @pytest.fixture
@@ -30,7 +33,7 @@ def plan_of(capsys, set_conf):
 def test_filters_on_parsed_values_do_not_parse_again(spark, sample_dir, plan_of):
     events = Dataset(spark, sample_dir).events().where("status = 'Failed' AND duration_sec_derived > 0 AND raw_id > 5")
     plan = plan_of(events)
-    assert plan.count("from_json(StructField(value,StructType") == 1
+    assert plan.count("from_json(StructField(value,MapType") == 1
     assert plan.count("FileScan") == 1
     assert "GreaterThan(id,5)" in plan
 
@@ -73,3 +76,19 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, set
         keyed = with_keys(events, {RESOURCE: members})
     assert len(keyed.collect()) == 60_000
     assert "skew=true" in plan_of(keyed)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("budget", "shuffles"), [(0, 1), (fact.MAX_BROADCAST_BYTES, 0)])
+def test_keying_shuffles_the_wide_rows_once_at_most(spark, odd_dir, plan_of, monkeypatch, budget, shuffles):
+    monkeypatch.setattr(fact, "MAX_BROADCAST_BYTES", budget)
+    keyed = JOBS["fact_events_keyed"](spark, odd_dir)
+    assert len(re.findall(r"\) Exchange\nInput .*payload_json", plan_of(keyed, "formatted"))) == shuffles
+    assert_matches_statement(keyed, "fact_events_keyed", odd_dir)
+
+
+def test_inputs_are_shared_out_only_on_request(spark, sample_dir, plan_of):
+    assert "Exchange" not in plan_of(Dataset(spark, sample_dir).events())
+    session = spark.newSession()
+    session.conf.set(INPUT_TASKS, "3")
+    assert Dataset(session, sample_dir).raw().select(F.spark_partition_id()).distinct().count() == 3

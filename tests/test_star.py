@@ -11,6 +11,7 @@ from runlens.operators.views import register_views
 from runlens.reports.star_audit import constraint_check
 from runlens.schemas import DIMENSIONS, ENTITY, OPERATION, RESOURCE, SOURCE, STATUS
 from runlens.sources.dataset import Dataset
+from runlens.sources.raw_table import RawTable
 from runlens.sources.star_store import StarStore
 from tests.builders import frame, raw_of, run, values
 from tests.comparison import assert_matches_statement, assert_same_rows, expected
@@ -66,9 +67,13 @@ def test_the_calendar_spans_centuries(spark, tmp_path):
 
 def test_a_refresh_takes_each_raw_row_once(spark, tmp_path, monkeypatch):
     raw = raw_of(spark, run("r", "Queued", 0), run("r", "Failed", 2 * 86400), run("s", "Queued", -86400))
-    store = StarStore(spark, str(tmp_path))
-    refresh_star(raw.where("id = 1"), store, _TODAY)
-    run_through_crashes(lambda: refresh_star(raw, store, _TODAY), monkeypatch)
+    table, store = RawTable(spark, f"{tmp_path}/raw", base=raw.where("id = 1")), StarStore(spark, f"{tmp_path}/star")
+    refresh_star(table, store, _TODAY)
+    table.append(raw.where("id = 2"))
+    run_through_crashes(lambda: refresh_star(table, store, _TODAY), monkeypatch)
+    table.append(raw.where("id = 3"))
+    table.compact()
+    refresh_star(table, store, _TODAY)
     assert values(store.fact.read(), "raw_id", "status_key") == [(1, 1), (2, 2), (3, 1)]
     assert store.calendar.read().count() == 4
 
@@ -77,6 +82,21 @@ def test_a_refresh_takes_each_raw_row_once(spark, tmp_path, monkeypatch):
     assert_same_rows(*(slice_measures(totals, ["source", "status"]).collect() for totals in (from_fact, from_events)))
 
 
+def test_a_refresh_opens_no_old_file(spark, tmp_path):
+    raw = raw_of(spark, *(run("r", "Queued", day * 86400) for day in (0, 1, 4)))
+    table, store = RawTable(spark, f"{tmp_path}/raw"), StarStore(spark, f"{tmp_path}/star")
+    for row_id in (1, 2):
+        table.append(raw.where(F.col("id") == row_id))
+        refresh_star(table, store, _TODAY)
+    # Files that the refresh must not open are spoiled on purpose.
+    for path in (*tmp_path.glob("raw/**/*.parquet"), *tmp_path.glob("star/fact_events/*-write-1/**/*.parquet")):
+        path.write_bytes(b"spoiled")
+    table.append(raw.where("id = 3"))
+    for _ in range(2):
+        refresh_star(table, store, _TODAY)
+    assert (store.calendar.read().count(), len(store.fact.current_commits())) == (5, 3)
+
+
 def test_the_failure_measure_overrides_the_status_unless_told_to_keep_it(spark):
     records = [run("r", status, 0) for status in ("Failed", "Failed", "Succeeded", "Error")]
     members = frame(spark, STATUS.schema, [(1, "Failed"), (2, "Succeeded")])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from runlens.functions.text import folded
 from runlens.functions.times import whole_seconds
+from runlens.loads.raw import retry_rejects
 from runlens.operators.fact import resolve_keys
 from runlens.operators.ingest import as_raw_rows, flatten_envelopes
 from runlens.reports.ingestion import fan_out_balance
@@ -144,6 +145,7 @@ def test_strict_ingest_halts_at_the_same_message_until_the_limit_is_raised(spark
         assert values(raw.appended(), "sequence_no") == [0, 2, 3]
 
     run_until_caught_up(ingest_stream_strictly(replay.stream(), raw, checkpoint, {**RAW_WIDTHS, "level": 33}))
+    retry_rejects(raw, {**RAW_WIDTHS, "level": 33}, "recovery")
     assert values(raw.appended(), "sequence_no") == [0, 2, 3, 4, 4, 5]
     assert values(raw.appended(), "id") == [1, 2, 3, 4, 5, 6]
 

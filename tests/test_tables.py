@@ -1,6 +1,7 @@
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,7 +91,8 @@ def test_expiry_rewrites_only_the_day_of_the_cutoff(spark, tmp_path):
     for _ in range(2):
         table.expire(timedelta(days=7), now=at(7 * _DAY))
         assert values(table.read(), "time") == [at(0), at(0), at(_DAY), at(99 * _DAY)]
-    assert {Path(folder).name for folder in table.expired_folders()} == {"day=2024-01-06", "day=2024-01-07"}
+        assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 4
+    assert len(list(tmp_path.glob("commit=*"))) == 2
 
     table.append(frame(spark, schema, [(at(-_DAY),)]))
     table.expire(timedelta(days=30), now=at(7 * _DAY))
@@ -99,6 +101,39 @@ def test_expiry_rewrites_only_the_day_of_the_cutoff(spark, tmp_path):
     assert values(table.read(), "time") == [at(99 * _DAY)]
 
 
+def test_expiry_hides_but_leaves_the_files_of_another_run(spark, tmp_path):
+    schema = {"time": "timestamp_ntz"}
+    ExpiringTable(spark, str(tmp_path), schema, "time").append(frame(spark, schema, [(at(-_DAY),), (at(_DAY),)]))
+    table = ExpiringTable(spark, str(tmp_path), schema, "time")
+    table.expire(timedelta(), now=at(0))
+    assert values(table.read(), "time") == [at(_DAY)]
+    assert [Path(folder).name for folder in table.expired_folders() if Path(folder).exists()] == ["day=2024-01-06"]
+
+
+def test_a_lookup_and_an_upsert_open_only_the_buckets_of_their_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), _PAIRS, ["key"])
+    table.upsert(frame(spark, _PAIRS, [(str(number), number) for number in range(50)]))
+    # Files that must not be opened are spoiled on purpose.
+    others = [path for path in tmp_path.rglob("*.parquet") if "7" not in pq.ParquetFile(path).read()["key"].to_pylist()]
+    for path in others:
+        path.write_bytes(b"spoiled")
+    wanted = frame(spark, {"key": "string"}, [("7",)])
+    table.upsert(table.read(among=wanted).withColumn("value", -F.col("value")))
+    assert others and values(table.read(among=wanted), "value") == [-7]
+
+
+def test_after_compaction_earlier_writes_are_not_read(spark, tmp_path):
+    raw = RawTable(spark, str(tmp_path))
+    for row_id in (1, 2, 3):
+        raw.append(frame(spark, RAW, [raw_row(row_id, {})]))
+    earlier = list(tmp_path.rglob("*.parquet"))
+    raw.compact()
+    # These files are spoiled on purpose.
+    for path in earlier:
+        path.write_bytes(b"spoiled")
+    assert (values(raw.read(), "id"), len(raw.read().inputFiles()), raw.last_id()) == ([1, 2, 3], 1, 3)
+
+
 def test_a_temporary_folder_is_gone_after_an_error(spark):
     with pytest.raises(KeyError), Folder.temporary(spark, "test") as folder:
         parent, _, name = folder.path.rpartition("/")
