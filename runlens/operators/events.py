@@ -167,3 +167,10 @@ def trigger_firings(raw: DataFrame) -> DataFrame:
     }
     logged = unwrap_payloads(raw).where(is_one_of("category", [TRIGGER_CATEGORY]))
     return payload.extract(logged, columns).select(*columns)
+
+
+def record_times(raw: DataFrame) -> DataFrame:
+    """For raw rows of any category: the ``resource_id``, ``ingest_utc`` and the payload's own ``event_time_utc``."""
+    payload = JsonObject("payload_obj_json")
+    timed = payload.extract(unwrap_payloads(raw), {"event_time_utc": _first_time(payload, _RUN_TIME_KEYS)})
+    return timed.select("resource_id", "ingest_utc", "event_time_utc")

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runlens.operators.events import error_events, run_events, trigger_firings
+from runlens.operators.events import error_events, record_times, run_events, trigger_firings
 from runlens.operators.latest import RECENCY
 from runlens.reports import activities, errors, ingestion, lineage, runs
 from runlens.sources.dataset import Dataset
@@ -82,13 +82,14 @@ def run_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each run's duration passed with no activity at work, which is the cost of orchestration."""
     data = Dataset(spark, data_dir)
     attempts = data.attempts("pipeline_run_id", "start_utc", "end_utc", "duration_sec_derived")
-    return activities.idle_time(data.runs("pipeline_name", "duration_sec_derived"), attempts)
+    return activities.idle_time(data.runs("pipeline_name", "duration_sec_derived", "start_utc", "end_utc"), attempts)
 
 
 def trigger_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per schedule, the runs it fired, how many never logged or failed, and how long they took to begin."""
     raw = Dataset(spark, data_dir).raw()
-    return runs.trigger_outcomes(trigger_firings(raw), run_events(raw, ["pipeline_run_id", "status", *RECENCY]))
+    logged = run_events(raw, ["pipeline_run_id", "status", "start_utc", *RECENCY])
+    return runs.trigger_outcomes(trigger_firings(raw), logged)
 
 
 def resource_logging_gaps(
@@ -98,7 +99,7 @@ def resource_logging_gaps(
     allowed_silence: timedelta = timedelta(hours=24),
 ) -> DataFrame:
     """When each resource went silent and for how long, so that an outage of logging isn't read as calm."""
-    return ingestion.logging_gaps(Dataset(spark, data_dir).raw(), now, allowed_silence)
+    return ingestion.logging_gaps(record_times(Dataset(spark, data_dir).raw()), now, allowed_silence)
 
 
 def run_call_tree(spark: SparkSession, data_dir: str) -> DataFrame:

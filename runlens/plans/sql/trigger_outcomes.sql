@@ -13,7 +13,8 @@ WITH firings AS (
     SELECT *, date_diff('second', date_trunc('second', fired_utc), date_trunc('second', began_utc)) AS delay
     FROM firings
     LEFT JOIN (
-        SELECT folded_run, min(event_time_utc) AS began_utc
+        SELECT folded_run,
+               coalesce(min(start_utc) FILTER (start_utc > TIMESTAMP '1900-01-01'), min(event_time_utc)) AS began_utc
         FROM stored_events
         WHERE entity_type = 'pipeline_run'
         GROUP BY 1

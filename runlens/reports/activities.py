@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from runlens.functions.measures import sum_or_zero
 from runlens.functions.statuses import is_failure, is_success
-from runlens.functions.text import fold, folded
+from runlens.functions.text import folded
+from runlens.functions.times import exact_seconds
 from runlens.operators.intervals import occupancy
 from runlens.operators.joins import join_lookup
 from runlens.operators.quantiles import histogram, with_median
@@ -53,25 +54,35 @@ def retries(attempts: DataFrame) -> DataFrame:
     )
 
 
-def _occupancy_per(attempts: DataFrame, column: str) -> DataFrame:
-    """The occupancy of each folded value of a column by the attempts that took any time."""
+def _lasting(attempts: DataFrame, column: str) -> DataFrame:
+    """The bounds of the attempts that took any time, with the folded value of a column."""
     lasting = attempts.dropna(subset=[column, "duration_sec_derived"]).where(F.col("end_utc") > F.col("start_utc"))
-    return occupancy(lasting.withColumn(column, fold(column)), column).withColumnRenamed("intervals", "attempts")
+    return lasting.select(folded(column), "start_utc", "end_utc")
 
 
 def peak_concurrency(attempts: DataFrame) -> DataFrame:
     """Per resource, the most attempts that ran at once, when that first happened, and its busy time."""
-    return _occupancy_per(attempts, "resource_id")
+    return occupancy(_lasting(attempts, "resource_id"), "resource_id").withColumnRenamed("intervals", "attempts")
 
 
 def idle_time(runs: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Per run that has a duration and attempts, how much of it passed with no attempt at work."""
-    durations = runs.dropna(subset=["duration_sec_derived"]).select(
-        folded("pipeline_run_id"), "pipeline_name", F.col("duration_sec_derived").alias("run_sec")
+    """Per run that has a duration and attempts, how much of it passed with no attempt at work.
+
+    Attempts count only for the time within their run's bounds. A run that ends before it starts has no idle time.
+    """
+    run, start, end = "pipeline_run_id", F.col("run_start"), F.col("run_end")
+    bounds = runs.dropna(subset=["duration_sec_derived"]).select(
+        folded(run), "pipeline_name", "duration_sec_derived", "start_utc", "end_utc"
     )
-    idle = F.greatest(F.col("run_sec") - F.col("busy_sec"), F.lit(0.0))
-    work = _occupancy_per(attempts, "pipeline_run_id").drop("peak_utc")
-    return durations.join(work, "pipeline_run_id").withColumn("idle_sec", idle)
+    bounds = bounds.toDF(run, "pipeline_name", "run_sec", "run_start", "run_end")
+    clipped = {"start_utc": F.greatest("start_utc", start), "end_utc": F.least("end_utc", end)}
+    spans = pin(join_lookup(_lasting(attempts, run), bounds, [run], "inner").withColumns(clipped))
+
+    work = occupancy(spans.where(F.col("end_utc") > F.col("start_utc")), run).select(run, "peak_running", "busy_sec")
+    counted = spans.groupBy(*bounds.columns).agg(F.count("*").alias("attempts"))
+    length = F.when(end >= start, (exact_seconds(end) - exact_seconds(start)).cast("double"))
+    measured = counted.join(work, run, "left").fillna(0, ["peak_running", "busy_sec"])
+    return measured.withColumn("idle_sec", length - F.col("busy_sec")).drop("run_start", "run_end")
 
 
 def slow_outliers(attempts: DataFrame, threshold: float = 5.0, min_attempts: int = 5) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from runlens.functions.measures import avg_duration, success_rate
 from runlens.functions.statuses import is_failure, is_success, is_unfinished
 from runlens.functions.text import fold, folded
-from runlens.functions.times import seconds_between, time_literal
+from runlens.functions.times import PLACEHOLDER_END, seconds_between, time_literal
 from runlens.operators.events import is_activity, is_run
 from runlens.operators.joins import join_lookup
 from runlens.operators.latest import RECENCY
@@ -159,14 +159,19 @@ def failure_incidents(runs: DataFrame) -> DataFrame:
 
 
 def trigger_outcomes(firings: DataFrame, run_events: DataFrame) -> DataFrame:
-    """Per schedule, how many of the runs it fired never logged or failed, and how long they took to begin."""
+    """Per schedule, how many of the runs it fired never logged or failed, and how long they took to begin.
+
+    A run began at the earliest start that it states, and without one when it first logged.
+    """
     fired = (
         firings.dropna(subset=["trigger_name", "pipeline_run_id"])
         .groupBy(folded("trigger_name"), folded("pipeline_run_id"))
         .agg(F.min("fired_utc").alias("fired_utc"))
     )
+    stated_start = F.when(F.col("start_utc") > time_literal(PLACEHOLDER_END), F.col("start_utc"))
     logged = run_events.groupBy(folded("pipeline_run_id")).agg(
-        F.min("event_time_utc").alias("began_utc"), F.max(F.struct(*RECENCY, "status")).alias("latest")
+        F.coalesce(F.min(stated_start), F.min("event_time_utc")).alias("began_utc"),
+        F.max(F.struct(*RECENCY, "status")).alias("latest"),
     )
     delay = seconds_between(F.col("fired_utc"), F.col("began_utc"))
     return (
