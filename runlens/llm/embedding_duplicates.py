@@ -63,9 +63,9 @@ def embedding_duplicates(
     where there is no other. No rows give no rows, and other columns are ignored.
     """
     rows = pick(vectors, vec_id=id, vector=embedding)
-    rows = rows.withColumn("key", content_key("vector")).withColumn("usable", _has_direction("vector"))
+    rows = rows.withColumn("key", F.when(_has_direction("vector"), content_key("vector")))
     with Scratch.open(vectors.sparkSession, "embedding-duplicates") as scratch:
-        copies = rows.where("usable").groupBy("key", "vector")
+        copies = rows.dropna(subset=["key"]).groupBy("key", "vector")
         distinct = copies.agg(F.count("*").alias("copies"), F.min("vec_id").alias("least_id"))
         nodes = scratch.store(distinct.withColumn("node", F.monotonically_increasing_id()))
         finds = scratch.store(_search(nodes, min_cosine, settings, scratch))
@@ -74,10 +74,9 @@ def embedding_duplicates(
         grouped = scratch.store(with_components(counted, finds.selectExpr("node AS a", "anchor AS b"), scratch))
         names = grouped.groupBy("component").agg(F.min("least_id").alias("component_id"))
         linked = join_lookup(rows.select("vec_id", "key"), join_lookup(grouped, names, ["component"]), ["key"])
-        n_links = F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)
-        component_id = F.coalesce("component_id", "vec_id")
-        kept = F.equal_null("vec_id", component_id)
-        return pin(linked.select("vec_id", n_links, component_id, kept).toDF("vec_id", "n_links", "component_id", "kept"))
+        n_links = (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links")
+        named = linked.select("vec_id", n_links, F.coalesce("component_id", "vec_id").alias("component_id"))
+        return pin(named.withColumn("kept", F.equal_null("vec_id", "component_id")))
 
 
 def _has_direction(vector: str) -> Column:
@@ -107,8 +106,9 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings, scratc
 
     ship_library(spark)
     plain = nodes.select("node", "copies", "vector")
-    coded = scratch.store(plain.mapInArrow(encode, f"{plain.schema.toDDL()}, lists array<int>, codes binary, error float"))
-    return _tiles(coded, settings.block_size).groupBy("list", "stored_block", "probing_block").applyInArrow(compare, _FINDS)
+    coded = plain.mapInArrow(encode, f"{plain.schema.toDDL()}, lists array<int>, codes binary, error float")
+    tiles = _tiles(scratch.store(coded), settings.block_size)
+    return tiles.groupBy("list", "stored_block", "probing_block").applyInArrow(compare, _FINDS)
 
 
 def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
@@ -129,8 +129,8 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     filed = F.transform(F.sequence(F.lit(0), F.col("probing_blocks") - 1), lambda block: tile(own_stored, block))
     at_home = F.col("rank") == 0
     tiles = visits.select("*", F.inline(F.when(at_home, F.array_union(probed, filed)).otherwise(probed)))
-    roles = {"stored": at_home & (F.col("stored_block") == own_stored), "probing": F.col("probing_block") == own_probing}
-    return tiles.withColumns(roles).drop("rank", "stored_blocks", "probing_blocks")
+    stored, probing = at_home & (F.col("stored_block") == own_stored), F.col("probing_block") == own_probing
+    return tiles.withColumns({"stored": stored, "probing": probing}).drop("rank", "stored_blocks", "probing_blocks")
 
 
 def _compare(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:

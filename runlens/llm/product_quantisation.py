@@ -28,7 +28,7 @@ class Quantiser:
         """Learn from unit vectors, with as many probes as find a share ``recall`` of the pairs at ``cosine``."""
         chance = np.random.default_rng(0)
         sample = sample.astype(np.float32)
-        centres = _kmeans(sample, lists, chance)
+        centres = _apart(_kmeans(sample, lists, chance), math.sqrt(2 - 2 * cosine) / 2)
         residuals = sample - centres[_nearest(sample, centres)[:, 0]]
         subspaces = np.array_split(residuals, math.ceil(sample.shape[1] / subspace_size), axis=1)
         codebooks = [_kmeans(np.ascontiguousarray(part), _CODEWORDS, chance) for part in subspaces]
@@ -80,6 +80,18 @@ def _kmeans(points: np.ndarray, wanted: int, chance: np.random.Generator) -> np.
     return centres
 
 
+def _apart(centres: np.ndarray, distance: float) -> np.ndarray:
+    """The centres without those within a distance of an earlier one that stays.
+
+    A large group of near copies draws many centres, and its members would lie in more lists than they probe.
+    """
+    stays = np.ones(len(centres), bool)
+    for index, centre in enumerate(centres):
+        if stays[index]:
+            stays[index + 1 :] &= np.linalg.norm(centres[index + 1 :] - centre, axis=1) > distance
+    return centres[stays]
+
+
 def _sufficient_probes(
     sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, chance: np.random.Generator
 ) -> int:

@@ -39,6 +39,14 @@ def test_table_lookups_are_within_the_coding_error_of_the_true_distance():
     assert errors.mean() < 0.5
 
 
+def test_a_group_of_a_third_of_all_vectors_shares_one_list():
+    chance = np.random.default_rng(4)
+    others = _unit(chance.standard_normal((4000, 64)))
+    group = _near(np.repeat(others[:1], 2000, axis=0), chance.uniform(0.95, 1, 2000), chance)
+    quantiser = Quantiser.fit(np.vstack([others, group]), 77, 8, 0.9, 0.98)
+    assert len(set(quantiser.encode(group)[0][:, 0])) == 1 and len(quantiser.centres) > 40
+
+
 def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(2)
     originals = _unit(chance.standard_normal((2500, 64)))
@@ -61,7 +69,7 @@ def test_a_crowded_list_is_counted_exactly_across_tiles(spark):
 
 
 def test_odd_vectors_link_with_nothing_and_odd_ids_count(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None, 1.0], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*enumerate(2 * unusable), (20, [1.0, 1.0, 0.0])]
     rows += [(30, [1.0, 1.0]), (30, [1.0, 1.0]), (None, [1e300, 1e300]), (31, [1e-300, 1.1e-300]), (32, [-1.0, -1.0])]
     table = with_clashes(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), "n_links")
@@ -72,4 +80,5 @@ def test_odd_vectors_link_with_nothing_and_odd_ids_count(spark):
 
 
 def test_the_sample_has_the_components_of_all_pairs(spark, sample_dir):
-    assert_same_rows(jobs.embedding_components(spark, sample_dir).collect(), run_sql(sql.EMBEDDING_COMPONENTS, sample_dir)[1])
+    _, wanted = run_sql(sql.EMBEDDING_COMPONENTS, sample_dir)
+    assert_same_rows(jobs.embedding_components(spark, sample_dir).collect(), wanted)
