@@ -131,7 +131,8 @@ class _Processes(NamedTuple):
         middle = np.minimum(np.maximum(2 * self.low, 1), (self.low + self.high) >> 1)
         lower_inherits = uniform(random_bits(self.seed, 1)) * (self.high - self.low) < middle - self.low
         halves = []
-        for step, low, high, inherits in ((2, self.low, middle, lower_inherits), (3, middle, self.high, ~lower_inherits)):
+        lower, upper = (self.low, middle, lower_inherits), (middle, self.high, ~lower_inherits)
+        for step, (low, high, inherits) in enumerate((lower, upper), 2):
             seed = random_bits(self.seed, step)
             wait = -np.log(uniform(seed)) / (high - low)
             halves.append(_Processes(self.shingle, seed, low, high, np.where(inherits, self.point, self.point + wait)))

@@ -171,7 +171,7 @@ def train_language_model(
     if sizes:
         examples = _sample(labelled, sizes, max_examples_per_language)
         letters = apply_to_texts(docs.sparkSession, _letters_only, "string", "text").alias("letters")
-        words = examples.select("language", letters).select("language", F.explode(F.split("letters", " ")).alias("word"))
+        words = examples.select("language", letters).withColumn("word", F.explode(F.split("letters", " ")))
         word_counts = pin(words.where(F.col("word") != "").groupBy("language", "word").count())
         for _ in range(iterations):
             counts = _expected_counts(word_counts, vocabulary, _log_shares(counts))

@@ -96,7 +96,8 @@ class Schedule:
             chance = np.random.default_rng([self.seed, shard])
             counts = _multinomial_within(chance, (end - done).sum() // (shards - number), end - done)
             places = {"shard": np.full(counts.sum(), shard), "slot": chance.permutation(counts.sum())}
-            yield pa.record_batch(places | self._filling(np.repeat(np.arange(len(draws)), counts), ranges(done, counts)))
+            streams = np.repeat(np.arange(len(draws)), counts)
+            yield pa.record_batch(places | self._filling(streams, ranges(done, counts)))
             done = done + counts
 
     def _filling(self, streams: np.ndarray, draws: np.ndarray) -> dict[str, np.ndarray]:
@@ -163,7 +164,7 @@ class Mixture:
         self._layout = pin(streams.with_earlier_sum("position", "size").rows())
 
     def spans(self) -> DataFrame:
-        """The mix itself: at ``offset`` of a ``slot`` of a ``shard`` lie ``length`` words of a document from ``start``."""
+        """The mix: at ``offset`` in a ``slot`` of a ``shard`` lie ``length`` words of a document from ``start``."""
         return self._spans().select("shard", "slot", "offset", "source", "epoch", "block", "doc_id", "start", "length")
 
     def blocks(self) -> DataFrame:
@@ -171,8 +172,8 @@ class Mixture:
         words = F.slice(F.regexp_extract_all(self._text, F.lit(WORD), 0), F.col("start") + 1, "length").alias("words")
         spans = F.sort_array(F.collect_list(F.struct("offset", "doc_id", words))).alias("spans")
         slots = self._with_documents(self._spans()).groupBy("shard", "slot", "source").agg(spans)
-        contents = {"words": F.flatten("spans.words"), "doc_ids": F.col("spans.doc_id"), "offsets": F.col("spans.offset")}
-        return slots.withColumns(contents).drop("spans")
+        origins = {"doc_ids": F.col("spans.doc_id"), "offsets": F.col("spans.offset")}
+        return slots.withColumns({"words": F.flatten("spans.words"), **origins}).drop("spans")
 
     def usage(self) -> DataFrame:
         """Per document its ``size``, its source's ``source_size`` and ``target``, and the words ``taken``."""

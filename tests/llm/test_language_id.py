@@ -14,8 +14,10 @@ _PIECES = [b" ", b"a", b"b", b"\xc3", b"\xa9", b" a", b"ab", b"aba", b" abab", b
 
 
 def _segmentations(text: bytes) -> list[list[int]]:
+    if not text:
+        return [[]]
     starts = [(number, piece) for number, piece in enumerate(_PIECES) if text.startswith(piece)]
-    return [[number, *rest] for number, piece in starts for rest in _segmentations(text[len(piece) :])] if text else [[]]
+    return [[number, *rest] for number, piece in starts for rest in _segmentations(text[len(piece) :])]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +40,8 @@ def test_the_lattice_sums_and_averages_over_every_segmentation():
 
 def test_held_out_documents_get_their_language(spark, sample_root):
     data_dir = str(sample_root / "sf0.01")
-    rows = jobs.predicted_languages(spark, data_dir).join(jobs.read_table(spark, data_dir, "documents"), "doc_id").collect()
+    docs = jobs.read_table(spark, data_dir, "documents")
+    rows = jobs.predicted_languages(spark, data_dir).join(docs, "doc_id").collect()
     assert fmean(row.lang_pred == row.lang for row in rows if row.held_out) > 0.98
     assert all(0.25 <= row.score <= 1 for row in rows)
 

@@ -46,7 +46,8 @@ def test_the_sample_meets_its_targets_however_it_is_partitioned(spark, sample_di
     usage = sorted(jobs.mixed_words(spark, sample_dir).collect())
     docs = jobs.read_table(spark, sample_dir, "documents")
     assert [row[:2] for row in usage] == sorted((row.doc_id, len(words(row.text))) for row in docs.collect())
-    assert sum({row.source: row.target for row in usage}.values()) == pytest.approx(1.5 * sum(row.size for row in usage))
+    targets = {row.source: row.target for row in usage}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(row.size for row in usage))
     _assert_targets_are_met(usage)
     assert usage == sorted(jobs.source_mixture(docs.repartition(5)).usage().collect())
 

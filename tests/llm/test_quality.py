@@ -33,7 +33,8 @@ def references(spark):
 
 
 def test_counts_match_a_plain_reading_of_odd_texts(spark, references):
-    texts = ["a", "a a", "a a a", "a a a a", "a b c x a b c", "ab c d a bc d", "a\n \na\n \na\r\n\n<|>\n<|>", "a b " * 9000]
+    texts = ["a", "a a", "a a a", "a a a a", "a b c x a b c", "ab c d a bc d"]
+    texts += ["a\n \na\n \na\r\n\n<|>\n<|>", "a b " * 9000]
     docs = with_clashes(documents(spark, [*ODD, *enumerate(texts)]), "kept", "n_words")
     judged = judge_quality(docs, references).collect()
     assert len(judged) == len(ODD) + len(texts)
@@ -69,8 +70,9 @@ def test_the_sample_is_judged_like_its_labels_without_python(spark, sample_root,
     plan = capsys.readouterr().out
     assert "Python" not in plan and "Exchange" not in plan
     rows = {row.doc_id: row for row in verdicts.collect()}
-    assert all(rows[doc.doc_id][1:7] == _counts(doc.text) for doc in jobs.read_table(spark, data_dir, "documents").collect())
-    labels = [label for label in jobs.read_table(spark, data_dir, "labels").collect() if not rows[label.doc_id].base_failed]
+    docs, labels = (jobs.read_table(spark, data_dir, table).collect() for table in ("documents", "labels"))
+    assert all(rows[doc.doc_id][1:7] == _counts(doc.text) for doc in docs)
+    labels = [label for label in labels if not rows[label.doc_id].base_failed]
     outcomes = Counter((label.quality, rows[label.doc_id].kept) for label in labels)
     assert outcomes[1, False] <= 0.01 * outcomes[1, True] and outcomes[0, True] <= 0.2 * outcomes[0, False]
 

@@ -28,7 +28,8 @@ def _order(sharded) -> list[int]:
 def test_the_sample_comes_back_whole_from_its_shards(spark, sample_dir):
     rows = jobs.shard_slots(spark, sample_dir).collect()
     texts = [(row.doc_id, row.text.encode()) for row in jobs.read_table(spark, sample_dir, "documents").collect()]
-    assert sorted(row[:3] for row in rows) == sorted((doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts)
+    wanted = [(doc_id, len(text) + 8, zlib.crc32(text)) for doc_id, text in texts]
+    assert sorted(row[:3] for row in rows) == sorted(wanted)
     _assert_even_and_gapless(rows, 24)
 
 

@@ -52,7 +52,8 @@ def test_features_by_hand():
 
 
 def test_new_disguised_and_inflected_insults_are_caught_and_odd_rows_pass(spark, model):
-    toxic = [_toxic(1000), _toxic(1001, ["BL0RP1D!", "g.n.a.w.f.i.x"]), _toxic(1002, ["blorpiest"]), _toxic(3, length=9000)]
+    toxic = [_toxic(1000), _toxic(1001, ["BL0RP1D!", "g.n.a.w.f.i.x"]), _toxic(1002, ["blorpiest"])]
+    toxic.append(_toxic(3, length=9000))
     rows = [*((1, text) for text in toxic), *((0, prose(seed)) for seed in range(2000, 2050)), *ODD]
     scored = score_toxicity(with_clashes(documents(spark, rows), "score"), model).collect()
     assert [row.predicted for row in scored] == [int(row[0] == 1) for row in rows]

@@ -18,7 +18,8 @@ _STRICTNESS = {"block": 2, "allow": 1, "remove": 0}
 def _deciding(entries: list[tuple], url: str, time: datetime | None) -> tuple:
     """Replay each list's log up to the time."""
     state, time = {}, time or at(10**6)
-    for entry in sorted(entries, key=lambda each: (each[3] or datetime.min, _STRICTNESS[each[2]], each[4] or datetime.max)):
+    log = sorted(entries, key=lambda each: (each[3] or datetime.min, _STRICTNESS[each[2]], each[4] or datetime.max))
+    for entry in log:
         if (entry[3] or datetime.min) <= time:
             state[entry[:2]] = entry
     host, _, path = url.removeprefix("http://").partition("/")
@@ -70,8 +71,9 @@ def test_disguised_urls_are_blocked_and_lookalikes_kept_without_python(spark, ca
         "http://" + "a." * 20_000 + "bad.example/ads" + "/b" * 20_000,
         "http://[::1]:80/",
     ]
-    kept = [None, "", "no url", "http://notbad.example/ads", "http://bad.example/adsl", "http://bad.example@ok.example/ads"]
-    entries = frame(spark, _ENTRY, [(None, pattern, "block", None, None) for pattern in ("*.bad.example/ads/", "[::1]")])
+    kept = [None, "", "no url", "http://notbad.example/ads", "http://bad.example/adsl"]
+    kept.append("http://bad.example@ok.example/ads")
+    entries = frame(spark, _ENTRY, [(None, pattern, "block") for pattern in ("*.bad.example/ads/", "[::1]")])
     captures = with_clashes(frame(spark, _CAPTURE, [(url, at(0)) for url in blocked + kept]), "host", "time")
     judged = judge_captures(captures, with_clashes(entries))
     rows = judged.collect()
