@@ -65,8 +65,13 @@ class RawTable:
 
     def compact(self) -> None:
         """Write the appended rows anew as one commit with few files. Readers then no longer list the earlier ones."""
-        if len(self._rows.current_commits()) > 1:
-            self._rows.replace(self._rows.read().hint("rebalance", *_LAYOUT))
+        rows = self._rows.read()
+        if len(self._rows.current_commits()) < 2 or rows.isEmpty():
+            return
+        stored = self._rows.spark.read.parquet(self._rows.folder.path, mergeSchema=True).drop("commit", *rows.columns)
+        if stored.columns:
+            raise ValueError(f"Compacting would lose {', '.join(stored.columns)}; open the table with them as extra.")
+        self._rows.replace(rows.hint("rebalance", *_LAYOUT))
 
     def written_after(self, write: int | None) -> tuple[DataFrame, int]:
         """The rows of the writes after a numbered one, and the number of the last. None is before the base.

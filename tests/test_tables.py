@@ -123,9 +123,11 @@ def test_a_lookup_and_an_upsert_open_only_the_buckets_of_their_keys(spark, tmp_p
 
 
 def test_after_compaction_earlier_writes_are_not_read(spark, tmp_path):
-    raw = RawTable(spark, str(tmp_path))
+    raw = RawTable(spark, str(tmp_path), extra={"feed": "string"})
     for row_id in (1, 2, 3):
-        raw.append(frame(spark, RAW, [raw_row(row_id, {})]))
+        raw.append(frame(spark, {**RAW, "feed": "string"}, [raw_row(row_id, {})]))
+    with pytest.raises(ValueError, match="feed"):
+        RawTable(spark, str(tmp_path)).compact()
     earlier = list(tmp_path.rglob("*.parquet"))
     raw.compact()
     # These files are spoiled on purpose.
