@@ -31,13 +31,15 @@ class Inbox:
         """
         last = next(self._ranges.commits(), None)
         if last is None:
-            self._ranges.replace(_ranges_beyond(messages.withColumn("up_to", F.lit(None).cast("bigint"))), _label(1))
+            self._ranges.replace(_next_ranges(messages.withColumn("up_to", F.lit(None).cast("bigint"))), _label(1))
             yield messages, _label(1)
             return
         yield self._delivered(messages), label_of(last)
 
         marked = messages.join(self._ranges.read(), "partition_id", "left")
-        ranges = pin(_ranges_beyond(marked.unionByName(self._ranges.read(), allowMissingColumns=True), checked=True))
+        with_idle_partitions = marked.unionByName(self._ranges.read(), allowMissingColumns=True)
+        behind = F.count_distinct(F.when(F.col("sequence_no") <= F.col("up_to"), F.col("sequence_no")))
+        ranges = pin(_next_ranges(with_idle_partitions, (behind > F.max("numbers")).alias("filled")))
         filled, advanced = ranges.agg(F.max("filled"), F.max(~F.equal_null("after", "up_to"))).first()
         if filled:
             raise ChangedInputError("New messages lie behind the position up to which their partition was read.")
@@ -56,13 +58,11 @@ def _label(number: int) -> str:
     return f"delivery-{number}"
 
 
-def _ranges_beyond(marked: DataFrame, checked: bool = False) -> DataFrame:
-    """From messages with the ``up_to`` of their partition, the next ranges; if ``checked``, also what was ``filled``."""
-    numbers = F.count_distinct("sequence_no")
-    behind = F.count_distinct(F.when(F.col("sequence_no") <= F.col("up_to"), F.col("sequence_no")))
+def _next_ranges(marked: DataFrame, *more: Column) -> DataFrame:
+    """From messages with the ``up_to`` of their partition, the ranges beyond it, with ``more`` aggregates."""
     return marked.groupBy("partition_id").agg(
-        *([(behind > F.max("numbers")).alias("filled")] if checked else []),
+        *more,
         F.max("up_to").alias("after"),
         F.max(F.greatest("sequence_no", "up_to")).alias("up_to"),
-        numbers.alias("numbers"),
+        F.count_distinct("sequence_no").alias("numbers"),
     )

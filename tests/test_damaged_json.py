@@ -12,7 +12,8 @@ from runlens.schemas import MESSAGES, RAW
 from tests.builders import frame, message, raw_row, values
 
 _SPLINTERS = ["", "", "", *'{}[]",:\\x1 \n', "null", "tru", '{"k":', "}}", "]}"]
-_CONTINUATIONS = [',"x":1', ',"x":null', ',"complete":true} junk', '},"x":{"y":1', "}}", "]", ",1", "],[1", ',"a"] junk']
+_CONTINUATIONS = [',"x":1', ',"x":null', ',"complete":true} junk', '},"x":{"y":1', "}}"]
+_CONTINUATIONS += ["]", ",1", "],[1", ',"a"] junk']
 
 
 def _damaged(document: dict) -> list[str]:

@@ -57,7 +57,8 @@ def report(spark, tmp_path_factory):
 def test_idle_days_appear_and_a_day_leaves_the_trailing_week_after_seven(report):
     days = values(report("measures_by_day"), "calendar_date", *_MEASURES, "success_rate_7d")
     assert len(days) == 9
-    assert days[:3] == [(date(2024, 1, 31), 1, 1, 0.0), (date(2024, 2, 1), 2, 1, 1 / 3), (date(2024, 2, 2), 0, 0, 1 / 3)]
+    assert days[:2] == [(date(2024, 1, 31), 1, 1, 0.0), (date(2024, 2, 1), 2, 1, 1 / 3)]
+    assert days[2] == (date(2024, 2, 2), 0, 0, 1 / 3)
     assert days[-2:] == [(date(2024, 2, 7), 1, 0, 2 / 3), (date(2024, 2, 8), 1, 0, 1.0)]
 
 

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 
 from runlens.operators.graphs import find_roots, nearest_origins
 from runlens.operators.ordering import OrderedGroups, number_pinned, sort_pinned
@@ -55,10 +56,17 @@ def test_roots_of_long_chains_wide_trees_and_cycles(spark):
     assert values(roots, "node", "root", "depth") == wanted
 
 
-def test_nearest_origins_match_a_search_from_each_origin(spark):
+def test_nearest_origins_match_a_search_from_each_origin_and_look_back_only_a_little(spark, monkeypatch):
+    tables_read, read = [], DataFrameReader.parquet
+
+    def counting(reader, *paths):
+        tables_read.append(len(paths))
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
     random = Random(2)
     edges = [(random.randrange(80), random.randrange(80)) for _ in range(130)]
-    edges += [(node, node + 1) for node in range(100, 115)]
+    edges += [(node, node + 1) for node in range(100, 120)]
     origins, nearest = [3, 5, 8, 100, 999], {}
     for origin in origins:
         seen, frontier, hops = set(), {origin}, 0
@@ -70,3 +78,4 @@ def test_nearest_origins_match_a_search_from_each_origin(spark):
     starts = frame(spark, {"node": "int"}, [(origin,) for origin in origins])
     reached = nearest_origins(frame(spark, {"tail": "int", "head": "int"}, edges), starts)
     assert values(reached, "node", "hops", "origin") == sorted((node, *best) for node, best in nearest.items())
+    assert max(tables_read[:-1]) == 8 and tables_read[-1] > 20

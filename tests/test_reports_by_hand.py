@@ -37,28 +37,33 @@ def _all(rows) -> list:
 
 
 def test_a_run_counts_once_on_the_day_of_its_latest_event(report):
-    states = [("a", "Queued", -_DAY), ("A ", "Failed", 5), ("b", "Succeeded", 5), ("b", "Cancelled", 5), ("c", "Queued", 9)]
+    states = [("a", "Queued", -_DAY), ("A ", "Failed", 5)]
+    states += [("b", "Succeeded", 5), ("b", "Cancelled", 5), ("c", "Queued", 9)]
     outcomes = report("run_outcomes_daily", *(run(*state, pipelineName="Nightly") for state in states))
     shown = ("run_date", "pipeline_name", "runs", "succeeded", "failed", "unfinished", "other")
     assert values(outcomes, *shown) == [(_SUNDAY, "nightly", 3, 0, 1, 1, 1)]
 
 
 def test_runs_without_attempts_and_attempts_without_a_run_are_both_summed(report):
-    attempts = [_attempt("B", "1", "Queued", 0, 1), _attempt("b", "1", "Failed", 0, 4), _attempt("b", "2", "Succeeded", 5, 7)]
+    attempts = [_attempt("B", "1", "Queued", 0, 1), _attempt("b", "1", "Failed", 0, 4)]
+    attempts.append(_attempt("b", "2", "Succeeded", 5, 7))
     summary = report("run_activity_summary", run("a", "Queued", 0), *attempts)
     shown = ("pipeline_run_id", "has_run_event", "attempts", "failed_attempts", "activity_sec", "last_activity_utc")
     assert values(summary, *shown) == [("a", True, 0, 0, None, None), ("b", False, 2, 1, 6, at(7))]
 
 
 def test_the_first_error_is_the_earliest_dated_one_and_ties_go_by_id(report):
-    attempts = [activity("a", name, "Error", time) for name, time in [("undated", None), ("z", 3), ("y", 3), ("late", 4)]]
-    runs = [run("a", "Failed", 9), run("b", "Failed", 9), run("c", "Succeeded", 9), activity("c", "absorbed", "Failed", 1)]
+    times = {"undated": None, "z": 3, "y": 3, "late": 4}
+    attempts = [activity("a", name, "Error", time) for name, time in times.items()]
+    attempts.append(activity("c", "absorbed", "Failed", 1))
+    runs = [run("a", "Failed", 9), run("b", "Failed", 9), run("c", "Succeeded", 9)]
     errors = report("failed_run_first_error", *attempts, *runs)
     assert values(errors, "pipeline_run_id", "failed_attempts", "activity_run_id") == [("a", 4, "z"), ("b", 0, None)]
 
 
 def test_a_run_is_stuck_only_beyond_the_allowed_silence_of_it_and_its_activities(report):
-    runs = [run("stuck", "InProgress", -1), run("edge", "Queued", 0), run("busy", "Queued", -9), run("done", "Failed", -9)]
+    runs = [run("stuck", "InProgress", -1), run("edge", "Queued", 0), run("busy", "Queued", -9)]
+    runs.append(run("done", "Failed", -9))
     stuck = report("stuck_runs", *runs, activity("busy", "1", "Queued", 5), now=at(3600))
     assert values(stuck, "pipeline_run_id", "silent_sec") == [("stuck", 3601)]
 
@@ -77,21 +82,24 @@ def test_only_a_success_ends_an_incident(report):
 
 
 def test_a_run_begins_at_its_stated_start_or_else_when_it_first_logs(report):
-    firings = (run(name, None, 0, triggerName=name) | {"category": "TriggerRuns"} for name in ("prompt", "silent", "vague"))
+    firings = (run(name, None, 0, triggerName=name, category="TriggerRuns") for name in ("prompt", "silent", "vague"))
     runs = [run("prompt", "Failed", 100, start=iso(0)), run("vague", "Queued", 7, start=_PLACEHOLDER)]
-    outcomes = values(report("trigger_outcomes", *firings, *runs), "trigger_name", "silent_runs", "failed_runs", "max_delay_sec")
+    shown = ("trigger_name", "silent_runs", "failed_runs", "max_delay_sec")
+    outcomes = values(report("trigger_outcomes", *firings, *runs), *shown)
     assert outcomes == [("prompt", 0, 1, 0), ("silent", 1, 0, None), ("vague", 0, 0, 7)]
 
 
 def test_copies_without_a_duration_count_but_have_no_speed(report):
-    outputs = [{"rowsCopied": 100, "copyDuration": 1}, {"rowsCopied": 20, "copyDuration": 3}, {"rowsCopied": 7, "copyDuration": 0}]
-    attempts = (_attempt("a", str(n), "Succeeded", 0, 1, properties={"Output": each}) for n, each in enumerate([*outputs, {}]))
+    copies = [(100, 1), (20, 3), (7, 0), (None, 5)]
+    outputs = [{"Output": {"rowsCopied": rows, "copyDuration": seconds}} for rows, seconds in copies]
+    attempts = (_attempt("a", str(n), "Succeeded", 0, 1, properties=each) for n, each in enumerate(outputs))
     throughput = report("copy_throughput", *attempts)
     assert values(throughput, "copies", "rows_copied", "copy_sec", "rows_per_sec") == [(3, 127, 4, 30.0)]
 
 
 def test_only_a_success_after_the_last_failure_is_a_recovery(report):
-    tries = [("a", "Failed", 0, 5), ("a", "Succeeded", 6, 7), ("b", "Failed", 0, 2), ("b", "Succeeded", 1, 2), ("c", "Succeeded", 0, 1)]
+    tries = [("a", "Failed", 0, 5), ("a", "Succeeded", 6, 7)]
+    tries += [("b", "Failed", 0, 2), ("b", "Succeeded", 1, 2), ("c", "Succeeded", 0, 1)]
     attempts = (_attempt(run_id, str(n), *rest) for n, (run_id, *rest) in enumerate(tries))
     assert _all(report("activity_retries", *attempts)) == [("copy", 5, 2, 3, 2, 1, 7)]
 
@@ -117,7 +125,8 @@ def test_an_even_number_of_attempts_has_its_median_between_two(report):
 
 
 def test_errors_that_differ_in_ids_numbers_and_trace_share_a_signature(report):
-    texts = ["Job 7 of 0a1b2c3d-0000-1111-2222-333344445555\nat line 1", "JOB 12 of FFFFFFFF-0000-1111-2222-333344445555", ""]
+    texts = ["Job 7 of 0a1b2c3d-0000-1111-2222-333344445555\nat line 1"]
+    texts += ["JOB 12 of FFFFFFFF-0000-1111-2222-333344445555", ""]
     events = (activity("a", "1", "Failed", n, properties={"Error": {"message": text}}) for n, text in enumerate(texts))
     assert _all(report("error_signatures", *events)) == [("job # of <id>", 2, 1, 0, at(0), at(1), 1)]
 

@@ -45,16 +45,21 @@ def _add_file(folder: Path, table: str, schema, rows: list[dict]) -> None:
     ],
 )
 def test_new_messages_are_taken_once(spark, tmp_path, name):
+    write_tables(tmp_path)
     for count in (1, 2, 2):
-        if count == 1:
-            write_tables(tmp_path)
         write_rows(tmp_path / "hub_messages.parquet", MESSAGES, list(map(_sent, range(count))))
         assert _events(JOBS[name](spark, str(tmp_path), work_dir=f"{tmp_path}/work")) == count
 
 
 @pytest.mark.parametrize(
     "name",
-    ["raw_scan_by_category_and_time", "workspace_table_export", "apply_retention", "star_initial_build", "stream_runs_latest"],
+    [
+        "raw_scan_by_category_and_time",
+        "workspace_table_export",
+        "apply_retention",
+        "star_initial_build",
+        "stream_runs_latest",
+    ],
 )
 def test_a_rewritten_table_is_refused(spark, tmp_path, name):
     def job() -> int:
