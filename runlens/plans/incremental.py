@@ -11,7 +11,6 @@ from runlens.loads.inbox import Inbox
 from runlens.loads.raw import append_reproducibly
 from runlens.loads.star import refresh_star
 from runlens.loads.summaries import DailySummary, RunStates
-from runlens.operators.events import EVENT_CATEGORIES
 from runlens.operators.ingest import as_raw_rows
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.plans.star import TODAY

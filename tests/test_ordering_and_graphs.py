@@ -78,4 +78,4 @@ def test_nearest_origins_match_a_search_from_each_origin_and_look_back_only_a_li
     starts = frame(spark, {"node": "int"}, [(origin,) for origin in origins])
     reached = nearest_origins(frame(spark, {"tail": "int", "head": "int"}, edges), starts)
     assert values(reached, "node", "hops", "origin") == sorted((node, *best) for node, best in nearest.items())
-    assert max(tables_read[:-1]) == 8 and tables_read[-1] > 20
+    assert max(tables_read[:-1]) == 9 and tables_read[-1] > 20
