@@ -6,11 +6,14 @@ read. All stages but the last return the columns that they were given, extra one
 Every stage reads whole texts, and turns no rows into no rows.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runlens.llm import jobs
 from runlens.llm.near_duplicates import drop_near_duplicates
+from runlens.llm.packing import assemble_sequences, pack
 from runlens.llm.quality import judge_quality, learn_references
 from runlens.llm.support.columns import Carrier
 from runlens.llm.support.scratch import Scratch
@@ -57,9 +60,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under the shared folder and read again."""
+    """Apply the stages to ``documents``, which gives the place of every piece."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """``run``, but ending in the sequences themselves, with their token ids."""
+    pieces = jobs.token_pieces(_apply(STAGES[:-1], spark, sf_dir))
+    return assemble_sequences(pack(pieces, jobs.SEQUENCE_TOKENS))
+
+
+def _apply(stages: Sequence[tuple[str, Callable[..., DataFrame]]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each result is written as Parquet under the shared folder, and read again for the next stage."""
     results = Scratch(new_workspace(spark, "corpus"))
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         docs = results.store(stage(spark, docs, sf_dir))
     return docs

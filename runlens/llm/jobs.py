@@ -45,11 +45,16 @@ def source_mixture(docs: DataFrame) -> Mixture:
     return Mixture(docs, SOURCE_WEIGHTS, MIX_VOLUME, MAX_EPOCHS)
 
 
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' ids, in pieces of at most 4,096."""
+    tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
+    return tokenize_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece in sequences of 4,096 tokens, with a checksum of its ids in place of them."""
-    tokenizer = vocabulary_file("word_bpe_49k.json", tokenizer_dir)
-    pieces = tokenize_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids"))
+    return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,3 +60,11 @@ def test_empty_tables_give_no_sequences(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         jobs.read_table(spark, data_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_training_sequences_hold_all_tokens_of_the_plan(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-2:])
+    sequences = corpus_pipeline.training_sequences(spark, sample_dir).collect()
+    assert all(len(row.ids) == 4 * row.length <= 4 * 4096 for row in sequences)
+    planned = corpus_pipeline.run(spark, sample_dir).collect()
+    assert sum(row.length for row in sequences) == sum(row.length for row in planned)
