@@ -29,7 +29,7 @@ _ORDINARY_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", "\\p{N}.,;:'\"()\\-–—‘’“”«»、。，", "!?¡¿！？")
 _CLASSES = len(_RARER_CLASSES) + 3
 
-_REFERENCES = "array<struct<class_shares: array<double>, common_words: array<string>, word_shares: array<double>>>"
+_REFERENCE = "lang: string, class_shares: array<double>, common_words: array<string>, word_shares: array<double>"
 _OTHER_SPACES = "\t\n\x0b\x0c\r"
 _COMMON_WORD_LENGTH = 5
 _WINDOW = 3
@@ -104,10 +104,10 @@ def judge_quality(
     ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words in windows of three that occur twice or more. ``base_failed`` marks too few words or too many repeats.
 
-    The two Jensen-Shannon distances, from 0 to 1, are to the nearest reference, so a wrong or null language
-    does no harm. A document is ``kept`` unless it failed the base or a distance exceeds its limit by more than
-    chance explains at that length. A distance is null, and rejects nothing, if the text is too short for it
-    or its stated language has no reference.
+    The two Jensen-Shannon distances, from 0 to 1, are to the document's own language if that is within the limit,
+    and otherwise to the nearest, so a wrong or null language does no harm. A document is ``kept`` unless it failed
+    the base or a distance exceeds its limit by more than chance explains at that length. A distance is null, and
+    rejects nothing, if the text is too short for it or its stated language has no reference.
 
     A null text is empty: its counts are 0 and it fails. Long texts are read whole, in n log n time. Every row
     is judged on its own. Other columns are kept, but for those named like the new ones.
@@ -118,17 +118,21 @@ def judge_quality(
     measured = [*COUNTS, "characters", "class_shares", "word_counts"]
     rows = compute_once(rows.select(*carrier.carried, "lang", *measured), measured)
 
-    known = F.from_json(F.lit(json.dumps([asdict(reference) for reference in references])), _REFERENCES)
-    by_class = F.transform(known, lambda each: _distance(F.col("class_shares"), each.class_shares))
-    by_word = F.transform(known, lambda each: _distance(_word_shares(each.common_words), each.word_shares))
+    known = F.from_json(F.lit(json.dumps(list(map(asdict, references)))), f"array<struct<{_REFERENCE}>>")
+    by_class = _own_or_nearest(
+        known, lambda usual: _distance(F.col("class_shares"), usual.class_shares), rules.max_character_distance
+    )
+    by_word = _own_or_nearest(
+        known, lambda usual: _distance(_word_shares(usual.common_words), usual.word_shares), rules.max_word_distance
+    )
     covered = _is_null_or_among(each.lang for each in references)
     characters, words = F.col("characters"), F.col("n_words")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
     rows = rows.withColumns(
         {
             "base_failed": (words < rules.min_words) | too_repetitive,
-            "character_distance": F.when(covered & (characters >= rules.min_characters), F.array_min(by_class)),
-            "word_distance": F.when(covered & (words >= rules.min_words), F.array_min(by_word)),
+            "character_distance": F.when(covered & (characters >= rules.min_characters), by_class),
+            "word_distance": F.when(covered & (words >= rules.min_words), by_word),
         }
     )
 
@@ -191,7 +195,8 @@ def _with_repeated_windows(rows: DataFrame) -> DataFrame:
 
 def _with_class_shares(rows: DataFrame) -> DataFrame:
     """Add ``characters`` and ``class_shares``, from ``text`` and the same without white space, ``squeezed``."""
-    rest = F.regexp_replace("squeezed", f"[{_ORDINARY_LETTERS}]+", "")
+    # A range is much cheaper to test than Unicode's categories, and leaves them little to do.
+    rest = F.regexp_replace(F.regexp_replace("squeezed", "[a-z]+", ""), f"[{_ORDINARY_LETTERS}]+", "")
     rows = rows.withColumns({"characters": F.length("text"), "visible": F.length("squeezed"), "rest": rest})
     rarer = (F.length(F.regexp_replace("rest", f"[^{members}]+", "")) for members in _RARER_CLASSES)
     counts = F.array(F.col("characters") - F.col("visible"), F.col("visible") - F.length("rest"), *rarer)
@@ -231,7 +236,19 @@ def _word_shares(common_words: Column) -> Column:
 
 def _shares(counts: Column, whole: Column) -> Column:
     """Counts, and what they leave over, as shares of a whole."""
-    return F.transform(F.concat(counts, F.array(whole - _total(counts))), lambda count: F.try_divide(count, whole))
+    with_rest = _with_value(counts, lambda some: F.concat(some, F.array(whole - _total(some))))
+    return F.transform(with_rest, lambda count: F.try_divide(count, whole))
+
+
+def _with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _own_or_nearest(references: Column, distance_to: Callable[[Column], Column], limit: float) -> Column:
+    own = F.array_min(F.transform(F.filter(references, lambda usual: usual.lang == F.col("lang")), distance_to))
+    nearest = F.array_min(F.transform(references, distance_to))
+    return _with_value(own, lambda distance: F.when(distance <= limit, distance).otherwise(nearest))
 
 
 def _total(values: Column) -> Column:
