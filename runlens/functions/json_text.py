@@ -186,8 +186,10 @@ class JsonObject:
         doubts = [f"startswith({field}, '{bracket}')" for field in self._scalar_fields.values() for bracket in "{["]
         if not doubts:
             return F.lit(None)
-        containers = F.concat(self._keys_holding(f"struct<{_MARKER}: boolean>"), self._keys_holding("array<string>"))
-        return F.when(F.expr(" OR ".join(doubts)), containers)
+        # Variants are the quicker way, but fail if any object in the document repeats a key.
+        by_variant = F.filter(object_entries(self._document), lambda entry: ~is_scalar(entry["value"]))["key"]
+        by_type = F.concat(self._keys_holding(f"struct<{_MARKER}: boolean>"), self._keys_holding("array<string>"))
+        return F.when(F.expr(" OR ".join(doubts)), F.coalesce(by_variant, by_type))
 
     def _keys_holding(self, data_type: str) -> Column:
         """The keys of wanted scalars whose values parse as a type. The others are null, and aren't written out."""
@@ -197,7 +199,7 @@ class JsonObject:
     def _may_open_with(self, path: str, opening: str) -> Column:
         """A text search that spares nearly every row the second parse. An escape could spell any key."""
         key = re.escape(path.rpartition(".")[2])
-        return self._document.rlike(rf'"{key}"\s*:\s*{opening}') | self._document.contains("\\u00")
+        return self._document.rlike(rf'"{key}"\s*:\s*{opening}') | self._document.rlike(r"\\u00[2-7]")
 
 
 def _struct_of(keys: Mapping[str, Mapping], by_position: bool) -> str:

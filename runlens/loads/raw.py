@@ -62,7 +62,8 @@ def append_reproducibly(messages: DataFrame, raw: RawTable, label: str | None =
     label = label or new_label()
     if raw.has(label):
         return
-    in_ranges = screen_messages(messages.repartitionByRange(*ARRIVAL_ORDER))
+    tasks = int(messages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_ranges = screen_messages(messages.repartitionByRange(tasks, *ARRIVAL_ORDER))
     screened = pin(in_ranges.sortWithinPartitions(*ARRIVAL_ORDER, "record_index"))
     numbered, _ = number_pinned(accepted(screened), "id", _set_rejects_aside(screened, raw, label))
     raw.append(with_replay_clock(numbered), label)
