@@ -1,6 +1,7 @@
 """Running Python functions over texts on the executors, a few megabytes at a time."""
 
 import os
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
@@ -18,19 +19,24 @@ from runlens.llm.support.columns import text_or_empty
 
 CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 1024
+_SHIPPING = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
-    """Send the library to the Python workers through Spark's own file service, once per context."""
-    archive = Path(SparkFiles.getRootDirectory(), "outgoing", "runlens.zip")
-    if archive.exists():
-        return
-    archive.parent.mkdir(exist_ok=True)
+    """Send the library to the Python workers through Spark's own file service, once per context.
+
+    If it was itself imported from an archive, as with ``--py-files``, they have it already.
+    """
     package = Path(runlens.__file__).parent
-    with zipfile.ZipFile(archive, "w") as files:
-        for module in package.rglob("*.py"):
-            files.write(module, module.relative_to(package.parent))
-    spark.sparkContext.addPyFile(str(archive))
+    archive = Path(SparkFiles.getRootDirectory(), "outgoing", "runlens-modules.zip")
+    with _SHIPPING:
+        if archive.exists() or not package.is_dir():
+            return
+        archive.parent.mkdir(exist_ok=True)
+        with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
+            for module in package.rglob("*.py"):
+                files.write(module, module.relative_to(package.parent))
+        spark.sparkContext.addPyFile(str(archive))
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
