@@ -7,6 +7,9 @@ share a *bucket*. Pairs within a bucket are never written out. Two passes find t
    joins a group of near copies of any size in linear time.
 2. In the buckets that are still mixed, all pairs that aren't joined yet are compared, so nothing is lost. A
    large bucket is cut into blocks, and a task gets one *tile*: a pair of blocks.
+
+A passage that many documents quote crowds buckets with nodes that aren't alike. Before the second pass, such
+buckets lose the nodes that have too many shingles of their own to be linked with any other, which is exact.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.bag_minhash import Bags
-from runlens.llm.support.arrays import random_bits, to_lists, to_matrix
+from runlens.llm.support.arrays import offsets, random_bits, to_lists, to_matrix
 from runlens.llm.support.columns import Carrier, pick, quotient, text_or_empty
 from runlens.llm.support.components import with_components
 from runlens.llm.support.keys import KeyList, content_key
@@ -31,6 +34,8 @@ _SKETCH = "fingerprint binary, weight bigint, buckets array<bigint>"
 _TILE = ("group", "left", "right")
 _BAND_SHIFT = 56
 _MIN_LEADER_BUCKETS = 3
+# From about this many blocks, looking through their shingles costs less than pairing them.
+_CROWDED_BLOCKS = 8
 _SCREEN_DEVIATIONS = 4.5
 
 
@@ -65,6 +70,11 @@ class Similarity:
         fields = [fingerprints, bags.totals(), to_lists(buckets.view("<i8")[:, :, 0])]
         return pa.StructArray.from_arrays(fields, ["fingerprint", "weight", "buckets"])
 
+    def shingles(self, texts: pa.Array) -> pa.ListArray:
+        """The hashes of each text's shingles, as often as they occur."""
+        bags = Bags.of(texts, self.shingle_words)
+        return pa.ListArray.from_arrays(offsets(bags.totals()), np.repeat(bags.shingles.view(np.int64), bags.weights))
+
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that have a candidate in it."""
         return tile.take(np.unique(np.concatenate(self._candidates(tile))))
@@ -145,12 +155,13 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.withColumn("key", content_key("doc_id", "text"))
     with Scratch.open(spark, "near-duplicates") as scratch:
-        sketched = docs.select("doc_id", "key", apply_to_texts(spark, similarity.sketch, _SKETCH, "text").alias("sketch"))
+        sketch = apply_to_texts(spark, similarity.sketch, _SKETCH, "text")
+        sketched = docs.select("doc_id", "key", sketch.alias("sketch"))
         rows = scratch.store(sketched.select("doc_id", "key", "sketch.*", F.monotonically_increasing_id().alias("row")))
         distinct = rows.groupBy("fingerprint").agg(F.min("row").alias("node"))
-        members = scratch.store(join_lookup(rows.drop("weight", "buckets"), distinct, ["fingerprint"]).drop("fingerprint"))
+        members = scratch.store(join_lookup(rows, distinct, ["fingerprint"]).select("doc_id", "key", "row", "node"))
         first_rows = members.where(F.col("row") == F.col("node")).select("node")
-        nodes = rows.select(F.col("row").alias("node"), "key", "weight", "buckets").join(first_rows, "node", "left_semi")
+        nodes = rows.selectExpr("row AS node", "key", "weight", "buckets").join(first_rows, "node", "left_semi")
 
         search = _LinkSearch(scratch.store(nodes), docs, similarity, scratch)
         members = scratch.store(with_components(members, search.links(), scratch))
@@ -177,7 +188,14 @@ class _LinkSearch:
         to_leaders = self._verified(self._leader_tiles())
         labels = to_leaders.select(F.col("b").alias("node"), F.col("a").alias("label"))
         labelled = self._nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        tiles = self._mixed_bucket_tiles(self._scratch.store(labelled))
+        nodes, seats = self._scratch.store(labelled), self._seats.select("bucket", "node")
+        mixed = self._mixed_buckets(seats, nodes)
+        crowded = mixed.where(F.col("other_blocks") >= _CROWDED_BLOCKS).select("bucket")
+        if not crowded.isEmpty():
+            thinned = self._without_loners(seats.join(crowded, "bucket", "left_semi"), nodes)
+            seats = self._scratch.store(seats.join(crowded, "bucket", "left_anti").unionByName(thinned))
+            mixed = self._mixed_buckets(seats, nodes)
+        tiles = _bucket_tiles(seats.join(mixed, "bucket").join(nodes, "node"))
         screened = tiles.groupBy(*_TILE).applyInArrow(self._task(Similarity.screen), tiles.schema)
         return to_leaders.union(self._verified(screened))
 
@@ -200,15 +218,12 @@ class _LinkSearch:
         tiles = following.unionByName(leading)
         return _tile_columns(tiles.withColumns({"left": F.lit(-1), "band": F.lit(0), "label": F.col("node")}))
 
-    def _mixed_bucket_tiles(self, nodes: DataFrame) -> DataFrame:
-        """Tiles that cover every pair with two labels in a bucket.
-
-        The nodes of a large bucket's heaviest label get blocks of their own, which never meet each other.
-        """
+    def _mixed_buckets(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The buckets with several labels, and their blocks. A large one has extra blocks for its ``main`` label."""
         similarity = self._similarity
-        seats = self._seats.drop("count").join(nodes.select("node", "label", similarity.load().alias("load")), "node")
-        loads = seats.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
-        buckets = loads.groupBy("bucket").agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("all"))
+        loaded = seats.join(nodes.select("node", "label", similarity.load().alias("load")), "node")
+        labels = loaded.groupBy("bucket", "label").agg(F.sum("load").alias("load")).groupBy("bucket")
+        buckets = labels.agg(F.max(F.struct("load", "label")).alias("main"), F.sum("load").alias("all"))
         large = F.col("all") > similarity.block_shingles
         mixed = buckets.where(F.col("main.load") < F.col("all")).select(
             "bucket",
@@ -216,28 +231,43 @@ class _LinkSearch:
             F.when(large, similarity.blocks_for(F.col("main.load"))).otherwise(0).alias("main_blocks"),
             similarity.blocks_for(F.col("all") - F.col("main.load")).alias("other_blocks"),
         )
-
-        seated = join_lookup(self._seats, mixed, ["bucket"], "inner").join(nodes, "node")
-        in_main, others, draw = F.col("label") == F.col("main"), F.col("other_blocks"), F.xxhash64("node")
-        block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
-        partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
-        paired = seated.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-        tile = {"group": F.col("bucket"), "left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
-        return _tile_columns(paired.withColumns({**tile, "band": F.shiftright("bucket", _BAND_SHIFT)}))
+        return self._scratch.store(mixed)
+
+    def _without_loners(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The seats of the nodes of which the other labels here, all together, hold enough shingles for a link."""
+        crowd = self._scratch.store(nodes.select("node", "label", "key", "weight").join(seats, "node", "left_semi"))
+        hashes = apply_to_texts(crowd.sparkSession, self._similarity.shingles, "array<bigint>", "text")
+        listed = self._with_texts(crowd).select("node", "label", hashes.alias("hashes"))
+        shingles = self._scratch.store(listed).select("node", "label", F.explode("hashes").alias("shingle"))
+        common = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("common")).where("common")
+        held = join_lookup(shingles, common, ["shingle"], "inner").groupBy("node").count().join(crowd, "node")
+        linkable = held.where(F.col("count") / F.col("weight") >= self._similarity.threshold)
+        return seats.join(linkable, "node", "left_semi")
 
     def _verified(self, tiles: DataFrame) -> DataFrame:
-        """Fetch the texts that the tiles need, and no others, and compare them."""
-        tiles = self._scratch.store(tiles)
-        needed = KeyList(tiles.select("key").distinct()).only(self._docs)
-        texts = needed.select("key", text_or_empty("text").alias("text")).dropDuplicates(["key"])
-        with_texts = tiles.join(texts, "key").groupBy(*_TILE)
+        with_texts = self._with_texts(self._scratch.store(tiles)).groupBy(*_TILE)
         return self._scratch.store(with_texts.applyInArrow(self._task(Similarity.verify), "a bigint, b bigint"))
 
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
+        """Fetch the texts that stored rows need, and no others."""
+        needed = KeyList(rows.select("key").distinct()).only(self._docs)
+        return rows.join(needed.select("key", text_or_empty("text").alias("text")).dropDuplicates(["key"]), "key")
+
     def _task(self, method):
         """A method of the similarity as a plain function of a tile, which is what Spark accepts."""
         similarity = self._similarity
         return lambda tile: method(similarity, tile)
 
 
+def _bucket_tiles(seated: DataFrame) -> DataFrame:
+    """Tiles that cover every pair with two labels in a bucket. The blocks of its main label never meet each other."""
+    in_main, others, draw = F.col("label") == F.col("main"), F.col("other_blocks"), F.xxhash64("node")
+    block = F.when(in_main, others + F.pmod(draw, "main_blocks")).otherwise(F.pmod(draw, others))
+    partners = F.when(in_main, others).otherwise(others + F.col("main_blocks"))
+    paired = seated.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
+    tile = {"group": F.col("bucket"), "left": F.least("block", "partner"), "right": F.greatest("block", "partner")}
+    return _tile_columns(paired.withColumns({**tile, "band": F.shiftright("bucket", _BAND_SHIFT)}))
+
+
 def _tile_columns(tiles: DataFrame) -> DataFrame:
     return tiles.select(*_TILE, "band", "block", "node", "label", "key", "weight", "buckets")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from runlens.llm import jobs, sql
+from runlens.llm import jobs, near_duplicates, sql
 from runlens.llm.bag_minhash import Bags
 from runlens.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from runlens.llm.support import keys
@@ -71,10 +71,23 @@ def test_no_link_is_lost_in_crowded_buckets_or_at_the_threshold(spark, monkeypat
     random.shuffle(texts)
     bags = list(map(_bag, texts))
     links = [(a, b) for a, b in combinations(range(len(texts)), 2) if _similarity(bags[a], bags[b]) >= 0.8]
-    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), Similarity(block_nodes=12))
+    classes = near_duplicate_classes(documents(spark, list(enumerate(texts))), Similarity(block_nodes=4))
     assert [row.class_id for row in sorted(classes.collect())] == least_connected(len(texts), links)
 
 
+def test_documents_that_only_share_a_passage_are_not_paired_up(spark, monkeypatch):
+    seated, make_tiles = [], near_duplicates._bucket_tiles
+
+    def counting(rows):
+        seated.extend(row["count"] for row in rows.groupBy("bucket").count().collect())
+        return make_tiles(rows)
+
+    monkeypatch.setattr(near_duplicates, "_bucket_tiles", counting)
+    docs = documents(spark, [(seed, f"{prose(0, 100)} {prose(seed, 35)}") for seed in range(1, 400)])
+    assert all(row.kept for row in near_duplicate_classes(docs, Similarity(block_nodes=2)).collect())
+    assert max(seated, default=0) <= 17
+
+
 def test_one_row_of_each_class_of_odd_rows_stays(spark):
     more = [(1, "Too  short"), (2, "too\nSHORT"), (3, "too short too"), (9100, ODD[3][1]), (9101, ODD[7][1] + " end")]
     kept = drop_near_duplicates(with_clashes(documents(spark, ODD + more), "kept")).collect()
