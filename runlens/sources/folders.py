@@ -52,6 +52,10 @@ class Folder:
         self.rename(hidden, staged.name)
         self._made.add(staged.name)
 
+    def own_names(self) -> set[str]:
+        """The subfolders that this very object has staged."""
+        return set(self._made)
+
     def remove_if_own(self, name: str) -> None:
         """Remove a subfolder of a folder that this very object has staged. Anything else is left alone."""
         staged, _, inside = name.partition("/")

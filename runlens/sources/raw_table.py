@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runlens.functions.text import fold, is_one_of
+from runlens.functions.text import fold, folded, is_one_of
 from runlens.functions.times import time_literal
 from runlens.operators.events import EVENT_CATEGORIES, TRIGGER_CATEGORY
+from runlens.operators.file_layout import in_full_files
 from runlens.schemas import RAW, RECORD_POSITION, Schema, ddl
 from runlens.session import file_stream
 from runlens.sources.table import Table, number_of
@@ -19,20 +20,24 @@ _LAYOUT: Schema = {"category_group": "string", "event_date": "date"}
 
 _ORIGIN: Schema = {"feed": "string", "file_path": "string", "enqueued_utc": "timestamp_ntz", **RECORD_POSITION}
 REJECTS: Schema = {**_ORIGIN, "rejection": "string", "content": "string"}
+UNREPLAYABLE: Schema = {"time_generated": "timestamp_ntz", "rejection": "string", "payload_json": "string"}
+
+MAX_ROWS_PER_FILE = 500_000
 
 
 def _category_group(category: Column) -> Column:
     return F.when(is_one_of(category, _OWN_FOLDER_CATEGORIES), fold(category)).otherwise("other")
 
 
-def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(None) for name in _ORIGIN if name not in rows.columns})
+def _padded(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.withColumns({name: F.lit(None) for name in columns if name not in rows.columns})
 
 
 class RawTable:
     """Raw rows in folders by category and event date, next to a side output of rejected ones.
 
     ``halts`` logs the records at which strict ingest stopped. They still wait at the broker, so they are no rejects.
+    Nor are those in ``unreplayable``, which a replay found too wide and which still wait in the archive.
 
     A table with a ``base`` is a working copy: it starts with those rows, which are read where they
     lie rather than copied, and stores what is appended. ``extra`` columns, such as a record's
@@ -40,38 +45,57 @@ class RawTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None, extra: Schema | None = None):
-        self._base = base
-        self._rows = Table(spark, f"{path}/rows", {**RAW, **(extra or {}), **_LAYOUT}, partition_by=list(_LAYOUT))
+        self._base, self._extra = base, extra or {}
+        self._rows = Table(spark, f"{path}/rows", {**RAW, **self._extra, **_LAYOUT}, partition_by=list(_LAYOUT))
         self.rejects = Table(spark, f"{path}/rejected", REJECTS)
         self.halts = Table(spark, f"{path}/halts", REJECTS)
+        self.unreplayable = Table(spark, f"{path}/unreplayable", UNREPLAYABLE)
 
     def has(self, label: str) -> bool:
         return self._rows.has(label)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame, label: str | None = None, rebalance: bool = True) -> None:
+        """Store rows. Extra columns that they lack are null. Without ``rebalance``, each task writes its own files."""
         layout = {
             "category_group": _category_group(F.col("category")),
             "event_date": F.col("event_time_utc").cast("date"),
         }
+        rows = _padded(rows, self._extra).withColumns(layout)
         # Late events would leave many small files. Rebalancing merges those and spreads a hot day over tasks.
-        self._rows.append(rows.withColumns(layout).hint("rebalance", *layout), label)
+        self._rows.append(rows.hint("rebalance", *layout) if rebalance else rows, label)
 
     def reject(self, rows: DataFrame, label: str | None = None) -> None:
         """Set rows aside, with as much of their origin as they tell."""
-        self.rejects.append(_with_origin(rows), label)
+        self.rejects.append(_padded(rows, _ORIGIN), label)
 
     def note_halt(self, rows: DataFrame, label: str) -> None:
-        self.halts.append(_with_origin(rows), label)
+        self.halts.append(_padded(rows, _ORIGIN), label)
+
+    def compact(self, max_rows_per_file: int = MAX_ROWS_PER_FILE, whole: bool = True) -> None:
+        """Write the appended rows anew, unchanged, in full files ordered by category and id.
 
-    def compact(self) -> None:
-        """Write the appended rows anew as one commit with few files. Readers then no longer list the earlier ones."""
-        rows = self._rows.read()
-        if len(self._rows.current_commits()) < 2 or rows.isEmpty():
+        Readers switch to them in one step, and the labels of earlier writes stay known. Unless ``whole``, only the
+        appends since the last compaction are rewritten, so the cost doesn't grow with the table. A repeat without
+        new appends writes nothing.
+        """
+        unmerged = self._rows.unmerged_commits()
+        commits = self._rows.current_commits() if whole else unmerged
+        rows = self._rows.read_folders(commits).drop("commit")
+        if (not unmerged and len(commits) < 2) or rows.isEmpty():
             return
-        stored = self._rows.spark.read.parquet(self._rows.folder.path, mergeSchema=True).drop("commit", *rows.columns)
-        if stored.columns:
-            raise ValueError(f"Compacting would lose {', '.join(stored.columns)}; open the table with them as extra.")
-        self._rows.replace(rows.hint("rebalance", *_LAYOUT))
+        root = self._rows.folder.path
+        reader = self._rows.spark.read.options(mergeSchema=True, basePath=root)
+        if lost := reader.parquet(*(f"{root}/{name}" for name in commits)).drop("commit", *rows.columns).columns:
+            raise ValueError(f"Compacting would lose {', '.join(lost)}; open the table with them as extra.")
+        write = self._rows.replace if whole else self._rows.merge
+        write(in_full_files(rows, list(_LAYOUT), F.struct(folded("category"), "id"), max_rows_per_file))
+
+    def discard_own_replaced(self) -> None:
+        """Delete the files that this very object wrote and a compaction has replaced. Their labels stay known."""
+        folder = self._rows.folder
+        for commit in folder.own_names() - set(self._rows.current_commits()):
+            for name in folder.names_descending(f"{commit}/category_group=*"):
+                folder.remove_if_own(f"{commit}/{name}")
 
     def written_after(self, write: int | None) -> tuple[DataFrame, int]:
         """The rows of the writes after a numbered one, and the number of the last. None is before the base.

@@ -3,12 +3,13 @@
 A table is a folder with one subfolder per write, ``commit=<number>-<kind>-<label>``. A write goes
 to a hidden folder and is renamed when it is complete, so readers see all of it or nothing. A label
 that is there already isn't written again, which turns a retried job or micro-batch into a no-op.
-Nothing is ever overwritten or deleted. A table has one writer at a time.
+No write overwrites or deletes anything. A table has one writer at a time.
 """
 
 import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from runlens.schemas import Schema, ddl
 from runlens.sources.folders import Folder
 
-_ADDS, _REPLACES = "adds", "replaces"
+_ADDS, _MERGES, _REPLACES = "adds", "merges", "replaces"
 
 
 def new_label() -> str:
@@ -32,6 +33,10 @@ def number_of(commit: str) -> int:
     return int(commit.removeprefix("commit=").split("-")[0])
 
 
+def _kind_of(commit: str) -> str:
+    return commit.split("-")[1]
+
+
 class Table:
     """Rows that are appended to, or replaced as a whole."""
 
@@ -53,7 +58,7 @@ class Table:
 
     def commits(self, label: str = "*") -> Iterator[str]:
         """The folder names of the writes whose label matches a glob pattern, newest first."""
-        return self.folder.names_descending(f"commit={'?' * 10}-{{{_ADDS},{_REPLACES}}}-{label}")
+        return self.folder.names_descending(f"commit={'?' * 10}-{{{_ADDS},{_MERGES},{_REPLACES}}}-{label}")
 
     def has(self, label: str) -> bool:
         return any(self.commits(label))
@@ -65,18 +70,25 @@ class Table:
 
     def current_commits(self) -> list[str]:
         """The writes that make up the table now. Older folders can be cleared away."""
-        current = []
+        current, merged = [], False
         for commit in self.commits():
-            current.append(commit)
-            if commit.split("-")[1] == _REPLACES:
+            kind = _kind_of(commit)
+            if not (merged and kind == _ADDS):
+                current.append(commit)
+            if kind == _REPLACES:
                 break
+            merged |= kind == _MERGES
         return current
 
+    def unmerged_commits(self) -> list[str]:
+        """The appends since the last ``merge`` or ``replace``."""
+        return list(takewhile(lambda commit: _kind_of(commit) == _ADDS, self.commits()))
+
     def read(self, label: str | None = None) -> DataFrame:
         """The table as it is now, or only the rows that were written under a label."""
         commits = self.current_commits() if label is None else list(self.commits(label))
         # While every write counts, Spark gets the one folder rather than a path for each.
-        is_everything = label is None and len(commits) > 1 and number_of(commits[-1]) == 1
+        is_everything = label is None and len(commits) > 1 and number_of(commits[0]) == len(commits)
         return self.read_folders([""] if is_everything else commits).drop("commit")
 
     def read_folders(self, names: Sequence[str]) -> DataFrame:
@@ -95,6 +107,10 @@ class Table:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         self._commit(rows, _ADDS, label or new_label())
 
+    def merge(self, rows: DataFrame) -> None:
+        """Put rows in the place of the ``unmerged_commits``."""
+        self._commit(rows, _MERGES, new_label())
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         self._commit(rows, _REPLACES, label or new_label())
 
