@@ -5,25 +5,27 @@ import inspect
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from runlens.loads.star import refresh_star
+from runlens.loads.upkeep import compact_and_count, replay_missing
 from runlens.operators.measures import fact_totals, slice_measures
 from runlens.operators.views import register_views
 from runlens.plans.catalog import JOBS
-from runlens.schemas import CALENDAR, DIMENSIONS, RAW_WIDTHS, RECORD_POSITION, STATUS
+from runlens.schemas import CALENDAR, DIMENSIONS, RAW_WIDTHS, STATUS, WORKSPACE_LOGS, ddl
 from runlens.session import build_session
-from runlens.sources.broker import follow_message_files
 from runlens.sources.envelope_files import read_envelope_files
-from runlens.sources.raw_table import RawTable
+from runlens.sources.raw_table import MAX_ROWS_PER_FILE, RawTable
 from runlens.sources.star_store import StarStore
 from runlens.streaming.batches import run_until_caught_up
 from runlens.streaming.bursts import FailureBursts
 from runlens.streaming.deadlines import DeadlineAlerts
 from runlens.streaming.fatal_failures import FatalFailures
-from runlens.streaming.ingest import ingest_stream
+from runlens.streaming.ingest import ingest_stream, is_halt
 from runlens.streaming.live_tables import FirstSightings, LiveHourlyMeasures, LiveRunStates
+from runlens.streaming.message_folder import PROVENANCE, MessageFolderIngest
 
 _LIVE_TABLES = {
     "run-states": LiveRunStates,
@@ -53,13 +55,36 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Append the files of envelopes or of broker messages that are new since the last call to a raw table."""
-    spark = build_session()
-    if arguments.messages:
-        messages, positions = follow_message_files(spark, arguments.messages), RECORD_POSITION
-    else:
-        messages, positions = read_envelope_files(spark, arguments.files, streaming=True), None
-    raw, widths = RawTable(spark, arguments.raw, extra=positions), {**RAW_WIDTHS, **dict(arguments.width)}
-    _start(ingest_stream(messages, raw, arguments.checkpoint, widths, arguments.stop_on_invalid), arguments)
+    spark, widths = build_session(), {**RAW_WIDTHS, **dict(arguments.width)}
+    options = (arguments.checkpoint, widths, arguments.stop_on_invalid)
+    if arguments.files:
+        messages = read_envelope_files(spark, arguments.files, streaming=True)
+        _start(ingest_stream(messages, RawTable(spark, arguments.raw), *options), arguments)
+        return
+    ingest = MessageFolderIngest(spark, arguments.raw)
+    try:
+        if arguments.every:
+            _start(ingest.follow(arguments.messages, *options), arguments)
+        else:
+            ingest.run(arguments.messages, *options)
+    except StreamingQueryException as error:
+        if is_halt(error):
+            points = ingest.resume_points.read()
+            points.orderBy("partition_id").show(points.count())
+        raise
+
+
+def _runs(arguments: argparse.Namespace) -> None:
+    """Tell what each run of the ingest of broker messages took, per partition and newest first."""
+    account = MessageFolderIngest(build_session(), arguments.raw).account()
+    _emit(account.orderBy("run_no", "partition_id", ascending=[False, True]), arguments)
+
+
+def _replay(arguments: argparse.Namespace) -> None:
+    """Append the archived events that a raw table lacks, after ingest has caught up."""
+    spark, widths = build_session(), {**RAW_WIDTHS, **dict(arguments.width)}
+    logs = spark.read.schema(ddl(WORKSPACE_LOGS)).parquet(arguments.archive)
+    _emit(replay_missing(logs, RawTable(spark, arguments.raw), widths=widths), arguments)
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -77,8 +102,12 @@ def _refresh(arguments: argparse.Namespace) -> None:
 
 
 def _compact(arguments: argparse.Namespace) -> None:
-    """Merge the many small writes of a raw table into one, while nothing is ingested."""
-    RawTable(build_session(), arguments.raw, extra=RECORD_POSITION).compact()
+    """Merge the many small writes of a raw table into full files, while nothing is ingested."""
+    raw = RawTable(build_session(), arguments.raw, extra=PROVENANCE)
+    if arguments.count:
+        _emit(compact_and_count(raw, arguments.max_rows_per_file, whole=not arguments.recent), arguments)
+    else:
+        raw.compact(arguments.max_rows_per_file, whole=not arguments.recent)
 
 
 def _report(arguments: argparse.Namespace) -> None:
@@ -153,7 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", metavar="FOLDER", help="text files with one envelope per line")
     source.add_argument("--messages", metavar="FOLDER", help="Parquet files of broker messages")
     ingest.add_argument("--stop-on-invalid", action="store_true", help="fail rather than set an invalid record aside")
-    ingest.add_argument("--width", nargs="+", type=_width, default=[], metavar="COLUMN=N", help="change width limits")
+    _add_output_options(add_command("runs", _runs, "raw"))
+
+    replay = add_command("replay", _replay, "raw", "archive")
+    _add_output_options(replay)
+    for load in (ingest, replay):
+        load.add_argument("--width", nargs="+", type=_width, default=[], metavar="COLUMN=N", help="change width limits")
 
     watch = add_command("watch", _watch, "raw", "into")
     watch.add_argument("table", choices=_LIVE_TABLES)
@@ -162,7 +196,12 @@ def _parser() -> argparse.ArgumentParser:
         streaming.add_argument("--every", metavar="INTERVAL", help="stay up and look for new input, e.g. '1 minute'")
 
     add_command("refresh", _refresh, "raw", "star")
-    add_command("compact", _compact, "raw")
+
+    compact = add_command("compact", _compact, "raw")
+    compact.add_argument("--max-rows-per-file", metavar="N", type=int, default=MAX_ROWS_PER_FILE, help="(%(default)s)")
+    compact.add_argument("--recent", action="store_true", help="rewrite only what came since the last compaction")
+    compact.add_argument("--count", action="store_true", help="report rows and files per category and event date")
+    _add_output_options(compact)
 
     report = add_command("report", _report, "star")
     attributes = [*CALENDAR, *(name for each in DIMENSIONS for name in each.schema)]

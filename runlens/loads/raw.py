@@ -31,6 +31,10 @@ from runlens.sources.table import new_label
 class InvalidRecordError(Exception):
     """Ingest met a record that the raw table can't hold, under the policy of stopping for it."""
 
+    def __init__(self, message: str, place: Row):
+        super().__init__(message)
+        self.place = place
+
 
 def append_records(
     screened: DataFrame,
@@ -41,17 +45,18 @@ def append_records(
 ) -> None:
     """Append the valid records with the next ids and the insert time, and set the rest aside.
 
-    With ``stop_on_invalid``, an invalid record raises instead, before anything is written.
+    With ``stop_on_invalid``, an invalid record raises instead, before anything is written. Messages that
+    ``append_until_invalid`` has written under the label are skipped.
     """
     label = label or new_label()
     if raw.has(label):
         return
-    screened = pin(screened)
+    screened = pin(_unwritten(screened, raw, label))
     if stop_on_invalid:
         _raise_for_invalid(screened)
     last_id = _set_rejects_aside(screened, raw, label)
     numbered, _ = number_pinned(accepted(screened), "id", last_id)
-    raw.append(_with_insert_time(numbered, now), label)
+    raw.append(with_insert_time(numbered, now), label)
 
 
 def append_reproducibly(messages: DataFrame, raw: RawTable, label: str | None = None) -> None:
@@ -74,19 +79,19 @@ def append_until_invalid(screened: DataFrame, raw: RawTable, label: str) -> None
     Trying the same messages again under the same label goes on from there, so it halts at the same
     place until they are screened with wider limits. ``raw`` must store the position of each record.
     """
-    message = ["partition_id", "sequence_no"]
-    written = raw.appended(f"{label}.*").select(*message)
-    waiting = pin(screened.dropna(subset=["record_index"]).join(written, message, "left_anti"))
+    if raw.has(label):
+        return
+    waiting = pin(_unwritten(screened.dropna(subset=["record_index"]), raw, label))
     halt = rejected(waiting).agg(F.min(F.struct(*ARRIVAL_ORDER, "record_index", "rejection"))).first()[0]
 
     ready = waiting if halt is None else waiting.where(arrives_before(halt))
     numbered, count = number_pinned(ready, "id", raw.last_id())
     if count:
-        raw.append(_with_insert_time(numbered, None), f"{label}.{new_label()}")
+        raw.append(with_insert_time(numbered, None), f"{label}.{new_label()}")
     if halt is not None:
         raw.note_halt(rejected(waiting).where(arrives_with(halt)), f"{label}.{halt.partition_id}.{halt.sequence_no}")
         place = f"record {halt.record_index} of message {halt.sequence_no} in partition {halt.partition_id}"
-        raise InvalidRecordError(f"{halt.rejection}: {place}")
+        raise InvalidRecordError(f"{halt.rejection}: {place}", halt)
 
 
 def retry_rejects(raw: RawTable, widths: Mapping[str, int], label: str, now: datetime | None = None) -> None:
@@ -96,7 +101,7 @@ def retry_rejects(raw: RawTable, widths: Mapping[str, int], label: str, now: dat
     """
     screened = pin(screen_again(raw.rejects.read(), widths))
     numbered, _ = number_pinned(accepted(screened), "id", raw.last_id())
-    raw.append(_with_insert_time(numbered, now), label)
+    raw.append(with_insert_time(numbered, now), label)
     raw.rejects.replace(rejected(screened), label)
 
 
@@ -105,16 +110,23 @@ def last_halt(raw: RawTable) -> Row | None:
     return raw.halts.read().agg(F.max(F.struct(*ARRIVAL_ORDER))).first()[0]
 
 
+def with_insert_time(records: DataFrame, now: datetime | None) -> DataFrame:
+    """Stamp ``ingest_utc`` with the given time, or else the present."""
+    return records.withColumn("ingest_utc", nearest_millisecond(time_literal(now or datetime.now(UTC))))
+
+
+def _unwritten(screened: DataFrame, raw: RawTable, label: str) -> DataFrame:
+    """The rows of the messages that weren't written before a halt under this label."""
+    message, parts = ["partition_id", "sequence_no"], f"{label}.*"
+    return screened.join(raw.appended(parts).select(*message), message, "left_anti") if raw.has(parts) else screened
+
+
 def _raise_for_invalid(screened: DataFrame) -> None:
     invalid = rejected(screened).dropna(subset=["record_index"]).drop(*RECORD, "malformed_body", "content").first()
     if invalid is not None:
-        raise InvalidRecordError(", ".join(f"{name}: {value}" for name, value in invalid.asDict().items()))
+        raise InvalidRecordError(", ".join(f"{name}: {value}" for name, value in invalid.asDict().items()), invalid)
 
 
 def _set_rejects_aside(screened: DataFrame, raw: RawTable, label: str) -> int:
     """Store the rejects and meanwhile look up the id to go on from, which is returned."""
     return concurrently(screened.sparkSession, [raw.last_id, lambda: raw.reject(rejected(screened), label)])[0]
-
-
-def _with_insert_time(records: DataFrame, now: datetime | None) -> DataFrame:
-    return records.withColumn("ingest_utc", nearest_millisecond(time_literal(now or datetime.now(UTC))))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from runlens.loads.inbox import Inbox
 from runlens.loads.raw import append_records, append_reproducibly, retry_rejects
 from runlens.loads.routing import export_tables
+from runlens.loads.upkeep import replay_missing
 from runlens.operators import ingest, out_of_order
 from runlens.operators.constraints import raw_violations
 from runlens.operators.events import normalize_events
@@ -52,12 +53,7 @@ def envelope_read_audit(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def raw_append_with_ids(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the waiting messages to a working copy of the raw table, reproducibly, and return all appended rows."""
-    data = Dataset(spark, data_dir)
-    work_dir = data.work_folder(work_dir, "raw", fixed=[RAW_TABLE])
-    raw = RawTable(spark, work_dir, base=data.raw(), extra=RECORD_POSITION)
-    for messages, label in Inbox(spark, f"{work_dir}/inbox").deliveries(data.messages()):
-        append_reproducibly(messages, raw, label)
-    return raw.appended()
+    return _with_waiting_messages(Dataset(spark, data_dir), work_dir).appended()
 
 
 def recover_rejected_records(
@@ -144,3 +140,20 @@ def archive_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     records = ingest.project_records(listed.select(F.col("record_json").alias("payload_json")))
     delivered = data.events(*identity).union(normalize_events(ingest.as_raw_rows(data.messages()), identity))
     return undelivered(normalize_events(records, identity), delivered)
+
+
+def replay_missing_events(
+    spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 1, 15), work_dir: str | None = None
+) -> DataFrame:
+    """Repair a working copy of the raw table with the archived events that never arrived, and return their rows."""
+    data = Dataset(spark, data_dir)
+    return replay_missing(data.workspace_logs(), _with_waiting_messages(data, work_dir), now)
+
+
+def _with_waiting_messages(data: Dataset, work_dir: str | None) -> RawTable:
+    """A working copy of the raw table, to which each message of the broker has been appended once."""
+    work_dir = data.work_folder(work_dir, "raw", fixed=[RAW_TABLE])
+    raw = RawTable(data.spark, work_dir, base=data.raw(), extra=RECORD_POSITION)
+    for messages, label in Inbox(data.spark, f"{work_dir}/inbox").deliveries(data.messages()):
+        append_reproducibly(messages, raw, label)
+    return raw
