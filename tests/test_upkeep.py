@@ -80,6 +80,10 @@ def test_compaction_fills_files_and_changes_no_row(spark, tmp_path, monkeypatch,
     files = sorted(tmp_path.rglob("*.parquet"))
     sizes = [pq.read_metadata(path).num_rows for path in files]
     assert (max(sizes), sum(sizes)) == (6, 70)
+    for path in files:
+        stored = pq.ParquetFile(path).read().to_pylist()
+        keys = [(row["category"] is not None, (row["category"] or "").rstrip().lower(), row["id"]) for row in stored]
+        assert keys == sorted(keys)
     assert values(raw.read(), *RAW) == values(frame(spark, RAW, rows), *RAW)
 
     balance = {(row.category, row.event_date): row for row in compact_and_count(raw, 6).collect()}
