@@ -8,7 +8,7 @@ leave the task, never the pairs.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runlens.llm.product_quantisation import Quantiser
-from runlens.llm.support.arrays import to_lists, to_matrix
+from runlens.llm.support.arrays import to_lists
 from runlens.llm.support.columns import pick
 from runlens.llm.support.components import with_components
 from runlens.llm.support.keys import content_key
@@ -28,6 +28,8 @@ from runlens.session import pin
 
 _FINDS = "node bigint, links bigint, anchor bigint"
 _ROUNDING_SLACK = 0.01
+_COSINES_PER_STEP = 1 << 21
+_LEAST_QUERIES = 1024
 
 
 @dataclass(frozen=True)
@@ -35,8 +37,9 @@ class IndexSettings:
     """The index is fitted on at most ``sample_size`` distinct vectors, and then holds all.
 
     It has the square root of their number as lists, with at least eight of the sample for each, so raise
-    ``sample_size`` beyond some ten million vectors. Probes are added until a share ``recall`` of trial pairs
-    at the very threshold is found; closer pairs are found more surely. ``block_size`` changes no result.
+    ``sample_size`` beyond some ten million vectors. Probes are added until they find a share ``recall`` both
+    of trial pairs at the very threshold and of the real links of some vectors, which are compared with the whole
+    table for that. ``block_size`` changes no result.
     """
 
     sample_size: int = 32_768
@@ -93,7 +96,8 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings, scratc
     thinned = nodes.where(F.pmod("key.low", F.lit(max(count // (2 * settings.sample_size), 1))) == 0)
     sample = _unit_vectors(thinned.orderBy("key.high").limit(settings.sample_size).toArrow()["vector"], width)
     quantiser = Quantiser.fit(sample, math.isqrt(count), settings.subspace_size, min_cosine, settings.recall)
-    shared = spark.sparkContext.broadcast(quantiser)
+    probes = _probes_for_real_links(nodes, count, quantiser, min_cosine, settings.recall)
+    shared = spark.sparkContext.broadcast(replace(quantiser, probes=max(probes, quantiser.probes)))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +115,61 @@ def _search(nodes: DataFrame, min_cosine: float, settings: IndexSettings, scratc
     return tiles.groupBy("list", "stored_block", "probing_block").applyInArrow(compare, _FINDS)
 
 
+def _probes_for_real_links(nodes: DataFrame, count: int, quantiser: Quantiser, min_cosine: float, recall: float) -> int:
+    """The probes that find a share ``recall`` of the links that brute force finds for some query nodes.
+
+    The queries are drawn regardless of the fitting sample, at least one per list, so a group that spans many
+    lists draws many. Those with about as many links must reach the recall among themselves, or the links of one
+    large group would hide the loss of all isolated pairs.
+    """
+    lists, width = quantiser.centres.shape
+    wanted, draw = max(lists, _LEAST_QUERIES), F.xxhash64("key")
+    thinned = nodes.where(F.pmod(draw, F.lit(max(count // (2 * wanted), 1))) == 0)
+    drawn = thinned.orderBy(draw).limit(wanted).toArrow()
+    shared = nodes.sparkSession.sparkContext.broadcast((quantiser, drawn.select(["node", "vector"])))
+    # Probes are rounded up to one of these levels, which keeps a task's tally small.
+    levels = np.unique(np.rint(np.geomspace(1, lists, 64)).astype(np.int32))
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links = _links_by_probes(batches, *shared.value, min_cosine, levels).ravel()
+        yield pa.record_batch({"cell": np.flatnonzero(links), "links": links[links > 0]})
+
+    ship_library(nodes.sparkSession)
+    by_task = nodes.select("node", "vector").mapInArrow(tally, "cell bigint, links bigint")
+    summed = by_task.groupBy("cell").agg(F.sum("links").alias("links")).toArrow()
+    links = np.zeros((len(drawn), len(levels)), np.int64)
+    links.flat[summed["cell"].to_numpy()] = summed["links"].to_numpy()
+
+    found = links[links.any(axis=1)].cumsum(axis=1)
+    crowding = np.log2(found[:, -1]) // 2
+    alike = (found[crowding == each].sum(axis=0) for each in np.unique(crowding))
+    return int(max((levels[np.argmax(each >= recall * each[-1])] for each in alike), default=1))
+
+
+def _links_by_probes(
+    batches: Iterator[pa.RecordBatch], quantiser: Quantiser, drawn: pa.Table, min_cosine: float, levels: np.ndarray
+) -> np.ndarray:
+    """For each drawn node (rows), how many of its links into the batches are first found at each level of probes."""
+    lists, width = quantiser.centres.shape
+    level_of = np.searchsorted(levels, np.arange(lists + 1)).astype(np.uint8)
+    queries = _unit_vectors(drawn["vector"], width)
+    query_nodes, query_lengths = drawn["node"].to_numpy(), pc.list_value_length(drawn["vector"]).to_numpy()
+    query_homes, query_ranks = quantiser.ranks(queries)
+    links = np.zeros(len(queries) * len(levels), np.int64)
+    step = max(_COSINES_PER_STEP // len(queries), 1)
+    for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+        vectors = _unit_vectors(block["vector"], width)
+        near = vectors @ queries.T >= min_cosine
+        near &= block["node"].to_numpy()[:, None] != query_nodes
+        near &= pc.list_value_length(block["vector"]).to_numpy()[:, None] == query_lengths
+        linked = near.any(axis=1)
+        homes, ranks = quantiser.ranks(vectors[linked])
+        row, query = np.nonzero(near[linked])
+        needed = np.minimum(ranks[row, query_homes[query]], query_ranks[query, homes[row]])
+        links += np.bincount(query * len(levels) + level_of[needed], minlength=len(links))
+    return links.reshape(len(queries), len(levels))
+
+
 def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     """Each node in every tile where it is ``stored``, ``probing`` or both."""
     visits = coded.select("*", F.posexplode("lists").alias("rank", "list"))
@@ -130,7 +189,9 @@ def _tiles(coded: DataFrame, block_size: int) -> DataFrame:
     at_home = F.col("rank") == 0
     tiles = visits.select("*", F.inline(F.when(at_home, F.array_union(probed, filed)).otherwise(probed)))
     stored, probing = at_home & (F.col("stored_block") == own_stored), F.col("probing_block") == own_probing
-    return tiles.withColumns({"stored": stored, "probing": probing}).drop("rank", "stored_blocks", "probing_blocks")
+    # The lists can number hundreds, and travel only with the stored nodes.
+    roles = {"stored": stored, "probing": probing, "home": F.col("lists")[0], "lists": F.when(stored, F.col("lists"))}
+    return tiles.withColumns(roles).drop("rank", "stored_blocks", "probing_blocks")
 
 
 def _compare(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Table:
@@ -150,10 +211,10 @@ def _compare(tile: pa.Table, quantiser: Quantiser, min_cosine: float) -> pa.Tabl
     near &= lengths[stored, None] == lengths[probing]
 
     # Two nodes that probe each other's lists meet twice, and count only where the lesser is the one stored.
-    lists = to_matrix(tile["lists"])
-    mutual = np.zeros_like(near)
-    for probed in lists[stored].T:
-        mutual |= probed[:, None] == lists[probing, 0]
+    lists = pc.list_flatten(tile["lists"].take(stored)).to_numpy().reshape(len(stored), quantiser.probes)
+    probed = np.zeros((len(stored), len(quantiser.centres)), bool)
+    np.put_along_axis(probed, lists, True, axis=1)
+    mutual = probed[:, tile["home"].to_numpy()[probing]]
     near &= ~mutual | (nodes[stored, None] < nodes[probing])
 
     links = np.zeros(len(tile), np.int64)

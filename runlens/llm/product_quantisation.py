@@ -10,6 +10,7 @@ _SAMPLES_PER_CENTRE = 8
 _KMEANS_STEPS = 8
 _TRIAL_PAIRS = 4000
 _DISTANCES_PER_STEP = 1 << 21
+_SORTING_PAYS_FROM = 32
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,14 @@ class Quantiser:
         rebuilt = np.hstack([book[code] for code, book in zip(codes, self.codebooks)])
         return lists, np.column_stack(codes).astype(np.uint8), np.linalg.norm(residuals - rebuilt, axis=1)
 
+    def ranks(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per vector: its own list, and for every list the number of probes that it takes to get there."""
+        count = len(self.centres)
+        lists = _nearest(vectors.astype(np.float32), self.centres, count)
+        ranks = np.empty(lists.shape, np.min_scalar_type(count))
+        np.put_along_axis(ranks, lists, np.arange(1, count + 1), axis=1)
+        return lists[:, 0].copy(), ranks
+
     def distances(self, queries: np.ndarray, list_number: int, codes: np.ndarray) -> np.ndarray:
         """The distance of each coded vector of a list (rows) from each exact query (columns), by table lookups."""
         residuals = queries.astype(np.float32) - self.centres[list_number]
@@ -63,6 +72,9 @@ def _nearest(vectors: np.ndarray, centres: np.ndarray, count: int = 1) -> np.nda
     for start in range(0, len(vectors), step):
         closeness = vectors[start : start + step] @ centres.T
         closeness -= half_norms
+        if count >= _SORTING_PAYS_FROM:
+            found[start : start + step] = np.argsort(-closeness, axis=1)[:, :count]
+            continue
         for rank in range(count):
             found[start : start + step, rank] = best = closeness.argmax(axis=1)
             closeness[np.arange(len(best)), best] = -np.inf

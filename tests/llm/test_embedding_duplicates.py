@@ -57,6 +57,16 @@ def test_recall_just_above_the_threshold_and_no_link_below_it(spark):
     assert found.sum() >= 0.96 * linked.sum()
 
 
+def test_recall_in_a_group_that_a_thin_sample_splits_over_many_lists(spark):
+    chance = np.random.default_rng(5)
+    others = _unit(chance.standard_normal((1000, 64)))
+    group = _near(np.repeat(others[:1], 5000, axis=0), np.full(5000, 0.95), chance)
+    rows, linked = _search(spark, np.vstack([others, group]), IndexSettings(sample_size=616))
+    found = np.array([row.n_links for row in rows])
+    assert (found <= linked.sum(axis=1)).all()
+    assert found.sum() / linked.sum() >= 0.97
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowded_list_is_counted_exactly_across_tiles(spark):
     chance = np.random.default_rng(3)
