@@ -1,6 +1,7 @@
 """An inverted index of unit vectors with product-quantised residuals (Jégou, Douze and Schmid, 2011)."""
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,24 +108,34 @@ def _apart(centres: np.ndarray, distance: float) -> np.ndarray:
 def _sufficient_probes(
     sample: np.ndarray, centres: np.ndarray, cosine: float, recall: float, chance: np.random.Generator
 ) -> int:
-    """Try the hardest pairs: at just the least cosine, in a random direction. Either may find the other.
+    """Try pairs at just the least cosine, of which either may find the other.
 
+    One trial has them differ by noise, and one in the way that the sample's vectors differ. If those vary in few
+    directions, noise seldom crosses a border between lists, but such a step does.
     The centres fit the sample better than other vectors, so the pairs are first moved away from it.
     """
-    ones = _turned(sample[chance.integers(len(sample), size=_TRIAL_PAIRS)], cosine, chance)
-    others = _turned(ones, cosine, chance)
     half_norms = (centres**2).sum(axis=1) / 2
 
+    def drawn() -> np.ndarray:
+        return sample[chance.integers(len(sample), size=_TRIAL_PAIRS)]
+
+    def noise() -> np.ndarray:
+        return chance.standard_normal((_TRIAL_PAIRS, sample.shape[1]), np.float32)
+
     def probes_to_find(queries: np.ndarray, targets: np.ndarray) -> list[int]:
         closeness = (centres @ query - half_norms for query in queries)
         return [(each >= each[home]).sum() for each, home in zip(closeness, _nearest(targets, centres)[:, 0])]
 
-    needed = np.minimum(probes_to_find(ones, others), probes_to_find(others, ones))
-    return int(np.quantile(needed, recall, method="higher"))
+    def trial(directions: Callable[[], np.ndarray]) -> int:
+        ones = _turned(drawn(), directions(), cosine)
+        others = _turned(ones, directions(), cosine)
+        needed = np.minimum(probes_to_find(ones, others), probes_to_find(others, ones))
+        return int(np.quantile(needed, recall, method="higher"))
+
+    return max(trial(noise), trial(lambda: drawn() - drawn()))
 
 
-def _turned(vectors: np.ndarray, cosine: float, chance: np.random.Generator) -> np.ndarray:
-    aside = chance.standard_normal(vectors.shape, np.float32)
-    aside -= (aside * vectors).sum(axis=1, keepdims=True) * vectors
+def _turned(vectors: np.ndarray, directions: np.ndarray, cosine: float) -> np.ndarray:
+    aside = directions - (directions * vectors).sum(axis=1, keepdims=True) * vectors
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-6)
     return cosine * vectors + math.sqrt(1 - cosine**2) * aside

@@ -67,6 +67,23 @@ def test_recall_in_a_group_that_a_thin_sample_splits_over_many_lists(spark):
     assert found.sum() / linked.sum() >= 0.97
 
 
+def test_recall_on_vectors_that_vary_in_few_directions(spark):
+    chance = np.random.default_rng(6)
+    originals, aside = chance.standard_normal((2, 3000, 384)) / np.sqrt(np.arange(1, 385))
+    originals = _unit(originals)
+    aside = _unit(aside - (aside * originals).sum(axis=1, keepdims=True) * originals)
+    vectors = np.vstack([originals, 0.901 * originals + math.sqrt(1 - 0.901**2) * aside])
+
+    # Fitted without any real pair, as when duplicates are too rare for a sample to meet them.
+    ones, others = np.split(Quantiser.fit(originals, 77, 8, 0.9, 0.98).encode(vectors)[0], 2)
+    assert ((ones == others[:, :1]) | (others == ones[:, :1])).any(axis=1).mean() >= 0.97
+
+    rows, linked = _search(spark, vectors, IndexSettings())
+    found = np.array([row.n_links for row in rows])
+    assert (found <= linked.sum(axis=1)).all()
+    assert found.sum() / linked.sum() >= 0.97
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_crowded_list_is_counted_exactly_across_tiles(spark):
     chance = np.random.default_rng(3)
