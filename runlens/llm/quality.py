@@ -34,6 +34,7 @@ _OTHER_SPACES = "\t\n\x0b\x0c\r"
 _COMMON_WORD_LENGTH = 5
 _WINDOW = 3
 _POSITION_BITS = 31
+_BEYOND_CHANCE = 1e-3
 
 
 @dataclass(frozen=True)
@@ -48,13 +49,17 @@ class LanguageReference:
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits. A histogram of fewer than ``min_characters`` or ``min_words`` isn't compared."""
+    """The limits. A histogram of fewer than ``min_characters`` or ``min_words`` isn't compared.
+
+    ``min_common_ratio`` is the least share of common words in a text, relative to their share in the language.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.17
     max_word_distance: float = 0.32
     min_characters: int = 200
+    min_common_ratio: float = 0.25
 
 
 def learn_references(
@@ -109,6 +114,9 @@ def judge_quality(
     the base or a distance exceeds its limit by more than chance explains at that length. A distance is null, and
     rejects nothing, if the text is too short for it or its stated language has no reference.
 
+    A lack of common words alone makes for only a small distance. So a text with a word distance also goes if,
+    for every language, it has less than ``min_common_ratio`` of them and fewer than chance explains at its length.
+
     A null text is empty: its counts are 0 and it fails. Long texts are read whole, in n log n time. Every row
     is judged on its own. Other columns are kept, but for those named like the new ones.
     """
@@ -139,7 +147,9 @@ def judge_quality(
     word_bins = max((len(each.word_shares) for each in references), default=0)
     odd_characters = _exceeds("character_distance", rules.max_character_distance, _CLASSES, characters)
     odd_words = _exceeds("word_distance", rules.max_word_distance, word_bins, words)
-    rows = rows.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words))
+    lacking = F.forall(known, lambda usual: _lacks_common_words(usual, rules.min_common_ratio))
+    keywords = F.lit(bool(references)) & covered & lacking
+    rows = rows.withColumn("kept", ~(F.col("base_failed") | odd_characters | odd_words | keywords))
     added = [*COUNTS, *VERDICT]
     return carrier.restore(compute_once(rows.select(*carrier.carried, *added), added), *added)
 
@@ -269,3 +279,18 @@ def _exceeds(distance: str, limit: float, bins: int, draws: Column) -> Column:
     """Whether a distance is over its limit, beyond the divergence that a fair sample of this size shows on average."""
     by_chance = F.try_divide(F.lit((bins - 1) / (8 * math.log(2))), draws)
     return F.coalesce(F.col(distance) ** 2 > limit**2 + by_chance, F.lit(False))
+
+
+def _lacks_common_words(usual: Column, min_ratio: float) -> Column:
+    """Whether a language's common words are too few, and by Chernoff's bound hardly ever so few in a fair sample."""
+    words, expected = F.col("n_words"), 1 - F.element_at(usual.word_shares, -1)
+    found = _total(F.transform(usual.common_words, lambda word: F.zeroifnull(F.try_element_at("word_counts", word))))
+
+    def surprise(p: Column, q: Column) -> Column:
+        return F.when(p == 0, 0.0).when(q > 0, p * F.ln(p / q)).otherwise(math.inf)
+
+    def too_low(share: Column) -> Column:
+        divergence = surprise(share, expected) + surprise(1 - share, 1 - expected)
+        return (share < min_ratio * expected) & (words * divergence > -math.log(_BEYOND_CHANCE))
+
+    return F.coalesce(_with_value(F.try_divide(found, words), too_low), F.lit(False))

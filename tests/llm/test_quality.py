@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from runlens.llm import jobs
-from runlens.llm.quality import COUNTS, LanguageReference, judge_quality, learn_references
+from runlens.llm.quality import COUNTS, LanguageReference, QualityRules, judge_quality, learn_references
 from tests.llm.corpus import ODD, assert_clashes_survive, documents, prose, with_clashes, words
 
 
@@ -63,6 +63,22 @@ def test_junk_goes_and_prose_stays_whatever_its_tag(spark, references):
     assert [row for row in judged if row.kept != bool(row.doc_id)] == []
 
 
+def test_keyword_lists_go_at_every_length(spark, sample_root):
+    docs = jobs.read_table(spark, str(sample_root / "sf0.01"), "documents")
+    references = learn_references(docs)
+    usual, common = references[0], {word for each in references for word in each.common_words}
+    spoken = (word for doc in docs.collect() if doc.lang == usual.lang for word in words(doc.text))
+    rare = [word for word in dict.fromkeys(spoken) if word.isalpha() and word.islower() and word not in common]
+
+    # The lists are made up for the test. They have no common word, or one in fifty.
+    plain = [rare[:length] for length in (50, 60, 100, 200, 2000)]
+    dotted = [[word if n % 50 else usual.common_words[n // 50 % 8] for n, word in enumerate(each, 1)] for each in plain]
+    rows = [(len(each), " ".join(each), lang) for each in plain + dotted[1:] for lang in (usual.lang, None)]
+    judged = judge_quality(documents(spark, rows), references, QualityRules(max_character_distance=1)).collect()
+    assert not any(row.base_failed for row in judged)
+    assert [row.doc_id for row in judged if row.kept] == []
+
+
 def test_the_sample_is_judged_like_its_labels_without_python(spark, sample_root, capsys):
     data_dir = str(sample_root / "sf0.01")
     verdicts = jobs.quality_verdicts(spark, data_dir)
