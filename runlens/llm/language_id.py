@@ -163,8 +163,9 @@ def train_language_model(
     Rows with a null language or text are skipped, copies count once, and other columns are ignored. Without
     any example the model knows no language.
     """
-    labelled = pick(docs, lang=lang, text=text).withColumn("lang", F.col("lang").cast("string")).dropna(subset=["lang"])
-    sizes = sorted(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    labelled = pick(docs, lang=lang, text=text).withColumn("lang", F.col("lang").cast("string")).dropna()
+    distinct_texts = labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")))
+    sizes = sorted(distinct_texts.limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"{lang!r} holds more than {MAX_LANGUAGES} languages.")
     counts = np.zeros((vocabulary.size, len(sizes)))
@@ -199,11 +200,14 @@ def _letters_only(texts: pa.Array) -> pa.Array:
 
 
 def _sample(labelled: DataFrame, sizes: Sequence[tuple[str, int]], limit: int) -> DataFrame:
-    """Texts with the number of their ``language``. A filter thins each language out before anything is shuffled."""
+    """Texts with the number of their ``language``. A filter thins each language out before any text is shuffled.
+
+    Copies share one draw, so ``sizes`` must count distinct texts.
+    """
     rates = [(name, number, 1.25 * limit / size) for number, (name, size) in enumerate(sizes)]
     languages = labelled.sparkSession.createDataFrame(pd.DataFrame(rates, columns=["lang", "language", "rate"]))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
-    thinned = labelled.dropna().join(F.broadcast(languages), "lang").where(draw < F.col("rate"))
+    thinned = labelled.join(F.broadcast(languages), "lang").where(draw < F.col("rate"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(draw))
     return thinned.select("language", "text").distinct().withColumn("rank", rank).where(F.col("rank") <= limit)
 

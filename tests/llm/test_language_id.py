@@ -59,6 +59,14 @@ def test_odd_texts_and_the_end_of_a_long_one_count(spark, vocabulary):
     assert_clashes_survive(judged)
 
 
+def test_copies_and_null_texts_change_nothing_in_the_model(spark, vocabulary):
+    examples = [(number, prose(number, 60, lang), lang) for number in range(40) for lang in ("aa", "bb")]
+    crowded = examples + 3000 * [examples[0], (None, None, "bb"), (None, None, "cc")]
+    wanted, model = (train_language_model(documents(spark, rows), vocabulary, 20, 1) for rows in (examples, crowded))
+    assert np.allclose(model.log_pieces[:, :2], wanted.log_pieces)
+    assert model.languages == ["aa", "bb"]
+
+
 def test_a_tie_goes_to_the_first_language_and_no_examples_give_none(spark, vocabulary):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")])
     tied = identify_languages(docs, train_language_model(docs, vocabulary, iterations=1)).first()
