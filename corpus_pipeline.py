@@ -46,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each piece of every input row, with its place in a sequence. A null text is the end token alone."""
-    return jobs.packing_plan(docs)
+    """Each piece of every input row, with its token ids and place in a sequence. A null text is the end token alone."""
+    return jobs.packed_tokens(docs)
 
 
 STAGES = [
@@ -60,12 +60,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, which gives the place of every piece."""
+    """Apply the stages to ``documents``, which gives every piece with its token ids and its place."""
     return _apply(STAGES, spark, sf_dir)
 
 
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``run``, but ending in the sequences themselves, with their token ids."""
+    """``run``, but with the pieces of each sequence joined into one row."""
     pieces = jobs.token_pieces(_apply(STAGES[:-1], spark, sf_dir))
     return assemble_sequences(pack(pieces, jobs.SEQUENCE_TOKENS))
 

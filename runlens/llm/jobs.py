@@ -57,6 +57,11 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return pack(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The rows of ``packing_plan``, each with the ``ids`` of its piece."""
+    return pack(token_pieces(docs, tokenizer_dir).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic."""
     docs = read_table(spark, data_dir, "documents")

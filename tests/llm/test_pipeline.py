@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from runlens.llm import jobs
 from runlens.session import pin
-from tests.llm.corpus import ODD, assert_clashes_survive, documents, with_clashes, words
+from tests.llm.corpus import ODD, assert_clashes_survive, documents, prose, with_clashes, words
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +56,14 @@ def test_the_mix_has_half_as_many_words_again_and_all_of_it_is_packed(after):
     assert first_pieces == Counter(row.doc_id for row in after["mixing"])
 
 
+def test_passages_of_one_document_are_packed_with_their_own_tokens(spark, data_dir):
+    passages = documents(spark, [(7, prose(1, 40)), (7, prose(2, 40)), (7, prose(2, 40)), (7, prose(3, 5000))])
+    pieces = jobs.token_pieces(passages)
+    packed = corpus_pipeline.pack_sequences(spark, passages, data_dir)
+    assert Counter(packed.select(pieces.columns).collect()) == Counter(pieces.collect())
+    assert Counter(packed.drop("ids").collect()) == Counter(jobs.packing_plan(passages).collect())
+
+
 def test_empty_tables_give_no_sequences(spark, data_dir, tmp_path):
     for table in ("documents", "labels"):
         jobs.read_table(spark, data_dir, table).limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
