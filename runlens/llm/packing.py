@@ -8,13 +8,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from runlens.llm.support.columns import Carrier
 from runlens.llm.support.workers import ship_library
 from runlens.session import pin
 
 _NO_FIT = np.iinfo(np.int32).max
+_PLACES = "row bigint, sequence_id bigint, offset bigint"
 
 
 class OpenSequences:
@@ -62,15 +62,16 @@ def pack(
     """Add to every piece the ``sequence_id`` that holds it and its ``offset`` there, gapless from 0.
 
     Pieces are dealt by a hash into lots of about ``pieces_per_task``, so each lot has the same mix of lengths.
-    A task packs one lot, longest piece first. It streams the rows and remembers only the open sequences.
-    Splitting the work costs less than one sequence per lot.
+    A task packs one lot, longest piece first. It streams the lengths and remembers only the open sequences.
+    Splitting the work costs less than one sequence per lot. The places are then joined to the pieces, so that
+    the memory for a lot doesn't depend on what they carry, such as their token ids.
 
     Ties go by ``id`` and then by place in the input. Null ids and repeated rows are packed like any other.
     No pieces give no rows. A length that is null or not within 1 to ``capacity`` is an error. Other columns are
     kept, but for those named like the two new ones.
     """
     carrier = Carrier(pieces, id=id, length=length)
-    pinned = pin(carrier.rows).withColumn("row", F.monotonically_increasing_id())
+    pinned = pin(carrier.rows.withColumn("row", F.monotonically_increasing_id()))
     total, fitting = pinned.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} pieces have no length within 1 to {capacity}.")
@@ -80,14 +81,15 @@ def pack(
         sequences = OpenSequences(capacity)
         for batch in batches:
             places = np.array([sequences.place(each) for each in batch["length"].to_pylist()], np.int64).reshape(-1, 2)
-            numbered = batch.append_column("sequence_id", pa.array(places[:, 0] * lots + batch["lot"].to_numpy()))
-            yield numbered.append_column("offset", pa.array(places[:, 1]))
+            numbers = places[:, 0] * lots + batch["lot"].to_numpy()
+            yield pa.record_batch({"row": batch["row"], "sequence_id": numbers, "offset": places[:, 1]})
 
     ship_library(pieces.sparkSession)
-    dealt = pinned.withColumn("lot", F.pmod(F.xxhash64("row"), F.lit(lots)).cast("int")).repartitionById(lots, "lot")
-    schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    placed = dealt.sortWithinPartitions(F.desc("length"), "id", "row").mapInArrow(pack_lot, schema)
-    return carrier.restore(placed, "sequence_id", "offset")
+    lot = F.pmod(F.xxhash64("row"), F.lit(lots)).cast("int").alias("lot")
+    dealt = pinned.select("row", "id", "length", lot).repartitionById(lots, "lot")
+    placed = dealt.sortWithinPartitions(F.desc("length"), "id", "row").mapInArrow(pack_lot, _PLACES)
+    # Spark only guesses the size of pinned rows, and must not broadcast them on a low guess.
+    return carrier.restore(pinned.join(placed.hint("merge"), "row"), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

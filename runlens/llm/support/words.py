@@ -37,26 +37,35 @@ class Words:
 class WordMemo:
     """Remembers the bytes that a function gives for words, within a fixed budget of memory.
 
-    When it is full it forgets the later half, since frequent words turn up early.
+    When it is full it forgets the later half, since frequent words turn up early. The entries lie in an Arrow table.
+    As Python objects they would take several times the room, and the process would hardly give any of it back.
     """
 
+    # A look-up scans all entries, so each is charged this much beyond its size.
     _BYTES_PER_ENTRY = 130
+    _MAX_CHUNKS = 256
+    _SCHEMA = pa.schema({"word": pa.large_string(), "value": pa.large_binary()})
 
     def __init__(self, compute: Callable[[list[str]], Sequence[bytes]], budget: int = 96 << 20, batch: int = 8192):
         self._compute, self._budget, self._batch = compute, budget, batch
-        self._known: dict[str, bytes] = {}
-        self._used = 0
+        self._known = self._SCHEMA.empty_table()
 
     def look_up(self, vocabulary: pa.Array) -> list[bytes]:
-        if self._used > self._budget:
-            while self._used > self._budget // 2:
-                word, value = self._known.popitem()
-                self._used -= self._BYTES_PER_ENTRY + len(word) + len(value)
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, words))
-        new = [place for place, value in enumerate(values) if value is None]
+        while len(self._known) and self._known.nbytes + self._BYTES_PER_ENTRY * len(self._known) > self._budget:
+            self._known = self._known[: len(self._known) // 2]
+        words = vocabulary.cast(pa.large_string())
+        matches = pc.index_in(self._known["word"], words)
+        found = matches.drop_null().to_numpy()
+        values = np.empty(len(words), object)
+        values[found] = self._known["value"].filter(matches.is_valid()).to_numpy()
+        new = np.delete(np.arange(len(words)), found)
         for places in (new[start : start + self._batch] for start in range(0, len(new), self._batch)):
-            for place, value in zip(places, self._compute([words[place] for place in places])):
-                self._known[words[place]] = values[place] = value
-                self._used += self._BYTES_PER_ENTRY + len(words[place]) + len(value)
+            values[places] = np.array(self._learn(words.take(places)), object)
+        return values.tolist()
+
+    def _learn(self, words: pa.Array) -> Sequence[bytes]:
+        values = self._compute(words.to_numpy(zero_copy_only=False).tolist())
+        self._known = pa.concat_tables([self._known, pa.table([words, values], schema=self._SCHEMA)])
+        if self._known["word"].num_chunks > self._MAX_CHUNKS:
+            self._known = self._known.combine_chunks()
         return values

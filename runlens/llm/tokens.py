@@ -3,7 +3,8 @@
 import re
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from runlens.llm.support.arrays import offsets, ranges
 from runlens.llm.support.columns import pick, text_or_empty
 from runlens.llm.support.words import WordMemo, Words
-from runlens.llm.support.workers import chunks, ship_library
+from runlens.llm.support.workers import chunks, prepare_for_texts
 
 _BYTES_PER_ID = 4
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
@@ -40,11 +41,11 @@ def tokenize_into_pieces(
     """
     if max_length < 1:
         raise ValueError("max_length must be positive.")
-    ship_library(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    prepare_for_texts(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(definition.value)
+        encoder = shared.value
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 yield _pieces(batch["doc_id"][chunk], encoder.encode(batch["text"][chunk]), max_length, end_id)
@@ -53,7 +54,34 @@ def tokenize_into_pieces(
     return texts.mapInArrow(cut, _PIECES)
 
 
+@dataclass(frozen=True)
 class _Encoder:
+    """A tokenizer's definition, from which each worker builds the tokenizer and a memory of words.
+
+    As parts of a broadcast value, these last from task to task, and are freed when the worker turns to other
+    work. Neither may refer back to the encoder, or they would stay until the next garbage collection.
+    """
+
+    definition: str
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, as bytes."""
+        if not self._tokenizer.goes_by_words:
+            return pa.array(map(self._tokenizer.ids, texts.to_pylist()), pa.binary())
+        words = Words.of(texts)
+        by_word = pa.array(self._memo.look_up(words.vocabulary), pa.binary()).take(words.entries)
+        return pc.binary_join(pa.ListArray.from_arrays(offsets(words.counts), by_word), b"")
+
+    @cached_property
+    def _tokenizer(self) -> "_QuickTokenizer":
+        return _QuickTokenizer(self.definition)
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._tokenizer.ids_of_words)
+
+
+class _QuickTokenizer:
     """A tokenizer with two shortcuts, each taken only if it gives the tokenizer's own ids for a probe.
 
     If white space means nothing but a word's end, each distinct word is tokenized once. And a word of Latin
@@ -64,30 +92,25 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._memo = None
-        if self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split())):
+        self.goes_by_words = self.ids(_SPACING_PROBE) == b"".join(map(self.ids, _SPACING_PROBE.split()))
+        self._goes_straight = False
+        if self.goes_by_words:
             self._model = self._tokenizer.model
             self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
-            self._endings = {mark: self._ids(mark) for mark in ("", *_CLOSING_MARKS)}
+            self._endings = {mark: self.ids(mark) for mark in ("", *_CLOSING_MARKS)}
             probes = [_LETTERS + mark for mark in self._endings]
-            word_ids = self._word_ids if all(self._word_ids(each) == self._ids(each) for each in probes) else self._ids
-            self._memo = WordMemo(lambda words: list(map(word_ids, words)))
+            self._goes_straight = all(self._word_ids(each) == self.ids(each) for each in probes)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The ids of each text, as bytes."""
-        if self._memo is None:
-            return pa.array(map(self._ids, texts.to_pylist()), pa.binary())
-        words = Words.of(texts)
-        by_word = pa.array(self._memo.look_up(words.vocabulary), pa.binary()).take(words.entries)
-        return pc.binary_join(pa.ListArray.from_arrays(offsets(words.counts), by_word), b"")
-
-    def _ids(self, text: str) -> bytes:
+    def ids(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
+    def ids_of_words(self, words: list[str]) -> list[bytes]:
+        return list(map(self._word_ids if self._goes_straight else self.ids, words))
+
     def _word_ids(self, word: str) -> bytes:
         plain = _PLAIN_WORD.fullmatch(word)
         if plain is None:
-            return self._ids(word)
+            return self.ids(word)
         tokens = self._model.tokenize(plain[1].translate(self._spelling))
         return _packed([token.id for token in tokens]) + self._endings[plain[2]]
 
@@ -101,12 +124,6 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """One encoder per worker, so that its memory of words lasts from task to task."""
-    return _Encoder(definition)
-
-
 def _pieces(doc_ids: pa.Array, ids: pa.Array, max_length: int, end_id: int) -> pa.RecordBatch:
     end = _packed([end_id])
     ended = [each + end for each in ids.to_pylist()]

@@ -138,16 +138,31 @@ def _learn_lexicons(examples: DataFrame, sizes: np.ndarray, max_terms: int) -> l
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each term of a chunk, the number of texts that have it, by fold and label."""
-    for examples in (batch[chunk] for batch in batches for chunk in chunks(batch["text"])):
-        words = Words.of(examples["text"])
-        forms = Spellings.of(words.vocabulary).terms()
-        terms = pa.concat_arrays(forms).dictionary_encode()
-        by_word = terms.indices.to_numpy().astype(np.int64).reshape(len(forms), -1)[:, words.entries]
-        pairs = np.sort((by_word * len(examples) + words.owners).ravel())
-        term, owner = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(examples))
-        cell = (2 * examples["fold"].to_numpy() + examples["label"].to_numpy())[owner]
-        counts = np.bincount(term * 2 * _FOLDS + cell, minlength=len(terms.dictionary) * 2 * _FOLDS).astype(np.int32)
-        yield pa.record_batch({"term": terms.dictionary, "texts": to_lists(counts.reshape(-1, 2 * _FOLDS))})
+    return (_term_counts(batch[chunk]) for batch in batches for chunk in chunks(batch["text"]))
+
+
+def _term_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
+    """A text's repeats of a word are dropped first, since every word that is left turns into several terms."""
+    words = Words.of(examples["text"])
+    entries, owners = np.divmod(_distinct(words.entries.astype(np.int64) * len(examples) + words.owners), len(examples))
+    forms = Spellings.of(words.vocabulary).terms()
+    terms = pa.concat_arrays(forms).dictionary_encode()
+    pairs = terms.indices.to_numpy().astype(np.int64).reshape(len(forms), -1).take(entries, axis=1)
+    pairs *= len(examples)
+    pairs += owners
+    pairs = _distinct(pairs.ravel())
+    cell = (2 * examples["fold"].to_numpy() + examples["label"].to_numpy())[pairs % len(examples)]
+    counts = np.zeros((len(terms.dictionary), 2 * _FOLDS), np.int32)
+    np.add.at(counts.ravel(), pairs // len(examples) * 2 * _FOLDS + cell, np.int32(1))
+    return pa.record_batch({"term": terms.dictionary, "texts": to_lists(counts)})
+
+
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct ones of some numbers, which are sorted in place."""
+    numbers.sort()
+    is_new = np.ones(len(numbers), bool)
+    is_new[1:] = numbers[1:] != numbers[:-1]
+    return numbers[is_new]
 
 
 def _evidence(clean: Column, toxic: Column, all_clean: int, all_toxic: int) -> Column:

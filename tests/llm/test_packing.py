@@ -1,5 +1,7 @@
+import gc
 import math
 import struct
+import sys
 import zlib
 from collections import Counter, defaultdict
 from random import Random
@@ -13,6 +15,7 @@ from runlens.llm.packing import OpenSequences, assemble_sequences, pack
 from runlens.llm.support.words import WordMemo
 from runlens.llm.support.workers import vocabulary_file
 from runlens.llm.tokens import tokenize_into_pieces
+from runlens.session import pin
 from tests.llm.corpus import ODD, assert_clashes_survive, documents, with_clashes
 
 
@@ -80,6 +83,33 @@ def test_sequences_hold_their_pieces_at_their_offsets(spark):
         assert (piece.doc_id, piece.offset) in zip(sequence.doc_ids, sequence.offsets)
 
 
+def test_token_ids_stay_with_their_pieces_without_passing_through_python(spark, monkeypatch):
+    pieces = spark.range(900).selectExpr(
+        "if(id % 3 = 0, NULL, 7) AS doc_id", "1 + id % 61 AS length", "binary(repeat(lpad(id % 450, 4), length)) AS ids"
+    )
+    pieces, sent, map_in_arrow = pieces.union(pieces), [], type(pieces).mapInArrow
+
+    def record(rows, *arguments):
+        sent.extend(kind for _, kind in rows.dtypes)
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(pieces), "mapInArrow", record)
+    placed = pack(pieces, 128, pieces_per_task=500).collect()
+    assert Counter(row[:3] for row in placed) == Counter(map(tuple, pieces.collect()))
+    _assert_gapless(placed, 128)
+    assert set(sent) == {"int", "bigint"}
+
+
+def test_workers_drop_the_words_they_tokenized_when_they_turn_to_other_work(spark):
+    def count_memos(batches):
+        for _ in batches:
+            yield pa.record_batch({"memos": [sum(type(each) is WordMemo for each in gc.get_objects())]})
+
+    docs = spark.range(24, numPartitions=24).selectExpr("id AS doc_id", "'a few words' AS text")
+    later = pin(jobs.token_pieces(docs)).mapInArrow(count_memos, "memos bigint")
+    assert [row.memos for row in later.collect()] == [0] * 24
+
+
 def test_no_documents_give_no_pieces_and_an_oversized_piece_is_an_error(spark):
     assert jobs.packing_plan(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="2 pieces"):
@@ -94,3 +124,15 @@ def test_a_full_memo_forgets_late_words_and_stays_right():
         assert memo.look_up(pa.array(words)) == [word.encode() for word in words]
     memo.look_up(pa.array(["100"]))
     assert (asked.count("the"), asked.count("100")) == (1, 2)
+
+
+def test_a_memo_holds_no_python_object_per_word():
+    asked = []
+    memo = WordMemo(lambda words: asked.append(len(words)) or [word.encode() + b"\0" for word in words])
+    words = pa.array([f"wörd{number}" for number in range(50_000)])
+    memo.look_up(words[:10])
+    before = sys.getallocatedblocks()
+    for some in (*(words[start : start + 10] for start in range(300)), words, words[::-1], words[:0]):
+        assert memo.look_up(some) == [word.encode() + b"\0" for word in some.to_pylist()]
+    assert sum(asked) == len(words)
+    assert sys.getallocatedblocks() - before < 5000

@@ -1,5 +1,6 @@
 """The insults in these tests are made up."""
 
+import tracemalloc
 import zlib
 from random import Random
 from statistics import fmean
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from runlens.llm import jobs
-from runlens.llm.toxicity import score_toxicity, train_toxicity_model
+from runlens.llm.toxicity import _count_terms, score_toxicity, train_toxicity_model
 from runlens.llm.toxicity_features import Lexicon, dense_features
 from tests.llm.corpus import ODD, assert_clashes_survive, documents, prose, with_clashes, words
 
@@ -78,3 +79,17 @@ def test_held_out_documents_are_scored_well(spark, sample_root):
     assert fmean(row.predicted for row in unseen if row.toxic) > 0.88
     assert fmean(row.toxic for row in unseen if row.predicted) > 0.97
     assert fmean((row.score - row.toxic) ** 2 for row in unseen) < 0.015
+
+
+def test_a_term_counts_once_per_text_and_its_repeats_take_little_memory():
+    texts = [" ".join(f"word{number % 100}" for number in range(1000))] * 250
+    examples = pa.record_batch({"fold": [0, 1, 2, 3, 4] * 50, "label": [0, 1] * 125, "text": texts})
+    tracemalloc.start()
+    try:
+        (counts,) = _count_terms(iter([examples]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    terms = {f"word{number} "[:length] for number in range(100) for length in range(4, 9)}
+    assert sorted(zip(*counts.to_pydict().values())) == [(term, [25] * 10) for term in sorted(terms)]
+    assert peak < 5 * examples.nbytes
